@@ -23,6 +23,7 @@ MEASUREMENT_CONTRIBUTIONS = {
     "accident_history": lambda count: F.least(count * 0.07, F.lit(0.18)),
     "fuel_efficiency": lambda km_per_litre: clamp((14 - km_per_litre) * 0.02, -0.12, 0.14),
 }
+TOP_REASONS = 5
 RULE_ORDER = (*GRADE_CONTRIBUTIONS, *MEASUREMENT_CONTRIBUTIONS)
 
 

@@ -16,6 +16,7 @@ from axlewatch.sources.price_list import load_prices
 from axlewatch.sources.tables import read_table
 
 _SMALLEST_DIVISOR = 1e-4
+_SHOWN_DECIMALS = 4
 
 
 def _log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -49,6 +50,22 @@ def feature_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_impacts(spark: SparkSession, data_dir: str, count: int = impacts.TOP_REASONS) -> DataFrame:
+    """The strongest few reasons of each vehicle prediction as they are shown: four decimals and a sign."""
+    return (
+        feature_impacts(spark, data_dir)
+        .where(F.col("impact_rank") <= count)
+        .select(
+            "log_id",
+            "impact_rank",
+            "feature",
+            "value_text",
+            F.round("contribution", _SHOWN_DECIMALS).alias("strength"),
+            impacts.direction(F.col("contribution")).alias("direction"),
+        )
+    )
+
+
 def pick_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service that each vehicle prediction calls for, with its cost and labour range from the price list."""
     prices, inputs = load_prices(spark, data_dir), F.col("inputs")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from axlewatch.sources.request_store import request_table, with_folders
 from axlewatch.sources.tables import read_table
 from axlewatch.sources.workspace import Workspace
 
-TOP_REASONS = 5
 _VERDICT = ("score", "label", "status")
 
 
@@ -92,7 +92,7 @@ def _with_advice(answers: DataFrame, prices: Mapping[str, services.Price]) -> Da
 def score_vehicle_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer vehicle requests with a verdict, a priced service and the five strongest reasons, and log them."""
     advised = _with_advice(_score(spark, data_dir, out_dir, VEHICLE), load_prices(spark, data_dir))
-    strongest = F.slice("impacts", 1, TOP_REASONS)
+    strongest = F.slice("impacts", 1, impacts.TOP_REASONS)
     return advised.select(
         "request_id",
         "probability",
@@ -116,6 +116,16 @@ def score_engine_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     return answers.select("request_id", "probability", *_VERDICT, "alert_count", "watch_count")
 
 
+def advise_sensor_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer car and engine requests, and word each answer as a headline and a recommendation that weigh the
+    model's status against the healthy bands."""
+    root = Workspace(spark, out_dir).root
+    answers = concurrently(spark, [partial(_score, spark, data_dir, root, profile) for profile in (CARS, ENGINE)])
+    entries = reduce(DataFrame.unionByName, map(log_entries, answers))
+    advice = Bands(read_table(spark, data_dir, "sensor_ranges")).interpreted(entries)
+    return advice.select(F.col("log_id").alias("request_id"), "profile_name", "label", "status", "headline", "summary")
+
+
 def intake_service_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, current_year: int = AS_OF.year
 ) -> DataFrame:

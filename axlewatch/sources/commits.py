@@ -3,7 +3,8 @@
 Overwriting a folder in place leaves readers with half a table if the job stops, and a repeated
 micro-batch would append its rows twice. Here every write goes to a new ``commit=...`` folder, which
 counts only once its marker file exists. Nothing is ever deleted: ``superseded`` names the folders that
-the storage's own expiry rules may remove. A table has one writer at a time.
+the storage's own expiry rules may remove. Appends may run side by side; other
+writes need the table to themselves.
 """
 
 from __future__ import annotations

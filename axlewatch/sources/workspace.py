@@ -64,13 +64,16 @@ class Workspace:
         """A profile's runs, newest first by the time that their names spell."""
         return self._dated_folders("runs", profile_name)
 
+    def releases(self, profile_name: str) -> list[Run]:
+        return self._dated_folders("published", profile_name)
+
     def release_for(self, run: Run) -> Run:
         """The folder to publish a run to. It goes live when its manifest is written."""
         return self._run("published", run.profile_name, run.started_at)
 
     def published(self, profile_name: str) -> Run | None:
         """The release in service: the newest one that was published completely."""
-        releases = self._dated_folders("published", profile_name)
+        releases = self.releases(profile_name)
         return next((run for run in releases if storage.exists(self.spark, run.artifact(MANIFEST))), None)
 
     def newest_with(self, profile_name: str, artifact: str) -> Run | None:
