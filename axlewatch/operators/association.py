@@ -127,8 +127,9 @@ def _same_label_intervals(tallies: DataFrame, neighbours: int) -> DataFrame:
     def rows_where(holds) -> Column:
         return F.aggregate(F.filter("around", holds), F.lit(0).cast("long"), lambda total, near: total + near["count"])
 
+    wanted = F.least(F.lit(neighbours), F.col("label_rows") - 1)
     distances = F.transform("around", lambda near: F.abs(near["value"] - value))
-    wide_enough = F.filter(distances, lambda far: rows_where(lambda near: F.abs(near["value"] - value) <= far) > neighbours)
+    wide_enough = F.filter(distances, lambda far: rows_where(lambda near: F.abs(near["value"] - value) <= far) > wanted)
     # The margin keeps values that are equally far away on paper on the same side of the interval's end.
     radius = F.array_min(wide_enough) * (1 + 1e-9)
     return (

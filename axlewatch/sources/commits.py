@@ -64,7 +64,8 @@ class CommitTable:
 
     def compact(self) -> None:
         """Rewrite the table as one commit."""
-        self.replace(self.read())
+        layout = self._layout(self._commits()[-1])
+        CommitTable(self.spark, self.path, layout["key"], layout["partition_by"]).replace(self.read())
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -81,7 +82,7 @@ class CommitTable:
         if key_filter is not None:
             rows = rows.where(key_filter)
         if any(commit.mode == "upsert" for commit in commits[1:]):
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+            newest_first = Window.partitionBy(*self._layout(commits[-1])["key"]).orderBy(F.desc("commit"))
             rows = rows.withColumn("commit", F.rank().over(newest_first)).where(F.col("commit") == 1)
         return rows.drop("commit")
 
@@ -100,13 +101,17 @@ class CommitTable:
                 # Few files per folder, while a folder that takes most of the rows is still split over tasks.
                 rows = rows.hint("rebalance", *self.partition_by)
             rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
-            storage.write_json(self.spark, f"{self._folder(commit)}/_schema.json", rows.schema.jsonValue())
+            layout = {"key": self.key, "partition_by": self.partition_by, "schema": rows.schema.jsonValue()}
+            storage.write_json(self.spark, f"{self._folder(commit)}/_layout.json", layout)
             storage.create_marker(self.spark, f"{self.path}/_commits/{commit}")
         return self._scan([commit]).drop("commit")
 
+    def _layout(self, commit: _Commit) -> dict:
+        """The key, partitioning and schema that a commit was written with, so readers need only the path."""
+        return storage.read_json(self.spark, f"{self._folder(commit)}/_layout.json")
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType.fromJson(storage.read_json(self.spark, f"{self._folder(commits[-1])}/_schema.json"))
-        schema.add("commit", "string")
+        schema = StructType.fromJson(self._layout(commits[-1])["schema"]).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits)).to(schema.toNullable())
 

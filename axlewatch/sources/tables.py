@@ -95,9 +95,9 @@ def read_records_as_stored(spark: SparkSession, data_dir: str, profile: Profile)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its Parquet files."""
+    """Read a table as a stream of its Parquet files, including those that land with an old modification time."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     if storage.file_size(spark, path) is None:
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.

@@ -120,3 +120,14 @@ def assert_fair_split(rows):
     assert is_test.sum() == math.ceil(len(rows) / 5)
     for _, members in is_test.groupby(rows.label):
         assert abs(members.sum() - len(members) * is_test.mean()) < 1
+
+
+def logistic_weights(features, labels):
+    """The slopes and then the intercept that minimise half the squared slopes plus the summed log loss."""
+    design = np.column_stack([features, np.ones(len(features))]).astype(float)
+    penalty, weights = np.diag([1.0] * features.shape[1] + [0.0]), np.zeros(design.shape[1])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        gradient = design.T @ (chance - labels) + penalty @ weights
+        weights -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design + penalty, gradient)
+    return weights
