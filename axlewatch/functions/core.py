@@ -36,3 +36,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly ``value`` evaluated once however often ``body`` mentions it."""
     return F.transform(F.array(value), body)[0]
+
+
+def settled(value: Column) -> Column:
+    """A column that is computed once per row. Catalyst copies a projected expression into every filter on
+    it, but it leaves the output of a generator alone."""
+    return F.explode(F.array(value))

@@ -12,7 +12,8 @@ from axlewatch.functions.core import constant, first_match, strings
 
 HIGH_ODOMETER_KM = 150_000
 OLD_VEHICLE_YEARS = 10
-DEFAULT_CODE = "default"
+MANY_ISSUES = 3
+MANY_FLAGS = 3
 
 # Every code that findings can lead to, most pressing first.
 TRIGGER_PRIORITY = (
@@ -25,8 +26,15 @@ TRIGGER_PRIORITY = (
     "high_mileage_trans",
     "engine_age",
     "high_mileage_routine",
-    DEFAULT_CODE,
+    "default",
 )
+# The codes that are no finding themselves, and the findings that each needs.
+COMBINED_CODES = {
+    "brake_worn_severe": {"brake_worn", "engine_age"},
+    "battery_weak_severe": {"battery_weak", "many_issues"},
+    "high_mileage_routine": {"model_says_so"},
+    "default": set(),
+}
 AMOUNTS = ("cost_low", "cost_high", "hours_low", "hours_high")
 
 
@@ -58,18 +66,27 @@ def flag_count(inputs: Column) -> Column:
     return sum(F.when(raised, 1).otherwise(0) for raised in _flags(inputs).values())
 
 
+def _code_for(findings: set[str], prices: Mapping[str, Price]) -> str:
+    applicable = findings | {code for code, needed in COMBINED_CODES.items() if needed <= findings}
+    if len(findings - {"many_issues", "model_says_so"}) >= MANY_FLAGS:
+        applicable.add("multiple_flags")
+    return next((code for code in TRIGGER_PRIORITY if code in applicable and code in prices), next(iter(prices)))
+
+
 def trigger_code(inputs: Column, score: Column, prices: Mapping[str, Price]) -> Column:
-    """The most pressing code that applies and has a price; failing that, the first of the price list."""
-    flags = _flags(inputs)
-    applies = {
-        **flags,
-        "multiple_flags": flag_count(inputs) >= 3,
-        "brake_worn_severe": flags["brake_worn"] & flags["engine_age"],
-        "battery_weak_severe": flags["battery_weak"] & (inputs["reported_issues"] >= 3),
-        "high_mileage_routine": (score >= 0.5) & ~F.isnan(score),
-        DEFAULT_CODE: F.lit(True),
+    """The most pressing code that applies and has a price; failing that, the first of the price list.
+
+    Seven yes-or-no findings decide this, so all their combinations are decided beforehand and a row only
+    looks its own up.
+    """
+    tests = {
+        **_flags(inputs),
+        "many_issues": inputs["reported_issues"] >= MANY_ISSUES,
+        "model_says_so": (score >= 0.5) & ~F.isnan(score),
     }
-    return first_match([(applies[code], code) for code in TRIGGER_PRIORITY if code in prices], next(iter(prices)))
+    combinations = ({name for bit, name in enumerate(tests) if number >> bit & 1} for number in range(2 ** len(tests)))
+    own = sum(F.when(holds, 2**bit).otherwise(0) for bit, holds in enumerate(tests.values()))
+    return F.get(strings(_code_for(findings, prices) for findings in combinations), own)
 
 
 def price_of(code: Column, prices: Mapping[str, Price]) -> Column:

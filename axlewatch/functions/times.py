@@ -30,8 +30,8 @@ def utc_midnight(day: Column) -> Column:
 
 def run_time(run_name: Column) -> Column:
     """The UTC time that a name of the form MM_DD_YYYY_HH_MM_SS spells; null for any other name."""
-    parts = F.split(run_name, "_")
-    month, day, year, hour, minute, second = (parts[position].cast("int") for position in range(6))
+    places = ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2))
+    month, day, year, hour, minute, second = (run_name.substr(*place).try_cast("int") for place in places)
     return F.when(run_name.rlike(_RUN_NAME), F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")))
 
 

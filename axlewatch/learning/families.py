@@ -94,7 +94,10 @@ def _is_asked_class() -> Column:
 
 @dataclass(frozen=True)
 class LogisticSettings:
-    """Minimises half the squared weights plus ``c`` times the summed log loss."""
+    """Minimises half the squared weights plus ``c`` times the summed log loss.
+
+    With ``standardize`` the weights are penalised as if all features had unit variance, which converges sooner.
+    """
 
     name: ClassVar[str] = "logistic"
     family: ClassVar[str] = "linear"
@@ -102,6 +105,7 @@ class LogisticSettings:
     c: float = 1.0
     max_iterations: int = 500
     tolerance: float = 1e-6
+    standardize: bool = False
 
     def learn(self, data: TrainingSet) -> Linear:
         # Spark's penalty stands against the mean loss, not the summed one.
@@ -110,7 +114,7 @@ class LogisticSettings:
             regParam=1 / (self.c * data.size),
             maxIter=self.max_iterations,
             tol=self.tolerance,
-            standardization=False,
+            standardization=self.standardize,
         ).fit(_as_given(data))
         weights, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
         return Linear.two_class(weights[0], intercepts[0]) if len(weights) == 1 else Linear(weights, intercepts)

@@ -20,7 +20,7 @@ from axlewatch.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 # The model that answers until a profile has been trained properly. It takes few passes over the records.
-STARTER = LogisticSettings(tolerance=1e-4)
+STARTER = LogisticSettings(tolerance=1e-3, standardize=True)
 
 
 def serving_model(workspace: Workspace, data_dir: str, profile: Profile) -> Model:

@@ -6,12 +6,11 @@ All three measures first fold the table into counts of distinct values, for all
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlewatch.functions.core import constant, strings
+from axlewatch.functions.core import constant, settled, strings
 from axlewatch.functions.numbers import digamma
 from axlewatch.operators.lookup import lookup_join
 from axlewatch.operators.ordering import with_average_rank, with_preceding, with_row_number
@@ -51,17 +50,29 @@ def rank_correlations(rows: DataFrame, row_id: str, numeric: Sequence[str], cate
         )
         ranked = lookup_join(ranked, column_ranks, name, row_id, sizes.get(slot, 0), key_source=rows).drop(name)
 
-    slots = sorted(range(len(names)), key=names.__getitem__)
-    products = [F.expr(f"sum(rank_{a} * rank_{b}) AS sum_{a}_{b}") for a, b in combinations_with_replacement(slots, 2)]
-    pairs = [
-        F.struct(
-            F.lit(names[a]).alias("column_a"),
-            F.lit(names[b]).alias("column_b"),
-            F.expr(f"try_divide(sum_{a}_{b}, sqrt(sum_{a}_{a} * sum_{b}_{b})) AS rho"),
+    centred = [F.col(f"rank_{slot}") for slot in range(len(names))]
+    products = F.array(*[F.sum(F.col("own") * F.col("all")[slot]) for slot in range(len(names))]).alias("sums")
+    matrix, a, b, name = F.col("matrix"), F.col("a"), F.col("b"), strings(names)
+    slots = F.sequence(F.lit(0), F.lit(len(names) - 1))
+
+    def product(left: Column, right: Column) -> Column:
+        return F.get(F.get(matrix, left), right)
+
+    return (
+        ranked.select(settled(F.array(*centred)).alias("all"))
+        .select("all", F.posexplode("all").alias("slot", "own"))
+        .groupBy("slot")
+        .agg(products)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "sums")))["sums"].alias("matrix"))
+        .withColumn("a", F.explode(slots))
+        .withColumn("b", F.explode(slots))
+        .where(name[a] < name[b])
+        .select(
+            name[a].alias("column_a"),
+            name[b].alias("column_b"),
+            F.try_divide(product(a, b), F.sqrt(product(a, a) * product(b, b))).alias("rho"),
         )
-        for a, b in combinations(slots, 2)
-    ]
-    return ranked.agg(*products).select(F.inline(F.array(*pairs)))
+    )
 
 
 def mutual_information(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:

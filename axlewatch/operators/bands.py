@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.core import constant, first_match
+from axlewatch.functions.core import constant, first_match, settled
 from axlewatch.functions.numbers import finite, plain_decimal
 from axlewatch.functions.text import upper_first
 from axlewatch.profiles import INPUT_FIELDS, is_number
 
 # A value that lies farther outside its band than this share of the band's width is an alert.
 ALERT_SHARE = 0.25
+VERDICTS = ("ok", "watch", "alert")
 # Words by which a model's status reports an anomaly.
 ANOMALY_WORDS = "anomaly|fault|warning|required|attention"
 
@@ -38,13 +40,12 @@ def _fill(template: str, *values: Column) -> Column:
     return F.concat(first, *[part for value, text in zip(values, rest) for part in (value.cast("string"), text)])
 
 
-def verdict(reading: Column, low: Column, high: Column) -> Column:
-    """``ok``, ``watch`` or ``alert``; null for a null reading."""
-    distance = F.when(reading < low, low - reading).otherwise(reading - high)
+def verdict(reading: Column, low: Column, high: Column, outcomes: Sequence = VERDICTS) -> Column:
+    """``ok``, ``watch`` or ``alert``, or the ``outcomes`` that stand for them; null for a null reading."""
+    ok, watch, alert = outcomes
     width = F.when(high == low, 1.0).otherwise(high - low)
-    return first_match(
-        [(reading.between(low, high), "ok"), (distance / width > ALERT_SHARE, "alert"), (reading.isNotNull(), "watch")]
-    )
+    too_far = F.greatest(low - reading, reading - high) / width > ALERT_SHARE
+    return first_match([(reading.between(low, high), ok), (too_far, alert), (reading.isNotNull(), watch)])
 
 
 def sentence(reading: Column, band: Column) -> Column:
@@ -91,40 +92,41 @@ class Bands:
         )
 
     def with_counts(self, rows: DataFrame, field: Callable[[str], Column] = F.col) -> DataFrame:
-        """Add ``alert_count``, ``watch_count`` and ``ok_count``, and the ``values`` and ``verdicts`` by band."""
-        verdicts = [
-            verdict(F.col("values")[position], F.lit(band.ok_low), F.lit(band.ok_high))
-            for position, band in enumerate(self.rows)
-        ]
-        counts = {
-            f"{kind}_count": F.size("verdicts") - F.size(F.array_remove("verdicts", kind))
-            for kind in ("alert", "watch", "ok")
-        }
+        """Add the readings as ``values``, and per verdict a count such as ``ok_count`` and a bit set of
+        positions such as ``ok_bands``."""
+        count = len(self.rows)
+
+        def bit(reading: Column, position: Column) -> Column:
+            band = self.at(position)
+            kind = verdict(reading, band["ok_low"], band["ok_high"], range(len(VERDICTS)))
+            return F.when(reading.isNull(), 0).otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), position + count * kind))
+
+        packed = F.aggregate(F.transform("values", bit), F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        sets = {kind: F.shiftright("packed", count * index).bitwiseAND(2**count - 1).cast("int") for index, kind in enumerate(VERDICTS)}
         return (
             rows.withColumn("values", F.array(*self._values(field)).cast("array<double>"))
-            .withColumn("verdicts", F.array(*verdicts).cast("array<string>"))
-            .withColumns(counts)
+            .withColumn("packed", settled(packed))
+            .withColumns({f"{kind}_bands": bands for kind, bands in sets.items()})
+            .withColumns({f"{kind}_count": F.bit_count(bands) for kind, bands in sets.items()})
+            .drop("packed")
         )
 
     def judged(self, log: DataFrame) -> DataFrame:
         """The log rows that have readings, ``with_counts``."""
-        field = F.col("inputs").getField
-        has_readings = F.coalesce(*self._values(field), F.lit(None)).isNotNull()
-        return self.with_counts(self._of_banded_profiles(log).where(has_readings), field)
+        counted = self.with_counts(self._of_banded_profiles(log), F.col("inputs").getField)
+        return counted.where(sum(F.col(f"{kind}_count") for kind in VERDICTS) > 0)
+
+    def _names(self, *bit_sets: str) -> Column:
+        """The lower-cased labels of the bands in the bit sets, looked up ready-joined for eight bands at a time."""
+        labels, parts = [band.sensor_label.lower() for band in self.rows], []
+        for bit_set, first in product(bit_sets, range(0, len(labels), 8)):
+            chosen = ([label for bit, label in enumerate(labels[first : first + 8]) if byte >> bit & 1] for byte in range(256))
+            joined = constant([", ".join(names) if names else None for names in chosen], "array<string>")
+            parts.append(F.get(joined, F.shiftright(bit_set, first).bitwiseAND(255)))
+        return F.concat_ws(", ", *parts)
 
     def interpreted(self, log: DataFrame) -> DataFrame:
         """The ``judged`` rows with ``ok_names``, ``flagged_names``, a ``headline`` and a ``summary``."""
-
-        def names(*kinds: str) -> Column:
-            return F.concat_ws(
-                ", ",
-                *[
-                    F.when(F.col("verdicts")[position] == kind, band.sensor_label.lower())
-                    for kind in kinds
-                    for position, band in enumerate(self.rows)
-                ],
-            )
-
         flagged = F.col("alert_count") + F.col("watch_count")
         model_objects = F.col("status").rlike(f"(?i){ANOMALY_WORDS}")
         headline = first_match(
@@ -146,10 +148,10 @@ class Bands:
             ],
             _fill(SUMMARY_NOMINAL, healthy),
         )
-        culprit = F.greatest(*[F.array_position("verdicts", kind) for kind in ("alert", "watch")]).cast("int") - 1
+        culprit = F.bit_count(F.col("alert_bands") + F.col("watch_bands") - 1)
         return (
             self.judged(log)
-            .withColumns({"ok_names": names("ok"), "flagged_names": names("alert", "watch"), "culprit": culprit})
+            .withColumns({"ok_names": self._names("ok_bands"), "flagged_names": self._names("alert_bands", "watch_bands"), "culprit": culprit})
             .withColumn("finding", F.when(flagged == 1, sentence(F.get("values", F.col("culprit")), self.at(F.col("culprit")))))
             .withColumns({"headline": headline, "summary": summary})
             .drop("culprit", "finding")

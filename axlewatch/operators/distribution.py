@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.core import constant
+from axlewatch.functions.core import constant, first_match
 from axlewatch.functions.numbers import finite
+from axlewatch.functions.text import or_empty
 from axlewatch.profiles import Profile
 
 BINS = 10
+# Bin numbers beside 0 to 9. A category is in bin 0 under its own name; numbers have the empty category.
+# No key of a count is ever null, which lets Spark aggregate on its fast path.
 OUT_OF_RANGE = -1
+NO_VALUE = -2
+CELL = ["slot", "bin_no", "category"]
 NULL_CATEGORY = "nan"
 
 
@@ -50,28 +56,48 @@ def feature_at(slot: Column, features: Sequence[Feature]) -> Column:
     return F.get(constant([feature._asdict() for feature in features], f"array<{_FEATURE_TYPE}>"), slot)
 
 
-def observation(slot: int, feature: Feature, value: Column) -> Column:
-    """One value of ``features[slot]``, in the form that ``bin_counts`` takes."""
-    numeric = feature.kind == "numeric"
-    return F.struct(
-        F.lit(slot).alias("slot"),
-        (value if numeric else F.lit(None)).cast("double").alias("number"),
-        (F.lit(None) if numeric else value).cast("string").alias("category"),
-    )
+def _bin_search(number: Column, edges: Column, first: int = 0, end: int = BINS) -> Column:
+    if end - first == 1:
+        return F.lit(first)
+    middle = (first + end) // 2
+    below, above = _bin_search(number, edges, first, middle), _bin_search(number, edges, middle, end)
+    return F.when(number < edges[middle], below).otherwise(above)
 
 
-def binned(rows: DataFrame, observations: Column, features: Sequence[Feature], by: Sequence[str] = ()) -> DataFrame:
-    """One row per observation, with ``slot`` and ``bin_no`` or ``category``; neither if it has no value.
+def cell_counts(
+    rows: DataFrame, features: Sequence[Feature], value_of: Callable[[Feature], Column], name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count rows by ``CELL`` for all features of their ``profile_name`` in one shuffle.
 
+    ``slot`` numbers the features, among which those of a profile must stand together.
     Bins include their lower edge and the last one its upper edge too. Numbers are compared with the edges
     themselves, because dividing by the width would put some that lie on an edge into the wrong bin.
     """
-    edges = F.get(constant([feature.edges for feature in features], "array<array<double>>"), F.col("slot"))
-    number = F.col("number")
-    inside = number.between(edges[0], edges[BINS])
-    edges_passed = sum((number >= edges[index]).cast("int") for index in range(1, BINS))
-    bin_no = F.when(inside, edges_passed).when(finite(number).isNotNull(), OUT_OF_RANGE)
-    return rows.select(*by, F.inline(observations)).select(*by, "slot", bin_no.alias("bin_no"), "category")
+    texts = {slot: value_of(feature) for slot, feature in enumerate(features) if not feature.edges}
+    first_slots, numbers = [], []
+    for profile, run in groupby(range(len(features)), lambda slot: features[slot].profile_name):
+        slots, is_own = list(run), F.col("profile_name") == profile
+        first_slots.append((is_own, slots[0]))
+        numbers.append((is_own, F.array(*[F.lit(0.0) if slot in texts else value_of(features[slot]).cast("double") for slot in slots])))
+
+    slot, number, text, edges = map(F.col, ("slot", "number", "text", "edges"))
+    bin_no = first_match(
+        [
+            (edges.isNull(), F.when(text.isNull(), NO_VALUE).otherwise(0)),
+            (number.between(edges[0], edges[BINS]), _bin_search(number, edges)),
+            (finite(number).isNull(), NO_VALUE),
+        ],
+        OUT_OF_RANGE,
+    )
+    return (
+        rows.withColumns({"first_slot": first_match(first_slots, 0), **{f"text_{index}": texts[index] for index in texts}})
+        .select("*", F.posexplode(first_match(numbers, constant([], "array<double>"))).alias("offset", "number"))
+        .withColumn("slot", F.col("first_slot") + F.col("offset"))
+        .withColumn("text", first_match([(slot == index, F.col(f"text_{index}")) for index in texts]).cast("string"))
+        .withColumn("edges", F.get(constant([feature.edges for feature in features], "array<array<double>>"), slot))
+        .groupBy(*by, "slot", bin_no.alias("bin_no"), or_empty(text).alias("category"))
+        .agg(F.count("*").alias(name))
+    )
 
 
 def describe(records: DataFrame, profile: Profile) -> list[Feature]:
@@ -90,32 +116,20 @@ def describe(records: DataFrame, profile: Profile) -> list[Feature]:
     return numeric + [Feature(profile.name, name, "categorical", row_count, row_count) for name in profile.text_columns if row_count]
 
 
-def training_counts(records: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """``train_count`` per feature and occupied ``bin_no`` or ``category``, for all features in one shuffle."""
-    observations = [
-        observation(
-            slot, feature, F.col(feature.feature) if feature.edges else F.coalesce(feature.feature, F.lit(NULL_CATEGORY))
-        )
-        for slot, feature in enumerate(features)
-    ]
-    described = feature_at(F.col("slot"), features)
-    return (
-        binned(records, observation_list(observations), features)
-        .groupBy("slot", "bin_no", "category")
-        .agg(F.count("*").alias("train_count"))
-        .dropna("all", subset=["bin_no", "category"])
-        .select(
-            described["profile_name"].alias("profile_name"),
-            described["feature"].alias("feature"),
-            "bin_no",
-            "category",
-            "train_count",
-        )
-    )
+def training_counts(records: DataFrame, profile: Profile, features: Sequence[Feature]) -> DataFrame:
+    """``train_count`` per feature and occupied bin or category."""
 
+    def value_of(feature: Feature) -> Column:
+        return F.col(feature.feature) if feature.edges else F.coalesce(feature.feature, F.lit(NULL_CATEGORY))
 
-def observation_list(observations: Sequence[Column]) -> Column:
-    return F.array(*observations).cast("array<struct<slot int, number double, category string>>")
+    counts = cell_counts(records.withColumn("profile_name", F.lit(profile.name)), features, value_of, "train_count")
+    return counts.where(F.col("bin_no") >= 0).select(
+        F.lit(profile.name).alias("profile_name"),
+        feature_at(F.col("slot"), features)["feature"].alias("feature"),
+        "bin_no",
+        "category",
+        "train_count",
+    )
 
 
 class Distribution(NamedTuple):

@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.core import first_match
 from axlewatch.functions.text import non_empty
-from axlewatch.operators.distribution import (
-    BINS,
-    OUT_OF_RANGE,
-    Distribution,
-    binned,
-    feature_at,
-    observation,
-    observation_list,
-)
+from axlewatch.operators.distribution import BINS, CELL, NO_VALUE, OUT_OF_RANGE, Distribution, Feature, cell_counts, feature_at
 from axlewatch.profiles import INPUT_FIELDS
 from axlewatch.session import literal_rows
 
@@ -30,7 +22,6 @@ STABLE_BELOW = 0.1
 WARNING_BELOW = 0.25
 SMALLEST_SHARE = 1e-4
 PSI_DECIMALS = 4
-CELL = ["slot", "bin_no", "category"]
 
 
 def monitored(distribution: Distribution, kind: str | None = None) -> Distribution:
@@ -52,37 +43,26 @@ def psi_term(live_count: Column, live_total: Column, train_count: Column, train_
 
 
 def live_counts(log: DataFrame, distribution: Distribution, by: Sequence[str] = ()) -> DataFrame:
-    """``live_count`` per segment ``by``, feature and bin or category. It works on a stream too.
+    """``live_count`` per segment ``by``, feature and bin or category. It works on a stream too."""
 
-    Log rows without a value for a feature are counted with neither bin nor category.
-    """
-    by_profile: dict[str, list[Column]] = {}
-    for slot, feature in enumerate(distribution.features):
+    def value_of(feature: Feature) -> Column:
         value = F.col("inputs")[feature.feature]
-        by_profile.setdefault(feature.profile_name, []).append(
-            observation(slot, feature, value if feature.edges else non_empty(value))
-        )
-    own_observations = first_match(
-        [(F.col("profile_name") == name, observation_list(values)) for name, values in by_profile.items()],
-        observation_list([]),
-    )
-    cells = binned(log, own_observations, distribution.features, by)
-    return cells.groupBy(*by, *CELL).agg(F.count("*").alias("live_count"))
+        return value if feature.edges else non_empty(value)
+
+    return cell_counts(log, distribution.features, value_of, "live_count", by)
 
 
 def _in_training_bins(counts: DataFrame, distribution: Distribution, by: Sequence[str]) -> DataFrame:
-    """Add each bin's ``train_count``. Unseen categories join the numbers that are ``OUT_OF_RANGE``, so a
-    segment's feature keeps no more rows than it has training bins, whatever free text the log holds."""
-    unseen = F.col("category").isNotNull() & F.col("train_count").isNull()
-    cell = F.struct(*CELL).alias("cell")
+    """Add each bin's ``train_count``. Unseen categories are pooled as ``OUT_OF_RANGE``, so a segment's
+    feature keeps no more rows than it has training bins, whatever free text the log holds."""
+    unseen = (F.col("category") != "") & F.col("train_count").isNull()
     return (
-        counts.select("*", cell)
-        .join(distribution.slotted_counts().select(cell, "train_count"), "cell", "left")
+        counts.join(distribution.slotted_counts(), CELL, "left")
         .groupBy(
             *by,
             "slot",
             F.when(unseen, OUT_OF_RANGE).otherwise(F.col("bin_no")).alias("bin_no"),
-            F.when(~unseen, F.col("category")).alias("category"),
+            F.when(unseen, "").otherwise(F.col("category")).alias("category"),
             F.coalesce("train_count", F.lit(0)).alias("train_count"),
         )
         .agg(F.sum("live_count").alias("live_count"))
@@ -90,11 +70,11 @@ def _in_training_bins(counts: DataFrame, distribution: Distribution, by: Sequenc
 
 
 def _has_value() -> Column:
-    return F.col("bin_no").isNotNull() | F.col("category").isNotNull()
+    return F.col("bin_no") != NO_VALUE
 
 
 def _in_a_bin() -> Column:
-    return F.coalesce(F.col("bin_no") >= 0, F.col("train_count") > 0)
+    return F.col("bin_no") >= 0
 
 
 def _live_total(condition: Column) -> Column:
@@ -154,7 +134,8 @@ def bin_breakdown(counts: DataFrame, distribution: Distribution) -> DataFrame:
     per_feature = Window.partitionBy("slot")
     term = psi_term(*map(F.col, ("live_count", "binned_total", "train_count", "train_total")))
     return (
-        counts.drop("train_count")
+        _in_training_bins(counts, distribution, [])
+        .drop("train_count")
         .unionByName(distribution.slotted_counts(), allowMissingColumns=True)
         .unionByName(literal_rows(counts.sparkSession, numeric_bins, "slot int, bin_no int"), allowMissingColumns=True)
         .groupBy(*CELL)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions import vin
-from axlewatch.functions.core import first_match, names_where
+from axlewatch.functions.core import first_match, names_where, using
 from axlewatch.functions.numbers import parse_double, parse_int
 from axlewatch.functions.text import is_blank, non_empty, or_empty, trimmed
 from axlewatch.operators.lookup import lookup_join
@@ -88,7 +88,7 @@ def match_vins(forms: DataFrame, decodes: DataFrame, *decoded: Column) -> DataFr
 
 
 def _entered(name: str) -> Column:
-    return non_empty(trimmed(F.col(name)))
+    return non_empty(F.col(name))
 
 
 def forms_to_requests(forms: DataFrame, decodes: DataFrame, current_year: int) -> DataFrame:
@@ -100,10 +100,11 @@ def forms_to_requests(forms: DataFrame, decodes: DataFrame, current_year: int) -
     decoded = F.struct(*[F.coalesce(attributes[name], F.lit(value)).alias(name) for name, value in DECODER_DEFAULTS.items()])
     condition = {
         **{name: parse_int(F.coalesce(_entered(name), F.lit("0"))) for name in ("reported_issues", "accident_history")},
-        **{name: parse_double(trimmed(F.col(name))) for name in ("odometer_reading", "fuel_efficiency")},
+        **{name: parse_double(F.col(name)) for name in ("odometer_reading", "fuel_efficiency")},
         **{name: _entered(name) for name in VEHICLE.ordinal},
     }
-    forms = forms.withColumns(condition)
+    typed_fields = (*condition, *MANDATORY_BY_MODE["manual"])
+    forms = forms.withColumns({name: trimmed(F.col(name)) for name in typed_fields}).withColumns(condition)
 
     by_vin = match_vins(forms, decodes, decoded.alias("decoded")).select(
         "form_id",
@@ -113,25 +114,24 @@ def forms_to_requests(forms: DataFrame, decodes: DataFrame, current_year: int) -
         "decoded.*",
         F.when(F.col("outcome") != "accepted", F.concat(F.lit("vin "), "outcome")).alias("reason"),
     )
-    unnamed = names_where({name: is_blank(F.col(name)) for name in ("make", "model_name")})
+    unnamed = names_where({name: F.col(name) == "" for name in ("make", "model_name")})
     by_hand = forms.where(F.col("entry_mode") != "vin").select(
         "form_id",
         "submitted_at",
         F.lit(None).cast("string").alias("vin"),
         *condition,
         vin.vehicle_age(vin.model_year(F.col("model_year"), earliest=0), current_year).alias("vehicle_age"),
-        parse_double(trimmed(F.col("engine_size"))).alias("engine_size"),
+        parse_double(F.col("engine_size")).alias("engine_size"),
         *[_entered(name).alias(name) for name in VEHICLE.nominal],
         F.when(F.col("entry_mode") != "manual", "unknown entry mode").otherwise(_complaint(unnamed)).alias("reason"),
     )
     unusable = names_where({name: F.col(name).isNull() for name in VEHICLE.request_fields})
-    return by_vin.unionByName(by_hand).select(
-        "form_id", "submitted_at", "vin", *VEHICLE.request_fields, F.coalesce("reason", _complaint(unusable)).alias("reason")
-    )
+    reason = F.coalesce("reason", _complaint(unusable)).alias("reason")
+    return by_vin.unionByName(by_hand).select("form_id", "submitted_at", "vin", *VEHICLE.request_fields, reason)
 
 
 def _complaint(fields: Column) -> Column:
-    return F.when(F.size(fields) > 0, F.concat_ws(" ", F.lit("bad_fields"), fields))
+    return using(fields, lambda names: F.when(F.size(names) > 0, F.concat_ws(" ", F.lit("bad_fields"), names)))
 
 
 def model_catalog(decodes: DataFrame, curated_makes: Sequence[str]) -> DataFrame:

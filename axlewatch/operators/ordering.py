@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from axlewatch.functions.core import settled
 from axlewatch.profiles import SEED
 from axlewatch.session import shuffle_partitions
 
@@ -72,10 +73,10 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 def with_average_rank(tallies: DataFrame, group: Sequence[str], value: Sequence[str], weight: str) -> DataFrame:
     """Add ``rank`` to tallies that each stand for ``weight`` equal rows; equal values share their mean rank."""
-    scanned = _scan_slices(tallies, group, [F.col(name) for name in value], {"_before": F.col(weight)}, {}, None)
-    ties = Window.partitionBy(*group, _SLICE, *value)
-    rank = F.min("_before").over(ties) + (F.sum(weight).over(ties) + 1) / 2
-    return scanned.withColumn("rank", rank).drop(_SLICE, "_before")
+    scanned = _scan_slices(tallies, group, [F.col(name) for name in value], {"_through": F.col(weight)}, {}, with_ties=True)
+    ties = Window.partitionBy(*group, _SLICE).orderBy(*value).rangeBetween(Window.currentRow, Window.currentRow)
+    rank = F.col("_through") - (F.sum(weight).over(ties) - 1) / 2
+    return scanned.withColumn("rank", rank).drop(_SLICE, "_through")
 
 
 def _sort_key(columns: Sequence[Column]) -> Column:
@@ -88,11 +89,15 @@ def _scan_slices(
     order: Sequence[Column],
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column],
-    largest_group: int | None,
+    largest_group: int | None = None,
+    with_ties: bool = False,
 ) -> DataFrame:
+    """Aggregate over the preceding rows or, ``with_ties``, over those and all that tie with the row itself."""
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.max, value) for name, value in maxima.items()}
-    before = Window.partitionBy(*group, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group, _SLICE).orderBy(*order)
+    if not with_ties:
+        before = before.rowsBetween(Window.unboundedPreceding, -1)
     within_slice = {name: function(value).over(before) for name, (function, value) in aggregates.items()}
     zero_filled = {name: F.coalesce(name, F.lit(0)) for name in sums}
 
@@ -128,7 +133,7 @@ def _scan_slices(
 
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> tuple[DataFrame, Column]:
-    """Number each row's slice, and give the condition that its group may continue in another slice."""
+    """Find each row's slice by binary search, and give the condition that its group may continue in another slice."""
     wanted = min(
         _SLICES_PER_PARTITION * min(math.ceil(size / SLICE_ROWS), shuffle_partitions(rows.sparkSession)), MAX_SLICES
     )
@@ -138,12 +143,10 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size:
     cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keyed.schema[_KEY].dataType)))
 
     key = F.col(_KEY)
-    steps = [1 << bit for bit in reversed(range(len(sample).bit_length()))]
-    binary_search = F.aggregate(
-        F.lit(steps).cast("array<int>"),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed),
-    )
+    searched = keyed.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(sample).bit_length())):
+        passes_cut = F.get(cuts, F.col(_SLICE) + (2**bit - 1)) <= key
+        searched = searched.withColumn(_SLICE, F.col(_SLICE) + F.when(passes_cut, 2**bit).otherwise(0))
 
     def shares_group(cut: Column) -> Column:
         same = cut.isNotNull()
@@ -152,5 +155,4 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size:
         return same
 
     at_a_cut = shares_group(F.get(cuts, F.col(_SLICE) - 1)) | shares_group(F.get(cuts, F.col(_SLICE)))
-    # As a generated column the slice is computed once, where a projected one is copied into each filter.
-    return keyed.withColumn(_SLICE, F.explode(F.array(binary_search))), at_a_cut
+    return searched.withColumn(_SLICE, settled(F.col(_SLICE))), at_a_cut

@@ -1,8 +1,8 @@
 """Exact order statistics without sorting the table.
 
-Spark's exact ``percentile`` holds every distinct value of a column in one task. Here an estimate first
+Spark's exact ``percentile`` holds every distinct value of a column in one task. Here a sample first
 brackets each wanted rank. The rows below a bracket are only counted, and only the distinct values inside
-it are shuffled and ranked. The estimate decides how much work is done, never what the answer is.
+it are shuffled and ranked. The sample decides how much work is done, never what the answer is.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from axlewatch.functions.core import constant
 from axlewatch.functions.numbers import finite
 from axlewatch.operators import ordering
-from axlewatch.session import materialize
+from axlewatch.profiles import SEED
+from axlewatch.session import in_long_tasks, materialize
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 DECILES = tuple(Fraction(step, 10) for step in range(1, 10))
 FENCE_RANGES = 1.5
 _SKETCH_ERROR = 1e-3
-_BRACKET_MARGIN = 3 * _SKETCH_ERROR
 
 
 class Bracket(NamedTuple):
@@ -57,16 +57,16 @@ def values_at_ranks(
     tallies = (
         values.select("value", F.inline(F.get(limits, F.col("series"))))
         .where(high.isNull() | (value <= high))
-        .groupBy("bracket", F.when(low.isNull() | (value >= low), value).alias("value"))
+        .groupBy("bracket", F.greatest(value, low).alias("value"), (low.isNull() | (value >= low)).alias("inside"))
         .count()
     )
     if widest_bracket is None or widest_bracket > ordering.SLICE_ROWS:
         tallies = materialize(tallies)
     wanted_ranks = constant([list(bracket.ranks) for bracket in brackets], "array<array<bigint>>")
     hits = (
-        ordering.with_preceding(tallies, ["bracket"], [value], {"below": F.col("count")}, largest_group=widest_bracket)
+        ordering.with_preceding(tallies, ["bracket"], [value, F.col("inside")], {"below": F.col("count")}, largest_group=widest_bracket)
         .withColumn("rank", F.explode(F.get(wanted_ranks, F.col("bracket"))))
-        .where(value.isNotNull() & (F.col("rank") - F.col("below")).between(0, F.col("count") - 1))
+        .where(F.col("inside") & (F.col("rank") - F.col("below")).between(0, F.col("count") - 1))
         .collect()
     )
     found = {(brackets[hit.bracket].series, hit.rank): hit.value for hit in hits}
@@ -98,12 +98,22 @@ def _order_statistics(
             Bracket(series, [rank for share in shares for rank in ranks_for(count, share)]) for series, count in filled
         ]
     else:
-        widest = math.ceil(2 * (_BRACKET_MARGIN + _SKETCH_ERROR) * max(counts)) + 2
-        probes = [share + side * _BRACKET_MARGIN for share in shares for side in (-1, 1)]
-        estimates = numbers.approxQuantile(list(columns), probes, _SKETCH_ERROR)
+        sampled = min(1.0, 8 * max(counts) ** (-1 / 3))
+        # Six standard errors of a sample quantile, and the error of the sketch that finds it.
+        margins = {series: 3 / math.sqrt(sampled * count) + _SKETCH_ERROR for series, count in filled}
+        widest = math.ceil(max(4 * margins[series] * count for series, count in filled))
+        sketches = [
+            F.percentile_approx(
+                columns[series],
+                [min(max(share + side * margin, 0.0), 1.0) for share in shares for side in (-1, 1)],
+                round(1 / _SKETCH_ERROR),
+            )
+            for series, margin in margins.items()
+        ]
+        estimates = in_long_tasks(numbers.sample(sampled, SEED)).agg(*sketches).first()
         brackets = [
-            Bracket(series, ranks_for(count, share), *estimates[series][2 * index : 2 * index + 2])
-            for series, count in filled
+            Bracket(series, ranks_for(count, share), *(limits or [])[2 * index : 2 * index + 2])
+            for (series, count), limits in zip(filled, estimates)
             for index, share in enumerate(shares)
         ]
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions import json_text
-from axlewatch.functions.core import first_match, names_where
+from axlewatch.functions.core import constant, first_match, strings
+from axlewatch.functions.numbers import PARSERS
 from axlewatch.profiles import PROFILES, Profile
 
 ENVELOPE = ("request_id", "received_at", "profile_name", "vin")
@@ -26,29 +27,30 @@ def check_requests(requests: DataFrame, profiles: Sequence[Profile] = PROFILES)
     null even if the body has them.
     """
     kinds = {name: kind for profile in profiles for name, kind in profile.request_fields.items()}
-    profile_name, parsed = F.col("profile_name"), F.col("parsed")
-    expected = {
-        name: profile_name.isin([profile.name for profile in profiles if name in profile.request_fields]) for name in kinds
-    }
+    expected = {profile.name: [name if name in profile.request_fields else None for name in kinds] for profile in profiles}
+    own_fields, parsed = constant(expected, "map<string,array<string>>")[F.col("profile_name")], F.col("parsed")
+
+    def typed(value: Column, kind: Column) -> Column:
+        numbers = [F.when(kind == name, parse(json_text.as_numeral(value))).alias(name) for name, parse in PARSERS.items()]
+        return F.when(value.isNotNull(), F.struct(*numbers, F.when(kind == "string", json_text.as_text(value)).alias("string")))
+
+    def name_if_bad(name: Column, value: Column) -> Column:
+        return F.when(value["int"].isNull() & value["double"].isNull() & value["string"].isNull(), name)
+
+    bad_fields = F.sort_array(F.array_compact(F.zip_with(own_fields, "typed", name_if_bad)))
+    fields = {name: F.col("typed")[index][kind] for index, (name, kind) in enumerate(kinds.items())}
     outcome = first_match(
-        [
-            (~profile_name.isin([profile.name for profile in profiles]), "unknown_profile"),
-            (parsed.isNull(), "bad_body"),
-            (F.size("bad_fields") > 0, "bad_fields"),
-        ],
+        [(own_fields.isNull(), "unknown_profile"), (F.col("bad_body"), "bad_body"), (F.size("bad_fields") > 0, "bad_fields")],
         "valid",
     )
     failed = F.col("outcome") != "valid"
     return (
         requests.withColumn("parsed", json_text.parse_object(F.col("body")))
-        .withColumns({name: F.when(expected[name], json_text.member(parsed, name)) for name in kinds})
-        .withColumns({name: json_text.typed_value(F.col(name), kind) for name, kind in kinds.items()})
-        .withColumn(
-            "bad_fields", names_where({name: parsed.isNotNull() & expected[name] & F.col(name).isNull() for name in kinds})
-        )
+        .withColumn("typed", F.when(parsed.isNotNull(), F.zip_with(json_text.members_at(parsed, own_fields), strings(kinds.values()), typed)))
+        .withColumns({**fields, "bad_body": F.col("typed").isNull(), "bad_fields": F.coalesce(bad_fields, strings([]))})
         .withColumn("outcome", outcome)
         .withColumns(
             {"reason": F.when(failed, F.concat_ws(" ", "outcome", "bad_fields")), "body": F.when(failed, F.col("body"))}
         )
-        .drop("parsed")
+        .drop("parsed", "typed", "bad_body")
     )

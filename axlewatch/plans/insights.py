@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from axlewatch.functions import impacts, services
 from axlewatch.functions.times import utc_date
 from axlewatch.functions.vin import UNKNOWN_MAKE
-from axlewatch.operators.bands import Bands, sentence
+from axlewatch.operators.bands import VERDICTS, Bands, sentence, verdict
 from axlewatch.operators.intake import makes_by_vin
 from axlewatch.operators.ordering import first_per_group
 from axlewatch.profiles import VEHICLE
@@ -129,26 +129,22 @@ def vehicle_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Partial aggregates leave one row per task for each vehicle and sensor, even for a test bench.
     """
-    bands, verdict = _bands(spark, data_dir), F.col("verdict")
-    log = _log(spark, data_dir, spread=True).where(F.col("vin").isNotNull())
+    bands = _bands(spark, data_dir)
+    band = bands.at(F.col("position"))
+    # Time and id as one number: a struct in the aggregate would make Spark sort all readings.
+    recency = F.expr(f"cast(unix_micros(ts) AS decimal(18)) * {2**64} + log_id")
+    log = _log(spark, data_dir, spread=True).where(F.col("vin").isNotNull()).withColumn("recency", recency)
     return (
-        bands.readings(log, "vin", "ts", "log_id")
+        bands.readings(log, "vin", "ts", "recency")
         .groupBy("vin", "position")
         .agg(
-            *[F.count_if(verdict == kind).alias(f"{kind}_count") for kind in ("ok", "watch", "alert")],
-            F.max(F.when(verdict == "alert", F.col("ts"))).alias("last_alert_at"),
-            F.max(F.struct("ts", "log_id", "reading", verdict)).alias("latest"),
-        )
-        .select(
-            "vin",
-            bands.at(F.col("position"))["sensor_key"].alias("sensor_key"),
-            "ok_count",
-            "watch_count",
-            "alert_count",
-            "last_alert_at",
-            F.col("latest.reading").alias("latest_reading"),
-            F.col("latest.verdict").alias("latest_verdict"),
+            *[F.count_if(F.col("verdict") == kind).alias(f"{kind}_count") for kind in VERDICTS],
+            F.max(F.when(F.col("verdict") == "alert", F.col("ts"))).alias("last_alert_at"),
+            F.max_by("reading", "recency").alias("latest_reading"),
         )
+        .withColumn("latest_verdict", verdict(F.col("latest_reading"), band["ok_low"], band["ok_high"]))
+        .withColumn("position", band["sensor_key"])
+        .withColumnRenamed("position", "sensor_key")
     )
 
 

@@ -65,7 +65,8 @@ class CommitTable:
     def compact(self) -> None:
         """Rewrite the table as one commit."""
         layout = self._layout(self._commits()[-1])
-        CommitTable(self.spark, self.path, layout["key"], layout["partition_by"]).replace(self.read())
+        rows = self.read().hint("rebalance", *layout["partition_by"])
+        CommitTable(self.spark, self.path, layout["key"], layout["partition_by"]).replace(rows)
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -97,9 +98,6 @@ class CommitTable:
         if commit is None:
             number = int(earlier[-1].number) + 1 if earlier else 0
             commit = _Commit(f"{number:010d}", mode, uuid.uuid4().hex[:12], token)
-            if self.partition_by:
-                # Few files per folder, while a folder that takes most of the rows is still split over tasks.
-                rows = rows.hint("rebalance", *self.partition_by)
             rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
             layout = {"key": self.key, "partition_by": self.partition_by, "schema": rows.schema.jsonValue()}
             storage.write_json(self.spark, f"{self._folder(commit)}/_layout.json", layout)

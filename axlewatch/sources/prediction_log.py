@@ -42,7 +42,8 @@ class PredictionLog:
 
     def append(self, entries: DataFrame, token: str = "") -> None:
         folders = {"profile_folder": profile_folder(F.col("profile_name")), "log_date": utc_date(F.col("ts"))}
-        self.table.append(entries.select(*LOG_COLUMNS).withColumns(folders), token)
+        # Rebalancing gives few files per folder, while a day that takes most of the rows is still split over tasks.
+        self.table.append(entries.select(*LOG_COLUMNS).withColumns(folders).hint("rebalance", *folders), token)
 
     def try_append(self, entries: DataFrame) -> None:
         """Append, but only warn on failure: callers get their answers even while the log is down."""

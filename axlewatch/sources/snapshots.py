@@ -22,7 +22,7 @@ _COUNTS_SCHEMA = "profile_name string, feature string, bin_no int, category stri
 
 def write_snapshot(records: DataFrame, profile: Profile, run: Run) -> None:
     features = describe(records, profile)
-    training_counts(records, features).write.parquet(run.artifact(COUNTS))
+    training_counts(records, profile, features).write.parquet(run.artifact(COUNTS))
     description = {"generated_at": run.started_at.isoformat(), "features": [feature._asdict() for feature in features]}
     storage.write_json(records.sparkSession, run.artifact(DESCRIPTION), description)
 
