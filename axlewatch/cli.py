@@ -35,7 +35,9 @@ from axlewatch.streaming.runner import Pace
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch and streaming job by name: the public functions that begin with ``(spark, data_dir)``."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "axlewatch.plans.")]
+    modules = [
+        importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "axlewatch.plans.")
+    ]
     return {
         name: function
         for module in (*modules, streaming_jobs)

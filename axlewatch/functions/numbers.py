@@ -39,10 +39,14 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def whole(number: Column) -> Column:
+    """A double as an integer; null unless it is whole and fits 32 bits."""
+    return F.when(number % 1 == 0, number.try_cast("int"))
+
+
 def parse_int(text: Column) -> Column:
-    """A decimal whose value is whole and fits 32 bits, so ``3.0`` and ``1e3`` pass and ``2.5`` does not."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (number % 1 == 0), number.try_cast("int"))
+    """A decimal of ``whole`` value, so ``3.0`` and ``1e3`` pass and ``2.5`` does not."""
+    return F.when(text.rlike(_DECIMAL), whole(text.try_cast("double")))
 
 
 PARSERS: dict[str, Callable[[Column], Column]] = {"int": parse_int, "double": parse_double}

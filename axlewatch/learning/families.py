@@ -54,7 +54,9 @@ class TrainingSet:
         size, width = sum(examples.sizes.values()), len(examples.encoding.feature_names)
         cores = examples.rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(1, min(cores, math.ceil(size / _MIN_PARTITION_ROWS)), size * width // _MAX_PARTITION_VALUES)
-        rows = pin(examples.rows.select("id", "label", "features").repartition(partitions, "id").sortWithinPartitions("id"))
+        rows = pin(
+            examples.rows.select("id", "label", "features").repartition(partitions, "id").sortWithinPartitions("id")
+        )
         return cls(rows, examples.sizes, max(len(examples.classes), 2), width, partitions)
 
     @property
@@ -170,7 +172,9 @@ class SvmSettings:
     tolerance: float = 1e-3
 
     def learn(self, data: TrainingSet) -> Linear:
-        kernel = None if self.kernel == "linear" else KernelMap.fit(data.rows, self.kernel, self.gamma_rule, self.degree)
+        kernel = (
+            None if self.kernel == "linear" else KernelMap.fit(data.rows, self.kernel, self.gamma_rule, self.degree)
+        )
         mapped = kernel.apply(F.col("features")) if kernel else F.col("features")
         width = kernel.width if kernel else data.width
         if data.class_count == 2:
@@ -186,7 +190,9 @@ class SvmSettings:
             F.array_repeat(F.lit(0.0), (data.class_count - 1 - class_no) * block),
         )
         rows = _for_spark_ml(data.per_class(), _is_asked_class(), 2, stacked, data.class_count * block)
-        blocks = self._solve(rows, data.size * data.class_count, intercept=False).coefficients.toArray().reshape(-1, block)
+        blocks = (
+            self._solve(rows, data.size * data.class_count, intercept=False).coefficients.toArray().reshape(-1, block)
+        )
         return Linear(blocks[:, :-1].tolist(), blocks[:, -1].tolist(), kernel)
 
     def _solve(self, rows: DataFrame, size: int, intercept: bool):

@@ -119,7 +119,9 @@ def split_and_encode(records: DataFrame, profile: Profile) -> Prepared:
         quartiles = {name: spread.after_capping() for name, spread in quartiles.items()}
     encoding = Encoding(profile.ordinal, categories, robust_scales(quartiles))
     encoded = inputs.select(RECORD_ID, "split", "label", encoding.features().alias("features"))
-    return Prepared(rows, encoded, Examples(_points(encoded.where("split = 'train'")), labelled.classes, sizes, encoding))
+    return Prepared(
+        rows, encoded, Examples(_points(encoded.where("split = 'train'")), labelled.classes, sizes, encoding)
+    )
 
 
 def _informative_part(rows: DataFrame, profile: Profile) -> Profile:

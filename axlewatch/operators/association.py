@@ -5,9 +5,9 @@ All three measures first fold the table into counts of distinct values, for all
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.core import constant, settled, strings
@@ -46,7 +46,8 @@ def rank_correlations(rows: DataFrame, row_id: str, numeric: Sequence[str], cate
     ranked = rows.select(row_id, *[F.col(name).cast("double") for name in numeric], *categorical)
     for slot, name in enumerate(names):
         column_ranks = ranks.where(F.col("slot") == slot).select(
-            F.col("number" if name in numeric else "text").alias(name), (F.col("rank") - mean_rank).alias(f"rank_{slot}")
+            F.col("number" if name in numeric else "text").alias(name),
+            (F.col("rank") - mean_rank).alias(f"rank_{slot}")
         )
         ranked = lookup_join(ranked, column_ranks, name, row_id, sizes.get(slot, 0), key_source=rows).drop(name)
 
@@ -84,7 +85,9 @@ def mutual_information(rows: DataFrame, numeric: Sequence[str], categorical: Seq
     deciles = exact_deciles(rows, numeric)
     edges = F.get(constant([deciles.get(name, []) for name in numeric], "array<array<double>>"), F.col("slot"))
     decile = sum((F.col("number") > F.get(edges, index)).cast("int") for index in range(len(DECILES)))
-    pairs = _unpivot(rows, numeric, categorical, "label").groupBy("slot", decile.alias("decile"), "text", "label").count()
+    pairs = (
+        _unpivot(rows, numeric, categorical, "label").groupBy("slot", decile.alias("decile"), "text", "label").count()
+    )
 
     # With H for entropy, the information is H(cell) + H(label) - H(cell, label).
     joint, by_cell, by_label = ["slot", "decile", "text", "label"], ["slot", "decile", "text"], ["slot", "label"]
@@ -111,7 +114,10 @@ def neighbour_information(
     position = F.coalesce("number", F.xxhash64("text").cast("double")).alias("value")
     label_sizes = rows.groupBy("label").agg(F.count("*").alias("label_rows")).where(F.col("label_rows") > 1)
     tallies = materialize(
-        _unpivot(rows, numeric, categorical, "label").groupBy("slot", "label", position).count().join(label_sizes, "label")
+        _unpivot(rows, numeric, categorical, "label")
+        .groupBy("slot", "label", position)
+        .count()
+        .join(label_sizes, "label")
     )
     intervals = materialize(_same_label_intervals(tallies, neighbours))
     counted = _with_rows_inside(intervals)
@@ -153,7 +159,7 @@ def _same_label_intervals(tallies: DataFrame, neighbours: int) -> DataFrame:
 
 def _with_rows_inside(intervals: DataFrame) -> DataFrame:
     """Add the rows of any label ``inside`` each interval: one sweep over the values and the interval ends."""
-    marks: Mapping[str, int] = {"low": -1, "value": 0, "high": 1}
+    marks = {"low": -1, "value": 0, "high": 1}
     events = F.array(*[F.struct(F.col(name).alias("at"), F.lit(side).alias("side")) for name, side in marks.items()])
     identity = ["slot", "label", "value", "count", "label_rows", "same_label"]
     side = F.col("side")
@@ -169,8 +175,10 @@ def _with_rows_inside(intervals: DataFrame) -> DataFrame:
 def _ranking(estimates: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rank the estimates, of which there is one per feature."""
     mi = F.round(F.greatest("mi", F.lit(0.0)), MI_DECIMALS)
+    entry = F.struct((-mi).alias("order"), F.get(strings(names), F.col("slot")).alias("feature"), mi.alias("mi"))
     return (
-        estimates.select(F.get(strings(names), F.col("slot")).alias("feature"), mi.alias("mi"))
-        .withColumn("mi_rank", F.row_number().over(Window.orderBy(F.desc("mi"), "feature")))
+        estimates.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("position", "entry"))
+        .select("entry.feature", "entry.mi", (F.col("position") + 1).alias("mi_rank"))
         .withColumn("kept", F.col("mi") > 0)
     )

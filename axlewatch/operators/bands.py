@@ -73,7 +73,9 @@ class Bands:
 
     def _values(self, field: Callable[[str], Column]) -> list[Column]:
         """A row's reading for each band: null unless it is of the band's profile and has a finite value."""
-        return [F.when(F.col("profile_name") == band.profile_name, finite(field(band.sensor_key))) for band in self.rows]
+        return [
+            F.when(F.col("profile_name") == band.profile_name, finite(field(band.sensor_key))) for band in self.rows
+        ]
 
     def _of_banded_profiles(self, log: DataFrame) -> DataFrame:
         return log.where(F.col("profile_name").isin(sorted({band.profile_name for band in self.rows})))
@@ -87,7 +89,11 @@ class Bands:
             .select(*kept, F.posexplode(values).alias("position", "reading"))
             .where(reading.isNotNull())
             .withColumns(
-                {"band": band, "sensor_key": band["sensor_key"], "verdict": verdict(reading, band["ok_low"], band["ok_high"])}
+                {
+                    "band": band,
+                    "sensor_key": band["sensor_key"],
+                    "verdict": verdict(reading, band["ok_low"], band["ok_high"]),
+                }
             )
         )
 
@@ -99,10 +105,15 @@ class Bands:
         def bit(reading: Column, position: Column) -> Column:
             band = self.at(position)
             kind = verdict(reading, band["ok_low"], band["ok_high"], range(len(VERDICTS)))
-            return F.when(reading.isNull(), 0).otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), position + count * kind))
+            return F.when(reading.isNull(), 0).otherwise(
+                F.call_function("shiftleft", F.lit(1).cast("long"), position + count * kind)
+            )
 
         packed = F.aggregate(F.transform("values", bit), F.lit(0).cast("long"), lambda so_far, more: so_far + more)
-        sets = {kind: F.shiftright("packed", count * index).bitwiseAND(2**count - 1).cast("int") for index, kind in enumerate(VERDICTS)}
+        sets = {
+            kind: F.shiftright("packed", count * index).bitwiseAND(2**count - 1).cast("int")
+            for index, kind in enumerate(VERDICTS)
+        }
         return (
             rows.withColumn("values", F.array(*self._values(field)).cast("array<double>"))
             .withColumn("packed", settled(packed))
@@ -120,7 +131,9 @@ class Bands:
         """The lower-cased labels of the bands in the bit sets, looked up ready-joined for eight bands at a time."""
         labels, parts = [band.sensor_label.lower() for band in self.rows], []
         for bit_set, first in product(bit_sets, range(0, len(labels), 8)):
-            chosen = ([label for bit, label in enumerate(labels[first : first + 8]) if byte >> bit & 1] for byte in range(256))
+            chosen = (
+                [label for bit, label in enumerate(labels[first : first + 8]) if byte >> bit & 1] for byte in range(256)
+            )
             joined = constant([", ".join(names) if names else None for names in chosen], "array<string>")
             parts.append(F.get(joined, F.shiftright(bit_set, first).bitwiseAND(255)))
         return F.concat_ws(", ", *parts)
@@ -151,8 +164,16 @@ class Bands:
         culprit = F.bit_count(F.col("alert_bands") + F.col("watch_bands") - 1)
         return (
             self.judged(log)
-            .withColumns({"ok_names": self._names("ok_bands"), "flagged_names": self._names("alert_bands", "watch_bands"), "culprit": culprit})
-            .withColumn("finding", F.when(flagged == 1, sentence(F.get("values", F.col("culprit")), self.at(F.col("culprit")))))
+            .withColumns(
+                {
+                    "ok_names": self._names("ok_bands"),
+                    "flagged_names": self._names("alert_bands", "watch_bands"),
+                    "culprit": culprit,
+                }
+            )
+            .withColumn(
+                "finding", F.when(flagged == 1, sentence(F.get("values", F.col("culprit")), self.at(F.col("culprit"))))
+            )
             .withColumns({"headline": headline, "summary": summary})
             .drop("culprit", "finding")
         )

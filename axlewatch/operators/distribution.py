@@ -65,7 +65,11 @@ def _bin_search(number: Column, edges: Column, first: int = 0, end: int = BINS)
 
 
 def cell_counts(
-    rows: DataFrame, features: Sequence[Feature], value_of: Callable[[Feature], Column], name: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    features: Sequence[Feature],
+    value_of: Callable[[Feature], Column],
+    name: str,
+    by: Sequence[str] = ()
 ) -> DataFrame:
     """Count rows by ``CELL`` for all features of their ``profile_name`` in one shuffle.
 
@@ -78,7 +82,12 @@ def cell_counts(
     for profile, run in groupby(range(len(features)), lambda slot: features[slot].profile_name):
         slots, is_own = list(run), F.col("profile_name") == profile
         first_slots.append((is_own, slots[0]))
-        numbers.append((is_own, F.array(*[F.lit(0.0) if slot in texts else value_of(features[slot]).cast("double") for slot in slots])))
+        numbers.append(
+            (
+                is_own,
+                F.array(*[F.lit(0.0) if slot in texts else value_of(features[slot]).cast("double") for slot in slots]),
+            )
+        )
 
     slot, number, text, edges = map(F.col, ("slot", "number", "text", "edges"))
     bin_no = first_match(
@@ -90,7 +99,9 @@ def cell_counts(
         OUT_OF_RANGE,
     )
     return (
-        rows.withColumns({"first_slot": first_match(first_slots, 0), **{f"text_{index}": texts[index] for index in texts}})
+        rows.withColumns(
+            {"first_slot": first_match(first_slots, 0), **{f"text_{index}": texts[index] for index in texts}}
+        )
         .select("*", F.posexplode(first_match(numbers, constant([], "array<double>"))).alias("offset", "number"))
         .withColumn("slot", F.col("first_slot") + F.col("offset"))
         .withColumn("text", first_match([(slot == index, F.col(f"text_{index}")) for index in texts]).cast("string"))
@@ -113,7 +124,14 @@ def describe(records: DataFrame, profile: Profile) -> list[Feature]:
         for name, (count, low, high, mean, std) in zip(profile.measurements, statistics)
         if count
     ]
-    return numeric + [Feature(profile.name, name, "categorical", row_count, row_count) for name in profile.text_columns if row_count]
+    return (
+        numeric
+        + [
+            Feature(profile.name, name, "categorical", row_count, row_count)
+            for name in profile.text_columns
+            if row_count
+        ]
+    )
 
 
 def training_counts(records: DataFrame, profile: Profile, features: Sequence[Feature]) -> DataFrame:
@@ -142,13 +160,17 @@ class Distribution(NamedTuple):
         """``slot``, ``bin_no``, ``category`` and ``train_count`` of the listed features."""
         names = [[feature.profile_name, feature.feature] for feature in self.features]
         slot = F.array_position(constant(names, "array<array<string>>"), F.array("profile_name", "feature")) - 1
-        return self.counts.select(slot.cast("int").alias("slot"), "bin_no", "category", "train_count").where("slot >= 0")
+        return (
+            self.counts.select(slot.cast("int").alias("slot"), "bin_no", "category", "train_count").where("slot >= 0")
+        )
 
     def summary(self) -> DataFrame:
         """One row per feature: its statistics, its ``edges`` or ``categories``, and their ``counts``."""
         tallies = F.sort_array(F.collect_list(F.struct("category", "bin_no", "train_count")))
         by_bin = F.map_from_arrays("tallies.bin_no", "tallies.train_count")
-        histogram = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda bin_no: F.coalesce(by_bin[bin_no], F.lit(0)))
+        histogram = F.transform(
+            F.sequence(F.lit(0), F.lit(BINS - 1)), lambda bin_no: F.coalesce(by_bin[bin_no], F.lit(0))
+        )
         numeric = F.col("kind") == "numeric"
         return (
             self.slotted_counts()

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.core import first_match
 from axlewatch.functions.text import non_empty
-from axlewatch.operators.distribution import BINS, CELL, NO_VALUE, OUT_OF_RANGE, Distribution, Feature, cell_counts, feature_at
+from axlewatch.operators.distribution import (
+    BINS,
+    CELL,
+    NO_VALUE,
+    OUT_OF_RANGE,
+    Distribution,
+    Feature,
+    cell_counts,
+    feature_at,
+)
 from axlewatch.profiles import INPUT_FIELDS
 from axlewatch.session import literal_rows
 
@@ -141,7 +150,10 @@ def bin_breakdown(counts: DataFrame, distribution: Distribution) -> DataFrame:
         .groupBy(*CELL)
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("train_count", "live_count")])
         .withColumns(
-            {"n_live": _live_total(_has_value()).over(per_feature), "binned_total": _live_total(_in_a_bin()).over(per_feature)}
+            {
+                "n_live": _live_total(_has_value()).over(per_feature),
+                "binned_total": _live_total(_in_a_bin()).over(per_feature),
+            }
         )
         .where((F.col("n_live") > 0) & _in_a_bin())
         .transform(_named, distribution, "profile_name", "feature", "train_total", "edges")

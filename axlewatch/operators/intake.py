@@ -47,7 +47,9 @@ def decoded_attributes(current_year: int) -> dict[str, Column]:
         "vehicle_age": vin.vehicle_age(year, current_year),
         "make": or_empty(F.col("make")),
         "model_name": or_empty(F.col("model_name")),
-        "engine_size": vin.engine_size(*(vin.decoder_number(F.col(name)) for name in ("displacement_cc", "displacement_l"))),
+        "engine_size": vin.engine_size(
+            *(vin.decoder_number(F.col(name)) for name in ("displacement_cc", "displacement_l"))
+        ),
         "vehicle_model": vin.body_category(F.col("body_class"), F.col("vehicle_type")),
         "fuel_type": vin.fuel_category(F.col("fuel_type_primary")),
         "transmission_type": vin.transmission_category(F.col("transmission_style")),
@@ -84,7 +86,9 @@ def match_vins(forms: DataFrame, decodes: DataFrame, *decoded: Column) -> DataFr
         ],
         "unrecognized",
     )
-    return lookup_join(typed, answers, "clean_vin", spread_by="form_id").withColumn("outcome", outcome).drop("recognized")
+    return (
+        lookup_join(typed, answers, "clean_vin", spread_by="form_id").withColumn("outcome", outcome).drop("recognized")
+    )
 
 
 def _entered(name: str) -> Column:
@@ -97,7 +101,9 @@ def forms_to_requests(forms: DataFrame, decodes: DataFrame, current_year: int) -
     Only forms entered by VIN take part in the join with the decoder's answers.
     """
     attributes = decoded_attributes(current_year)
-    decoded = F.struct(*[F.coalesce(attributes[name], F.lit(value)).alias(name) for name, value in DECODER_DEFAULTS.items()])
+    decoded = F.struct(
+        *[F.coalesce(attributes[name], F.lit(value)).alias(name) for name, value in DECODER_DEFAULTS.items()]
+    )
     condition = {
         **{name: parse_int(F.coalesce(_entered(name), F.lit("0"))) for name in ("reported_issues", "accident_history")},
         **{name: parse_double(F.col(name)) for name in ("odometer_reading", "fuel_efficiency")},

@@ -65,7 +65,9 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return with_preceding(rows, group, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
 
-def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[Column], value: Column, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], value: Column, name: str
+) -> DataFrame:
     """Add ``value`` as it was on the row before, by an ``order`` without ties."""
     keyed = F.struct(_sort_key(order).alias("key"), value.alias("value"))
     return with_preceding(rows, group, order, maxima={name: keyed}).withColumn(name, F.col(name)["value"])
@@ -73,7 +75,9 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 def with_average_rank(tallies: DataFrame, group: Sequence[str], value: Sequence[str], weight: str) -> DataFrame:
     """Add ``rank`` to tallies that each stand for ``weight`` equal rows; equal values share their mean rank."""
-    scanned = _scan_slices(tallies, group, [F.col(name) for name in value], {"_through": F.col(weight)}, {}, with_ties=True)
+    scanned = _scan_slices(
+        tallies, group, [F.col(name) for name in value], {"_through": F.col(weight)}, {}, with_ties=True
+    )
     ties = Window.partitionBy(*group, _SLICE).orderBy(*value).rangeBetween(Window.currentRow, Window.currentRow)
     rank = F.col("_through") - (F.sum(weight).over(ties) - 1) / 2
     return scanned.withColumn("rank", rank).drop(_SLICE, "_through")

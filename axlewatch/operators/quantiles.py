@@ -64,7 +64,9 @@ def values_at_ranks(
         tallies = materialize(tallies)
     wanted_ranks = constant([list(bracket.ranks) for bracket in brackets], "array<array<bigint>>")
     hits = (
-        ordering.with_preceding(tallies, ["bracket"], [value, F.col("inside")], {"below": F.col("count")}, largest_group=widest_bracket)
+        ordering.with_preceding(
+            tallies, ["bracket"], [value, F.col("inside")], {"below": F.col("count")}, largest_group=widest_bracket
+        )
         .withColumn("rank", F.explode(F.get(wanted_ranks, F.col("bracket"))))
         .where(F.col("inside") & (F.col("rank") - F.col("below")).between(0, F.col("count") - 1))
         .collect()

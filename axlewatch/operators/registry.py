@@ -62,7 +62,9 @@ def newest_documents(docs: DataFrame, keep: int = KEPT_DOCUMENTS) -> DataFrame:
 
 def retention_list(docs: DataFrame, keep: int = KEPT_DOCUMENTS) -> DataFrame:
     """The ``recency`` of every document within its profile and kind, and whether it is ``retained``."""
-    ranked = with_row_number(docs.select("doc_id", *HISTORY, "created_at"), HISTORY, latest_first("created_at", "doc_id"), "recency")
+    ranked = with_row_number(
+        docs.select("doc_id", *HISTORY, "created_at"), HISTORY, latest_first("created_at", "doc_id"), "recency"
+    )
     return ranked.select("doc_id", *HISTORY, "recency", (F.col("recency") <= keep).alias("retained"))
 
 
@@ -119,7 +121,9 @@ def model_info(docs: DataFrame, expected_profiles: Sequence[str], only: str | No
         precedence = F.when((F.col("doc_kind") == kind) & (trust > 0), F.struct(-trust, "created_at", "doc_id"))
         return F.max_by(F.struct(*fields), precedence).alias(kind)
 
-    expected = literal_rows(docs.sparkSession, [{"profile_name": name} for name in expected_profiles], "profile_name string")
+    expected = literal_rows(
+        docs.sparkSession, [{"profile_name": name} for name in expected_profiles], "profile_name string"
+    )
     models = first_filled(F.col("manifest.models"), F.col("baselines.models"))
     winner, own = winner_of(models), F.col("manifest.metrics")
     borrow = own["f1"].isNull() & winner.isNotNull()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions import json_text
 from axlewatch.functions.core import constant, first_match, strings
-from axlewatch.functions.numbers import PARSERS
-from axlewatch.profiles import PROFILES, Profile
+from axlewatch.functions.numbers import finite, whole
+from axlewatch.profiles import PROFILES, Profile, is_number
 
 ENVELOPE = ("request_id", "received_at", "profile_name", "vin")
 
@@ -20,6 +20,23 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*ENVELOPE, "body").agg(F.count("*").alias("deliveries"))
 
 
+def _typed(value: Column, kind: Column) -> Column:
+    """A tagged value as a struct of ``number`` or ``text``; null if it is absent or does not fit ``kind``."""
+
+    def holding(number: Column, text: Column) -> Column:
+        return F.struct(number.cast("double").alias("number"), text.cast("string").alias("text"))
+
+    def if_text(text: Column) -> Column:
+        return F.when(text.isNotNull(), holding(F.lit(None), text))
+
+    def if_fitting(number: Column) -> Column:
+        fitting = F.when(kind == "int", whole(number)).otherwise(finite(number))
+        return F.when(fitting.isNotNull(), holding(number, F.lit(None)))
+
+    rules = [(value.isNull(), None), (kind == "string", using(json_text.as_text(value), if_text))]
+    return first_match(rules, using(json_text.as_number(value), if_fitting))
+
+
 def check_requests(requests: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
     """Parse each body once and add the request fields of ``profiles``, ``bad_fields`` and ``outcome``.
 
@@ -27,26 +44,30 @@ def check_requests(requests: DataFrame, profiles: Sequence[Profile] = PROFILES)
     null even if the body has them.
     """
     kinds = {name: kind for profile in profiles for name, kind in profile.request_fields.items()}
-    expected = {profile.name: [name if name in profile.request_fields else None for name in kinds] for profile in profiles}
+    expected = {
+        profile.name: [name if name in profile.request_fields else None for name in kinds] for profile in profiles
+    }
     own_fields, parsed = constant(expected, "map<string,array<string>>")[F.col("profile_name")], F.col("parsed")
-
-    def typed(value: Column, kind: Column) -> Column:
-        numbers = [F.when(kind == name, parse(json_text.as_numeral(value))).alias(name) for name, parse in PARSERS.items()]
-        return F.when(value.isNotNull(), F.struct(*numbers, F.when(kind == "string", json_text.as_text(value)).alias("string")))
-
-    def name_if_bad(name: Column, value: Column) -> Column:
-        return F.when(value["int"].isNull() & value["double"].isNull() & value["string"].isNull(), name)
-
-    bad_fields = F.sort_array(F.array_compact(F.zip_with(own_fields, "typed", name_if_bad)))
-    fields = {name: F.col("typed")[index][kind] for index, (name, kind) in enumerate(kinds.items())}
+    typed = F.zip_with(json_text.members_at(parsed, own_fields), strings(kinds.values()), _typed)
+    bad_fields = F.sort_array(
+        F.filter(own_fields, lambda name, index: name.isNotNull() & F.get("typed", index).isNull())
+    )
+    fields = {
+        name: F.col("typed")[index]["number" if is_number(kind) else "text"].cast(kind)
+        for index, (name, kind) in enumerate(kinds.items())
+    }
     outcome = first_match(
-        [(own_fields.isNull(), "unknown_profile"), (F.col("bad_body"), "bad_body"), (F.size("bad_fields") > 0, "bad_fields")],
+        [
+            (own_fields.isNull(), "unknown_profile"),
+            (F.col("bad_body"), "bad_body"),
+            (F.size("bad_fields") > 0, "bad_fields"),
+        ],
         "valid",
     )
     failed = F.col("outcome") != "valid"
     return (
         requests.withColumn("parsed", json_text.parse_object(F.col("body")))
-        .withColumn("typed", F.when(parsed.isNotNull(), F.zip_with(json_text.members_at(parsed, own_fields), strings(kinds.values()), typed)))
+        .withColumn("typed", F.when(parsed.isNotNull(), typed))
         .withColumns({**fields, "bad_body": F.col("typed").isNull(), "bad_fields": F.coalesce(bad_fields, strings([]))})
         .withColumn("outcome", outcome)
         .withColumns(

@@ -41,7 +41,9 @@ def utc(instant: str) -> str:
 def cleaned(profile: Profile) -> str:
     """A profile's records without copies and with their gaps filled."""
     compared = [f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in profile.columns.items()]
-    filled = [f"coalesce({name}, {0 if is_number(kind) else listed('0')}) AS {name}" for name, kind in profile.columns.items()]
+    filled = [
+        f"coalesce({name}, {0 if is_number(kind) else listed('0')}) AS {name}" for name, kind in profile.columns.items()
+    ]
     return f"""
     SELECT {RECORD_ID}, copies, {", ".join(filled)}
     FROM (SELECT min({RECORD_ID}) AS {RECORD_ID}, count(*) AS copies, {", ".join(compared)}

@@ -61,7 +61,10 @@ def best_trial(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
         cv_mean_score(spark, data_dir)
         .where(F.col("fold_count") >= folds)
         .groupBy("run_id")
-        .agg(F.min_by(F.struct("model_name", "trial_no", "cv_f1"), merit).alias("best"), F.count("*").alias("finished_trials"))
+        .agg(
+            F.min_by(F.struct("model_name", "trial_no", "cv_f1"), merit).alias("best"),
+            F.count("*").alias("finished_trials"),
+        )
         .select("run_id", "best.*", "finished_trials")
     )
 

@@ -7,7 +7,8 @@ def _class_scores(rows: str, group: str) -> str:
     SELECT {group}, class_no, count(*) FILTER (true_label = class_no) AS support,
            count(*) FILTER (predicted_label = class_no) AS predicted,
            count(*) FILTER (true_label = class_no AND predicted_label = class_no) AS correct,
-           if(predicted = 0, 0, correct / predicted) AS class_precision, if(support = 0, 0, correct / support) AS class_recall,
+           if(predicted = 0, 0, correct / predicted) AS class_precision,
+           if(support = 0, 0, correct / support) AS class_recall,
            2 * correct / (predicted + support) AS class_f1
     FROM (SELECT *, unnest(list_distinct([true_label, predicted_label])) AS class_no FROM {rows})
     GROUP BY {group}, class_no"""
@@ -32,7 +33,8 @@ labelled AS (
     USING (run_id, model_name)),
 contests AS (
     SELECT run_id, model_name, len(labels) AS label_count, labels[-1] AS class_no, true_label,
-           class_scores[least(len(class_scores), 2)] AS score, coalesce(isfinite(score), false) AND len(labels) = 2 AS usable
+           class_scores[least(len(class_scores), 2)] AS score, coalesce(isfinite(score), false)
+               AND len(labels) = 2 AS usable
     FROM labelled WHERE len(labels) <= 2
     UNION ALL
     SELECT run_id, model_name, len(labels), class_no, true_label, class_scores[class_no + 1],
@@ -40,15 +42,19 @@ contests AS (
                     AND len(list_filter(class_scores, lambda value: isfinite(value))) = len(labels), false)
     FROM (SELECT *, unnest(labels) AS class_no FROM labelled WHERE len(labels) > 2)),
 class_areas AS (
-    SELECT run_id, model_name, label_count, class_no, count(*) AS row_count, count(*) FILTER (true_label = class_no) AS support,
+    SELECT run_id, model_name, label_count, class_no, count(*) AS row_count,
+           count(*) FILTER (true_label = class_no) AS support,
            CASE WHEN bool_and(usable)
-                THEN sum(not_above - tied / 2) FILTER (true_label = class_no) / (support * (row_count - support)) END AS class_auc
+                THEN sum(not_above - tied / 2)
+                    FILTER (true_label = class_no) / (support * (row_count - support)) END AS class_auc
     FROM (SELECT *, count(*) FILTER (true_label <> class_no)
                         OVER (PARTITION BY run_id, model_name, class_no ORDER BY score) AS not_above,
-                    count(*) FILTER (true_label <> class_no) OVER (PARTITION BY run_id, model_name, class_no, score) AS tied
+                    count(*) FILTER (true_label <> class_no)
+                        OVER (PARTITION BY run_id, model_name, class_no, score) AS tied
           FROM contests)
     GROUP BY run_id, model_name, label_count, class_no),
-areas AS (SELECT run_id, model_name, sum(class_auc * support) / sum(support) AS roc_auc FROM class_areas GROUP BY ALL)"""
+areas AS (SELECT run_id, model_name, sum(class_auc * support) / sum(support) AS roc_auc FROM class_areas
+    GROUP BY ALL)"""
 
 CONFUSION = """
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY run_id, model_name, true_label) AS class_share
@@ -58,7 +64,9 @@ FROM (SELECT run_id, model_name, true_label, predicted_label, count(*) AS row_co
 
 CLASSIFICATION_SCORES = f"{_HELD_OUT} SELECT * FROM scores"
 
-BINARY_AREAS = f"{_HELD_OUT} SELECT run_id, model_name, row_count, class_auc AS roc_auc FROM class_areas WHERE label_count <= 2"
+BINARY_AREAS = (
+    f"{_HELD_OUT} SELECT run_id, model_name, row_count, class_auc AS roc_auc FROM class_areas WHERE label_count <= 2"
+)
 
 ONE_VERSUS_REST_AREAS = f"""{_HELD_OUT}
 SELECT run_id, model_name, class_no, support, class_auc, roc_auc AS weighted_auc
@@ -88,7 +96,8 @@ folds AS (
     FROM ({_class_scores("tuning", "run_id, model_name, trial_no, fold")})
     JOIN (SELECT run_id, count(DISTINCT true_label) <= 2 AS two_classes FROM tuning GROUP BY run_id) USING (run_id)
     GROUP BY run_id, model_name, trial_no, fold, two_classes)
-SELECT run_id, model_name, trial_no, count(*)::INTEGER AS fold_count, avg(f1) AS cv_f1, min(f1) AS min_f1, max(f1) AS max_f1
+SELECT run_id, model_name, trial_no, count(*)::INTEGER AS fold_count, avg(f1) AS cv_f1, min(f1) AS min_f1,
+       max(f1) AS max_f1
 FROM folds GROUP BY ALL
 """
 

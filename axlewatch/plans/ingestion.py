@@ -89,7 +89,9 @@ def validate_source_files(
     return table.replace(with_area(screened)).select(report.columns)
 
 
-def resolve_target_and_features(spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+def resolve_target_and_features(
+    spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = PROFILES
+) -> DataFrame:
     """Name the target and the model inputs of each delivered file, also where its header is restyled."""
     return validation.resolve_columns(_csv_files(spark, data_dir, profiles), profiles)
 
@@ -125,10 +127,13 @@ def read_document_exports(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     workspace = Workspace(spark, out_dir)
     described = F.transform_values(
-        "fields", lambda _, value: F.struct(json_text.value_kind(value).alias("kind"), json_text.value_text(value).alias("text"))
+        "fields",
+        lambda _, value: F.struct(json_text.value_kind(value).alias("kind"), json_text.value_text(value).alias("text"))
     )
     lines = deliveries.export_documents(_files(spark, data_dir)).withColumn("fields", described)
-    documents = accepted(workspace.table("export_documents", partition_by=[AREA, "collection"]).replace(with_area(lines)))
+    documents = accepted(
+        workspace.table("export_documents", partition_by=[AREA, "collection"]).replace(with_area(lines))
+    )
     report = workspace.table("export_fields").replace(_describe_fields(documents))
 
     fields = report.limit(MAX_EXPORT_COLUMNS + 1).collect()

@@ -64,7 +64,8 @@ FROM chosen LEFT JOIN exports USING (batch, collection)
 HEADER_CHECKS = f"""{DELIVERIES},
 checked AS (
     SELECT file_path, collection, len(header)::INTEGER AS column_count, len(header) <> count(*) AS wrong_count,
-           coalesce(list(column_name ORDER BY column_name) FILTER (required AND NOT list_contains(header, column_name)), [])
+           coalesce(list(column_name ORDER BY column_name) FILTER (required AND NOT list_contains(header, column_name)),
+               [])
                AS missing_columns
     FROM csv_files JOIN declared USING (collection) GROUP BY file_path, collection, header)
 SELECT file_path, collection, column_count, missing_columns, failures = 0 AS validation_status,
@@ -87,7 +88,8 @@ matches AS (
                    ELSE 'last' END AS matched_by
     FROM (SELECT file_path, collection, header, unnest(header) AS name, generate_subscripts(header, 1) AS column_no
           FROM csv_files) JOIN spellings USING (collection)
-    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY matched_by = 'last', place, matched_by, column_no DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY matched_by = 'last', place, matched_by,
+        column_no DESC) = 1)
 SELECT file_path, name AS target_column, matched_by,
        coalesce(list(column_name ORDER BY column_name)
                 FILTER (is_input AND list_contains(header, column_name) AND column_name <> name), []) AS features

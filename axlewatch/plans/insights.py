@@ -38,7 +38,9 @@ def feature_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
         _vehicle_log(spark, data_dir, spread=True)
         .select("log_id", impacts.rule_inputs(F.col("inputs")).alias("values"))
         .withColumn("impacts", impacts.ranked_impacts(F.col("values")))
-        .select("log_id", "values", strongest.alias("strongest"), F.posexplode_outer("impacts").alias("position", "impact"))
+        .select(
+            "log_id", "values", strongest.alias("strongest"), F.posexplode_outer("impacts").alias("position", "impact")
+        )
         .select(
             "log_id",
             "impact.feature",
@@ -88,7 +90,9 @@ def fleet_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices = load_prices(spark, data_dir)
     code = services.trigger_code(F.col("inputs"), F.col("score"), prices).alias("trigger_code")
-    verdicts = _vehicle_log(spark, data_dir).where(F.col("vin").isNotNull()).select("vin", "ts", "log_id", "label", code)
+    verdicts = (
+        _vehicle_log(spark, data_dir).where(F.col("vin").isNotNull()).select("vin", "ts", "log_id", "label", code)
+    )
     due = first_per_group(verdicts, ["vin"], [F.desc("ts"), F.desc("log_id")]).where(F.col("label") == 1)
     price = services.price_of(F.col("trigger_code"), prices)
     return (
@@ -116,7 +120,9 @@ def band_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpret_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each request's sensor verdicts, together with the model's status, in counts and a headline."""
     interpreted = _bands(spark, data_dir).interpreted(_log(spark, data_dir, spread=True))
-    return interpreted.select("log_id", "alert_count", "watch_count", "ok_count", "ok_names", "flagged_names", "headline")
+    return interpreted.select(
+        "log_id", "alert_count", "watch_count", "ok_count", "ok_names", "flagged_names", "headline"
+    )
 
 
 def reading_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,32 @@
 from axlewatch.plans.common_sql import MAKES, finite, trimmed, utc
 from axlewatch.profiles import INPUT_FIELDS, is_number
 
-_NUMERIC_INPUT = " ".join(f"WHEN '{name}' THEN inputs.{name}::DOUBLE" for name, kind in INPUT_FIELDS.items() if is_number(kind))
+_NUMERIC_INPUT = " ".join(
+    f"WHEN '{name}' THEN inputs.{name}::DOUBLE" for name, kind in INPUT_FIELDS.items() if is_number(kind)
+)
 
 READINGS = f"""
 WITH readings AS (
     SELECT *, CASE WHEN reading BETWEEN ok_low AND ok_high THEN 'ok'
-                   WHEN greatest(ok_low - reading, reading - ok_high) / coalesce(nullif(ok_high - ok_low, 0), 1) > 0.25 THEN 'alert'
+                   WHEN greatest(ok_low - reading, reading - ok_high) / coalesce(nullif(ok_high - ok_low, 0), 1) > 0.25
+                       THEN 'alert'
                    ELSE 'watch' END AS verdict,
            sensor_label || ' (' || regexp_replace((reading + 0)::VARCHAR, '[.]0$', '') || unit || ') — '
-               || CASE WHEN reading < ok_low THEN text_low WHEN reading > ok_high THEN text_high ELSE text_ok END || '.' AS sentence
-    FROM (SELECT *, CASE sensor_key {_NUMERIC_INPUT} END AS reading FROM prediction_log JOIN sensor_ranges USING (profile_name))
+               || CASE WHEN reading < ok_low THEN text_low WHEN reading > ok_high THEN text_high
+                   ELSE text_ok END || '.' AS sentence
+    FROM (SELECT *, CASE sensor_key {_NUMERIC_INPUT} END AS reading FROM prediction_log
+        JOIN sensor_ranges USING (profile_name))
     WHERE isfinite(reading))"""
 
 _INTERPRETED = f"""{READINGS},
 interpreted AS (
     SELECT log_id, count(*) FILTER (verdict = 'alert')::INTEGER AS alert_count,
-           count(*) FILTER (verdict = 'watch')::INTEGER AS watch_count, count(*) FILTER (verdict = 'ok')::INTEGER AS ok_count,
-           coalesce(string_agg(lower(sensor_label), ', ' ORDER BY sort_no, sensor_key) FILTER (verdict = 'ok'), '') AS ok_names,
-           coalesce(string_agg(lower(sensor_label), ', ' ORDER BY verdict, sort_no, sensor_key) FILTER (verdict <> 'ok'), '')
+           count(*) FILTER (verdict = 'watch')::INTEGER AS watch_count,
+               count(*) FILTER (verdict = 'ok')::INTEGER AS ok_count,
+           coalesce(string_agg(lower(sensor_label), ', ' ORDER BY sort_no, sensor_key) FILTER (verdict = 'ok'),
+               '') AS ok_names,
+           coalesce(string_agg(lower(sensor_label), ', ' ORDER BY verdict, sort_no, sensor_key)
+               FILTER (verdict <> 'ok'), '')
                AS flagged_names,
            alert_count + watch_count AS flagged, max(sentence) FILTER (verdict <> 'ok') AS finding,
            bool_or(regexp_matches(status, 'anomaly|fault|warning|required|attention', 'i')) AS anomaly
@@ -38,7 +46,8 @@ FROM interpreted
 
 SUMMARIES = f"""{_INTERPRETED}
 SELECT log_id, CASE
-    WHEN flagged = 0 AND anomaly THEN 'The model flagged an anomaly even though every input is inside its healthy band. '
+    WHEN flagged = 0 AND anomaly
+        THEN 'The model flagged an anomaly even though every input is inside its healthy band. '
         || 'This usually means a subtle multi-feature pattern — log a maintenance check to be safe.'
     WHEN flagged = 0 THEN healthy || ' are all reading within their normal ranges. No action needed.'
     WHEN flagged = 1 AND ok_count > 0 THEN healthy || ' look healthy, but ' || lower(finding)
@@ -49,7 +58,8 @@ FROM (SELECT *, upper(ok_names[1]) || ok_names[2:] AS healthy FROM interpreted)
 """
 
 ALERT_HISTORIES = f"""{READINGS}
-SELECT vin, sensor_key, count(*) FILTER (verdict = 'ok') AS ok_count, count(*) FILTER (verdict = 'watch') AS watch_count,
+SELECT vin, sensor_key, count(*) FILTER (verdict = 'ok') AS ok_count,
+       count(*) FILTER (verdict = 'watch') AS watch_count,
        count(*) FILTER (verdict = 'alert') AS alert_count, {utc("max(ts) FILTER (verdict = 'alert')")} AS last_alert_at,
        last(reading ORDER BY ts, log_id) AS latest_reading, last(verdict ORDER BY ts, log_id) AS latest_verdict
 FROM readings WHERE vin IS NOT NULL GROUP BY ALL
@@ -57,9 +67,12 @@ FROM readings WHERE vin IS NOT NULL GROUP BY ALL
 
 DAILY_AGREEMENT = f"""{READINGS}
 SELECT profile_name, log_date, count(*) FILTER (flagged AND outside) AS both_count,
-       count(*) FILTER (flagged AND NOT outside) AS model_only_count, count(*) FILTER (NOT flagged AND outside) AS band_only_count,
-       count(*) FILTER (NOT flagged AND NOT outside) AS neither_count, (both_count + neither_count) / count(*) AS agreement
-FROM (SELECT log_id, profile_name, {utc("ts")}::DATE AS log_date, label = 1 AS flagged, bool_or(verdict <> 'ok') AS outside
+       count(*) FILTER (flagged AND NOT outside) AS model_only_count,
+           count(*) FILTER (NOT flagged AND outside) AS band_only_count,
+       count(*) FILTER (NOT flagged AND NOT outside) AS neither_count,
+       (both_count + neither_count) / count(*) AS agreement
+FROM (SELECT log_id, profile_name, {utc("ts")}::DATE AS log_date, label = 1 AS flagged,
+    bool_or(verdict <> 'ok') AS outside
       FROM readings WHERE label IS NOT NULL GROUP BY ALL)
 GROUP BY profile_name, log_date
 """
@@ -83,21 +96,25 @@ impacts(log_id, rule_no, feature, value_text, contribution) AS (
     UNION ALL SELECT log_id, 5, 'vehicle_age', years_old || ' yrs',
            least(greatest((years_old::DOUBLE - 6) * 0.035, -0.1), 0.26) FROM vehicles
     UNION ALL SELECT log_id, 6, 'reported_issues', issues::VARCHAR, least(issues::DOUBLE * 0.08, 0.28) FROM vehicles
-    UNION ALL SELECT log_id, 7, 'accident_history', accidents::VARCHAR, least(accidents::DOUBLE * 0.07, 0.18) FROM vehicles
+    UNION ALL SELECT log_id, 7, 'accident_history', accidents::VARCHAR, least(accidents::DOUBLE * 0.07, 0.18)
+    FROM vehicles
     UNION ALL SELECT log_id, 8, 'fuel_efficiency', printf('%.1f km/l', economy),
            least(greatest((14 - economy) * 0.02, -0.12), 0.14) FROM vehicles WHERE economy > 0)
-SELECT * EXCLUDE (rule_no), row_number() OVER (PARTITION BY log_id ORDER BY abs(contribution) DESC, rule_no)::INTEGER AS impact_rank,
+SELECT * EXCLUDE (rule_no),
+       row_number() OVER (PARTITION BY log_id ORDER BY abs(contribution) DESC, rule_no)::INTEGER AS impact_rank,
        abs(contribution) / greatest(max(abs(contribution)) OVER (PARTITION BY log_id), 1e-4) AS share
 FROM impacts
 """
 
 PICKED_SERVICES = """
 WITH prices AS (
-    SELECT *, min(cost_id) OVER (PARTITION BY trigger_code) AS first_entry FROM repair_costs WHERE trigger_code IS NOT NULL
+    SELECT *, min(cost_id) OVER (PARTITION BY trigger_code) AS first_entry FROM repair_costs
+    WHERE trigger_code IS NOT NULL
     QUALIFY cost_id = max(cost_id) OVER (PARTITION BY trigger_code)),
 flagged AS (
     SELECT *, list_filter([
-        if(inputs.brake_condition ILIKE '%worn%', 'brake_worn', NULL), if(inputs.tire_condition ILIKE '%worn%', 'tire_worn', NULL),
+        if(inputs.brake_condition ILIKE '%worn%', 'brake_worn', NULL),
+        if(inputs.tire_condition ILIKE '%worn%', 'tire_worn', NULL),
         if(inputs.battery_status ILIKE '%weak%', 'battery_weak', NULL),
         if(inputs.odometer_reading > 150000 AND NOT isnan(inputs.odometer_reading), 'high_mileage_trans', NULL),
         if(inputs.vehicle_age > 10, 'engine_age', NULL)], lambda code: code IS NOT NULL) AS flags
@@ -112,7 +129,8 @@ candidates AS (
          (SELECT arg_min(trigger_code, first_entry) FROM prices)]) AS codes
     FROM flagged)
 SELECT log_id, flag_count, trigger_code, service, cost_low, cost_high, hours_low, hours_high, notes
-FROM (SELECT *, unnest(codes) AS trigger_code, generate_subscripts(codes, 1) AS place FROM candidates) JOIN prices USING (trigger_code)
+FROM (SELECT *, unnest(codes) AS trigger_code, generate_subscripts(codes, 1) AS place FROM candidates)
+JOIN prices USING (trigger_code)
 QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY place) = 1
 """
 

@@ -5,12 +5,15 @@ from axlewatch.plans.common_sql import decimal, listed, trimmed, union_all, whol
 from axlewatch.plans.intake import CURATED_MAKES, NUMERIC_DECODER_FIELDS
 
 _BLANKS = union_all(
-    f"SELECT form_id, entry_mode, '{name}' AS field FROM intake_forms WHERE {trimmed(name)} = '' AND entry_mode LIKE '{mode}'"
+    f"SELECT form_id, entry_mode, '{name}' AS field FROM intake_forms "
+    f"WHERE {trimmed(name)} = '' AND entry_mode LIKE '{mode}'"
     for mode, names in {"%": ALWAYS_MANDATORY, **MANDATORY_BY_MODE}.items()
     for name in names
 )
 
-MISSING_FIELDS = f"SELECT form_id, entry_mode, list(field ORDER BY field) AS missing_fields FROM ({_BLANKS}) GROUP BY ALL"
+MISSING_FIELDS = (
+    f"SELECT form_id, entry_mode, list(field ORDER BY field) AS missing_fields FROM ({_BLANKS}) GROUP BY ALL"
+)
 
 DECODER_NUMBERS = union_all(
     f"SELECT decode_id, '{name}' AS field, {decimal(trimmed(name))} AS number FROM vin_decodes WHERE number IS NOT NULL"
@@ -34,12 +37,14 @@ WITH parsed AS (
            lower(transmission_style) AS gearbox
     FROM vin_decodes)
 SELECT decode_id, built AS model_year, if(built > 2026, 0, 2026 - built) AS vehicle_age, coalesce(make, '') AS make,
-       coalesce(model_name, '') AS model_name, round(CASE WHEN cc > 0 THEN cc WHEN litres > 0 THEN litres * 1000 END) AS engine_size,
+       coalesce(model_name, '') AS model_name,
+       round(CASE WHEN cc > 0 THEN cc WHEN litres > 0 THEN litres * 1000 END) AS engine_size,
        CASE WHEN regexp_matches(body, 'motorcycle|motorbike|scooter') THEN 'Motorcycle'
             WHEN regexp_matches(body, 'bus|coach') THEN 'Bus' WHEN contains(body, 'van') THEN 'Van'
             WHEN regexp_matches(body, 'pickup|truck|tractor') THEN 'Truck'
             WHEN regexp_matches(body, 'sport utility|suv|crossover|multi-purpose') THEN 'SUV'
-            WHEN regexp_matches(body, 'sedan|coupe|hatchback|convertible|wagon|roadster|car') THEN 'Car' END AS vehicle_model,
+            WHEN regexp_matches(body, 'sedan|coupe|hatchback|convertible|wagon|roadster|car')
+                THEN 'Car' END AS vehicle_model,
        CASE WHEN regexp_matches(fuel, 'electric|bev') AND NOT contains(fuel, 'hybrid') THEN 'Electric'
             WHEN contains(fuel, 'diesel') THEN 'Diesel'
             WHEN regexp_matches(fuel, 'gas|petrol|ethanol|flex') THEN 'Petrol' END AS fuel_type,
@@ -63,16 +68,21 @@ _TRIMMED_FORM = ", ".join(
 INTAKE_REQUESTS = f"""
 WITH forms AS (SELECT form_id, entry_mode, {_TRIMMED_FORM} FROM intake_forms),
 vehicles AS (
-    SELECT form_id, coalesce(vehicle_age, 0) AS age, coalesce(engine_size, 0) AS size, coalesce(vehicle_model, 'Car') AS body,
+    SELECT form_id, coalesce(vehicle_age, 0) AS age, coalesce(engine_size, 0) AS size,
+           coalesce(vehicle_model, 'Car') AS body,
            coalesce(fuel_type, 'Petrol') AS fuel, coalesce(transmission_type, 'Automatic') AS gearbox
     FROM ({VIN_MATCHES}) JOIN ({DECODED_ATTRIBUTES}) USING (decode_id) WHERE outcome = 'accepted'
     UNION ALL
-    SELECT form_id, greatest(0, 2026 - {whole("model_year")}), {decimal("engine_size")}, vehicle_model, fuel_type, transmission_type
+    SELECT form_id, greatest(0, 2026 - {whole("model_year")}), {decimal("engine_size")}, vehicle_model, fuel_type,
+           transmission_type
     FROM forms
-    WHERE entry_mode = 'manual' AND ({whole("model_year")}) BETWEEN 0 AND 9999 AND make IS NOT NULL AND model_name IS NOT NULL)
+    WHERE entry_mode = 'manual' AND ({whole("model_year")}) BETWEEN 0 AND 9999 AND make IS NOT NULL
+        AND model_name IS NOT NULL)
 SELECT * FROM (
-    SELECT form_id, {whole("coalesce(reported_issues, '0')")} AS reported_issues, age AS vehicle_age, size AS engine_size,
-           {decimal("odometer_reading")} AS odometer_reading, {whole("coalesce(accident_history, '0')")} AS accident_history,
+    SELECT form_id, {whole("coalesce(reported_issues, '0')")} AS reported_issues, age AS vehicle_age,
+           size AS engine_size,
+           {decimal("odometer_reading")} AS odometer_reading,
+           {whole("coalesce(accident_history, '0')")} AS accident_history,
            {decimal("fuel_efficiency")} AS fuel_efficiency, tire_condition, brake_condition, battery_status,
            body AS vehicle_model, fuel AS fuel_type, gearbox AS transmission_type
     FROM forms JOIN vehicles USING (form_id))

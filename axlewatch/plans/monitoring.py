@@ -67,7 +67,9 @@ def scan_prediction_windows(
     """Resolve look-back texts and count each profile's predictions in them, in one scan of the widest window."""
     windows = [_resolved(text, now) for text in window_texts]
     starts = sorted({window["window_hours"] for window in windows if window["valid"]}) or [0]
-    counts = [part for hours in starts for part in (F.lit(hours), F.count_if(F.col("ts") >= now - timedelta(hours=hours)))]
+    counts = [
+        part for hours in starts for part in (F.lit(hours), F.count_if(F.col("ts") >= now - timedelta(hours=hours)))
+    ]
     quiet = literal_rows(spark, [{"profile_name": name} for name in PROFILE_NAMES], "profile_name string, ts timestamp")
     listed = constant(windows, "array<struct<window_text string, valid boolean, window_hours int, since timestamp>>")
     return (
@@ -99,12 +101,12 @@ def report_drift(
     context = {"window": window, "as_of": now, "stable_below": drift.STABLE_BELOW, "warning_below": drift.WARNING_BELOW}
     report = (
         drift.stability(drift.live_counts(recent, distribution), distribution)
-        .unionByName(literal_rows(workspace.spark, errors, "profile_name string, error string"), allowMissingColumns=True)
-        # One row per feature: the report is written as one ordered file.
-        .repartition(1)
+        .unionByName(
+            literal_rows(workspace.spark, errors, "profile_name string, error string"), allowMissingColumns=True
+        )
         .withColumn("bar_percent", 100 * F.col("psi") / longest_bar)
         .withColumns({name: F.lit(value) for name, value in context.items()})
-        .sortWithinPartitions(F.desc("psi"), "profile_name", "feature")
+        .orderBy(F.desc("psi"), "profile_name", "feature")
     )
     return workspace.table("drift_reports").append(report)
 

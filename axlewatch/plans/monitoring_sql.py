@@ -6,7 +6,11 @@ from axlewatch.profiles import PROFILES, is_number
 
 _LIVE_VALUES = union_all(
     f"SELECT profile_name, segment, '{name}' AS feature, "
-    + (f"{finite(f'inputs.{name}')} AS x, NULL AS text" if is_number(kind) else f"NULL AS x, nullif(inputs.{name}, '') AS text")
+    + (
+        f"{finite(f'inputs.{name}')} AS x, NULL AS text"
+        if is_number(kind)
+        else f"NULL AS x, nullif(inputs.{name}, '') AS text"
+    )
     + f" FROM live WHERE profile_name = '{profile.name}'"
     for profile in PROFILES
     for name, kind in profile.request_fields.items()
@@ -30,21 +34,25 @@ terms AS (
           FROM counts WINDOW own AS (PARTITION BY profile_name, feature, segment))),
 drift AS (
     SELECT profile_name, segment, feature, kind, n_live, round(sum(psi_term), 4) AS psi,
-           CASE WHEN sum(psi_term) < 0.1 THEN 'stable' WHEN sum(psi_term) < 0.25 THEN 'warning' ELSE 'drifted' END AS verdict
+           CASE WHEN sum(psi_term) < 0.1 THEN 'stable' WHEN sum(psi_term) < 0.25 THEN 'warning'
+               ELSE 'drifted' END AS verdict
     FROM terms GROUP BY ALL)"""
 
 
 LOG_BY_DAY = f"""
-SELECT profile_name, {utc("ts")}::DATE AS log_date, count(*) AS row_count, count(*) FILTER (label = 1) AS positive_count,
+SELECT profile_name, {utc("ts")}::DATE AS log_date, count(*) AS row_count,
+       count(*) FILTER (label = 1) AS positive_count,
        count(*) FILTER (label IS NULL) AS unanswered_count, {utc("min(ts)")} AS first_ts, {utc("max(ts)")} AS last_ts
 FROM prediction_log GROUP BY ALL
 """
 
 WINDOW_COUNTS = f"""
 WITH windows(window_text, window_hours) AS (
-    VALUES ('7d', 168), ('24h', 24), ('30D', 720), (' 12h ', 12), ('d', 168), ('h', 24), ('', 168), ('5x', 168), ('xd', NULL))
+    VALUES ('7d', 168), ('24h', 24), ('30D', 720), (' 12h ', 12), ('d', 168), ('h', 24), ('', 168), ('5x', 168),
+    ('xd', NULL))
 SELECT *, CASE WHEN valid THEN (SELECT count(*) FROM prediction_log log
-                                WHERE log.profile_name = asked.profile_name AND {utc("ts")} >= since) END AS n_predictions
+                                WHERE log.profile_name = asked.profile_name
+                                    AND {utc("ts")} >= since) END AS n_predictions
 FROM (SELECT unnest(['vehicle', 'cars', 'engine']) AS profile_name, window_text, window_hours IS NOT NULL AS valid,
              window_hours, TIMESTAMP '2026-01-31' - to_hours(window_hours) AS since
       FROM windows) asked
@@ -53,7 +61,10 @@ FROM (SELECT unnest(['vehicle', 'cars', 'engine']) AS profile_name, window_text,
 _LAST_WEEK = f"SELECT *, 0 AS segment FROM prediction_log WHERE {utc('ts')} >= TIMESTAMP '2026-01-24'"
 _LAST_MONTH = f"SELECT *, 0 AS segment FROM prediction_log WHERE {_JANUARY}"
 _BY_DAY = f"SELECT *, {utc('ts')}::DATE AS segment FROM prediction_log"
-_BY_MAKE = f"SELECT *, coalesce(make, 'UNKNOWN') AS segment FROM prediction_log LEFT JOIN ({MAKES}) USING (vin) WHERE {_JANUARY}"
+_BY_MAKE = (
+    f"SELECT *, coalesce(make, 'UNKNOWN') AS segment "
+    f"FROM prediction_log LEFT JOIN ({MAKES}) USING (vin) WHERE {_JANUARY}"
+)
 
 WEEKLY_DRIFT = f"""{drift_by_segment(_LAST_WEEK)}
 SELECT profile_name, feature, kind, psi, verdict, n_live, n_predictions
@@ -61,7 +72,8 @@ FROM drift JOIN (SELECT profile_name, count(*) AS n_predictions FROM live GROUP
 """
 
 NUMERIC_TERMS = f"""{drift_by_segment(_LAST_MONTH)}
-SELECT profile_name, feature, bin_no, lower_edge, upper_edge, train_count, live_count, psi_term FROM terms WHERE kind = 'numeric'
+SELECT profile_name, feature, bin_no, lower_edge, upper_edge, train_count, live_count, psi_term FROM terms
+WHERE kind = 'numeric'
 """
 
 CATEGORY_TERMS = f"""{drift_by_segment(_LAST_MONTH)}
@@ -74,4 +86,6 @@ SELECT profile_name, feature, segment AS log_date, n_live, psi, verdict,
 FROM drift
 """
 
-MAKE_DRIFT = f"{drift_by_segment(_BY_MAKE)} SELECT profile_name, segment AS make, feature, n_live, psi, verdict FROM drift"
+MAKE_DRIFT = (
+    f"{drift_by_segment(_BY_MAKE)} SELECT profile_name, segment AS make, feature, n_live, psi, verdict FROM drift"
+)

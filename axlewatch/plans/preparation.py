@@ -85,7 +85,9 @@ def encode_label(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     A type that training never saw is marked ``unseen``; in ``strict`` mode it raises ``ValueError``.
     """
     class_name = filled_text(F.col(CARS.target)).alias("class_name")
-    numbered = with_row_number(read_records(spark, data_dir, CARS).select(class_name).distinct(), [], [F.col("class_name")], "class_no")
+    numbered = with_row_number(
+        read_records(spark, data_dir, CARS).select(class_name).distinct(), [], [F.col("class_name")], "class_no"
+    )
     classes = Workspace(spark, out_dir).table("car_classes").replace(
         numbered.withColumn("class_no", (F.col("class_no") - 1).cast("int"))
     )

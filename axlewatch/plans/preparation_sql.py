@@ -28,7 +28,8 @@ def _indicators(name: str) -> str:
 
 
 _CATEGORY_LISTS = ", ".join(
-    f"(SELECT list_sort(list(DISTINCT coalesce({name}, '0'))) FROM vehicle_records) AS {name}_values" for name in VEHICLE.nominal
+    f"(SELECT list_sort(list(DISTINCT coalesce({name}, '0'))) FROM vehicle_records) AS {name}_values"
+    for name in VEHICLE.nominal
 )
 _VEHICLE_LOG = f"(SELECT *, {_CATEGORY_LISTS} FROM prediction_log WHERE profile_name = 'vehicle')"
 
@@ -36,25 +37,33 @@ CLEAN_VEHICLE_RECORDS = cleaned(VEHICLE)
 
 CAPPED_MEASUREMENTS = f"SELECT record_id, {', '.join(map(_capped, VEHICLE.measurements))} FROM vehicle_records"
 
-ORDINAL_CODES = f"SELECT record_id, {', '.join(f'{_grade(name, name)} AS {name}' for name in GRADES)} FROM vehicle_records"
+ORDINAL_CODES = (
+    f"SELECT record_id, {', '.join(f'{_grade(name, name)} AS {name}' for name in GRADES)} FROM vehicle_records"
+)
 
-INDICATOR_LISTS = f"SELECT log_id, {', '.join(f'{_indicators(name)} AS {name}' for name in VEHICLE.nominal)} FROM {_VEHICLE_LOG}"
+INDICATOR_LISTS = (
+    f"SELECT log_id, {', '.join(f'{_indicators(name)} AS {name}' for name in VEHICLE.nominal)} FROM {_VEHICLE_LOG}"
+)
 
 CLASS_NUMBERS = """
 WITH classes AS (
     SELECT class_name, (row_number() OVER (ORDER BY class_name) - 1)::INTEGER AS class_no
     FROM (SELECT DISTINCT coalesce(maintenance_type, '0') AS class_name FROM car_records))
 SELECT log_id, class_name, class_no, class_no IS NULL AS unseen
-FROM (SELECT log_id, coalesce(inputs.maintenance_type, '0') AS class_name FROM prediction_log WHERE profile_name = 'cars')
+FROM (SELECT log_id, coalesce(inputs.maintenance_type, '0') AS class_name FROM prediction_log
+    WHERE profile_name = 'cars')
 LEFT JOIN classes USING (class_name)
 """
 
-_SCALED_SENSORS = ", ".join(f"{_scaled(finite(f'inputs.{name}'), finite(name), 'engine_records')} AS {name}" for name in ENGINE.numeric)
+_SCALED_SENSORS = ", ".join(
+    f"{_scaled(finite(f'inputs.{name}'), finite(name), 'engine_records')} AS {name}" for name in ENGINE.numeric
+)
 
 SCALED_READINGS = f"SELECT log_id, {_SCALED_SENSORS} FROM prediction_log WHERE profile_name = 'engine'"
 
 _SCALED_INPUTS = ", ".join(
-    _scaled(f"coalesce({finite(f'inputs.{name}')}, 0)", f"coalesce({finite(name)}, 0)", "vehicle_records") for name in VEHICLE.numeric
+    _scaled(f"coalesce({finite(f'inputs.{name}')}, 0)", f"coalesce({finite(name)}, 0)", "vehicle_records")
+    for name in VEHICLE.numeric
 )
 
 VEHICLE_FEATURES = f"""
@@ -69,7 +78,8 @@ points AS MATERIALIZED (
     SELECT record_id, [{", ".join(_scaled(name, f"{name}::DOUBLE", "clean") for name in ENGINE.numeric)}] AS point
     FROM clean
     WHERE label = (SELECT (count(*) FILTER (label = 1) <= count(*) FILTER (label = 0))::INTEGER FROM clean))
-SELECT record_id, row_number() OVER (PARTITION BY record_id ORDER BY round(distance, 9), neighbour_id)::INTEGER AS neighbour_rank,
+SELECT record_id,
+       row_number() OVER (PARTITION BY record_id ORDER BY round(distance, 9), neighbour_id)::INTEGER AS neighbour_rank,
        neighbour_id, distance
 FROM (SELECT a.record_id, b.record_id AS neighbour_id, list_distance(a.point, b.point) AS distance
       FROM points a JOIN points b ON a.record_id <> b.record_id)

@@ -33,7 +33,9 @@ def snapshot_training_distribution(spark: SparkSession, data_dir: str, out_dir:
 
 def quantile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and interquartile range of every measurement in the raw record tables."""
-    steps = [partial(exact_quartiles, read_records(spark, data_dir, profile), profile.measurements) for profile in PROFILES]
+    steps = [
+        partial(exact_quartiles, read_records(spark, data_dir, profile), profile.measurements) for profile in PROFILES
+    ]
     rows = [
         {
             "profile_name": profile.name,
@@ -45,7 +47,9 @@ def quantile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         for feature, spread in quartiles.items()
     ]
     return literal_rows(
-        spark, rows, "profile_name string, feature string, value_count bigint, q1 double, median double, q3 double, iqr double"
+        spark,
+        rows,
+        "profile_name string, feature string, value_count bigint, q1 double, median double, q3 double, iqr double"
     )
 
 
@@ -114,8 +118,12 @@ def mutual_information(spark: SparkSession, data_dir: str, out_dir: str | None =
     ranking = association.mutual_information(rows, VEHICLE.numeric, VEHICLE.categorical)
     features = ranking.collect()
     kept = [name for name in VEHICLE.features if any(row.kept and row.feature == name for row in features)]
-    Workspace(spark, out_dir).table("informative_vehicle_records").replace(rows.select(RECORD_ID, *kept, VEHICLE.target))
-    return literal_rows(spark, [row.asDict() for row in features], "feature string, mi double, mi_rank int, kept boolean")
+    Workspace(spark, out_dir).table("informative_vehicle_records").replace(
+        rows.select(RECORD_ID, *kept, VEHICLE.target)
+    )
+    return literal_rows(
+        spark, [row.asDict() for row in features], "feature string, mi double, mi_rank int, kept boolean"
+    )
 
 
 def mutual_information_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 3) -> DataFrame:

@@ -11,7 +11,8 @@ _NUMBERS = union_all(
     for name in profile.measurements
 )
 _TEXTS = union_all(
-    f"SELECT '{profile.name}' AS profile_name, '{name}' AS feature, coalesce({name}, 'nan') AS category FROM {profile.collection}"
+    f"SELECT '{profile.name}' AS profile_name, '{name}' AS feature, coalesce({name}, 'nan') AS category "
+    f"FROM {profile.collection}"
     for profile in PROFILES
     for name in profile.text_columns
 )
@@ -66,9 +67,12 @@ FROM (SELECT *, row_count / sum(row_count) OVER classes AS share,
 """
 
 _RANKED = sorted([*VEHICLE.features, VEHICLE.target])
-_MEAN_RANKS = ", ".join(f"rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2 AS {name}" for name in _RANKED)
+_MEAN_RANKS = ", ".join(
+    f"rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2 AS {name}" for name in _RANKED
+)
 _PAIRS = union_all(
-    f"SELECT '{a}' AS column_a, '{b}' AS column_b, {finite(f'corr({a}, {b})')} AS rho FROM ranks" for a, b in combinations(_RANKED, 2)
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, {finite(f'corr({a}, {b})')} AS rho FROM ranks"
+    for a, b in combinations(_RANKED, 2)
 )
 
 RANK_CORRELATIONS = f"WITH ranks AS MATERIALIZED (SELECT {_MEAN_RANKS} FROM ({cleaned(VEHICLE)})) {_PAIRS}"
@@ -78,7 +82,8 @@ _CELLS = union_all(
     + [
         f"""SELECT '{name}', (SELECT count(*) FROM (SELECT unnest(list_transform(range(1, 10),
                 lambda k: sorted[(k * len(sorted) + 9) // 10])) AS decile
-                FROM (SELECT list({name} ORDER BY {name}) AS sorted FROM clean)) WHERE decile < c.{name})::VARCHAR, target
+                FROM (SELECT list({name} ORDER BY {name}) AS sorted FROM clean)) WHERE decile < c.{name})::VARCHAR,
+                target
             FROM clean c"""
         for name in VEHICLE.numeric
     ]
@@ -88,7 +93,8 @@ MUTUAL_INFORMATION = f"""
 WITH clean AS MATERIALIZED (SELECT *, need_maintenance = 1 AS target FROM ({cleaned(VEHICLE)})),
 pairs AS (SELECT *, count(*)::DOUBLE AS together FROM ({_CELLS}) GROUP BY ALL),
 margins AS (
-    SELECT *, sum(together) OVER (PARTITION BY feature) AS n, sum(together) OVER (PARTITION BY feature, cell) AS in_cell,
+    SELECT *, sum(together) OVER (PARTITION BY feature) AS n,
+           sum(together) OVER (PARTITION BY feature, cell) AS in_cell,
            sum(together) OVER (PARTITION BY feature, target) AS in_target
     FROM pairs),
 estimates AS (

@@ -39,7 +39,9 @@ def retain_registry_docs(spark: SparkSession, data_dir: str, out_dir: str | None
         spark,
         [
             lambda: workspace.table("retained_documents").replace(registry.newest_documents(docs)),
-            lambda: workspace.table("document_retention", partition_by=["retained"]).replace(registry.retention_list(docs)),
+            lambda: workspace.table("document_retention", partition_by=["retained"]).replace(
+                registry.retention_list(docs)
+            ),
         ],
     )
     return verdicts
@@ -107,11 +109,15 @@ def prune_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Archive the three most recently modified run logs, and list the others for deletion."""
     logs = runs.with_log_retention(log_files(_files(spark, data_dir)))
     Workspace(spark, out_dir).table("log_archive").replace(logs.where("retained").drop("retained"))
-    return logs.select("file_path", "modified_at", F.octet_length("file_text").cast("long").alias("size_bytes"), "retained")
+    return logs.select(
+        "file_path", "modified_at", F.octet_length("file_text").cast("long").alias("size_bytes"), "retained"
+    )
 
 
 def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and SHA-256 of every stored file, by which models and deliveries can be recognised."""
     return _files(spark, data_dir).select(
-        "file_path", F.octet_length("file_text").cast("long").alias("size_bytes"), F.sha2("file_text", 256).alias("sha256")
+        "file_path",
+        F.octet_length("file_text").cast("long").alias("size_bytes"),
+        F.sha2("file_text", 256).alias("sha256")
     )

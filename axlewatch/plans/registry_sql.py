@@ -12,7 +12,8 @@ _RUN_FILES = """
 WITH run_files AS (
     SELECT *, CASE WHEN strftime(try_strptime(run_name, '%m_%d_%Y_%H_%M_%S'), '%m_%d_%Y_%H_%M_%S') = run_name
                    THEN try_strptime(run_name, '%m_%d_%Y_%H_%M_%S') END AS started_at
-    FROM (SELECT *, unnest(regexp_extract(file_path, '^runs/([^/]+)/([^/]+)/(.+)$', ['profile_name', 'run_name', 'artifact']))
+    FROM (SELECT *, unnest(regexp_extract(file_path, '^runs/([^/]+)/([^/]+)/(.+)$',
+        ['profile_name', 'run_name', 'artifact']))
           FROM stored_files)
     WHERE artifact <> '')"""
 
@@ -61,7 +62,8 @@ _METRIC_VALUES = union_all(
 )
 
 METRIC_CHANGES = f"""
-SELECT *, new_value - old_value AS delta, CASE sign(delta) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' END AS direction
+SELECT *, new_value - old_value AS delta, CASE sign(delta) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0
+       THEN 'same' END AS direction
 FROM (SELECT doc_id, metric, profile_name,
              lag(new_value) OVER (PARTITION BY profile_name, metric ORDER BY created_at, doc_id) AS old_value, new_value
       FROM ({_METRIC_VALUES}))
@@ -69,7 +71,8 @@ FROM (SELECT doc_id, metric, profile_name,
 
 RUN_MANIFESTS = f"""{_RUN_FILES},
 own AS (
-    SELECT profile_name, run_name, CASE WHEN json_valid(file_text) THEN from_json(file_text -> 'models', '{_MODELS_SHAPE}') END AS listed
+    SELECT profile_name, run_name, CASE WHEN json_valid(file_text)
+           THEN from_json(file_text -> 'models', '{_MODELS_SHAPE}') END AS listed
     FROM run_files WHERE artifact = 'baselines.json'),
 registered AS (
     SELECT profile_name, from_json(to_json(models), '{_MODELS_SHAPE}') AS fallback FROM registry_docs
@@ -82,9 +85,12 @@ trained AS (
     WHERE artifact = 'model.txt' AND started_at IS NOT NULL)
 SELECT profile_name, started_at AS trained_at, strftime(started_at, 'v%Y.%m.%d-%H%M') AS model_version,
        sha256(file_text) AS sha256, {", ".join(f"best.{name}" for name in METRICS)},
-       CASE best.model_family WHEN 'ensemble-bagging' THEN 'Random Forest' WHEN 'ensemble-bagging-hpo' THEN 'Random Forest (HPO)'
-            WHEN 'kernel-svm' THEN 'SVM' WHEN 'kernel-svm-hpo' THEN 'SVM (HPO)' WHEN 'ensemble-boosting' THEN 'Boosted Trees'
-            WHEN 'linear' THEN 'Logistic Regression' ELSE coalesce(nullif(best.model_family, ''), 'Unknown') END AS family_label,
+       CASE best.model_family WHEN 'ensemble-bagging' THEN 'Random Forest'
+           WHEN 'ensemble-bagging-hpo' THEN 'Random Forest (HPO)'
+            WHEN 'kernel-svm' THEN 'SVM' WHEN 'kernel-svm-hpo' THEN 'SVM (HPO)'
+                WHEN 'ensemble-boosting' THEN 'Boosted Trees'
+            WHEN 'linear' THEN 'Logistic Regression'
+                ELSE coalesce(nullif(best.model_family, ''), 'Unknown') END AS family_label,
        recency <= 5 AS retained, recency = 1 AS is_current
 FROM (SELECT *, {_WINNER} AS best FROM trained)
 """

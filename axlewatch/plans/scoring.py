@@ -41,7 +41,9 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 def prepare_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the valid requests of all profiles as typed rows, by profile, and quarantine the others."""
     checked = with_folders(check_requests(_requests(spark, data_dir)))
-    return accepted(request_table(Workspace(spark, out_dir), "requests").replace(checked)).select(*ENVELOPE, *INPUT_FIELDS)
+    return accepted(request_table(Workspace(spark, out_dir), "requests").replace(checked)).select(
+        *ENVELOPE, *INPUT_FIELDS
+    )
 
 
 def unknown_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

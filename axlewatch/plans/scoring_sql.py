@@ -3,7 +3,9 @@
 from axlewatch.plans.common_sql import decimal, listed, utc, whole
 from axlewatch.profiles import INPUT_FIELDS, PROFILE_NAMES, PROFILES
 
-_EXPECTED = ", ".join(f"({listed([profile.name, *field])})" for profile in PROFILES for field in profile.request_fields.items())
+_EXPECTED = ", ".join(
+    f"({listed([profile.name, *field])})" for profile in PROFILES for field in profile.request_fields.items()
+)
 
 _CHECKED = f"""
 WITH expected(profile_name, field, kind) AS (VALUES {_EXPECTED}),
@@ -16,17 +18,22 @@ members AS (
     QUALIFY row_number() OVER (PARTITION BY request_id, member.key ORDER BY member.id DESC) = 1),
 fields AS (
     SELECT request_id, field, if(kind = 'string' AND json_kind = 'VARCHAR', content, NULL) AS as_string,
-           if(kind = 'int', {whole("content")}, NULL) AS as_int, if(kind = 'double', {decimal("content")}, NULL) AS as_double
-    FROM requests JOIN expected USING (profile_name) LEFT JOIN members USING (request_id, field) WHERE object IS NOT NULL),
+           if(kind = 'int', {whole("content")}, NULL) AS as_int,
+           if(kind = 'double', {decimal("content")}, NULL) AS as_double
+    FROM requests JOIN expected USING (profile_name) LEFT JOIN members USING (request_id, field)
+    WHERE object IS NOT NULL),
 failures AS (
     SELECT request_id, list(field ORDER BY field) AS failed FROM fields
     WHERE as_string IS NULL AND as_int IS NULL AND as_double IS NULL GROUP BY ALL),
 checked AS (
-    SELECT *, CASE WHEN profile_name NOT IN ({listed(PROFILE_NAMES)}) THEN 'unknown_profile' WHEN object IS NULL THEN 'bad_body'
+    SELECT *, CASE WHEN profile_name NOT IN ({listed(PROFILE_NAMES)}) THEN 'unknown_profile'
+           WHEN object IS NULL THEN 'bad_body'
                    WHEN failed IS NOT NULL THEN 'bad_fields' ELSE 'valid' END AS outcome
     FROM requests LEFT JOIN failures USING (request_id))"""
 
-REQUEST_OUTCOMES = f"{_CHECKED} SELECT request_id, profile_name, deliveries, outcome, coalesce(failed, []) AS bad_fields FROM checked"
+REQUEST_OUTCOMES = (
+    f"{_CHECKED} SELECT request_id, profile_name, deliveries, outcome, coalesce(failed, []) AS bad_fields FROM checked"
+)
 
 _TYPED_FIELDS = ", ".join(f"max(as_{kind}) FILTER (field = '{name}') AS {name}" for name, kind in INPUT_FIELDS.items())
 
@@ -36,7 +43,8 @@ FROM checked JOIN fields USING (request_id) WHERE outcome = 'valid' GROUP BY ALL
 """
 
 UNKNOWN_PROFILE_NAMES = f"""
-SELECT source, profile_name, count(DISTINCT id) AS occurrences, {utc("min(seen)")} AS first_seen, {utc("max(seen)")} AS last_seen
+SELECT source, profile_name, count(DISTINCT id) AS occurrences, {utc("min(seen)")} AS first_seen,
+       {utc("max(seen)")} AS last_seen
 FROM (SELECT 'requests' AS source, profile_name, request_id AS id, received_at AS seen FROM score_requests
       UNION ALL SELECT 'log', profile_name, log_id, ts FROM prediction_log)
 WHERE profile_name NOT IN ({listed(PROFILE_NAMES)}) GROUP BY ALL

@@ -84,7 +84,9 @@ def retrain_all_profiles(
     if refresh:
         files = read_table(spark, data_dir, "stored_files")
         Collections(workspace).append(csv_documents(files, [profile.collection for profile in chosen]))
-    return literal_rows(spark, [outcome.summary for outcome in _train(workspace, data_dir, chosen, options)], SUMMARY_COLUMNS)
+    return literal_rows(
+        spark, [outcome.summary for outcome in _train(workspace, data_dir, chosen, options)], SUMMARY_COLUMNS
+    )
 
 
 def train_vehicle_model(
@@ -100,7 +102,9 @@ def train_cars_model(
 ) -> DataFrame:
     """Publish the better of a tuned forest and a tuned support vector machine for the maintenance type."""
     (outcome,) = _train(Workspace(spark, out_dir), data_dir, [CARS], options)
-    return _named_predictions(outcome.predictions, outcome.model).withColumn("model_family", F.lit(outcome.model_family))
+    return _named_predictions(outcome.predictions, outcome.model).withColumn(
+        "model_family", F.lit(outcome.model_family)
+    )
 
 
 def train_engine_model(
@@ -119,7 +123,10 @@ def _fit_on_split(
     prepared = split_and_encode(read_records(spark, data_dir, profile), plain)
     model, run = Model.train(settings, prepared.train), Workspace(spark, out_dir).start_run(profile.name)
     predictions = model.predict_encoded(prepared.encoded)
-    steps = [partial(materialize, predictions, run.table(f"predictions/{settings.name}")), partial(model.save, spark, run)]
+    steps = [
+        partial(materialize, predictions, run.table(f"predictions/{settings.name}")),
+        partial(model.save, spark, run),
+    ]
     return model, concurrently(spark, steps)[0]
 
 
@@ -161,7 +168,9 @@ def _fit_weights(
 
 
 def _weight_table(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
-    return literal_rows(spark, [{"term": term, "weight": weights[term]} for term in weights], "term string, weight double")
+    return literal_rows(
+        spark, [{"term": term, "weight": weights[term]} for term in weights], "term string, weight double"
+    )
 
 
 def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,17 +181,21 @@ def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def train_svm_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a linear support vector machine on all engine records; return its weights and their objective."""
-    examples, weights = _fit_weights(spark, data_dir, out_dir, SvmSettings(kernel="linear", max_iterations=500, tolerance=1e-6))
+    examples, weights = _fit_weights(
+        spark, data_dir, out_dir, SvmSettings(kernel="linear", max_iterations=500, tolerance=1e-6)
+    )
     *slopes, intercept = weights.values() or [0.0]
     margin = (2 * F.col("label") - 1) * (dot(F.col("features"), slopes) + intercept)
     hinge_loss = examples.rows.agg(F.sum(F.greatest(1 - margin, F.lit(0.0)))).first()[0] if weights else 0.0
-    return _weight_table(spark, weights).withColumn("objective", F.lit(sum(slope**2 for slope in slopes) / 2 + hinge_loss))
+    return _weight_table(spark, weights).withColumn(
+        "objective", F.lit(sum(slope**2 for slope in slopes) / 2 + hinge_loss)
+    )
 
 
 def baseline_suite(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, baselines: Sequence[Settings] = BASELINES
 ) -> DataFrame:
-    """Fit the baseline families on one rebalanced engine split, store their leaderboard and return their predictions."""
+    """Fit the baseline families on one rebalanced engine split, store a leaderboard and return the predictions."""
     workspace = Workspace(spark, out_dir)
     run = workspace.start_run(ENGINE.name)
     prepared = prepare(read_records_as_stored(spark, data_dir, ENGINE), ENGINE, run)
@@ -190,7 +203,9 @@ def baseline_suite(
     predictions = comparison.baseline_predictions(baselines, prepared.train, data, prepared.encoded, run)
     models = comparison.leaderboard(comparison.held_out_metrics(predictions), baselines)
     release.record_comparison(workspace, run, models, target=ENGINE.target)
-    return comparison.stacked(predictions).select(RECORD_ID, "model_name", "split", "label", "prediction", _chance_of_flag("score"))
+    return comparison.stacked(predictions).select(
+        RECORD_ID, "model_name", "split", "label", "prediction", _chance_of_flag("score")
+    )
 
 
 def score_deployed_on_test(
@@ -229,13 +244,17 @@ def score_deployed_on_test(
 
     rows = prepared.encoded.select(RECORD_ID, "split", "label")
     for name, predictions in (("deployed", deployed or new.limit(0)), ("new", new)):
-        rows = rows.join(predictions.select(RECORD_ID, F.col("prediction").alias(f"{name}_prediction")), RECORD_ID, "left")
+        rows = rows.join(
+            predictions.select(RECORD_ID, F.col("prediction").alias(f"{name}_prediction")), RECORD_ID, "left"
+        )
     scores = {"deployed_f1": verdict["deployed_f1"] or 0.0, "new_f1": metrics["new"]["f1"]}
     decision = {**scores, "difference": verdict["difference"], "accepted": verdict["accepted"]}
     return rows.withColumns({name: F.lit(value) for name, value in decision.items()})
 
 
-def _tune(spark: SparkSession, data_dir: str, out_dir: str | None, profile: Profile, options: SearchOptions) -> DataFrame:
+def _tune(
+    spark: SparkSession, data_dir: str, out_dir: str | None, profile: Profile, options: SearchOptions
+) -> DataFrame:
     """Search on all cleaned records, then refit the best settings on all of them and save that model."""
     run = Workspace(spark, out_dir).start_run(profile.name)
     examples = encode_all(read_records(spark, data_dir, profile), profile)

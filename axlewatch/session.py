@@ -16,6 +16,8 @@ from axlewatch.functions.core import constant
 
 Result = TypeVar("Result")
 
+_SMALL_BATCH_BYTES = 16 * 2**20
+
 
 def build_session(app_name: str = "axlewatch") -> SparkSession:
     """A session for the command line. Master, memory and partition counts come from ``spark-submit``."""
@@ -67,6 +69,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def by_folder(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring together the rows of each output folder, so that a partitioned write makes few files.
+
+    Rebalancing splits a folder that takes most of the rows. It would give a small batch to a single task,
+    though, whose time goes into opening one file after another; so such a batch is dealt to all cores.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BATCH_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+    return rows.hint("rebalance", *folders)
+
+
 def in_long_tasks(rows: DataFrame) -> DataFrame:
     """Pack the input into about two tasks per core. A sketch is merged from one part per task, so the cost
     of the merge then follows the size of the cluster and not that of the table."""

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.times import utc_date
-from axlewatch.profiles import INPUT_FIELDS, PROFILES
+from axlewatch.profiles import INPUT_FIELDS, PROFILE_NAMES
+from axlewatch.session import by_folder
 from axlewatch.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ LOG_COLUMNS = ("log_id", "ts", "profile_name", "vin", "inputs", "score", "label"
 
 def profile_folder(profile_name: Column) -> Column:
     """Callers may send any text as a profile name; all unknown ones share a folder."""
-    return F.when(profile_name.isin([profile.name for profile in PROFILES]), profile_name).otherwise("other")
+    return F.when(profile_name.isin(*PROFILE_NAMES), profile_name).otherwise("other")
 
 
 def inputs_struct(rows: DataFrame) -> Column:
@@ -42,8 +43,7 @@ class PredictionLog:
 
     def append(self, entries: DataFrame, token: str = "") -> None:
         folders = {"profile_folder": profile_folder(F.col("profile_name")), "log_date": utc_date(F.col("ts"))}
-        # Rebalancing gives few files per folder, while a day that takes most of the rows is still split over tasks.
-        self.table.append(entries.select(*LOG_COLUMNS).withColumns(folders).hint("rebalance", *folders), token)
+        self.table.append(by_folder(entries.select(*LOG_COLUMNS).withColumns(folders), *folders), token)
 
     def try_append(self, entries: DataFrame) -> None:
         """Append, but only warn on failure: callers get their answers even while the log is down."""

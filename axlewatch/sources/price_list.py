@@ -30,7 +30,9 @@ BUILT_IN_PRICES = {
     "engine_age_high": Price("Timing belt service", 450, 1200, 3.0, 6.0, "Major interval service"),
     "battery_weak_severe": Price("Alternator replacement", 400, 900, 1.5, 3.5, "If battery drains persist"),
     "age_high": Price("Suspension inspection", 80, 200, 0.5, 1.5, "Diagnostic only"),
-    "multiple_flags": Price("Full inspection (multi-point)", 100, 250, 1.0, 2.0, "Recommended when several signals flag"),
+    "multiple_flags": Price(
+        "Full inspection (multi-point)", 100, 250, 1.0, 2.0, "Recommended when several signals flag"
+    ),
     "default": Price("General service & diagnostic", 90, 260, 0.8, 2.0, "Fallback estimate"),
 }
 

@@ -50,7 +50,9 @@ def load_snapshots(workspace: Workspace, profile_names: Sequence[str]) -> tuple[
     runs = {name: workspace.newest_with(name, DESCRIPTION) for name in profile_names}
     found = [run for run in runs.values() if run]
     features = [
-        Feature(**feature) for run in found for feature in storage.read_json(spark, run.artifact(DESCRIPTION))["features"]
+        Feature(**feature)
+        for run in found
+        for feature in storage.read_json(spark, run.artifact(DESCRIPTION))["features"]
     ]
     counts = spark.read.schema(_COUNTS_SCHEMA).parquet(*[run.artifact(COUNTS) for run in found])
     return Distribution(features, counts), [name for name, run in runs.items() if run is None]

@@ -67,10 +67,14 @@ def stream_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     fresh = stream_table(spark, data_dir, "score_requests", pace.files_per_batch).dropDuplicates(["request_id"])
     run_stream(workspace, "score_log", fresh.writeStream.foreachBatch(answer_batch), pace, STATE_ON_DISK)
-    return log.read().select(F.col("log_id").alias("request_id"), "ts", "profile_name", "vin", "score", "label", "status")
+    return log.read().select(
+        F.col("log_id").alias("request_id"), "ts", "profile_name", "vin", "score", "label", "status"
+    )
 
 
-def stream_band_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_band_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append an alert for every sensor value outside its healthy band. Needs neither state nor a shuffle."""
     workspace, bands = Workspace(spark, out_dir), Bands(read_table(spark, data_dir, "sensor_ranges"))
     side = F.when(F.col("reading") < F.col("band.ok_low"), "low").otherwise("high")
@@ -84,7 +88,9 @@ def stream_band_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(alerts.schema).parquet(path)
 
 
-def stream_drift_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_drift_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the drift of seven-day windows, one starting each midnight, up to date.
 
     The state counts each row once, by day. Windows are summed from those daily counts, and only the ones
@@ -110,7 +116,9 @@ def stream_drift_windows(spark: SparkSession, data_dir: str, out_dir: str | None
     return windows.read()
 
 
-def stream_service_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_service_costs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep daily totals of recommended services, their cost and their labour up to date."""
     workspace, prices = Workspace(spark, out_dir), load_prices(spark, data_dir)
     code = services.trigger_code(F.col("inputs"), F.col("score"), prices).alias("trigger_code")
@@ -134,7 +142,9 @@ def stream_service_costs(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
-def stream_vehicle_status(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_vehicle_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each vehicle's latest verdict per profile up to date. A late row counts but displaces no newer one."""
     workspace = Workspace(spark, out_dir)
     statuses = (
@@ -180,7 +190,9 @@ def stream_csv_sync(
     )
 
 
-def stream_registry_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_registry_latest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Merge arriving database documents into a registry that holds the five newest per profile and kind."""
     workspace = Workspace(spark, out_dir)
     store = Registry(workspace)

@@ -18,10 +18,12 @@ SELECT profile_name, segment::TIMESTAMP AS window_start, feature, n_live, psi, v
 """
 
 DAILY_SERVICE_COSTS = f"""
-SELECT {utc("ts")}::DATE AS log_date, trigger_code, service, count(*) AS predictions, sum(required)::BIGINT AS required_count,
+SELECT {utc("ts")}::DATE AS log_date, trigger_code, service, count(*) AS predictions,
+       sum(required)::BIGINT AS required_count,
        sum(cost_low * required) AS cost_low, sum(cost_high * required) AS cost_high,
        sum(hours_low * required) AS hours_low, sum(hours_high * required) AS hours_high
-FROM (SELECT *, if(label = 1, 1, 0) AS required FROM prediction_log) JOIN ({PICKED_SERVICES}) USING (log_id) GROUP BY ALL
+FROM (SELECT *, if(label = 1, 1, 0) AS required FROM prediction_log) JOIN ({PICKED_SERVICES}) USING (log_id)
+GROUP BY ALL
 """
 
 VEHICLE_STATUSES = f"""
@@ -33,7 +35,8 @@ QUALIFY row_number() OVER (vehicle ORDER BY ts DESC, log_id DESC) = 1
 """
 
 COLLECTION_TOTALS = f"""
-SELECT collection, count(*) AS file_count, count(*) FILTER (pushed) AS pushed_files, sum(inserted_count)::BIGINT AS inserted_count,
+SELECT collection, count(*) AS file_count, count(*) FILTER (pushed) AS pushed_files,
+       sum(inserted_count)::BIGINT AS inserted_count,
        sum(rejected_count)::BIGINT AS rejected_count, {utc("max(modified_at)")} AS last_modified_at
 FROM ({CSV_LOAD_REPORT}) JOIN stored_files USING (file_path) WHERE allowed GROUP BY collection
 """

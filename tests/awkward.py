@@ -10,11 +10,52 @@ from tests.support import utc
 
 _random = random.Random(7)
 BENCH_VIN = "TESTBENCH00000001"
-_VINS = [BENCH_VIN, BENCH_VIN, "ELEVENCHARS", "TEN_CHARS_", "NOMAKE00000000001", "NEVERDECODED00001", "élan00000001", None]
+_VINS = [
+    BENCH_VIN,
+    BENCH_VIN,
+    "ELEVENCHARS",
+    "TEN_CHARS_",
+    "NOMAKE00000000001",
+    "NEVERDECODED00001",
+    "élan00000001",
+    None,
+]
 _CHOICES = {
     "int": [None, 0, 0, 1, 2, 3, 6, 10, 11, -4, 150_000],
-    "double": [None, nan, inf, -inf, 0.0, -0.0, 0.15, 0.25, 2.0, 4.0, 4.5, 14.0, 30.05, -7.5, 100_000.0, 150_000.0, 150_001.9],
-    "string": [None, "", "0", "nan", "Good", "New", "Worn Out", "worn out", " Weak\xa0", "Weak", "Strong", "É", "\U0001f697"],
+    "double": [
+        None,
+        nan,
+        inf,
+        -inf,
+        0.0,
+        -0.0,
+        0.15,
+        0.25,
+        2.0,
+        4.0,
+        4.5,
+        14.0,
+        30.05,
+        -7.5,
+        100_000.0,
+        150_000.0,
+        150_001.9,
+    ],
+    "string": [
+        None,
+        "",
+        "0",
+        "nan",
+        "Good",
+        "New",
+        "Worn Out",
+        "worn out",
+        " Weak\xa0",
+        "Weak",
+        "Strong",
+        "É",
+        "\U0001f697",
+    ],
     "date": [None, "2025-01-31", "2025-02-30", ""],
 }
 
@@ -56,7 +97,10 @@ def _log():
 def _requests():
     cars = '"engine_temperature": 90, "brake_pad_thickness": " 8.5e0 ", "tire_pressure": 32.0, "maintenance_type": ""'
     vehicle = {name: "Good" if kind == "string" else 3 for name, kind in VEHICLE.request_fields.items()}
-    bodies = [("cars", body) for body in (None, "", "[]", "null", "3", "{}", "{" + cars, "{" + cars + "} x", "{\n" + cars + "\n}")]
+    bodies = [
+        ("cars", body)
+        for body in (None, "", "[]", "null", "3", "{}", "{" + cars, "{" + cars + "} x", "{\n" + cars + "\n}")
+    ]
     bodies += [
         ("cars", "{" + cars + ", " + extra + "}")
         for extra in (
@@ -65,45 +109,100 @@ def _requests():
             '"note": {"tire_pressure": "x", "a": 1, "a": 2}', '"engine_rpm": 900', r'"maintenance_type": "~\"é\\"',
         )
     ]
-    bodies += [("vehicle", json.dumps({**vehicle, "vehicle_age": age})) for age in (3.0, 2.5, "7", 2**31, -(2**31), "1e2", "0x1")]
-    bodies += [(name, json.dumps(dict.fromkeys(ENGINE.request_fields, 2.5))) for name in ("engine", "Engine", "", "engine ")]
+    bodies += [
+        ("vehicle", json.dumps({**vehicle, "vehicle_age": age}))
+        for age in (3.0, 2.5, "7", 2**31, -(2**31), "1e2", "0x1")
+    ]
+    bodies += [
+        (name, json.dumps(dict.fromkeys(ENGINE.request_fields, 2.5))) for name in ("engine", "Engine", "", "engine ")
+    ]
     rows = _numbered(
         "request_id",
-        [{"received_at": utc(2026, 1, 5), "profile_name": name, "vin": _random.choice(_VINS), "body": body} for name, body in bodies],
+        [
+            {"received_at": utc(2026, 1, 5), "profile_name": name, "vin": _random.choice(_VINS), "body": body}
+            for name, body in bodies
+        ],
     )
     return rows + rows[5:12] + rows[-2:] * 3
 
 
 def _forms():
     good = {
-        "submitted_at": utc(2026, 1, 5), "vin": BENCH_VIN, "model_year": "2019", "make": "Orvanta", "model_name": "Lark",
+        "submitted_at": utc(2026, 1, 5),
+        "vin": BENCH_VIN,
+        "model_year": "2019",
+        "make": "Orvanta",
+        "model_name": "Lark",
         "engine_size": "1600", "vehicle_model": " Van", "fuel_type": "Diesel", "transmission_type": "Manual",
         "reported_issues": "2", "odometer_reading": "84000", "accident_history": None, "fuel_efficiency": "　14.5",
         "tire_condition": "Good", "brake_condition": "worn out ", "battery_status": "Weak",
     }
     changes = [{name: value} for name in list(good)[1:] for value in (None, " \xa0\t")]
     changes += [{"vin": vin and f" {vin.lower()}\n"} for vin in _VINS]
-    changes += [{name: value} for name in ("model_year", "reported_issues", "odometer_reading") for value in ("0", "2.5", "2.03e3", "10000", "-1", "84,000")]
-    return _numbered("form_id", [{**good, **change, "entry_mode": mode} for change in changes for mode in ("vin", "manual", "VIN")])
+    changes += [
+        {name: value}
+        for name in ("model_year", "reported_issues", "odometer_reading")
+        for value in ("0", "2.5", "2.03e3", "10000", "-1", "84,000")
+    ]
+    return _numbered(
+        "form_id", [{**good, **change, "entry_mode": mode} for change in changes for mode in ("vin", "manual", "VIN")]
+    )
 
 
 def _decodes():
-    numbers = [None, "", "0", "-1", " 1598 ", ".65", "2.4e3", "1,998", "2.0L", "NaN", "1e999", "1.0005", "2\xa0", "5.", "1d"]
+    numbers = [
+        None,
+        "",
+        "0",
+        "-1",
+        " 1598 ",
+        ".65",
+        "2.4e3",
+        "1,998",
+        "2.0L",
+        "NaN",
+        "1e999",
+        "1.0005",
+        "2\xa0",
+        "5.",
+        "1d",
+    ]
     choices = {
         "vin": [*_VINS[:4], None, BENCH_VIN.lower()],
         "model_year": [*numbers, "2019", "2031", "0000", "2019.0"],
         "make": [None, "", " ", "Orvanta", " orvanta", "Élvarro"],
         "model_name": [None, "", "Lark", "lark", "Ärger"],
-        "body_class": [None, "Caravan", "Sport Utility Vehicle (SUV)", "Motorcycle - Sport", "Trailer", "Bus", "Sedan", "sport"],
+        "body_class": [
+            None,
+            "Caravan",
+            "Sport Utility Vehicle (SUV)",
+            "Motorcycle - Sport",
+            "Trailer",
+            "Bus",
+            "Sedan",
+            "sport",
+        ],
         "vehicle_type": [None, "TRUCK", "PASSENGER CAR", "utility"],
-        "fuel_type_primary": [None, "Hybrid Electric", "Electric\nhybrid gas", "BEV", "Compressed Natural Gas", "Biodiesel"],
+        "fuel_type_primary": [
+            None,
+            "Hybrid Electric",
+            "Electric\nhybrid gas",
+            "BEV",
+            "Compressed Natural Gas",
+            "Biodiesel",
+        ],
         "displacement_cc": numbers,
         "displacement_l": numbers,
         "transmission_style": [None, "Automated Manual", "CVT", "Direct Drive"],
         "engine_cylinders": numbers,
     }
-    rows = _numbered("decode_id", [{name: _random.choice(values) for name, values in choices.items()} for _ in range(120)])
-    failed_later = [{"decode_id": 1000, "vin": _VINS[4], "make": "Kelbrook"}, {"decode_id": 1001, "vin": _VINS[4], "make": ""}]
+    rows = _numbered(
+        "decode_id", [{name: _random.choice(values) for name, values in choices.items()} for _ in range(120)]
+    )
+    failed_later = [
+        {"decode_id": 1000, "vin": _VINS[4], "make": "Kelbrook"},
+        {"decode_id": 1001, "vin": _VINS[4], "make": ""},
+    ]
     return rows + failed_later
 
 
@@ -117,12 +216,18 @@ def _predictions():
     runs = [
         ([0, 1], scores(2)), ([1], scores(2)), ([0, 2], scores(3)), ([0, 1], scores(1)), ([0, 1, 2], scores(3)),
         ([0, 1, 3], scores(3)), ([0, 1, 2], scores(4)), ([0, 1, 2], scores(2)), ([-1, 0, 1], scores(3)),
-        ([0, 1], sometimes(None, scores(2))), ([0, 1], sometimes([], scores(2))), ([0, 1], sometimes([nan, 0.3], scores(2))),
+        ([0, 1], sometimes(None, scores(2))),
+        ([0, 1], sometimes([], scores(2))),
+        ([0, 1], sometimes([nan, 0.3], scores(2))),
         ([0, 1, 2], sometimes([0.1, 0.2, inf], scores(3))), ([0, 1, 2], sometimes([0.1, 0.2, 0.3, None], scores(3))),
     ]
     return [
         {
-            "run_id": run_id, "model_name": model, "trial_no": trial, "fold": fold, "true_label": _random.choice(labels),
+            "run_id": run_id,
+            "model_name": model,
+            "trial_no": trial,
+            "fold": fold,
+            "true_label": _random.choice(labels),
             "predicted_label": _random.choice([0, *labels]), "class_scores": draw(),
         }
         for run_id, (labels, draw) in enumerate(runs)
@@ -133,7 +238,10 @@ def _predictions():
 
 def _documents():
     def metrics():
-        return {name: _random.choice([None, nan, 0.0, -0.1, 0.6, 0.7, 0.8]) for name in ("f1", "precision_score", "accuracy")}
+        return {
+            name: _random.choice([None, nan, 0.0, -0.1, 0.6, 0.7, 0.8])
+            for name in ("f1", "precision_score", "accuracy")
+        }
 
     def model():
         family = _random.choice([None, "", "linear", "kernel-svm-hpo", "other"])
@@ -161,19 +269,36 @@ def _documents():
 
 def _files():
     cars, vehicles = ",".join(CARS.columns), ",".join(VEHICLE.columns)
-    listing = json.dumps({"models": [{"winner": False}, {"model_family": "linear", "hyperparams": {"c": "1"}, "f1": 0.5, "winner": True}]})
+    listing = json.dumps(
+        {
+            "models": [
+                {"winner": False},
+                {"model_family": "linear", "hyperparams": {"c": "1"}, "f1": 0.5, "winner": True},
+            ]
+        }
+    )
     texts = {
-        "data/a/car_records.csv": f'\r\n{cars}\r\n90,NA,"1,250","a ""b""",1\r\n\r\n1,2\r\n1,2,3,4,5,6\r\nna, 8 ,1e999,,2.5',
+        "data/a/car_records.csv": (
+            f'\r\n{cars}\r\n90,NA,"1,250","a ""b""",1\r\n\r\n1,2\r\n1,2,3,4,5,6\r\nna, 8 ,1e999,,2.5'
+        ),
         "data/a/car_records.jsonl": '{"_id": 1, "ignored": true}',
         "data/b/car_records.csv": "",
-        "data/b/car_records.jsonl": '{"_id": "x", "a": 1, "A": "1", "a": null}\r\n[1]\n{"a": 2.5, "b": [1], "": 0}\n\n{"cut\n{}\n{"a": 3} x',
+        "data/b/car_records.jsonl": (
+            '{"_id": "x", "a": 1, "A": "1", "a": null}\r\n[1]\n{"a": 2.5, "b": [1], "": 0}\n\n{"cut\n{}\n{"a": 3} x'
+        ),
         "data/c/car_records.csv": "",
         "data/d/car_records.csv": "\n\n",
         "data/e/car_records.csv": cars,
-        "data/f/car_records.csv": 'Anomaly Indication,maintenance-type,MAINTENANCE TYPE,"tire_pressure",tire_pressure\n1,2,3,4,x',
+        "data/f/car_records.csv": (
+            'Anomaly Indication,maintenance-type,MAINTENANCE TYPE,"tire_pressure",tire_pressure\n1,2,3,4,x'
+        ),
         "data/g/engine_records.csv": 'coolant_temp,"x, y",engine_rpm\n,,\n"1",2,"cut, off',
-        "data/g/vehicle_records.csv": f"{vehicles}\n Car,1e3,null,3.0,2.5,N/A,#N/A N/A,2147483648,-7,2025-02-30,2024-02-29\n{',' * 20}",
-        "data/h/vehicle_records.csv": 'NEED_MAINTENANCE,mileage,mileage,last_service_date,fuel_type\n1,5,6,2025-1-1,""\n1,+5.,6,na,"NA"',
+        "data/g/vehicle_records.csv": (
+            f"{vehicles}\n Car,1e3,null,3.0,2.5,N/A,#N/A N/A,2147483648,-7,2025-02-30,2024-02-29\n{',' * 20}"
+        ),
+        "data/h/vehicle_records.csv": (
+            'NEED_MAINTENANCE,mileage,mileage,last_service_date,fuel_type\n1,5,6,2025-1-1,""\n1,+5.,6,na,"NA"'
+        ),
         "data/h/tyres.v2.csv": "a\n1\n1,2",
         "data/h/engine_records.CSV": "a\n1",
         "data/h/deeper/engine_records.csv": "a\n1",
@@ -186,17 +311,27 @@ def _files():
         "runs/engine/stray.txt": "",
         **{f"runs/engine/01_0{day}_2026_00_00_00/model.txt": "" for day in range(1, 7)},
         **{f"runs/depot{number}/03_08_2026_02_30_00/model.txt": "m" for number in range(10)},
-        **{f"runs/cars/{name}/model.txt": "m" for name in ("02_30_2026_00_00_00", "01_01_2026_00_00_60", "1_1_2026_0_0_0", "latest")},
+        **{
+            f"runs/cars/{name}/model.txt": "m"
+            for name in ("02_30_2026_00_00_00", "01_01_2026_00_00_60", "1_1_2026_0_0_0", "latest")
+        },
         **{f"logs/{name}": name for name in ("a.log", "b.log", "deep/c.log", "é.log", "Z.log")},
         "Logs/other.log": "",
     }
-    return [{"file_path": path, "modified_at": utc(2026, 1, _random.randint(1, 2)), "file_text": text} for path, text in texts.items()]
+    return [
+        {"file_path": path, "modified_at": utc(2026, 1, _random.randint(1, 2)), "file_text": text}
+        for path, text in texts.items()
+    ]
 
 
 def _bands():
     limits = [
-        ("engine_temperature", "cars", 2, 2.0, 4.0), ("tire_pressure", "cars", 2, 0.0, 0.0), ("brake_pad_thickness", "cars", 1, 0.0, 2e5),
-        ("engine_rpm", "engine", 1, 4.0, 30.0), ("vehicle_age", "vehicle", 1, 0.0, 10.0), ("coolant_temp", "Engine", 1, -1.0, 1.0),
+        ("engine_temperature", "cars", 2, 2.0, 4.0),
+        ("tire_pressure", "cars", 2, 0.0, 0.0),
+        ("brake_pad_thickness", "cars", 1, 0.0, 2e5),
+        ("engine_rpm", "engine", 1, 4.0, 30.0),
+        ("vehicle_age", "vehicle", 1, 0.0, 10.0),
+        ("coolant_temp", "Engine", 1, -1.0, 1.0),
         ("maintenance_type", "cars", 0, 0.0, 1.0), ("no_such_input", "cars", 0, 0.0, 1.0),
     ]
     return [

@@ -55,7 +55,10 @@ def run_sql(sql, data_dir):
 def rows_of(result):
     """A frame's rows as dicts, with instants as naive UTC times."""
     return [
-        {name: value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value for name, value in row.items()}
+        {
+            name: value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+            for name, value in row.items()
+        }
         for row in result.toArrow().to_pylist()
     ]
 

@@ -20,7 +20,10 @@ def test_a_folder_of_deliveries_is_imported_and_loaded(spark, tmp_path, out_dir)
     delivery.write_text("a,b\n1,2\n1,2,3\n")
     main(["import-files", str(tmp_path / "my tree"), "--data", str(tmp_path)])
     main(["sync", "--data", str(tmp_path), "--out", out_dir, "--save", str(tmp_path / "report")])
-    assert spark.read.parquet(str(tmp_path / "report")).collect() == [("data/week 1/car_records.csv", "car_records", True, 1, 1, True)]
+    assert (
+        spark.read.parquet(str(tmp_path / "report")).collect()
+        == [("data/week 1/car_records.csv", "car_records", True, 1, 1, True)]
+    )
 
 
 def test_drift_is_read_from_the_workspace(spark, small_tables, out_dir, capsys):

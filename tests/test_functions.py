@@ -29,7 +29,9 @@ def test_a_very_long_quoted_cell_is_read_whole(spark):
 def test_missing_tokens_are_exact_and_can_be_extended(spark):
     cells = [*csv_text.MISSING_TOKENS, "na", " NA", "none"]
     assert evaluate(spark, lambda cell: csv_text.typed_cell(cell, "string"), cells)[-4:] == [None, "na", " NA", "none"]
-    assert set(evaluate(spark, lambda cell: csv_text.typed_cell(cell, "string", ["na"]), cells)) == {None, " NA", "none"}
+    assert (
+        set(evaluate(spark, lambda cell: csv_text.typed_cell(cell, "string", ["na"]), cells)) == {None, " NA", "none"}
+    )
     assert evaluate(spark, lambda cell: csv_text.typed_cell(cell, "int", ["-999"]), ["-999", "-998"]) == [None, -998]
 
 
@@ -50,19 +52,43 @@ def test_json_objects_equal_those_of_the_json_module(spark):
     bodies = [whole, whole + whole, f"{whole},{whole}", whole + ',{"end":1}]', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     for _ in range(4000):
         start = draw.randrange(len(whole))
-        bodies.append(whole[:start] + draw.choice(["", *'"\\{}[],: 1\t']) + whole[start + draw.choice([0, 1, 1, 5, 99]) :])
+        bodies.append(
+            whole[:start] + draw.choice(["", *'"\\{}[],: 1\t']) + whole[start + draw.choice([0, 1, 1, 5, 99]) :]
+        )
 
     def described(body):
         members = json_text.members(json_text.parse_object(body))
-        return F.transform_values(members, lambda _, value: F.array(json_text.value_kind(value), json_text.value_text(value)))
+        return F.transform_values(
+            members, lambda _, value: F.array(json_text.value_kind(value), json_text.value_text(value))
+        )
 
     for body, members in zip(bodies, evaluate(spark, described, bodies)):
-        decoded = members and {key: value if kind in ("text", None) else json.loads(value) for key, (kind, value) in members.items()}
+        decoded = (
+            members
+            and {key: value if kind in ("text", None) else json.loads(value) for key, (kind, value) in members.items()}
+        )
         assert decoded == _python_members(body), body
 
 
 def test_numbers_are_read_strictly(spark):
-    texts = [" 1598 ", ".65", "-1", "2.4e3", "5.", "", "1,998", "2.0L", "NaN", "Infinity", "1e999", "1d", "0x10", "٣", "1\n", None]
+    texts = [
+        " 1598 ",
+        ".65",
+        "-1",
+        "2.4e3",
+        "5.",
+        "",
+        "1,998",
+        "2.0L",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "1d",
+        "0x10",
+        "٣",
+        "1\n",
+        None,
+    ]
     assert evaluate(spark, numbers.parse_double, texts) == [1598, 0.65, -1, 2400, 5, *[None] * 11]
     wholes = ["3.0", "1e3", "-2147483648", "2147483647", "2147483648", "2.5", "1e999"]
     assert evaluate(spark, numbers.parse_int, wholes) == [3, 1000, -(2**31), 2**31 - 1, None, None, None]
@@ -83,7 +109,10 @@ def test_plain_decimals_are_the_shortest_that_read_back(spark):
     draw = random.Random(4)
     values = [92.0, -0.0, 1e-7, -2.5e-5, 1e22, 2e23, 12345678.9, 0.1 + 0.2]
     values += [draw.uniform(-1, 1) * 10 ** draw.randint(-9, 14) for _ in range(5000)]
-    assert evaluate(spark, numbers.plain_decimal, values, "double") == [f"{Decimal(repr(value + 0.0)).normalize():f}" for value in values]
+    assert (
+        evaluate(spark, numbers.plain_decimal, values, "double")
+        == [f"{Decimal(repr(value + 0.0)).normalize():f}" for value in values]
+    )
 
     extreme = list(filter(math.isfinite, struct.unpack("300d", draw.randbytes(2400))))
     for value, written in zip(extreme, evaluate(spark, numbers.plain_decimal, extreme, "double")):
@@ -102,12 +131,21 @@ def test_trimming_knows_unicode_white_space(spark):
 
 
 def test_run_names_must_spell_a_real_time(spark):
-    names = ["03_08_2026_02_30_00", "02_29_2025_00_00_00", "01_01_2026_24_00_00", "01_01_2026_00_00_60", "01_01_2026_00_00_00\n", "x"]
+    names = [
+        "03_08_2026_02_30_00",
+        "02_29_2025_00_00_00",
+        "01_01_2026_24_00_00",
+        "01_01_2026_00_00_60",
+        "01_01_2026_00_00_00\n",
+        "x",
+    ]
     seconds = evaluate(spark, lambda name: F.unix_seconds(times.run_time(name)), names)
     assert seconds == [utc(2026, 3, 8, 2, 30).timestamp(), *[None] * 5]
 
 
-@pytest.mark.parametrize(("window", "hours"), [("7d", 168), (" 12H ", 12), ("d", 168), ("h", 24), ("", 168), ("5x", 168), ("0d", 0)])
+@pytest.mark.parametrize(
+    ("window", "hours"), [("7d", 168), (" 12H ", 12), ("d", 168), ("h", 24), ("", 168), ("5x", 168), ("0d", 0)]
+)
 def test_look_back_texts(window, hours):
     assert times.parse_window(window) == timedelta(hours=hours)
 
@@ -119,6 +157,12 @@ def test_look_back_texts_need_an_integer(window):
 
 
 def test_the_first_matching_category_wins(spark):
-    assert evaluate(spark, lambda body: vin.body_category(body, F.lit("TRUCK")), ["SUV", "Caravan", None]) == ["Truck", "Van", "Truck"]
-    assert evaluate(spark, vin.fuel_category, ["Hybrid Electric", "Natural Gas", "BEV", None]) == [None, "Petrol", "Electric", None]
+    assert (
+        evaluate(spark, lambda body: vin.body_category(body, F.lit("TRUCK")), ["SUV", "Caravan", None])
+        == ["Truck", "Van", "Truck"]
+    )
+    assert (
+        evaluate(spark, vin.fuel_category, ["Hybrid Electric", "Natural Gas", "BEV", None])
+        == [None, "Petrol", "Electric", None]
+    )
     assert evaluate(spark, vin.transmission_category, ["Automated Manual", "DSG", ""]) == ["Manual", "Automatic", None]

@@ -17,7 +17,9 @@ def skewed(spark):
     draw = random.Random(5)
     groups = ["hot"] * 6 + [None, None, "", 'é"\n', *map(str, range(8))]
     values = [None, math.inf, -0.0, 0.0, 1.5, 1.5, 1.5]
-    rows = [(index, draw.choice(groups), draw.choice([*values, draw.random()]), draw.randint(1, 4)) for index in range(900)]
+    rows = [
+        (index, draw.choice(groups), draw.choice([*values, draw.random()]), draw.randint(1, 4)) for index in range(900)
+    ]
     return frame(spark, rows, "id bigint, team string, value double, weight bigint").repartition(5)
 
 
@@ -30,19 +32,28 @@ def test_running_aggregates_equal_a_plain_window(skewed, thin_slices, group):
     order = [F.col("value"), F.col("id")]
     before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sliced = ordering.with_preceding(skewed, group, order, sums={"total": F.col("weight")}, maxima={"top": F.col("id")})
-    assert_same(sliced, skewed.select("*", F.coalesce(F.sum("weight").over(before), F.lit(0)), F.max("id").over(before)))
+    assert_same(
+        sliced, skewed.select("*", F.coalesce(F.sum("weight").over(before), F.lit(0)), F.max("id").over(before))
+    )
 
 
 def test_row_numbers_and_previous_values_equal_a_plain_window(skewed, thin_slices):
     order, window = [F.col("id")], Window.partitionBy("team").orderBy("id")
-    assert_same(ordering.with_row_number(skewed, ["team"], order, "place"), skewed.select("*", F.row_number().over(window)))
-    assert_same(ordering.with_previous(skewed, ["team"], order, F.col("value"), "last"), skewed.select("*", F.lag("value").over(window)))
+    assert_same(
+        ordering.with_row_number(skewed, ["team"], order, "place"), skewed.select("*", F.row_number().over(window))
+    )
+    assert_same(
+        ordering.with_previous(skewed, ["team"], order, F.col("value"), "last"),
+        skewed.select("*", F.lag("value").over(window)),
+    )
 
 
 def test_ties_share_their_mean_rank(skewed, thin_slices):
     through = F.sum("weight").over(Window.partitionBy("team").orderBy("value"))
     tied = F.sum("weight").over(Window.partitionBy("team", "value"))
-    assert_same(ordering.with_average_rank(skewed, ["team"], ["value"], "weight"), skewed.select("*", through - (tied - 1) / 2))
+    assert_same(
+        ordering.with_average_rank(skewed, ["team"], ["value"], "weight"), skewed.select("*", through - (tied - 1) / 2)
+    )
 
 
 @pytest.fixture

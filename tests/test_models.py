@@ -69,7 +69,9 @@ def test_the_linear_machine_reaches_the_lowest_hinge_objective(spark, tables, en
 
 @pytest.mark.parametrize("job", [training.train_logistic, training.train_svm_linear])
 def test_one_label_gives_no_weights(spark, tmp_path, job):
-    records = [{"record_id": index, "engine_rpm": index, "engine_condition": label} for index, label in enumerate([0, None, 2])]
+    records = [
+        {"record_id": index, "engine_rpm": index, "engine_condition": label} for index, label in enumerate([0, None, 2])
+    ]
     assert job(spark, write_tables(tmp_path, engine_records=records)).count() == 0
 
 
@@ -78,20 +80,28 @@ def test_kernel_maps_reproduce_their_kernel(spark, kernel, degree):
     values = np.random.default_rng(2).normal(size=(400, 3))
     points = frame(spark, enumerate(values.tolist()), "id bigint, features array<double>")
     mapping = KernelMap.fit(points, kernel, "scale", degree)
-    mapped = np.stack(points.select("id", mapping.apply(points.features).alias("mapped")).orderBy("id").toPandas().mapped)
+    mapped = np.stack(
+        points.select("id", mapping.apply(points.features).alias("mapped")).orderBy("id").toPandas().mapped
+    )
     gamma = 1 / (3 * values.var())
-    exact = (gamma * values @ values.T) ** 3 if degree else np.exp(-gamma * ((values[:, None] - values) ** 2).sum(axis=2))
+    exact = (
+        (gamma * values @ values.T) ** 3 if degree else np.exp(-gamma * ((values[:, None] - values) ** 2).sum(axis=2))
+    )
     assert np.abs(mapped @ mapped.T - exact).mean() < 1e-3
 
 
 @pytest.mark.parametrize(
-    "settings", [LogisticSettings(), ForestSettings(trees=50, max_depth=6), SvmSettings(), BoostingSettings(trees=8)], ids=lambda s: s.name
+    "settings",
+    [LogisticSettings(), ForestSettings(trees=50, max_depth=6), SvmSettings(), BoostingSettings(trees=8)],
+    ids=lambda s: s.name
 )
 def test_every_family_learns_three_classes_and_survives_saving(spark, cars, out_dir, settings):
     model, run = Model.train(settings, cars.train), Workspace(spark, out_dir).start_run("cars")
     model.save(spark, run)
     test = cars.records.where("split = 'test'")
-    predicted, reloaded = (each.predict(test).orderBy("record_id").toPandas() for each in (model, Model.load(spark, run)))
+    predicted, reloaded = (
+        each.predict(test).orderBy("record_id").toPandas() for each in (model, Model.load(spark, run))
+    )
     assert weighted_f1(predicted.label, predicted.prediction) > 0.7
     assert np.stack(predicted.class_scores).sum(axis=1) == pytest.approx(1)
     np.testing.assert_allclose(np.stack(reloaded.class_scores), np.stack(predicted.class_scores), atol=1e-12)
@@ -105,7 +115,10 @@ def test_a_single_class_gives_a_model_that_always_names_it(spark, cars):
 
 @pytest.mark.parametrize(
     ("job", "settings", "lowest_auc"),
-    [(training.train_random_forest, ForestSettings(trees=50), 0.8), (training.train_boosted_trees, BoostingSettings(trees=10), 0.75)],
+    [
+        (training.train_random_forest, ForestSettings(trees=50), 0.8),
+        (training.train_boosted_trees, BoostingSettings(trees=10), 0.75),
+    ],
 )
 def test_tree_baselines_rank_held_out_rows(spark, tables, job, settings, lowest_auc):
     rows = job(spark, tables, settings=settings).toPandas()
@@ -125,7 +138,10 @@ def test_proposals_differ_and_stay_in_their_ranges(profile):
     space = profile.search_space
     opening = proposals.small_forests(space, 6)
     scores = {forest: -abs(forest.max_depth - 20) for forest in opening}
-    for forests in (opening + proposals.larger_forests(space, opening[:2], 14), opening + proposals.promising_forests(space, scores, 14)):
+    for forests in (
+        opening + proposals.larger_forests(space, opening[:2], 14),
+        opening + proposals.promising_forests(space, scores, 14),
+    ):
         assert len(set(forests)) == 20
         for name in ("trees", "max_depth", "min_leaf"):
             low, high = getattr(space, name)
@@ -134,7 +150,11 @@ def test_proposals_differ_and_stay_in_their_ranges(profile):
 
 
 def test_ties_go_to_the_forest_and_then_to_the_earlier_trial():
-    trials = [Trial(0, 0, SvmSettings(), [0.5]), Trial(2, 0, ForestSettings(), [0.5]), Trial(1, 0, ForestSettings(), [0.5])]
+    trials = [
+        Trial(0, 0, SvmSettings(), [0.5]),
+        Trial(2, 0, ForestSettings(), [0.5]),
+        Trial(1, 0, ForestSettings(), [0.5]),
+    ]
     assert best_of(trials) is trials[2]
 
 
@@ -158,7 +178,9 @@ def test_shared_groves_score_like_the_whole_forest(spark, tables, out_dir):
         (training.tune_adaptive_search, "engine", SMALL_SPACE, 4, 0.55),
     ],
 )
-def test_searches_record_their_trials_and_save_the_best(spark, tables, out_dir, job, profile_name, space, count, lowest_f1):
+def test_searches_record_their_trials_and_save_the_best(
+    spark, tables, out_dir, job, profile_name, space, count, lowest_f1
+):
     trials = job(spark, tables, out_dir, SearchOptions(trials=4, space=space)).toPandas()
     assert len(trials) == count and trials.cv_f1.values == pytest.approx(np.stack(trials.fold_f1).mean(axis=1))
     assert trials[trials.is_best].cv_f1.item() == trials.cv_f1.max() > lowest_f1

@@ -29,7 +29,9 @@ def clouds():
     return {
         "smooth": smooth,
         "grid of ties": draw.integers(0, 7, (1500, 3)) / 10,
-        "a third at one point": np.vstack([smooth[:800], np.tile(smooth[0], (500, 1)), np.zeros((80, 4)), -np.zeros((80, 4))]),
+        "a third at one point": np.vstack(
+            [smooth[:800], np.tile(smooth[0], (500, 1)), np.zeros((80, 4)), -np.zeros((80, 4))]
+        ),
         "far outliers": np.vstack([smooth[:1200], 1e9 * smooth[:3], 1e9 + smooth[:9]]),
         "three points": smooth[:3],
         "one point": smooth[:1],
@@ -41,7 +43,10 @@ def test_the_search_within_a_cell_is_exact(shape):
     positions = clouds()[shape]
     points = kdtree.Points(np.random.default_rng(1).permutation(len(positions)), positions)
     matches = kdtree.nearest(points, points, np.full(len(positions), np.inf), 5, neighbours.EXACT)
-    assert matches.neighbour_id.tolist() == [other for ids, _ in nearest_by_all_pairs(*points, 5).values() for other in ids]
+    assert (
+        matches.neighbour_id.tolist()
+        == [other for ids, _ in nearest_by_all_pairs(*points, 5).values() for other in ids]
+    )
 
 
 @pytest.mark.parametrize("shape", clouds())
@@ -61,27 +66,35 @@ def test_approximate_vehicle_neighbours_are_nearly_all_true_ones(spark, tables,
     monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 50)
     records = cleaned_records(tables, VEHICLE)
     codes = [pd.Categorical(records[name], grades).codes for name, grades in VEHICLE.ordinal.items()]
-    points = np.column_stack([*codes, pd.get_dummies(records[list(VEHICLE.nominal)]), robustly_scaled(records[list(VEHICLE.numeric)].values)])
+    points = np.column_stack(
+        [*codes, pd.get_dummies(records[list(VEHICLE.nominal)]), robustly_scaled(records[list(VEHICLE.numeric)].values)]
+    )
     minority = pd.DataFrame(points, records.index)[records.need_maintenance == 1]
     expected = nearest_by_all_pairs(minority.index.values, minority.values, 5)
 
     found = preparation.smote_neighbours_approx(spark, tables).toPandas().sort_values(["record_id", "neighbour_rank"])
     assert found.groupby("record_id").neighbour_id.nunique().to_dict() == dict.fromkeys(minority.index, 5)
     assert (found.groupby("record_id").distance.diff().dropna() >= 0).all()
-    true_distances = np.linalg.norm(minority.loc[found.record_id].values - minority.loc[found.neighbour_id].values, axis=1)
+    true_distances = np.linalg.norm(
+        minority.loc[found.record_id].values - minority.loc[found.neighbour_id].values, axis=1
+    )
     assert found.distance.values == pytest.approx(true_distances)
     assert np.mean([row.distance <= expected[row.record_id][1][-1] + 1e-9 for row in found.itertuples()]) > 0.95
 
 
 def test_synthetic_engine_rows_lie_between_near_neighbours(spark, tables, out_dir):
     records = cleaned_records(tables, ENGINE)
-    minority = pd.DataFrame(robustly_scaled(records[list(ENGINE.numeric)].values), records.index)[records.engine_condition == 1]
+    minority = pd.DataFrame(robustly_scaled(records[list(ENGINE.numeric)].values), records.index)[
+        records.engine_condition == 1
+    ]
     expected = nearest_by_all_pairs(minority.index.values, minority.values, 5)
 
     made = preparation.smote_oversample(spark, tables, out_dir).toPandas()
     assert len(made) == len(records) - 2 * len(minority) and set(made.label) == {1}
     parents, others = minority.loc[made.parent_id].values, minority.loc[made.neighbour_id].values
-    np.testing.assert_allclose(np.stack(made.features), parents + made.gap.values[:, None] * (others - parents), atol=1e-9)
+    np.testing.assert_allclose(
+        np.stack(made.features), parents + made.gap.values[:, None] * (others - parents), atol=1e-9
+    )
     assert np.mean([row.neighbour_id in expected[row.parent_id][0] for row in made.itertuples()]) > 0.95
     assert np.abs(np.sort(made.gap) - np.linspace(0, 1, len(made))).max() < 0.06
     assert np.ptp(made.parent_id.value_counts()) <= 1
@@ -96,7 +109,11 @@ def test_synthetic_engine_rows_lie_between_near_neighbours(spark, tables, out_di
 def test_every_class_grows_to_the_largest_if_all_can(spark, monkeypatch, sizes, added):
     monkeypatch.setattr(oversampling, "BROOD", 4)
     labels = [label for label, size in sizes.items() for _ in range(size)]
-    points = frame(spark, [(index, label, [index % 3.0]) for index, label in enumerate(labels)], "id bigint, label int, features array<double>")
+    points = frame(
+        spark,
+        [(index, label, [index % 3.0]) for index, label in enumerate(labels)],
+        "id bigint, label int, features array<double>",
+    )
     made = oversampling.synthetic_rows(points, sizes).collect()
     assert Counter(row.label for row in made) == added
     assert all(row.parent_id != row.neighbour_id and labels[row.neighbour_id] == row.label for row in made)

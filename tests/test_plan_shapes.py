@@ -48,12 +48,16 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, job):
 
 
 def test_look_backs_reach_the_scan_and_read_only_their_inputs(plan_of):
-    (scan,) = [line for line in plan_of(monitoring.psi_categorical_shares).splitlines() if "prediction_log.parquet" in line]
+    (scan,) = [
+        line for line in plan_of(monitoring.psi_categorical_shares).splitlines() if "prediction_log.parquet" in line
+    ]
     pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
     assert "GreaterThanOrEqual(ts," in pushed and "In(profile_name," in pushed
     assert "tire_condition" in columns and "engine_rpm" not in columns and "vin" not in columns
 
 
-@pytest.mark.parametrize(("job", "unused"), [(insights.pick_service, "coolant_temp"), (insights.interpret_readings, "fuel_type")])
+@pytest.mark.parametrize(
+    ("job", "unused"), [(insights.pick_service, "coolant_temp"), (insights.interpret_readings, "fuel_type")]
+)
 def test_nested_inputs_are_pruned(plan_of, job, unused):
     assert unused not in plan_of(job).partition("ReadSchema")[2]

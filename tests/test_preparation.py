@@ -52,16 +52,23 @@ def test_vehicle_features_are_selected_capped_and_scaled_by_the_train_rows(spark
     assert list(rows.feature_names.iloc[0]) == list(expected)
     np.testing.assert_allclose(np.stack(rows.features), np.column_stack(list(expected.values())), atol=1e-9)
     assert rows.label.equals((records.need_maintenance == 1).astype("int32"))
-    assert stored_class_sizes(spark, out_dir, VEHICLE, "train") == dict.fromkeys((0, 1), rows[train].label.value_counts().max())
+    assert (
+        stored_class_sizes(spark, out_dir, VEHICLE, "train")
+        == dict.fromkeys((0, 1), rows[train].label.value_counts().max())
+    )
 
 
 def test_car_classes_are_numbered_and_nothing_is_added(spark, data_dir, out_dir):
     records = cleaned_records(data_dir, CARS)
     rows = by_record(preparation.transform_car_records(spark, data_dir, out_dir), records)
     sensors, classes = records[list(CARS.numeric)].values, sorted(set(records.maintenance_type))
-    np.testing.assert_allclose(np.stack(rows.features), robustly_scaled(sensors, sensors[rows.split == "train"]), atol=1e-9)
+    np.testing.assert_allclose(
+        np.stack(rows.features), robustly_scaled(sensors, sensors[rows.split == "train"]), atol=1e-9
+    )
     assert list(rows.class_name) == list(records.maintenance_type) == [classes[label] for label in rows.label]
-    assert stored_class_sizes(spark, out_dir, CARS, "train") == rows[rows.split == "train"].label.value_counts().to_dict()
+    assert (
+        stored_class_sizes(spark, out_dir, CARS, "train") == rows[rows.split == "train"].label.value_counts().to_dict()
+    )
 
     (run,) = Workspace(spark, out_dir).runs(CARS.name)
     assert storage.read_json(spark, run.artifact("classes.json"))["classes"] == classes
@@ -72,7 +79,9 @@ def test_only_the_engine_train_table_is_rebalanced(spark, data_dir, out_dir):
     records = cleaned_records(data_dir, ENGINE)
     rows = by_record(preparation.transform_engine_records(spark, data_dir, out_dir), records)
     sensors, sizes = records[list(ENGINE.numeric)].values.astype(float), rows.groupby("split").label.value_counts()
-    np.testing.assert_allclose(np.stack(rows.features), robustly_scaled(sensors, sensors[rows.split == "train"]), atol=1e-9)
+    np.testing.assert_allclose(
+        np.stack(rows.features), robustly_scaled(sensors, sensors[rows.split == "train"]), atol=1e-9
+    )
     assert stored_class_sizes(spark, out_dir, ENGINE, "train") == dict.fromkeys((0, 1), sizes["train"].max())
     assert stored_class_sizes(spark, out_dir, ENGINE, "test") == sizes["test"].to_dict()
 
@@ -85,7 +94,9 @@ def test_only_the_engine_train_table_is_rebalanced(spark, data_dir, out_dir):
         (lambda table: table.append_column("remarks", table["maintenance_type"]), 1),
     ],
 )
-def test_a_table_with_other_columns_stops_the_run_after_its_report(spark, small_tables, tmp_path, out_dir, change, failed_checks):
+def test_a_table_with_other_columns_stops_the_run_after_its_report(
+    spark, small_tables, tmp_path, out_dir, change, failed_checks
+):
     data_dir = write_tables(tmp_path, car_records=change(read_arrow(small_tables, "car_records")))
     with pytest.raises(SchemaError):
         preparation.transform_car_records(spark, data_dir, out_dir)

@@ -23,7 +23,10 @@ def test_spare_seats_go_to_the_largest_remainders_and_then_to_lower_labels():
 @pytest.mark.parametrize("sizes", [{"a": 700, "": 2, "é": 301}, {"a": 2, "b": 2}])
 def test_each_class_gets_exactly_its_quota(spark, thin_slices, sizes):
     held = sampling.with_split(labelled(spark, sizes), "id", sizes).where("split = 'test'").collect()
-    assert Counter(row.label for row in held) == Counter(sampling.proportional_quotas(sizes, math.ceil(sum(sizes.values()) / 5)))
+    assert (
+        Counter(row.label for row in held)
+        == Counter(sampling.proportional_quotas(sizes, math.ceil(sum(sizes.values()) / 5)))
+    )
 
 
 @pytest.mark.parametrize("sizes", [{"a": 41, "alone": 1}, {"only": 11}, {"one": 1}, {}])
@@ -46,7 +49,10 @@ def test_the_layout_of_the_rows_does_not_matter(spark):
     sizes = {"a": 300, "b": 90}
     rows = labelled(spark, sizes)
     shuffled = rows.repartition(7).sortWithinPartitions("id", ascending=False)
-    assert set(sampling.with_split(rows, "id", sizes).collect()) == set(sampling.with_split(shuffled, "id", sizes).collect())
+    assert (
+        set(sampling.with_split(rows, "id", sizes).collect())
+        == set(sampling.with_split(shuffled, "id", sizes).collect())
+    )
 
 
 def test_too_many_classes_are_refused(spark, monkeypatch):

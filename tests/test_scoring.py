@@ -20,7 +20,9 @@ def by_rules(spark, data_dir, out_dir, sql):
     """The result of ``sql`` on the log that a scoring job has left in ``out_dir``."""
     folder = f"{out_dir}-{abs(hash(sql))}"
     log = PredictionLog(Workspace(spark, out_dir)).read().select(*LOG_COLUMNS).toArrow()
-    write_tables(folder, prediction_log=log, **{name: read_arrow(data_dir, name) for name in ("repair_costs", "sensor_ranges")})
+    write_tables(
+        folder, prediction_log=log, **{name: read_arrow(data_dir, name) for name in ("repair_costs", "sensor_ranges")}
+    )
     return pd.DataFrame(run_sql(sql, folder)).set_index("log_id").sort_index()
 
 
@@ -37,7 +39,11 @@ def test_vehicle_answers_carry_the_service_and_the_reasons(spark, request, out_d
     assert list(answers.status) == [VEHICLE.statuses[label] for label in answers.label]
 
     assert list(answers.service) == list(by_rules(spark, data_dir, out_dir, insights_sql.PICKED_SERVICES).service)
-    reasons = by_rules(spark, data_dir, out_dir, insights_sql.IMPACTS).query("impact_rank <= 5").sort_values(["log_id", "impact_rank"])
+    reasons = (
+        by_rules(spark, data_dir, out_dir, insights_sql.IMPACTS)
+        .query("impact_rank <= 5")
+        .sort_values(["log_id", "impact_rank"])
+    )
     assert list(answers.top_features.explode()) == list(reasons.feature)
     assert list(answers.top_contributions.explode()) == list(reasons.contribution)
     assert list(answers.top_directions.explode()) == ["+" if amount >= 0 else "-" for amount in reasons.contribution]
@@ -50,7 +56,10 @@ def test_engine_answers_follow_the_records_and_count_the_bands(spark, tables, ou
     margins = robustly_scaled(valid_requests(tables, ENGINE)[sensors], records[sensors].values) @ weights[:-1]
     assert answers.probability.rank().corr(margins.rank()) > 0.9
     counts = ["alert_count", "watch_count"]
-    assert answers[counts].values.tolist() == by_rules(spark, tables, out_dir, insights_sql.HEADLINES)[counts].values.tolist()
+    assert (
+        answers[counts].values.tolist()
+        == by_rules(spark, tables, out_dir, insights_sql.HEADLINES)[counts].values.tolist()
+    )
 
 
 def test_car_answers_number_their_class_and_reuse_the_saved_model(spark, tables, out_dir, tmp_path):
@@ -74,8 +83,13 @@ def test_forms_are_carried_to_a_priced_verdict(spark, tables, out_dir):
     answers = answers_of(scoring.intake_service_forecast(spark, tables, out_dir))
     assert list(answers.index) == sorted(row["form_id"] for row in run_sql(intake_sql.INTAKE_REQUESTS, tables))
     assert (answers.confidence == np.floor(100 * np.maximum(answers.probability, 1 - answers.probability) + 0.5)).all()
-    assert list(answers.trigger_code) == list(by_rules(spark, tables, out_dir, insights_sql.PICKED_SERVICES).trigger_code)
-    assert list(answers.top_feature) == list(by_rules(spark, tables, out_dir, insights_sql.IMPACTS).query("impact_rank == 1").feature)
+    assert (
+        list(answers.trigger_code) == list(by_rules(spark, tables, out_dir, insights_sql.PICKED_SERVICES).trigger_code)
+    )
+    assert (
+        list(answers.top_feature)
+        == list(by_rules(spark, tables, out_dir, insights_sql.IMPACTS).query("impact_rank == 1").feature)
+    )
 
 
 def test_sensor_advice_weighs_the_new_answers(spark, small_tables, out_dir):

@@ -16,8 +16,12 @@ from tests.support import frame, pairwise_auc, read_arrow, rows_of, run_sql
 @pytest.mark.parametrize("count", [1, 2, 7, 30, 4001])
 def test_quantiles_are_exact(spark, thin_slices, count):
     draw = np.random.default_rng(count)
-    table = pd.DataFrame({"wide": draw.standard_cauchy(count), "stuck": draw.choice([1.0, 1.0, 1.0, 9.0], count), "void": math.nan})
-    rows = spark.createDataFrame(pd.concat([table, pd.DataFrame({"wide": [math.inf, -math.inf]})]), "wide double, stuck double, void double")
+    table = pd.DataFrame(
+        {"wide": draw.standard_cauchy(count), "stuck": draw.choice([1.0, 1.0, 1.0, 9.0], count), "void": math.nan}
+    )
+    rows = spark.createDataFrame(
+        pd.concat([table, pd.DataFrame({"wide": [math.inf, -math.inf]})]), "wide double, stuck double, void double"
+    )
     quartiles, deciles = exact_quartiles(rows, rows.columns), exact_deciles(rows, rows.columns)
     assert list(quartiles) == list(deciles) == ["wide", "stuck"]
     for name, found in quartiles.items():
@@ -29,23 +33,39 @@ def test_quantiles_are_exact(spark, thin_slices, count):
 
 def test_a_wrong_bracket_costs_time_but_not_the_answer(spark):
     values = frame(spark, [(0, float(value)) for value in range(100)], "series int, value double")
-    assert values_at_ranks(values, [Bracket(0, [10], 50.0, 60.0), Bracket(0, [90], 50.0, 60.0)]) == {(0, 10): 10, (0, 90): 90}
+    assert (
+        values_at_ranks(values, [Bracket(0, [10], 50.0, 60.0), Bracket(0, [90], 50.0, 60.0)])
+        == {(0, 10): 10, (0, 90): 90}
+    )
 
 
 @pytest.mark.parametrize("folder", ["tables", "awkward_tables"])
 def test_estimated_quartiles_stay_within_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     log = read_arrow(data_dir, "prediction_log").flatten().to_pandas()
-    numbers = log[log.profile_name.isin(PROFILE_NAMES)].set_index("profile_name").filter(like="inputs.").select_dtypes("number").stack()
-    expected = {(name, column[7:]): np.sort(group) for (name, column), group in numbers[np.isfinite(numbers)].groupby(level=[0, 1])}
+    numbers = (
+        log[log.profile_name.isin(PROFILE_NAMES)]
+        .set_index("profile_name")
+        .filter(like="inputs.")
+        .select_dtypes("number")
+        .stack()
+    )
+    expected = {
+        (name, column[7:]): np.sort(group)
+        for (name, column), group in numbers[np.isfinite(numbers)].groupby(level=[0, 1])
+    }
     found = profiling.quantile_stats_approx(spark, data_dir).collect()
     assert {row[:2] for row in found} == set(expected)
     for row in found:
         values = expected[row[:2]]
         count = len(values)
-        assert (row.value_count, row.min_value, row.max_value, row.iqr) == (count, values[0], values[-1], row.q3 - row.q1)
+        assert (
+            (row.value_count, row.min_value, row.max_value, row.iqr) == (count, values[0], values[-1], row.q3 - row.q1)
+        )
         for share, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
-            lowest, highest = np.clip([math.floor((share - 1e-4) * count), math.ceil((share + 1e-4) * count) + 1], 1, count)
+            lowest, highest = np.clip(
+                [math.floor((share - 1e-4) * count), math.ceil((share + 1e-4) * count) + 1], 1, count
+            )
             assert values[lowest - 1] <= estimate <= values[highest - 1]
 
 
@@ -58,8 +78,14 @@ def test_areas_equal_the_share_of_ordered_pairs_even_for_bunched_scores(spark, t
         rows += [(run, int(label), [0.0, score]) for label, score in zip(labels, scores)]
         expected[run] = pairwise_auc(labels, scores)
     predictions = frame(spark, rows, "run int, true_label int, class_scores array<double>").repartition(7)
-    assert {row.run: row.roc_auc for row in roc.exact_areas(predictions, ["run"]).collect()} == pytest.approx(expected, abs=1e-12)
-    assert {row.run: row.roc_auc for row in roc.estimated_binary_areas(predictions, ["run"]).collect()} == pytest.approx(expected, abs=0.005)
+    assert (
+        {row.run: row.roc_auc for row in roc.exact_areas(predictions, ["run"]).collect()}
+        == pytest.approx(expected, abs=1e-12)
+    )
+    assert (
+        {row.run: row.roc_auc for row in roc.estimated_binary_areas(predictions, ["run"]).collect()}
+        == pytest.approx(expected, abs=0.005)
+    )
 
 
 @pytest.mark.parametrize("folder", ["tables", "awkward_tables"])
@@ -91,7 +117,9 @@ def labelled():
 def test_ranks_too_many_to_broadcast_are_joined(spark, labelled, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000)
     expected = labelled.assign(word=labelled.word == "yes").rank().corr()
-    for row in association.rank_correlations(spark.createDataFrame(labelled), "id", ["telling", "steps"], ["word"]).collect():
+    for row in association.rank_correlations(
+        spark.createDataFrame(labelled), "id", ["telling", "steps"], ["word"]
+    ).collect():
         assert row.rho == pytest.approx(expected.loc[row.column_a, row.column_b])
 
 
@@ -110,10 +138,18 @@ def _information_by_all_pairs(values, labels, neighbours):
 def test_neighbour_information_equals_the_all_pairs_estimate(spark, labelled, thin_slices):
     table = labelled.assign(label=np.select([labelled.id < 2, labelled.id == 2], [2, 3], labelled.label))
     numeric = ["telling", "noise", "steps"]
-    found = {row.feature: row.mi for row in association.neighbour_information(spark.createDataFrame(table), numeric, ["word"]).collect()}
+    found = {
+        row.feature: row.mi
+        for row in association.neighbour_information(spark.createDataFrame(table), numeric, ["word"]).collect()
+    }
     with_neighbours = table[table.label != 3]
     for name in numeric:
-        assert found[name] == pytest.approx(_information_by_all_pairs(with_neighbours[name].values, with_neighbours.label.values, 3), abs=1e-7)
+        assert (
+            found[name]
+            == pytest.approx(
+                _information_by_all_pairs(with_neighbours[name].values, with_neighbours.label.values, 3), abs=1e-7
+            )
+        )
     assert found["telling"] > found["word"] > 0.1 > found["noise"]
 
 

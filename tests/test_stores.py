@@ -65,7 +65,10 @@ def test_runs_get_their_own_folders_and_are_ordered_by_time(spark, workspace):
     for name in ("12_31_2001_00_00_00", "01_01_2002_00_00_00", "scratch"):
         Path(workspace.path("runs", "cars", name)).mkdir(parents=True)
     first, second = workspace.start_run("cars"), workspace.start_run("cars")
-    assert [run.name for run in workspace.runs("cars")] == [second.name, first.name, "01_01_2002_00_00_00", "12_31_2001_00_00_00"]
+    assert (
+        [run.name for run in workspace.runs("cars")]
+        == [second.name, first.name, "01_01_2002_00_00_00", "12_31_2001_00_00_00"]
+    )
 
 
 def test_a_distribution_comes_from_the_newest_run_else_from_the_release(spark, workspace, small_tables):
@@ -95,13 +98,20 @@ def test_drift_is_judged_against_the_stored_copy_and_reported_in_order(spark, wo
     report = workspace.table("drift_reports").read().toPandas()
     assert report.psi.is_monotonic_decreasing and set(zip(report.window, report.stable_below)) == {("30d", 0.1)}
     without_records = write_tables(tmp_path, prediction_log=read_arrow(small_tables, "prediction_log"))
-    assert contents(monitoring.drift_report(spark, without_records, workspace.root, "30d", ["engine"])) == contents(first)
+    assert (
+        contents(monitoring.drift_report(spark, without_records, workspace.root, "30d", ["engine"])) == contents(first)
+    )
 
 
 def test_traffic_that_equals_the_training_data_has_no_drift(spark, small_tables, tmp_path):
     records = read_arrow(small_tables, "car_records")
-    log = [{"log_id": row["record_id"], "ts": utc(2026, 1, 30), "profile_name": "cars", "inputs": row} for row in records.to_pylist()]
-    report = monitoring.drift_report(spark, write_tables(tmp_path, car_records=records, prediction_log=log), profile_names=["cars"])
+    log = [
+        {"log_id": row["record_id"], "ts": utc(2026, 1, 30), "profile_name": "cars", "inputs": row}
+        for row in records.to_pylist()
+    ]
+    report = monitoring.drift_report(
+        spark, write_tables(tmp_path, car_records=records, prediction_log=log), profile_names=["cars"]
+    )
     assert [(row.psi, row.verdict) for row in report.collect()] == [(0.0, "stable")] * 4
 
 
@@ -126,9 +136,14 @@ def test_collections_grow_by_what_is_reported_and_a_preview_writes_nothing(spark
     preview = ingestion.sync_csv_collections(spark, awkward_tables, workspace.root, allow_list=[], preview=True)
     assert all(row.allowed for row in preview.collect()) and not Path(workspace.root).exists()
     for _ in range(2):
-        assert contents(ingestion.sync_csv_collections(spark, awkward_tables, workspace.root, allow_list=[])) == contents(preview)
-
-    stored, totals = Collections(workspace).table.read(), preview.toPandas().groupby("collection").sum(numeric_only=True)
+        assert (
+            contents(ingestion.sync_csv_collections(spark, awkward_tables, workspace.root, allow_list=[]))
+            == contents(preview)
+        )
+
+    stored, totals = (
+        Collections(workspace).table.read(), preview.toPandas().groupby("collection").sum(numeric_only=True)
+    )
     assert dict(accepted(stored).groupBy("collection").count().collect()) == (2 * totals.inserted_count).to_dict()
     assert quarantined(stored).count() == 2 * totals.rejected_count.sum()
     assert ("data/h/tyres.v2.csv", "1,2") in contents(quarantined(stored).select("file_path", "line"))
@@ -152,7 +167,10 @@ def test_exports_become_tables_with_all_their_fields(spark, workspace, awkward_t
     cars = workspace.table("exports/of_car_records").read()
     assert cars.dtypes == [("_", "double"), ("A", "string"), ("a_", "double"), ("b", "string"), ("ignored", "string")]
     assert cars.count() == 4 and (0.0, None, 2.5, "[1]", None) in contents(cars)
-    assert contents(quarantined(workspace.table("export_documents").read()).select("line")) == [("[1]",), ('{"a": 3} x',), ('{"cut',)]
+    assert (
+        contents(quarantined(workspace.table("export_documents").read()).select("line"))
+        == [("[1]",), ('{"a": 3} x',), ('{"cut',)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -178,8 +196,13 @@ def test_publishing_twice_adds_no_manifest_twice(spark, workspace, awkward_table
     for _ in range(2):
         report = registry.publish_manifests(spark, awkward_tables, workspace.root)
     identity = ["profile_name", "model_version", "sha256"]
-    assert contents(Registry(workspace).read().where("promoted").select(identity)) == contents(report.where("retained").select(identity))
-    published = workspace.table("published_models").read().selectExpr("profile_name", "model_version", "sha2(model, 256)")
+    assert (
+        contents(Registry(workspace).read().where("promoted").select(identity))
+        == contents(report.where("retained").select(identity))
+    )
+    published = (
+        workspace.table("published_models").read().selectExpr("profile_name", "model_version", "sha2(model, 256)")
+    )
     assert contents(published) == contents(report.where("is_current").select(identity))
 
 
@@ -189,9 +212,17 @@ def test_archives_hold_only_what_is_kept(spark, workspace, awkward_tables):
         logs = registry.prune_logs(spark, awkward_tables, workspace.root)
         documents = registry.retain_registry_docs(spark, awkward_tables, workspace.root)
     archived = workspace.table("run_archive").read().groupBy("profile_name", "run_name").count()
-    assert contents(archived) == contents(runs.where("action != 'prune'").select("profile_name", "run_name", "file_count"))
-    assert contents(workspace.table("log_archive").read().select("file_path")) == contents(logs.where("retained").select("file_path"))
-    assert contents(workspace.table("retained_documents").read().select("doc_id")) == contents(documents.where("retained").select("doc_id"))
+    assert (
+        contents(archived) == contents(runs.where("action != 'prune'").select("profile_name", "run_name", "file_count"))
+    )
+    assert (
+        contents(workspace.table("log_archive").read().select("file_path"))
+        == contents(logs.where("retained").select("file_path"))
+    )
+    assert (
+        contents(workspace.table("retained_documents").read().select("doc_id"))
+        == contents(documents.where("retained").select("doc_id"))
+    )
 
 
 def test_built_in_prices_stand_in_for_a_useless_price_list(spark, small_tables, tmp_path):

@@ -22,7 +22,9 @@ def run_in_pieces(spark, job, source_dir, streamed, tmp_path, monkeypatch, stop_
     """Feed a shuffled table in three pieces. The job ends after the first, and is made to fail in the second
     right after it has written to the table ``stop_after``. Returns the final result and the workspace."""
     data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
-    write_tables(data_dir, **{name: read_arrow(source_dir, name) for name in (*COLLECTIONS, "repair_costs", "sensor_ranges")})
+    write_tables(
+        data_dir, **{name: read_arrow(source_dir, name) for name in (*COLLECTIONS, "repair_costs", "sensor_ranges")}
+    )
     table = read_arrow(source_dir, streamed)
     first, *later = np.array_split(np.random.default_rng(3).permutation(len(table)), 3)
 
@@ -59,24 +61,40 @@ def run_in_pieces(spark, job, source_dir, streamed, tmp_path, monkeypatch, stop_
     ],
     ids=["alerts", "drift", "costs", "status", "registry"],
 )
-def test_a_resumed_stream_loses_and_repeats_nothing(spark, small_tables, tmp_path, monkeypatch, job, streamed, stop_after, sql):
+def test_a_resumed_stream_loses_and_repeats_nothing(
+    spark, small_tables, tmp_path, monkeypatch, job, streamed, stop_after, sql
+):
     result, _ = run_in_pieces(spark, job, small_tables, streamed, tmp_path, monkeypatch, stop_after)
     assert_same_rows(rows_of(result), run_sql(sql, small_tables))
 
 
 def test_each_file_is_loaded_once(spark, small_tables, tmp_path, monkeypatch):
-    result, workspace = run_in_pieces(spark, jobs.stream_csv_sync, small_tables, "stored_files", tmp_path, monkeypatch, "collections")
+    result, workspace = run_in_pieces(
+        spark, jobs.stream_csv_sync, small_tables, "stored_files", tmp_path, monkeypatch, "collections"
+    )
     assert_same_rows(rows_of(result), run_sql(jobs_sql.COLLECTION_TOTALS, small_tables))
     sizes = accepted(Collections(workspace).table.read()).groupBy("collection").count()
     assert dict(sizes.collect()) == dict(result.select("collection", "inserted_count").collect())
 
 
 def test_each_request_is_answered_once_and_as_in_batch(spark, small_tables, tmp_path, monkeypatch):
-    result, workspace = run_in_pieces(spark, jobs.stream_score_log, small_tables, "score_requests", tmp_path, monkeypatch, "prediction_log")
+    result, workspace = run_in_pieces(
+        spark, jobs.stream_score_log, small_tables, "score_requests", tmp_path, monkeypatch, "prediction_log"
+    )
     answer = ["request_id", "score", "label", "status"]
     streamed = sorted(result.select(answer).collect())
     batch_jobs = (scoring.score_vehicle_requests, scoring.score_car_requests, scoring.score_engine_requests)
-    assert streamed == sorted(row for job in batch_jobs for row in job(spark, small_tables, workspace.root).select(answer).collect())
-
-    invalid = [row["request_id"] for row in run_sql(scoring_sql.REQUEST_OUTCOMES, small_tables) if row["outcome"] != "valid"]
-    assert sorted(row.request_id for row in quarantined(workspace.table("streamed_requests").read()).collect()) == sorted(invalid)
+    assert (
+        streamed
+        == sorted(
+            row for job in batch_jobs for row in job(spark, small_tables, workspace.root).select(answer).collect()
+        )
+    )
+
+    invalid = [
+        row["request_id"] for row in run_sql(scoring_sql.REQUEST_OUTCOMES, small_tables) if row["outcome"] != "valid"
+    ]
+    assert (
+        sorted(row.request_id for row in quarantined(workspace.table("streamed_requests").read()).collect())
+        == sorted(invalid)
+    )

@@ -20,7 +20,9 @@ from axlewatch.sources.registry_store import Registry
 from axlewatch.sources.workspace import Workspace
 from tests.support import assert_fair_split, class_f1, cleaned_records, pairwise_auc, read_arrow, weighted_f1
 
-QUICK = TrainingOptions(SearchOptions(trials=1, folds=2, space=SearchSpace((20, 20), (8, 8), (3, 3))), [LogisticSettings(tolerance=1e-3)])
+QUICK = TrainingOptions(
+    SearchOptions(trials=1, folds=2, space=SearchSpace((20, 20), (8, 8), (3, 3))), [LogisticSettings(tolerance=1e-3)]
+)
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,10 @@ def test_all_profiles_are_trained_and_published(spark, tables, out_dir):
     registered = {row.profile_name: row for row in model_info(Registry(workspace).read(), []).collect()}
     for profile, lowest_f1 in zip(PROFILES, (0.55, 0.7, 0.55)):
         row, clean_rows = report[profile.name], len(cleaned_records(tables, profile))
-        assert (row.raw_rows, row.clean_rows, row.test_rows) == (len(read_arrow(tables, profile.collection)), clean_rows, -(-clean_rows // 5))
+        assert (
+            (row.raw_rows, row.clean_rows, row.test_rows)
+            == (len(read_arrow(tables, profile.collection)), clean_rows, -(-clean_rows // 5))
+        )
         assert row.f1 == row.difference == registered[profile.name].f1 > lowest_f1
         assert row.deployed_f1 is None and row.accepted and row.pushed
         assert re.fullmatch(r"v\d{4}\.\d\d\.\d\d-\d{4}", row.model_version)
@@ -53,7 +58,10 @@ def test_an_equal_model_is_rejected_but_archived(spark, tables, out_dir):
     first_release = workspace.published("engine")
 
     (second,) = training.retrain_all_profiles(spark, tables, out_dir, QUICK, ["engine"]).collect()
-    assert (second.deployed_f1, second.difference, second.accepted, second.model_version) == (manifest.metrics.f1, 0, False, None)
+    assert (
+        (second.deployed_f1, second.difference, second.accepted, second.model_version)
+        == (manifest.metrics.f1, 0, False, None)
+    )
     assert workspace.published("engine") == first_release
     archived = workspace.table("training_archive").read().where("artifact = 'artifacts/model/model.json'")
     assert {row.run_name for row in archived.collect()} == {run.name for run in workspace.runs("engine")}
@@ -75,9 +83,16 @@ def test_unknown_profiles_are_refused_before_any_work(spark, tables, out_dir):
 
 
 def test_a_refresh_adds_the_records_of_valid_files_only(spark, small_tables, out_dir):
-    valid = ingestion.validate_source_files(spark, small_tables).where("validation_status AND collection = 'car_records'")
-    delivered = sum(row.inserted_count for row in ingestion.sync_csv_collections(spark, small_tables, preview=True).join(valid, "file_path").collect())
-    (row,) = training.retrain_all_profiles(spark, small_tables, out_dir, replace(QUICK, baselines=[]), ["cars"], refresh=True).collect()
+    valid = ingestion.validate_source_files(spark, small_tables).where(
+        "validation_status AND collection = 'car_records'"
+    )
+    delivered = sum(
+        row.inserted_count
+        for row in ingestion.sync_csv_collections(spark, small_tables, preview=True).join(valid, "file_path").collect()
+    )
+    (row,) = training.retrain_all_profiles(
+        spark, small_tables, out_dir, replace(QUICK, baselines=[]), ["cars"], refresh=True
+    ).collect()
     assert row.raw_rows - len(read_arrow(small_tables, "car_records")) == delivered > 0
 
 
@@ -89,7 +104,9 @@ def test_only_three_runs_three_logs_and_five_documents_are_kept(spark, out_dir):
             release.record_comparison(workspace, run, [])
             release.archive(workspace, run)
     runs = workspace.runs("cars")
-    assert {row.run_name for row in workspace.table("training_archive").read().collect()} == {run.name for run in runs[:3]}
+    assert (
+        {row.run_name for row in workspace.table("training_archive").read().collect()} == {run.name for run in runs[:3]}
+    )
     assert workspace.table("training_logs").read().count() == 3
     assert Registry(workspace).read().count() == 5
     assert [run.folder in release.expired_folders(workspace) for run in runs] == [False] * 3 + [True] * 3
