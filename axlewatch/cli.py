@@ -89,6 +89,10 @@ def _model_info(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return model_info(docs, PROFILE_NAMES, only=args.profile)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    Workspace(spark, args.out).table(args.table).compact()
+
+
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     for folder in expired_folders(Workspace(spark, args.out)):
         print(folder)
@@ -144,6 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help=data_help)
     source.add_argument("--out", help=out_help)
 
+    compact = command("compact", _compact, "rewrite a workspace table as one commit, while no job writes it", out=True)
+    compact.add_argument("table")
+
     command("expired", _expired, "list the workspace folders that nothing reads any more", out=True)
     return parser
 

@@ -54,7 +54,8 @@ PARSERS: dict[str, Callable[[Column], Column]] = {"int": parse_int, "double": pa
 
 def with_thousands(number: Column) -> Column:
     """The whole part of a double with thousands separators: 12345.9 gives ``12,345``."""
-    return F.format_number(number - number % 1, 0)
+    fits_long = F.abs(number) < _LARGEST_LONG
+    return F.when(fits_long, F.format_number(number.cast("long"), 0)).otherwise(F.format_number(number, 0))
 
 
 def one_decimal(number: Column) -> Column:

@@ -86,9 +86,8 @@ class Boosted:
 
     def with_evidence(self, rows: DataFrame) -> DataFrame:
         if self.class_count == 2:
-            return _apply(
-                self.model, rows, array_to_vector("features"), "probability"
-            ).withColumnRenamed("result", "evidence")
+            answered = _apply(self.model, rows, array_to_vector("features"), "probability")
+            return answered.withColumnRenamed("result", "evidence")
         rows = rows.withColumn("evidence", constant([], "array<double>"))
         for class_no in range(self.class_count):
             question = array_to_vector(asking_for(F.col("features"), F.lit(class_no), self.class_count))

@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
+    LinearSVCModel,
     LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
@@ -54,10 +55,8 @@ class TrainingSet:
         size, width = sum(examples.sizes.values()), len(examples.encoding.feature_names)
         cores = examples.rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(1, min(cores, math.ceil(size / _MIN_PARTITION_ROWS)), size * width // _MAX_PARTITION_VALUES)
-        rows = pin(
-            examples.rows.select("id", "label", "features").repartition(partitions, "id").sortWithinPartitions("id")
-        )
-        return cls(rows, examples.sizes, max(len(examples.classes), 2), width, partitions)
+        rows = examples.rows.select("id", "label", "features").repartition(partitions, "id").sortWithinPartitions("id")
+        return cls(pin(rows), examples.sizes, max(len(examples.classes), 2), width, partitions)
 
     @property
     def size(self) -> int:
@@ -172,11 +171,10 @@ class SvmSettings:
     tolerance: float = 1e-3
 
     def learn(self, data: TrainingSet) -> Linear:
-        kernel = (
-            None if self.kernel == "linear" else KernelMap.fit(data.rows, self.kernel, self.gamma_rule, self.degree)
-        )
-        mapped = kernel.apply(F.col("features")) if kernel else F.col("features")
-        width = kernel.width if kernel else data.width
+        kernel, mapped, width = None, F.col("features"), data.width
+        if self.kernel != "linear":
+            kernel = KernelMap.fit(data.rows, self.kernel, self.gamma_rule, self.degree)
+            mapped, width = kernel.apply(mapped), kernel.width
         if data.class_count == 2:
             model = self._solve(_for_spark_ml(data.rows, F.col("label"), 2, mapped, width), data.size, intercept=True)
             return Linear.two_class(model.coefficients.toArray().tolist(), model.intercept, kernel)
@@ -190,12 +188,11 @@ class SvmSettings:
             F.array_repeat(F.lit(0.0), (data.class_count - 1 - class_no) * block),
         )
         rows = _for_spark_ml(data.per_class(), _is_asked_class(), 2, stacked, data.class_count * block)
-        blocks = (
-            self._solve(rows, data.size * data.class_count, intercept=False).coefficients.toArray().reshape(-1, block)
-        )
+        model = self._solve(rows, data.size * data.class_count, intercept=False)
+        blocks = model.coefficients.toArray().reshape(data.class_count, block)
         return Linear(blocks[:, :-1].tolist(), blocks[:, -1].tolist(), kernel)
 
-    def _solve(self, rows: DataFrame, size: int, intercept: bool):
+    def _solve(self, rows: DataFrame, size: int, intercept: bool) -> LinearSVCModel:
         return LinearSVC(
             featuresCol="vector",
             regParam=1 / (self.c * size),

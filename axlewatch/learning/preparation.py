@@ -103,8 +103,10 @@ def split_and_encode(records: DataFrame, profile: Profile) -> Prepared:
     """
     spark = records.sparkSession
     labelled = label_records(records, profile)
-    rows, profile = concurrently(spark, [labelled.split, lambda: _informative_part(labelled.rows, profile)])
+    rows = labelled.split()
     train, test = (rows.where(F.col("split") == name) for name in ("train", "test"))
+    if profile.screen_features_on:
+        profile = _informative_part(train if profile.screen_features_on == "train" else rows, profile)
     sizes, categories, quartiles = concurrently(
         spark,
         [
@@ -119,14 +121,11 @@ def split_and_encode(records: DataFrame, profile: Profile) -> Prepared:
         quartiles = {name: spread.after_capping() for name, spread in quartiles.items()}
     encoding = Encoding(profile.ordinal, categories, robust_scales(quartiles))
     encoded = inputs.select(RECORD_ID, "split", "label", encoding.features().alias("features"))
-    return Prepared(
-        rows, encoded, Examples(_points(encoded.where("split = 'train'")), labelled.classes, sizes, encoding)
-    )
+    points = _points(encoded.where(F.col("split") == "train"))
+    return Prepared(rows, encoded, Examples(points, labelled.classes, sizes, encoding))
 
 
 def _informative_part(rows: DataFrame, profile: Profile) -> Profile:
-    if not profile.drop_uninformative:
-        return profile
     ranking = mutual_information(rows, profile.numeric, profile.categorical).collect()
     kept = {row.feature for row in ranking if row.kept}
     logger.info("%s: %d of %d features carry information", profile.name, len(kept), len(profile.features))

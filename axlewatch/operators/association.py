@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.core import constant, settled, strings
+from axlewatch.functions.core import constant, first_match, settled, strings
 from axlewatch.functions.numbers import digamma
 from axlewatch.operators.lookup import lookup_join
 from axlewatch.operators.ordering import with_average_rank, with_preceding, with_row_number
 from axlewatch.operators.quantiles import DECILES, exact_deciles
+from axlewatch.operators.sampling import class_sizes
 from axlewatch.session import materialize
 
 MI_DECIMALS = 9
@@ -47,7 +48,7 @@ def rank_correlations(rows: DataFrame, row_id: str, numeric: Sequence[str], cate
     for slot, name in enumerate(names):
         column_ranks = ranks.where(F.col("slot") == slot).select(
             F.col("number" if name in numeric else "text").alias(name),
-            (F.col("rank") - mean_rank).alias(f"rank_{slot}")
+            (F.col("rank") - mean_rank).alias(f"rank_{slot}"),
         )
         ranked = lookup_join(ranked, column_ranks, name, row_id, sizes.get(slot, 0), key_source=rows).drop(name)
 
@@ -112,13 +113,10 @@ def neighbour_information(
     placed on the line by their hash. A label with a single row has no neighbours and is left out.
     """
     position = F.coalesce("number", F.xxhash64("text").cast("double")).alias("value")
-    label_sizes = rows.groupBy("label").agg(F.count("*").alias("label_rows")).where(F.col("label_rows") > 1)
-    tallies = materialize(
-        _unpivot(rows, numeric, categorical, "label")
-        .groupBy("slot", "label", position)
-        .count()
-        .join(label_sizes, "label")
-    )
+    sizes = {label: size for label, size in class_sizes(rows).items() if size > 1}
+    label_rows = first_match([(F.col("label") == label, size) for label, size in sizes.items()], 0).alias("label_rows")
+    values = _unpivot(rows.where(F.col("label").isin(list(sizes))), numeric, categorical, "label")
+    tallies = materialize(values.groupBy("slot", "label", position).count().select("*", label_rows))
     intervals = materialize(_same_label_intervals(tallies, neighbours))
     counted = _with_rows_inside(intervals)
 

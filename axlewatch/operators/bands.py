@@ -1,4 +1,4 @@
-"""Sensor values judged against their healthy bands, and put into words. None of this shuffles."""
+"""Sensor values judged against their healthy bands. None of this shuffles."""
 
 from __future__ import annotations
 
@@ -8,36 +8,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.core import constant, first_match, settled
-from axlewatch.functions.numbers import finite, plain_decimal
-from axlewatch.functions.text import upper_first
+from axlewatch.functions.core import constant, first_match, settled, strings
+from axlewatch.functions.numbers import finite
 from axlewatch.profiles import INPUT_FIELDS, is_number
 
 # A value that lies farther outside its band than this share of the band's width is an alert.
 ALERT_SHARE = 0.25
 VERDICTS = ("ok", "watch", "alert")
-# Words by which a model's status reports an anomaly.
-ANOMALY_WORDS = "anomaly|fault|warning|required|attention"
-
-# The wording of headlines and summaries.
-HEADLINE_NOMINAL = "All sensors nominal"
-HEADLINE_MODEL_ONLY = "Model flagged anomaly · sensors look in-band"
-HEADLINE_ONE = "Pay attention to %s"
-HEADLINE_MANY = "Multiple readings out of band: %s"
-SUMMARY_NOMINAL = "%s are all reading within their normal ranges. No action needed."
-SUMMARY_MODEL_ONLY = (
-    "The model flagged an anomaly even though every input is inside its healthy band. "
-    "This usually means a subtle multi-feature pattern — log a maintenance check to be safe."
-)
-SUMMARY_ONE = "%s look healthy, but %s"
-SUMMARY_MANY = "%s look fine, but %s other readings are outside their healthy bands — see details below."
-SUMMARY_ALL = "%s readings are outside their healthy bands — see details below."
-SENTENCE = "%s (%s%s) — %s."
-
-
-def _fill(template: str, *values: Column) -> Column:
-    first, *rest = map(F.lit, template.split("%s"))
-    return F.concat(first, *[part for value, text in zip(values, rest) for part in (value.cast("string"), text)])
 
 
 def verdict(reading: Column, low: Column, high: Column, outcomes: Sequence = VERDICTS) -> Column:
@@ -48,13 +25,6 @@ def verdict(reading: Column, low: Column, high: Column, outcomes: Sequence = VER
     return first_match([(reading.between(low, high), ok), (too_far, alert), (reading.isNotNull(), watch)])
 
 
-def sentence(reading: Column, band: Column) -> Column:
-    advice = first_match(
-        [(reading < band["ok_low"], band["text_low"]), (reading > band["ok_high"], band["text_high"])], band["text_ok"]
-    )
-    return _fill(SENTENCE, band["sensor_label"], plain_decimal(reading), band["unit"], advice)
-
-
 class Bands:
     """The rows of ``sensor_ranges`` that name a numeric input, in display order, as constants of the plan.
 
@@ -71,35 +41,30 @@ class Bands:
         """The band at a position of the display order, as a struct."""
         return F.get(constant([band.asDict() for band in self.rows], f"array<{self._row_type}>"), position)
 
-    def _values(self, field: Callable[[str], Column]) -> list[Column]:
+    def _values(self, field: Callable[[str], Column]) -> Column:
         """A row's reading for each band: null unless it is of the band's profile and has a finite value."""
-        return [
-            F.when(F.col("profile_name") == band.profile_name, finite(field(band.sensor_key))) for band in self.rows
-        ]
+        profile_name = F.col("profile_name")
+        values = [F.when(profile_name == band.profile_name, finite(field(band.sensor_key))) for band in self.rows]
+        return F.array(*values).cast("array<double>")
 
     def _of_banded_profiles(self, log: DataFrame) -> DataFrame:
         return log.where(F.col("profile_name").isin(sorted({band.profile_name for band in self.rows})))
 
     def readings(self, log: DataFrame, *kept: str) -> DataFrame:
         """One row per logged reading: ``position``, ``band``, ``sensor_key``, ``reading`` and ``verdict``."""
-        values = F.array(*self._values(F.col("inputs").getField)).cast("array<double>")
+        values = self._values(F.col("inputs").getField)
         band, reading = self.at(F.col("position")), F.col("reading")
         return (
             self._of_banded_profiles(log)
             .select(*kept, F.posexplode(values).alias("position", "reading"))
             .where(reading.isNotNull())
-            .withColumns(
-                {
-                    "band": band,
-                    "sensor_key": band["sensor_key"],
-                    "verdict": verdict(reading, band["ok_low"], band["ok_high"]),
-                }
-            )
+            .withColumns({"band": band, "sensor_key": band["sensor_key"]})
+            .withColumn("verdict", verdict(reading, band["ok_low"], band["ok_high"]))
         )
 
     def with_counts(self, rows: DataFrame, field: Callable[[str], Column] = F.col) -> DataFrame:
         """Add the readings as ``values``, and per verdict a count such as ``ok_count`` and a bit set of
-        positions such as ``ok_bands``."""
+        positions such as ``ok_bands``. One loop over the readings fills all three sets, packed in one number."""
         count = len(self.rows)
 
         def bit(reading: Column, position: Column) -> Column:
@@ -115,7 +80,7 @@ class Bands:
             for index, kind in enumerate(VERDICTS)
         }
         return (
-            rows.withColumn("values", F.array(*self._values(field)).cast("array<double>"))
+            rows.withColumn("values", self._values(field))
             .withColumn("packed", settled(packed))
             .withColumns({f"{kind}_bands": bands for kind, bands in sets.items()})
             .withColumns({f"{kind}_count": F.bit_count(bands) for kind, bands in sets.items()})
@@ -127,53 +92,15 @@ class Bands:
         counted = self.with_counts(self._of_banded_profiles(log), F.col("inputs").getField)
         return counted.where(sum(F.col(f"{kind}_count") for kind in VERDICTS) > 0)
 
-    def _names(self, *bit_sets: str) -> Column:
-        """The lower-cased labels of the bands in the bit sets, looked up ready-joined for eight bands at a time."""
-        labels, parts = [band.sensor_label.lower() for band in self.rows], []
-        for bit_set, first in product(bit_sets, range(0, len(labels), 8)):
-            chosen = (
-                [label for bit, label in enumerate(labels[first : first + 8]) if byte >> bit & 1] for byte in range(256)
-            )
-            joined = constant([", ".join(names) if names else None for names in chosen], "array<string>")
-            parts.append(F.get(joined, F.shiftright(bit_set, first).bitwiseAND(255)))
+    def names(self, *verdicts: str) -> Column:
+        """The lower-cased labels of a ``judged`` row's bands with these verdicts, joined by commas.
+
+        The labels of eight bands at a time are looked up ready-joined, by one byte of the bit set.
+        """
+        parts = []
+        for kind, first in product(verdicts, range(0, len(self.rows), 8)):
+            labels = [band.sensor_label.lower() for band in self.rows[first : first + 8]]
+            subsets = [[label for bit, label in enumerate(labels) if byte >> bit & 1] for byte in range(256)]
+            joined = strings(", ".join(subset) if subset else None for subset in subsets)
+            parts.append(F.get(joined, F.shiftright(f"{kind}_bands", first).bitwiseAND(255)))
         return F.concat_ws(", ", *parts)
-
-    def interpreted(self, log: DataFrame) -> DataFrame:
-        """The ``judged`` rows with ``ok_names``, ``flagged_names``, a ``headline`` and a ``summary``."""
-        flagged = F.col("alert_count") + F.col("watch_count")
-        model_objects = F.col("status").rlike(f"(?i){ANOMALY_WORDS}")
-        headline = first_match(
-            [
-                (flagged == 1, _fill(HEADLINE_ONE, F.col("flagged_names"))),
-                (flagged > 1, _fill(HEADLINE_MANY, F.col("flagged_names"))),
-                (model_objects, HEADLINE_MODEL_ONLY),
-            ],
-            HEADLINE_NOMINAL,
-        )
-        healthy, any_healthy, finding = upper_first(F.col("ok_names")), F.col("ok_count") > 0, F.col("finding")
-        summary = first_match(
-            [
-                ((flagged == 1) & any_healthy, _fill(SUMMARY_ONE, healthy, F.lower(finding))),
-                (flagged == 1, upper_first(finding)),
-                ((flagged > 1) & any_healthy, _fill(SUMMARY_MANY, healthy, flagged)),
-                (flagged > 1, _fill(SUMMARY_ALL, flagged)),
-                (model_objects, SUMMARY_MODEL_ONLY),
-            ],
-            _fill(SUMMARY_NOMINAL, healthy),
-        )
-        culprit = F.bit_count(F.col("alert_bands") + F.col("watch_bands") - 1)
-        return (
-            self.judged(log)
-            .withColumns(
-                {
-                    "ok_names": self._names("ok_bands"),
-                    "flagged_names": self._names("alert_bands", "watch_bands"),
-                    "culprit": culprit,
-                }
-            )
-            .withColumn(
-                "finding", F.when(flagged == 1, sentence(F.get("values", F.col("culprit")), self.at(F.col("culprit"))))
-            )
-            .withColumns({"headline": headline, "summary": summary})
-            .drop("culprit", "finding")
-        )

@@ -64,32 +64,40 @@ def _bin_search(number: Column, edges: Column, first: int = 0, end: int = BINS)
     return F.when(number < edges[middle], below).otherwise(above)
 
 
-def cell_counts(
-    rows: DataFrame,
-    features: Sequence[Feature],
-    value_of: Callable[[Feature], Column],
-    name: str,
-    by: Sequence[str] = ()
-) -> DataFrame:
-    """Count rows by ``CELL`` for all features of their ``profile_name`` in one shuffle.
+def _unpivot(rows: DataFrame, features: Sequence[Feature], value_of: Callable[[Feature], Column]) -> DataFrame:
+    """Repeat each row for every feature of its ``profile_name``, with the ``slot`` and its ``number`` or ``text``.
 
-    ``slot`` numbers the features, among which those of a profile must stand together.
-    Bins include their lower edge and the last one its upper edge too. Numbers are compared with the edges
-    themselves, because dividing by the width would put some that lie on an edge into the wrong bin.
+    Only plain numbers go through the generator. An array of structs would be shorter to write, but its
+    generated code grows beyond what the JVM compiles.
     """
     texts = {slot: value_of(feature) for slot, feature in enumerate(features) if not feature.edges}
     first_slots, numbers = [], []
-    for profile, run in groupby(range(len(features)), lambda slot: features[slot].profile_name):
-        slots, is_own = list(run), F.col("profile_name") == profile
+    for profile_name, members in groupby(range(len(features)), lambda slot: features[slot].profile_name):
+        slots, is_own = list(members), F.col("profile_name") == profile_name
+        values = [F.lit(0.0) if slot in texts else value_of(features[slot]).cast("double") for slot in slots]
         first_slots.append((is_own, slots[0]))
-        numbers.append(
-            (
-                is_own,
-                F.array(*[F.lit(0.0) if slot in texts else value_of(features[slot]).cast("double") for slot in slots]),
-            )
-        )
+        numbers.append((is_own, F.array(*values)))
 
-    slot, number, text, edges = map(F.col, ("slot", "number", "text", "edges"))
+    text = first_match((F.col("slot") == slot, F.col(f"text_{slot}")) for slot in texts)
+    return (
+        rows.withColumn("first_slot", first_match(first_slots, 0))
+        .withColumns({f"text_{slot}": value for slot, value in texts.items()})
+        .select("*", F.posexplode(first_match(numbers, constant([], "array<double>"))).alias("offset", "number"))
+        .withColumn("slot", F.col("first_slot") + F.col("offset"))
+        .withColumn("text", text.cast("string"))
+    )
+
+
+def cell_counts(
+    rows: DataFrame, features: Sequence[Feature], value_of: Callable[[Feature], Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``count`` of rows per ``CELL``, for all features in one shuffle.
+
+    ``slot`` numbers the features, among which those of a profile must stand together. Bins include their
+    lower edge and the last one its upper edge too. Numbers are compared with the edges themselves, because
+    dividing by the width would put some that lie on an edge into the wrong bin.
+    """
+    number, text, edges = F.col("number"), F.col("text"), F.col("edges")
     bin_no = first_match(
         [
             (edges.isNull(), F.when(text.isNull(), NO_VALUE).otherwise(0)),
@@ -98,16 +106,12 @@ def cell_counts(
         ],
         OUT_OF_RANGE,
     )
+    all_edges = constant([feature.edges for feature in features], "array<array<double>>")
     return (
-        rows.withColumns(
-            {"first_slot": first_match(first_slots, 0), **{f"text_{index}": texts[index] for index in texts}}
-        )
-        .select("*", F.posexplode(first_match(numbers, constant([], "array<double>"))).alias("offset", "number"))
-        .withColumn("slot", F.col("first_slot") + F.col("offset"))
-        .withColumn("text", first_match([(slot == index, F.col(f"text_{index}")) for index in texts]).cast("string"))
-        .withColumn("edges", F.get(constant([feature.edges for feature in features], "array<array<double>>"), slot))
+        _unpivot(rows, features, value_of)
+        .withColumn("edges", F.get(all_edges, F.col("slot")))
         .groupBy(*by, "slot", bin_no.alias("bin_no"), or_empty(text).alias("category"))
-        .agg(F.count("*").alias(name))
+        .count()
     )
 
 
@@ -124,14 +128,8 @@ def describe(records: DataFrame, profile: Profile) -> list[Feature]:
         for name, (count, low, high, mean, std) in zip(profile.measurements, statistics)
         if count
     ]
-    return (
-        numeric
-        + [
-            Feature(profile.name, name, "categorical", row_count, row_count)
-            for name in profile.text_columns
-            if row_count
-        ]
-    )
+    categorical = [Feature(profile.name, name, "categorical", row_count, row_count) for name in profile.text_columns]
+    return numeric + categorical if row_count else []
 
 
 def training_counts(records: DataFrame, profile: Profile, features: Sequence[Feature]) -> DataFrame:
@@ -140,13 +138,13 @@ def training_counts(records: DataFrame, profile: Profile, features: Sequence[Fea
     def value_of(feature: Feature) -> Column:
         return F.col(feature.feature) if feature.edges else F.coalesce(feature.feature, F.lit(NULL_CATEGORY))
 
-    counts = cell_counts(records.withColumn("profile_name", F.lit(profile.name)), features, value_of, "train_count")
+    counts = cell_counts(records.withColumn("profile_name", F.lit(profile.name)), features, value_of)
     return counts.where(F.col("bin_no") >= 0).select(
         F.lit(profile.name).alias("profile_name"),
         feature_at(F.col("slot"), features)["feature"].alias("feature"),
         "bin_no",
         "category",
-        "train_count",
+        F.col("count").alias("train_count"),
     )
 
 
@@ -160,9 +158,7 @@ class Distribution(NamedTuple):
         """``slot``, ``bin_no``, ``category`` and ``train_count`` of the listed features."""
         names = [[feature.profile_name, feature.feature] for feature in self.features]
         slot = F.array_position(constant(names, "array<array<string>>"), F.array("profile_name", "feature")) - 1
-        return (
-            self.counts.select(slot.cast("int").alias("slot"), "bin_no", "category", "train_count").where("slot >= 0")
-        )
+        return self.counts.withColumn("slot", slot.cast("int")).where("slot >= 0").select(*CELL, "train_count")
 
     def summary(self) -> DataFrame:
         """One row per feature: its statistics, its ``edges`` or ``categories``, and their ``counts``."""

@@ -58,7 +58,7 @@ def live_counts(log: DataFrame, distribution: Distribution, by: Sequence[str] =
         value = F.col("inputs")[feature.feature]
         return value if feature.edges else non_empty(value)
 
-    return cell_counts(log, distribution.features, value_of, "live_count", by)
+    return cell_counts(log, distribution.features, value_of, by).withColumnRenamed("count", "live_count")
 
 
 def _in_training_bins(counts: DataFrame, distribution: Distribution, by: Sequence[str]) -> DataFrame:
@@ -136,17 +136,18 @@ def stability(counts: DataFrame, distribution: Distribution, by: Sequence[str] =
 def bin_breakdown(counts: DataFrame, distribution: Distribution) -> DataFrame:
     """Every training bin, empty ones too, of the features that have live values, with its ``psi_term``."""
     numeric_bins = [
-        {"slot": slot, "bin_no": bin_no}
+        {"slot": slot, "bin_no": bin_no, "category": ""}
         for slot, feature in enumerate(distribution.features)
         for bin_no in range(BINS if feature.edges else 0)
     ]
+    every_numeric_bin = literal_rows(counts.sparkSession, numeric_bins, "slot int, bin_no int, category string")
     per_feature = Window.partitionBy("slot")
     term = psi_term(*map(F.col, ("live_count", "binned_total", "train_count", "train_total")))
     return (
         _in_training_bins(counts, distribution, [])
         .drop("train_count")
         .unionByName(distribution.slotted_counts(), allowMissingColumns=True)
-        .unionByName(literal_rows(counts.sparkSession, numeric_bins, "slot int, bin_no int"), allowMissingColumns=True)
+        .unionByName(every_numeric_bin, allowMissingColumns=True)
         .groupBy(*CELL)
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("train_count", "live_count")])
         .withColumns(

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from axlewatch.functions.core import settled
+from axlewatch.functions.core import constant, settled
 from axlewatch.profiles import SEED
 from axlewatch.session import shuffle_partitions
 
 # Up to this many rows share one window without being sliced.
 SLICE_ROWS = 100_000
 MAX_SLICES = 50_000
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_TASK = 8
 _KEY, _SLICE = "_sort_key", "_slice"
 
 
@@ -75,10 +75,9 @@ def with_previous(
 
 def with_average_rank(tallies: DataFrame, group: Sequence[str], value: Sequence[str], weight: str) -> DataFrame:
     """Add ``rank`` to tallies that each stand for ``weight`` equal rows; equal values share their mean rank."""
-    scanned = _scan_slices(
-        tallies, group, [F.col(name) for name in value], {"_through": F.col(weight)}, {}, with_ties=True
-    )
-    ties = Window.partitionBy(*group, _SLICE).orderBy(*value).rangeBetween(Window.currentRow, Window.currentRow)
+    order = [F.col(name) for name in value]
+    scanned = _scan_slices(tallies, group, order, {"_through": F.col(weight)}, {}, with_ties=True)
+    ties = Window.partitionBy(*group, _SLICE).orderBy(*order).rangeBetween(Window.currentRow, Window.currentRow)
     rank = F.col("_through") - (F.sum(weight).over(ties) - 1) / 2
     return scanned.withColumn("rank", rank).drop(_SLICE, "_through")
 
@@ -87,6 +86,10 @@ def _sort_key(columns: Sequence[Column]) -> Column:
     return F.struct(*[column.alias(f"k{index}") for index, column in enumerate(columns)])
 
 
+def _aggregates(sums: Mapping[str, Column], maxima: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: F.sum(sums[name]) for name in sums} | {name: F.max(maxima[name]) for name in maxima}
+
+
 def _scan_slices(
     rows: DataFrame,
     group: Sequence[str],
@@ -97,66 +100,59 @@ def _scan_slices(
     with_ties: bool = False,
 ) -> DataFrame:
     """Aggregate over the preceding rows or, ``with_ties``, over those and all that tie with the row itself."""
-    aggregates = {name: (F.sum, value) for name, value in sums.items()}
-    aggregates |= {name: (F.max, value) for name, value in maxima.items()}
-    before = Window.partitionBy(*group, _SLICE).orderBy(*order)
+    aggregates = _aggregates(sums, maxima)
+    window = Window.partitionBy(*group, _SLICE).orderBy(*order)
     if not with_ties:
-        before = before.rowsBetween(Window.unboundedPreceding, -1)
-    within_slice = {name: function(value).over(before) for name, (function, value) in aggregates.items()}
-    zero_filled = {name: F.coalesce(name, F.lit(0)) for name in sums}
+        window = window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def within_slices(sliced: DataFrame) -> DataFrame:
+        scanned = sliced.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
+        return scanned.withColumns({name: F.zeroifnull(name) for name in sums})
 
     size = largest_group if largest_group is not None and largest_group <= SLICE_ROWS else rows.count()
     if size <= SLICE_ROWS:
-        return rows.withColumn(_SLICE, F.lit(0)).withColumns(within_slice).withColumns(zero_filled)
+        return within_slices(rows.withColumn(_SLICE, F.lit(0)))
 
     sliced, at_a_cut = _slice(rows, group, order, size)
+    totals = sliced.where(at_a_cut).groupBy(*group, _SLICE).agg(*[aggregates[name].alias(name) for name in aggregates])
     earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    place = _sort_key([F.col(name) for name in (*group, _SLICE)]).alias("_place")
-    carries = (
-        sliced.where(at_a_cut)
-        .groupBy(*group, _SLICE)
-        .agg(*[function(value).alias(name) for name, (function, value) in aggregates.items()])
-        .select(
-            place,
-            F.struct(
-                *[function(name).over(earlier_slices).alias(name) for name, (function, _) in aggregates.items()]
-            ).alias("_carry"),
-        )
-    )
-    carry = F.col("_carry")
+    of_totals = _aggregates({name: F.col(name) for name in sums}, {name: F.col(name) for name in maxima})
+    carried = F.struct(*[aggregate.over(earlier_slices).alias(name) for name, aggregate in of_totals.items()])
+
+    # As a struct, the join key matches null groups too.
+    place, carry = F.struct(*group, _SLICE).alias("_place"), F.col("_carry")
     return (
-        sliced.drop(_KEY)
-        .withColumns(within_slice)
-        .withColumns(zero_filled)
+        within_slices(sliced)
         .select("*", place)
-        .join(F.broadcast(carries), "_place", "left")
-        .withColumns({name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in sums})
+        .join(F.broadcast(totals.select(place, carried.alias("_carry"))), "_place", "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(carry[name]) for name in sums})
         .withColumns({name: F.greatest(name, carry[name]) for name in maxima})
         .drop("_place", "_carry")
     )
 
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> tuple[DataFrame, Column]:
-    """Find each row's slice by binary search, and give the condition that its group may continue in another slice."""
-    wanted = min(
-        _SLICES_PER_PARTITION * min(math.ceil(size / SLICE_ROWS), shuffle_partitions(rows.sparkSession)), MAX_SLICES
+    """Add each row's slice, and give the condition that its group may continue in another slice."""
+    tasks = min(math.ceil(size / SLICE_ROWS), shuffle_partitions(rows.sparkSession))
+    share = min(1.0, min(_SLICES_PER_TASK * tasks, MAX_SLICES) / size)
+    group_hash = F.xxhash64(F.lit(SEED), *group)
+    sliced = rows.withColumns({_KEY: _sort_key([*map(F.col, group), *order]), _SLICE: F.lit(0)})
+    cuts = (
+        sliced.select(F.struct(_KEY, group_hash.alias("group_hash")).alias("cut"))
+        .sample(share, SEED)
+        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        .select(F.transform(f"cuts.{_KEY}", lambda key: F.to_json(key)).alias("keys"), "cuts.group_hash")
+        .first()
     )
-    keyed = rows.withColumn(_KEY, _sort_key([*map(F.col, group), *order]))
-    sample = keyed.select(_KEY).sample(min(1.0, wanted / size), SEED).select(F.to_json(_KEY)).collect()
-    cuts_json = "[" + ",".join(row[0] for row in sample) + "]"
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keyed.schema[_KEY].dataType)))
-
-    key = F.col(_KEY)
-    searched = keyed.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(len(sample).bit_length())):
-        passes_cut = F.get(cuts, F.col(_SLICE) + (2**bit - 1)) <= key
-        searched = searched.withColumn(_SLICE, F.col(_SLICE) + F.when(passes_cut, 2**bit).otherwise(0))
-
-    def shares_group(cut: Column) -> Column:
-        same = cut.isNotNull()
-        for index in range(len(group)):
-            same &= cut[f"k{index}"].eqNullSafe(key[f"k{index}"])
-        return same
-
-    at_a_cut = shares_group(F.get(cuts, F.col(_SLICE) - 1)) | shares_group(F.get(cuts, F.col(_SLICE)))
-    return searched.withColumn(_SLICE, settled(F.col(_SLICE))), at_a_cut
+
+    # A binary search, one projection per step, each with just the cuts that this step can meet.
+    number, key_list = F.col(_SLICE), ArrayType(sliced.schema[_KEY].dataType)
+    for bit in reversed(range(len(cuts.keys).bit_length())):
+        step = 2**bit
+        met = F.from_json(F.lit(f"[{','.join(cuts.keys[step - 1 :: 2 * step])}]"), key_list)
+        passed = F.get(met, F.shiftright(number, bit + 1)) <= F.col(_KEY)
+        sliced = sliced.withColumn(_SLICE, number + F.when(passed, step).otherwise(0))
+
+    cut_groups = constant(cuts.group_hash, "array<bigint>")
+    at_a_cut = (F.get(cut_groups, number - 1) == group_hash) | (F.get(cut_groups, number) == group_hash)
+    return sliced.withColumn(_SLICE, settled(number)).drop(_KEY), at_a_cut

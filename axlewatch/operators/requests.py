@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions import json_text
-from axlewatch.functions.core import constant, first_match, strings
+from axlewatch.functions.core import constant, first_match, strings, using
 from axlewatch.functions.numbers import finite, whole
 from axlewatch.profiles import PROFILES, Profile, is_number
 
@@ -44,34 +44,29 @@ def check_requests(requests: DataFrame, profiles: Sequence[Profile] = PROFILES)
     null even if the body has them.
     """
     kinds = {name: kind for profile in profiles for name, kind in profile.request_fields.items()}
-    expected = {
-        profile.name: [name if name in profile.request_fields else None for name in kinds] for profile in profiles
-    }
-    own_fields, parsed = constant(expected, "map<string,array<string>>")[F.col("profile_name")], F.col("parsed")
+    # Per profile, all field names with nulls in place of those that it does not have.
+    masks = {profile.name: [name if name in profile.request_fields else None for name in kinds] for profile in profiles}
+    own_fields = constant(masks, "map<string,array<string>>")[F.col("profile_name")]
+
+    parsed, values, failed = F.col("parsed"), F.col("values"), F.col("outcome") != "valid"
     typed = F.zip_with(json_text.members_at(parsed, own_fields), strings(kinds.values()), _typed)
-    bad_fields = F.sort_array(
-        F.filter(own_fields, lambda name, index: name.isNotNull() & F.get("typed", index).isNull())
-    )
+    unusable = F.filter(own_fields, lambda name, index: name.isNotNull() & F.get(values, index).isNull())
     fields = {
-        name: F.col("typed")[index]["number" if is_number(kind) else "text"].cast(kind)
+        name: values[index]["number" if is_number(kind) else "text"].cast(kind)
         for index, (name, kind) in enumerate(kinds.items())
     }
-    outcome = first_match(
-        [
-            (own_fields.isNull(), "unknown_profile"),
-            (F.col("bad_body"), "bad_body"),
-            (F.size("bad_fields") > 0, "bad_fields"),
-        ],
-        "valid",
+    outcome = (
+        F.when(own_fields.isNull(), "unknown_profile")
+        .when(values.isNull(), "bad_body")
+        .when(F.size("bad_fields") > 0, "bad_fields")
+        .otherwise("valid")
     )
-    failed = F.col("outcome") != "valid"
     return (
         requests.withColumn("parsed", json_text.parse_object(F.col("body")))
-        .withColumn("typed", F.when(parsed.isNotNull(), typed))
-        .withColumns({**fields, "bad_body": F.col("typed").isNull(), "bad_fields": F.coalesce(bad_fields, strings([]))})
+        .withColumn("values", F.when(parsed.isNotNull(), typed))
+        .withColumns({**fields, "bad_fields": F.when(values.isNull(), strings([])).otherwise(F.sort_array(unusable))})
         .withColumn("outcome", outcome)
-        .withColumns(
-            {"reason": F.when(failed, F.concat_ws(" ", "outcome", "bad_fields")), "body": F.when(failed, F.col("body"))}
-        )
-        .drop("parsed", "typed", "bad_body")
+        .withColumn("reason", F.when(failed, F.concat_ws(" ", "outcome", "bad_fields")))
+        .withColumn("body", F.when(failed, F.col("body")))
+        .drop("parsed", "values")
     )

@@ -128,7 +128,7 @@ def read_document_exports(spark: SparkSession, data_dir: str, out_dir: str | Non
     workspace = Workspace(spark, out_dir)
     described = F.transform_values(
         "fields",
-        lambda _, value: F.struct(json_text.value_kind(value).alias("kind"), json_text.value_text(value).alias("text"))
+        lambda _, value: F.struct(json_text.value_kind(value).alias("kind"), json_text.value_text(value).alias("text")),
     )
     lines = deliveries.export_documents(_files(spark, data_dir)).withColumn("fields", described)
     documents = accepted(

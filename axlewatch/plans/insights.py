@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from axlewatch.functions import impacts, services
 from axlewatch.functions.times import utc_date
 from axlewatch.functions.vin import UNKNOWN_MAKE
-from axlewatch.operators.bands import VERDICTS, Bands, sentence, verdict
+from axlewatch.operators.advice import sentence, with_advice
+from axlewatch.operators.bands import VERDICTS, Bands, verdict
 from axlewatch.operators.intake import makes_by_vin
 from axlewatch.operators.ordering import first_per_group
 from axlewatch.profiles import VEHICLE
@@ -119,15 +120,13 @@ def band_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpret_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each request's sensor verdicts, together with the model's status, in counts and a headline."""
-    interpreted = _bands(spark, data_dir).interpreted(_log(spark, data_dir, spread=True))
-    return interpreted.select(
-        "log_id", "alert_count", "watch_count", "ok_count", "ok_names", "flagged_names", "headline"
-    )
+    advice = with_advice(_log(spark, data_dir, spread=True), _bands(spark, data_dir))
+    return advice.select("log_id", "alert_count", "watch_count", "ok_count", "ok_names", "flagged_names", "headline")
 
 
 def reading_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation in plain words that goes under each headline."""
-    return _bands(spark, data_dir).interpreted(_log(spark, data_dir, spread=True)).select("log_id", "summary")
+    return with_advice(_log(spark, data_dir, spread=True), _bands(spark, data_dir)).select("log_id", "summary")
 
 
 def vehicle_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,7 +175,8 @@ def drift_daily_history(spark: SparkSession, data_dir: str, out_dir: str | None
         *_JUDGEMENT,
         F.min(drifted_on).over(Window.partitionBy("profile_name", "feature")).alias("first_drifted"),
     )
-    return workspace.table("drift_history", key=["log_date"]).upsert(history.sortWithinPartitions("log_date"))
+    table = workspace.table("drift_history", key=["log_date"], partition_by=["log_date"])
+    return table.upsert(history.repartition(spark.sparkContext.defaultParallelism, "log_date"))
 
 
 def drift_by_make(

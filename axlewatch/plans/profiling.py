@@ -49,7 +49,7 @@ def quantile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(
         spark,
         rows,
-        "profile_name string, feature string, value_count bigint, q1 double, median double, q3 double, iqr double"
+        "profile_name string, feature string, value_count bigint, q1 double, median double, q3 double, iqr double",
     )
 
 

@@ -119,5 +119,5 @@ def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir).select(
         "file_path",
         F.octet_length("file_text").cast("long").alias("size_bytes"),
-        F.sha2("file_text", 256).alias("sha256")
+        F.sha2("file_text", 256).alias("sha256"),
     )

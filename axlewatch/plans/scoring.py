@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions import impacts, services
 from axlewatch.functions.times import AS_OF
 from axlewatch.learning.serving import answer, log_entries, serving_model
+from axlewatch.operators.advice import with_advice
 from axlewatch.operators.bands import Bands
 from axlewatch.operators.requests import ENVELOPE, check_requests, distinct_requests
 from axlewatch.plans.intake import stored_intake_requests
@@ -41,15 +42,14 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 def prepare_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the valid requests of all profiles as typed rows, by profile, and quarantine the others."""
     checked = with_folders(check_requests(_requests(spark, data_dir)))
-    return accepted(request_table(Workspace(spark, out_dir), "requests").replace(checked)).select(
-        *ENVELOPE, *INPUT_FIELDS
-    )
+    stored = request_table(Workspace(spark, out_dir), "requests").replace(checked)
+    return accepted(stored).select(*ENVELOPE, *INPUT_FIELDS)
 
 
 def unknown_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile names in the requests and the log that are not configured, with how often and when they came."""
 
-    def strangers(source: str, table: str, time: str, occurrences) -> DataFrame:
+    def strangers(source: str, table: str, time: str, occurrences: Column) -> DataFrame:
         return (
             read_table(spark, data_dir, table)
             .where(~F.col("profile_name").isin(*PROFILE_NAMES))
@@ -81,7 +81,7 @@ def _score(spark: SparkSession, data_dir: str, out_dir: str | None, profile: Pro
     return _answer_and_log(workspace, data_dir, profile, valid_requests)
 
 
-def _with_advice(answers: DataFrame, prices: Mapping[str, services.Price]) -> DataFrame:
+def _with_service_and_reasons(answers: DataFrame, prices: Mapping[str, services.Price]) -> DataFrame:
     """Add the ``trigger_code``, its ``price`` and the ranked ``impacts`` to vehicle answers."""
     inputs = F.struct(*VEHICLE.request_fields)
     return answers.withColumns(
@@ -93,7 +93,7 @@ def _with_advice(answers: DataFrame, prices: Mapping[str, services.Price]) -> Da
 
 def score_vehicle_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer vehicle requests with a verdict, a priced service and the five strongest reasons, and log them."""
-    advised = _with_advice(_score(spark, data_dir, out_dir, VEHICLE), load_prices(spark, data_dir))
+    advised = _with_service_and_reasons(_score(spark, data_dir, out_dir, VEHICLE), load_prices(spark, data_dir))
     strongest = F.slice("impacts", 1, impacts.TOP_REASONS)
     return advised.select(
         "request_id",
@@ -124,7 +124,7 @@ def advise_sensor_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     root = Workspace(spark, out_dir).root
     answers = concurrently(spark, [partial(_score, spark, data_dir, root, profile) for profile in (CARS, ENGINE)])
     entries = reduce(DataFrame.unionByName, map(log_entries, answers))
-    advice = Bands(read_table(spark, data_dir, "sensor_ranges")).interpreted(entries)
+    advice = with_advice(entries, Bands(read_table(spark, data_dir, "sensor_ranges")))
     return advice.select(F.col("log_id").alias("request_id"), "profile_name", "label", "status", "headline", "summary")
 
 
@@ -139,7 +139,7 @@ def intake_service_forecast(
 
     answers = _answer_and_log(workspace, data_dir, VEHICLE, requests, "form_id", "submitted_at")
     chance = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-    return _with_advice(answers, load_prices(spark, data_dir)).select(
+    return _with_service_and_reasons(answers, load_prices(spark, data_dir)).select(
         "form_id",
         "probability",
         "label",

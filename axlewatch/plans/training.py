@@ -23,7 +23,7 @@ from axlewatch.learning.families import (
 from axlewatch.learning.model import Model
 from axlewatch.learning.preparation import Examples, encode_all, prepare, split_and_encode
 from axlewatch.learning.search import SearchOptions, best_of, search, trial_table
-from axlewatch.learning.training import SUMMARY_COLUMNS, Outcome, TrainingOptions, challenge, train_profile
+from axlewatch.learning.training import SUMMARY_COLUMNS, Outcome, TrainingOptions, challenge_deployed, train_profile
 from axlewatch.operators.validation import check_headers
 from axlewatch.profiles import CARS, ENGINE, PROFILES, RECORD_ID, VEHICLE, Profile, select_profiles
 from axlewatch.session import concurrently, literal_rows, materialize
@@ -119,7 +119,7 @@ def _fit_on_split(
     spark: SparkSession, data_dir: str, out_dir: str | None, profile: Profile, settings: Settings
 ) -> tuple[Model, DataFrame]:
     """Fit and save one model on the train rows as they are, and predict all rows."""
-    plain = replace(profile, drop_uninformative=False, cap_outliers=False)
+    plain = replace(profile, screen_features_on=None, cap_outliers=False)
     prepared = split_and_encode(read_records(spark, data_dir, profile), plain)
     model, run = Model.train(settings, prepared.train), Workspace(spark, out_dir).start_run(profile.name)
     predictions = model.predict_encoded(prepared.encoded)
@@ -218,38 +218,8 @@ def score_deployed_on_test(
 
     If nothing is deployed yet, a logistic model is fitted and published first.
     """
-    workspace = Workspace(spark, out_dir)
-    first_run = None if workspace.published(ENGINE.name) else workspace.start_run(ENGINE.name)
-    run = workspace.start_run(ENGINE.name)
-    prepared = prepare(read_records_as_stored(spark, data_dir, ENGINE), ENGINE, run)
-    data, test = TrainingSet.of(prepared.train), comparison.held_out(prepared.encoded)
-
-    def fit_and_predict(settings: Settings, into) -> DataFrame:
-        model = Model.train(settings, prepared.train, data)
-        model.save(spark, into)
-        return materialize(model.predict_encoded(test), into.table(f"predictions/{settings.name}"))
-
-    def incumbent() -> DataFrame | None:
-        if first_run:
-            settings = LogisticSettings()
-            scores = comparison.held_out_metrics({"first": fit_and_predict(settings, first_run)})["first"]
-            release.publish(workspace, first_run, [comparison.model_entry(settings, scores, winner=True)])
-        return comparison.deployed_predictions(workspace, prepared, run)
-
-    new, deployed = concurrently(spark, [partial(fit_and_predict, challenger, run), incumbent])
-    metrics = comparison.held_out_metrics({"new": new, comparison.DEPLOYED: deployed})
-    verdict = challenge(metrics, "new")
-    if verdict["accepted"]:
-        release.publish(workspace, run, [comparison.model_entry(challenger, metrics["new"], winner=True)])
-
-    rows = prepared.encoded.select(RECORD_ID, "split", "label")
-    for name, predictions in (("deployed", deployed or new.limit(0)), ("new", new)):
-        rows = rows.join(
-            predictions.select(RECORD_ID, F.col("prediction").alias(f"{name}_prediction")), RECORD_ID, "left"
-        )
-    scores = {"deployed_f1": verdict["deployed_f1"] or 0.0, "new_f1": metrics["new"]["f1"]}
-    decision = {**scores, "difference": verdict["difference"], "accepted": verdict["accepted"]}
-    return rows.withColumns({name: F.lit(value) for name, value in decision.items()})
+    records = read_records_as_stored(spark, data_dir, ENGINE)
+    return challenge_deployed(Workspace(spark, out_dir), records, ENGINE, challenger, LogisticSettings())
 
 
 def _tune(

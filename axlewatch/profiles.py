@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Literal
 
 RECORD_ID = "record_id"
 SEED = 42
@@ -36,6 +37,7 @@ class Profile:
     ``target_headers`` are the spellings under which delivered files may name the target, best first.
     ``other_labels`` are optional outcome columns that must never become features.
     ``statuses`` word the answers for label 0 and label 1.
+    ``screen_features_on`` names the rows by which features that tell nothing about the target are dropped.
     """
 
     name: str
@@ -50,7 +52,7 @@ class Profile:
     ordinal: Mapping[str, Sequence[str]] = field(default_factory=dict)
     nominal: Sequence[str] = ()
     other_labels: Sequence[str] = ()
-    drop_uninformative: bool = False
+    screen_features_on: Literal["all", "train"] | None = None
     cap_outliers: bool = False
     oversample: bool = False
 
@@ -140,7 +142,7 @@ VEHICLE = Profile(
     ),
     ordinal={name: GRADES[name] for name in ("tire_condition", "brake_condition", "battery_status")},
     nominal=("vehicle_model", "fuel_type", "transmission_type"),
-    drop_uninformative=True,
+    screen_features_on="all",
     cap_outliers=True,
     oversample=True,
 )

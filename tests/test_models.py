@@ -93,7 +93,7 @@ def test_kernel_maps_reproduce_their_kernel(spark, kernel, degree):
 @pytest.mark.parametrize(
     "settings",
     [LogisticSettings(), ForestSettings(trees=50, max_depth=6), SvmSettings(), BoostingSettings(trees=8)],
-    ids=lambda s: s.name
+    ids=lambda s: s.name,
 )
 def test_every_family_learns_three_classes_and_survives_saving(spark, cars, out_dir, settings):
     model, run = Model.train(settings, cars.train), Workspace(spark, out_dir).start_run("cars")
