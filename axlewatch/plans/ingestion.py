@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from axlewatch.functions import json_text
 from axlewatch.operators import validation
 from axlewatch.profiles import COLLECTIONS, PROFILES, VEHICLE, Profile
-from axlewatch.session import concurrently
+from axlewatch.session import concurrently, on_all_cores
 from axlewatch.sources import deliveries
 from axlewatch.sources.collections import Collections, load_report
 from axlewatch.sources.quarantine import AREA, accepted, with_area
@@ -27,7 +27,7 @@ MAX_EXPORT_COLUMNS = 5_000
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_files", spread=True)
+    return on_all_cores(read_table(spark, data_dir, "stored_files"))
 
 
 def _csv_files(spark: SparkSession, data_dir: str, profiles: Sequence[Profile]) -> DataFrame:

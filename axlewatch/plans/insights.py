@@ -13,6 +13,7 @@ from axlewatch.operators.bands import VERDICTS, Bands, verdict
 from axlewatch.operators.intake import makes_by_vin
 from axlewatch.operators.ordering import first_per_group
 from axlewatch.profiles import VEHICLE
+from axlewatch.session import on_all_cores
 from axlewatch.sources.price_list import load_prices
 from axlewatch.sources.tables import read_table
 
@@ -20,12 +21,12 @@ _SMALLEST_DIVISOR = 1e-4
 _SHOWN_DECIMALS = 4
 
 
-def _log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log", spread)
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "prediction_log")
 
 
-def _vehicle_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return _log(spark, data_dir, spread).where(F.col("profile_name") == VEHICLE.name)
+def _vehicle_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _log(spark, data_dir).where(F.col("profile_name") == VEHICLE.name)
 
 
 def _bands(spark: SparkSession, data_dir: str) -> Bands:
@@ -36,7 +37,7 @@ def feature_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each vehicle prediction by what each input contributes, ranked within its row by strength."""
     strongest = F.greatest(F.abs(F.col("impacts")[0]["contribution"]), F.lit(_SMALLEST_DIVISOR))
     return (
-        _vehicle_log(spark, data_dir, spread=True)
+        on_all_cores(_vehicle_log(spark, data_dir))
         .select("log_id", impacts.rule_inputs(F.col("inputs")).alias("values"))
         .withColumn("impacts", impacts.ranked_impacts(F.col("values")))
         .select(
@@ -113,20 +114,20 @@ def fleet_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every logged sensor value against its healthy band and describe it in a sentence."""
-    readings = _bands(spark, data_dir).readings(_log(spark, data_dir, spread=True), "log_id")
+    readings = _bands(spark, data_dir).readings(on_all_cores(_log(spark, data_dir)), "log_id")
     described = sentence(F.col("reading"), F.col("band")).alias("sentence")
     return readings.select("log_id", "sensor_key", "reading", "verdict", described)
 
 
 def interpret_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each request's sensor verdicts, together with the model's status, in counts and a headline."""
-    advice = with_advice(_log(spark, data_dir, spread=True), _bands(spark, data_dir))
+    advice = with_advice(on_all_cores(_log(spark, data_dir)), _bands(spark, data_dir))
     return advice.select("log_id", "alert_count", "watch_count", "ok_count", "ok_names", "flagged_names", "headline")
 
 
 def reading_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation in plain words that goes under each headline."""
-    return with_advice(_log(spark, data_dir, spread=True), _bands(spark, data_dir)).select("log_id", "summary")
+    return with_advice(on_all_cores(_log(spark, data_dir)), _bands(spark, data_dir)).select("log_id", "summary")
 
 
 def vehicle_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def vehicle_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     band = bands.at(F.col("position"))
     # Time and id as one number: a struct in the aggregate would make Spark sort all readings.
     recency = F.expr(f"cast(unix_micros(ts) AS decimal(18)) * {2**64} + log_id")
-    log = _log(spark, data_dir, spread=True).where(F.col("vin").isNotNull()).withColumn("recency", recency)
+    log = on_all_cores(_log(spark, data_dir)).where(F.col("vin").isNotNull()).withColumn("recency", recency)
     return (
         bands.readings(log, "vin", "ts", "recency")
         .groupBy("vin", "position")

@@ -16,7 +16,7 @@ from axlewatch.operators.bands import Bands
 from axlewatch.operators.requests import ENVELOPE, check_requests, distinct_requests
 from axlewatch.plans.intake import stored_intake_requests
 from axlewatch.profiles import CARS, ENGINE, INPUT_FIELDS, PROFILE_NAMES, VEHICLE, Profile
-from axlewatch.session import concurrently
+from axlewatch.session import concurrently, on_all_cores
 from axlewatch.sources.prediction_log import PredictionLog
 from axlewatch.sources.price_list import load_prices
 from axlewatch.sources.quarantine import AREA, accepted, with_area
@@ -28,7 +28,7 @@ _VERDICT = ("score", "label", "status")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_requests(read_table(spark, data_dir, "score_requests"))
+    return on_all_cores(distinct_requests(read_table(spark, data_dir, "score_requests")))
 
 
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from axlewatch.functions.core import constant
 
 Result = TypeVar("Result")
 
-_SMALL_BATCH_BYTES = 16 * 2**20
+SMALL_BYTES = 16 * 2**20
 
 
 def build_session(app_name: str = "axlewatch") -> SparkSession:
@@ -69,13 +69,24 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Catalyst's estimate, which errs on the large side, is below ``SMALL_BYTES``."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_BYTES
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input, which would make a single task, to all cores ahead of much work per row.
+    A large input has tasks enough and is not shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _is_small(rows) else rows
+
+
 def by_folder(rows: DataFrame, *folders: str) -> DataFrame:
     """Bring together the rows of each output folder, so that a partitioned write makes few files.
 
     Rebalancing splits a folder that takes most of the rows. It would give a small batch to a single task,
     though, whose time goes into opening one file after another; so such a batch is dealt to all cores.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BATCH_BYTES:
+    if _is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
     return rows.hint("rebalance", *folders)
 

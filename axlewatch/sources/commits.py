@@ -40,7 +40,7 @@ class CommitTable:
 
     ``key`` names the unit that an upsert replaces, such as a day of a report or a delivered file. An append
     that passes the ``token`` of an earlier one is skipped, which makes replayed micro-batches harmless.
-    Every write returns the rows of its commit as read back from storage.
+    A write returns the rows of its commit as read back from storage.
     """
 
     spark: SparkSession
@@ -49,10 +49,14 @@ class CommitTable:
     partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, token: str = "") -> DataFrame:
-        return self._commit(rows, "append", token)
+        return self._written(self._commit(rows, "append", token))
+
+    def add(self, rows: DataFrame, token: str = "") -> None:
+        """Append without reading back, which spares the listing of a commit with many folders."""
+        self._commit(rows, "append", token)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return self._commit(rows, "replace", "")
+        return self._written(self._commit(rows, "replace"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Let ``rows`` take the place of all stored rows that share a key with them."""
@@ -60,7 +64,7 @@ class CommitTable:
             raise ValueError(f"{self.path} has no key to upsert by")
         if len(self._live_commits()) >= MAX_LAYERS:
             self.compact()
-        return self._commit(rows, "upsert", "")
+        return self._written(self._commit(rows, "upsert"))
 
     def compact(self) -> None:
         """Rewrite the table as one commit."""
@@ -92,7 +96,7 @@ class CommitTable:
         live = self._live_commits()
         return [self._folder(commit) for commit in self._commits() if commit < live[0]]
 
-    def _commit(self, rows: DataFrame, mode: str, token: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, mode: str, token: str = "") -> _Commit:
         earlier = self._commits()
         commit = next((commit for commit in earlier if token and commit.token == token), None)
         if commit is None:
@@ -102,6 +106,9 @@ class CommitTable:
             layout = {"key": self.key, "partition_by": self.partition_by, "schema": rows.schema.jsonValue()}
             storage.write_json(self.spark, f"{self._folder(commit)}/_layout.json", layout)
             storage.create_marker(self.spark, f"{self.path}/_commits/{commit}")
+        return commit
+
+    def _written(self, commit: _Commit) -> DataFrame:
         return self._scan([commit]).drop("commit")
 
     def _layout(self, commit: _Commit) -> dict:

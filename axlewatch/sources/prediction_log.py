@@ -43,7 +43,7 @@ class PredictionLog:
 
     def append(self, entries: DataFrame, token: str = "") -> None:
         folders = {"profile_folder": profile_folder(F.col("profile_name")), "log_date": utc_date(F.col("ts"))}
-        self.table.append(by_folder(entries.select(*LOG_COLUMNS).withColumns(folders), *folders), token)
+        self.table.add(by_folder(entries.select(*LOG_COLUMNS).withColumns(folders), *folders), token)
 
     def try_append(self, entries: DataFrame) -> None:
         """Append, but only warn on failure: callers get their answers even while the log is down."""

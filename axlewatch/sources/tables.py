@@ -10,7 +10,6 @@ from axlewatch.profiles import INPUT_FIELDS, PROFILES, RECORD_ID, Profile, is_nu
 from axlewatch.sources import storage
 
 METRICS = ("f1", "precision_score", "recall_score", "roc_auc", "accuracy")
-_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def _fields(kinds: Mapping[str, str]) -> str:
@@ -73,15 +72,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Jobs that do much work per row ask for ``spread``: a table that is one small file has no row groups
-    to split at, so its rows are dealt to all cores. Larger tables are never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread_if_small(rows, path) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_records(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
@@ -102,10 +95,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    size = storage.file_size(rows.sparkSession, path)
-    if size is None or size > _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -7,6 +7,11 @@ import pytest
 from axlewatch.plans import evaluation, ingestion, insights, intake, monitoring, preparation, profiling, registry
 
 
+@pytest.fixture(autouse=True)
+def planned_as_if_large(monkeypatch):
+    monkeypatch.setattr("axlewatch.session.SMALL_BYTES", 0)
+
+
 @pytest.fixture(scope="module")
 def plan_of(spark, awkward_tables):
     session = spark.newSession()
