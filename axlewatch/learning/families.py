@@ -17,6 +17,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import Interaction
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,25 +73,36 @@ class TrainingSet:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return min(math.ceil(2 * cores / self.partitions), MAX_CONCURRENT_GROVES)
 
-    def per_class(self) -> DataFrame:
-        """Every row once for each ``class_no``."""
-        return self.rows.withColumn("class_no", F.explode(F.sequence(F.lit(0), F.lit(self.class_count - 1))))
 
+def _nominal(value: Column, count: int, name: str = "label") -> Column:
+    """Declaring the number of classes, like that of features, spares Spark ML a pass to find it."""
+    return value.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
 
-def _for_spark_ml(rows: DataFrame, label: Column, class_count: int, features: Column, width: int) -> DataFrame:
-    """Declaring the number of classes and features spares Spark ML a pass to find each."""
-    return rows.select(
-        label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": class_count}}),
-        array_to_vector(features).alias("vector", metadata={"ml_attr": {"num_attrs": width}}),
-    )
+
+def _vector(features: Column, width: int, name: str = "vector") -> Column:
+    slots = {"numeric": [{"idx": index} for index in range(width)]}
+    return array_to_vector(features).alias(name, metadata={"ml_attr": {"attrs": slots, "num_attrs": width}})
 
 
 def _as_given(data: TrainingSet) -> DataFrame:
-    return _for_spark_ml(data.rows, F.col("label"), data.class_count, F.col("features"), data.width)
+    return data.rows.select(_nominal(F.col("label"), data.class_count), _vector(F.col("features"), data.width))
+
+
+def _per_class(rows: DataFrame, class_count: int) -> DataFrame:
+    """Every row once for each ``class_no``, with a ``label`` that says whether the row is of that class."""
+    copies = rows.withColumn("class_no", F.explode(F.sequence(F.lit(0), F.lit(class_count - 1))))
+    return copies.select(*copies.drop("label").columns, _nominal(F.col("label") == F.col("class_no"), 2))
 
 
-def _is_asked_class() -> Column:
-    return F.col("label") == F.col("class_no")
+def _one_block_per_class(data: TrainingSet, features: Column, width: int) -> DataFrame:
+    """All one-against-the-rest problems as a single linear one.
+
+    Each class gets a block of the weights and a copy of the rows that touches only this block. The problems
+    stay independent but share their passes over the data.
+    """
+    copies = _per_class(data.rows.select("label", _vector(features, width, "block")), data.class_count)
+    declared = copies.select("label", "block", _nominal(F.col("class_no"), data.class_count, "class_no"))
+    return Interaction(inputCols=["class_no", "block"], outputCol="vector").transform(declared)
 
 
 @dataclass(frozen=True)
@@ -176,18 +188,12 @@ class SvmSettings:
             kernel = KernelMap.fit(data.rows, self.kernel, self.gamma_rule, self.degree)
             mapped, width = kernel.apply(mapped), kernel.width
         if data.class_count == 2:
-            model = self._solve(_for_spark_ml(data.rows, F.col("label"), 2, mapped, width), data.size, intercept=True)
+            rows = data.rows.select(_nominal(F.col("label"), 2), _vector(mapped, width))
+            model = self._solve(rows, data.size, intercept=True)
             return Linear.two_class(model.coefficients.toArray().tolist(), model.intercept, kernel)
 
-        # Each class gets a block of the weights and a copy of the rows that touches only this block. The
-        # problems stay independent but share their passes over the data.
-        block, class_no = width + 1, F.col("class_no")
-        stacked = F.concat(
-            F.array_repeat(F.lit(0.0), class_no * block),
-            F.array_append(mapped, 1.0),
-            F.array_repeat(F.lit(0.0), (data.class_count - 1 - class_no) * block),
-        )
-        rows = _for_spark_ml(data.per_class(), _is_asked_class(), 2, stacked, data.class_count * block)
+        block = width + 1
+        rows = _one_block_per_class(data, F.array_append(mapped, 1.0), block)
         model = self._solve(rows, data.size * data.class_count, intercept=False)
         blocks = model.coefficients.toArray().reshape(data.class_count, block)
         return Linear(blocks[:, :-1].tolist(), blocks[:, -1].tolist(), kernel)
@@ -219,7 +225,8 @@ class BoostingSettings:
         rows = _as_given(data)
         if data.class_count > 2:
             questions = asking_for(F.col("features"), F.col("class_no"), data.class_count)
-            rows = _for_spark_ml(data.per_class(), _is_asked_class(), 2, questions, data.width + data.class_count)
+            copies = _per_class(data.rows, data.class_count)
+            rows = copies.select("label", _vector(questions, data.width + data.class_count))
         estimator = GBTClassifier(
             featuresCol="vector",
             maxIter=self.trees,

@@ -11,6 +11,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from axlewatch.functions import services
 from axlewatch.functions.times import utc_date, utc_midnight
@@ -34,16 +35,24 @@ from axlewatch.sources.workspace import Workspace
 from axlewatch.streaming.runner import STATE_ON_DISK, Pace, run_stream
 
 WINDOW_DAYS = 7
+_SALTS = 256
 
 
 def _log(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "prediction_log", pace.files_per_batch)
 
 
-def _upserting(changes: DataFrame, table: CommitTable):
+def _upserting(changes: DataFrame, table: CommitTable) -> DataStreamWriter:
     return changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
 
 
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request once. A stream's deduplication has no partial step before its shuffle, so a salted step
+    comes first and keeps a flood of copies from reaching a single task."""
+    salt = (F.col("_metadata.row_index") % _SALTS).alias("salt")
+    return requests.select("*", salt).dropDuplicates(["request_id", "salt"]).dropDuplicates(["request_id"]).drop("salt")
+
+
 def stream_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Answer requests of all profiles as they arrive, and log each answer once however often it is delivered.
 
@@ -65,7 +74,7 @@ def stream_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         ]
         log.append(reduce(DataFrame.unionByName, answers), token)
 
-    fresh = stream_table(spark, data_dir, "score_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    fresh = _first_deliveries(stream_table(spark, data_dir, "score_requests", pace.files_per_batch))
     run_stream(workspace, "score_log", fresh.writeStream.foreachBatch(answer_batch), pace, STATE_ON_DISK)
     return log.read().select(
         F.col("log_id").alias("request_id"), "ts", "profile_name", "vin", "score", "label", "status"

@@ -6,6 +6,7 @@ import pytest
 
 from axlewatch.cli import available_jobs, main
 from axlewatch.profiles import CARS, profiles_from_json
+from axlewatch.sources.workspace import Workspace
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -51,3 +52,12 @@ def test_a_configured_profile_states_only_what_differs():
     space = {"trees": [5, 9], "max_depth": [2, 3], "min_leaf": [1, 1]}
     (profile,) = profiles_from_json(json.dumps([{"name": "cars", "oversample": True, "search_space": space}]))
     assert (profile.columns, profile.oversample, profile.search_space.trees) == (CARS.columns, True, [5, 9])
+
+
+def test_compacting_lets_the_earlier_commits_expire(spark, out_dir, capsys):
+    table = Workspace(spark, out_dir).table("numbers")
+    for _ in range(2):
+        table.add(spark.range(3))
+    main(["compact", "numbers", "--out", out_dir])
+    main(["expired", "--out", out_dir])
+    assert len(capsys.readouterr().out.splitlines()) == 2 and table.read().count() == 6

@@ -1,17 +1,20 @@
 """The way from raw records to train and test tables, against the same steps in pandas."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from axlewatch.learning.preparation import split_and_encode
 from axlewatch.operators.validation import SchemaError
 from axlewatch.plans import preparation, profiling_sql
 from axlewatch.profiles import CARS, ENGINE, VEHICLE
 from axlewatch.sources import storage
+from axlewatch.sources.tables import SCHEMAS
 from axlewatch.sources.workspace import Workspace
-from tests.support import assert_fair_split, cleaned_records, read_arrow, robustly_scaled, run_sql, write_tables
+from tests.support import assert_fair_split, cleaned_records, frame, read_arrow, robustly_scaled, run_sql, write_tables
 
 
 @pytest.fixture(params=["tables", "awkward_tables"])
@@ -108,3 +111,16 @@ def test_a_table_with_other_columns_stops_the_run_after_its_report(
 def test_strict_labelling_stops_at_an_unseen_class(spark, awkward_tables):
     with pytest.raises(ValueError, match="unseen class"):
         preparation.encode_label(spark, awkward_tables, strict=True)
+
+
+def test_features_can_be_screened_on_the_train_rows_alone(spark):
+    def prepared(rows, screened_on):
+        records = frame(spark, rows, SCHEMAS["engine_records"])
+        return split_and_encode(records, replace(ENGINE, screen_features_on=screened_on))
+
+    rows = [{"record_id": index, "engine_rpm": index, "engine_condition": int(index >= 100)} for index in range(200)]
+    held_out = {row.record_id for row in prepared(rows, None).records.where("split = 'test'").collect()}
+    # This sensor gives the label away, but only on test rows.
+    leaky = [{**row, "coolant_temp": -float(row["engine_condition"] and row["record_id"] in held_out)} for row in rows]
+    assert prepared(leaky, "all").train.encoding.feature_names == ["engine_rpm", "coolant_temp"]
+    assert prepared(leaky, "train").train.encoding.feature_names == ["engine_rpm"]
