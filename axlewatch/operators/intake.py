@@ -86,9 +86,8 @@ def match_vins(forms: DataFrame, decodes: DataFrame, *decoded: Column) -> DataFr
         ],
         "unrecognized",
     )
-    return (
-        lookup_join(typed, answers, "clean_vin", spread_by="form_id").withColumn("outcome", outcome).drop("recognized")
-    )
+    matched = lookup_join(typed, answers, "clean_vin", spread_by="form_id")
+    return matched.withColumn("outcome", outcome).drop("recognized")
 
 
 def _entered(name: str) -> Column:

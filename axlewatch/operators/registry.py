@@ -62,9 +62,8 @@ def newest_documents(docs: DataFrame, keep: int = KEPT_DOCUMENTS) -> DataFrame:
 
 def retention_list(docs: DataFrame, keep: int = KEPT_DOCUMENTS) -> DataFrame:
     """The ``recency`` of every document within its profile and kind, and whether it is ``retained``."""
-    ranked = with_row_number(
-        docs.select("doc_id", *HISTORY, "created_at"), HISTORY, latest_first("created_at", "doc_id"), "recency"
-    )
+    dated = docs.select("doc_id", *HISTORY, "created_at")
+    ranked = with_row_number(dated, HISTORY, latest_first("created_at", "doc_id"), "recency")
     return ranked.select("doc_id", *HISTORY, "recency", (F.col("recency") <= keep).alias("retained"))
 
 

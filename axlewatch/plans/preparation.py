@@ -14,7 +14,7 @@ from axlewatch.operators import neighbours, sampling
 from axlewatch.operators.cleaning import cap_outliers, clean_records, filled_text
 from axlewatch.operators.encoding import Encoding, indicators, learn_categories, position_in, robust_scales
 from axlewatch.operators.lookup import lookup_join
-from axlewatch.operators.ordering import with_row_number
+from axlewatch.operators.ordering import with_preceding
 from axlewatch.operators.oversampling import NEIGHBOURS, synthetic_rows
 from axlewatch.operators.quantiles import exact_quartiles
 from axlewatch.profiles import CARS, ENGINE, GRADES, RECORD_ID, VEHICLE, Profile
@@ -85,12 +85,10 @@ def encode_label(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     A type that training never saw is marked ``unseen``; in ``strict`` mode it raises ``ValueError``.
     """
     class_name = filled_text(F.col(CARS.target)).alias("class_name")
-    numbered = with_row_number(
-        read_records(spark, data_dir, CARS).select(class_name).distinct(), [], [F.col("class_name")], "class_no"
-    )
-    classes = Workspace(spark, out_dir).table("car_classes").replace(
-        numbered.withColumn("class_no", (F.col("class_no") - 1).cast("int"))
-    )
+    names = read_records(spark, data_dir, CARS).select(class_name).distinct()
+    numbered = with_preceding(names, [], [F.col("class_name")], sums={"class_no": F.lit(1)})
+    table = Workspace(spark, out_dir).table("car_classes")
+    classes = table.replace(numbered.withColumn("class_no", F.col("class_no").cast("int")))
     size = classes.agg(F.sum(F.octet_length("class_name") + 32)).first()[0] or 0
     requests = _logged(spark, data_dir, CARS).select("log_id", class_name)
     coded = lookup_join(requests, classes, "class_name", spread_by="log_id", lookup_bytes=size).select(

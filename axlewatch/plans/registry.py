@@ -5,7 +5,7 @@ They never touch their input. What is to be kept goes to a table of their own, a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.operators import registry, runs
@@ -27,6 +27,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_files")
 
 
+def _size_bytes() -> Column:
+    return F.octet_length("file_text").cast("long").alias("size_bytes")
+
+
 def model_info_report(spark: SparkSession, data_dir: str, profile_name: str | None = None) -> DataFrame:
     """The current manifest and metrics of one profile or of all, from the most trusted store that has them."""
     return registry.model_info(_docs(spark, data_dir), PROFILE_NAMES, only=profile_name)
@@ -35,16 +39,9 @@ def model_info_report(spark: SparkSession, data_dir: str, profile_name: str | No
 def retain_registry_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the five newest database documents of each profile and kind, and a deletion list of the others."""
     workspace, docs = Workspace(spark, out_dir), registry.in_database(_docs(spark, data_dir))
-    _, verdicts = concurrently(
-        spark,
-        [
-            lambda: workspace.table("retained_documents").replace(registry.newest_documents(docs)),
-            lambda: workspace.table("document_retention", partition_by=["retained"]).replace(
-                registry.retention_list(docs)
-            ),
-        ],
-    )
-    return verdicts
+    workspace.table("retained_documents").replace(registry.newest_documents(docs))
+    # The folder retained=false is the deletion list.
+    return workspace.table("document_retention", partition_by=["retained"]).replace(registry.retention_list(docs))
 
 
 def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +92,9 @@ def archive_and_prune_runs(spark: SparkSession, data_dir: str, out_dir: str | No
     inventory = materialize(runs.run_inventory(files))
     run = F.struct(*runs.RUN).alias("run")
     judged = lookup_join(files.select("*", run), inventory.select(run, "action"), "run", spread_by="file_path")
-    kept = judged.where(F.col("action") != "prune").select(files.columns)
-    Workspace(spark, out_dir).table("run_archive").replace(kept.sortWithinPartitions(*runs.RUN))
+    kept = judged.where(F.col("action") != "prune").select(files.columns).orderBy(*runs.RUN, "artifact")
+    # A folder per run would mean millions of tiny files; sorted row groups let readers skip just as well.
+    Workspace(spark, out_dir).table("run_archive").replace(kept)
     return inventory
 
 
@@ -109,15 +107,9 @@ def prune_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Archive the three most recently modified run logs, and list the others for deletion."""
     logs = runs.with_log_retention(log_files(_files(spark, data_dir)))
     Workspace(spark, out_dir).table("log_archive").replace(logs.where("retained").drop("retained"))
-    return logs.select(
-        "file_path", "modified_at", F.octet_length("file_text").cast("long").alias("size_bytes"), "retained"
-    )
+    return logs.select("file_path", "modified_at", _size_bytes(), "retained")
 
 
 def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and SHA-256 of every stored file, by which models and deliveries can be recognised."""
-    return _files(spark, data_dir).select(
-        "file_path",
-        F.octet_length("file_text").cast("long").alias("size_bytes"),
-        F.sha2("file_text", 256).alias("sha256"),
-    )
+    return _files(spark, data_dir).select("file_path", _size_bytes(), F.sha2("file_text", 256).alias("sha256"))

@@ -55,6 +55,7 @@ def _training_records(workspace: Workspace, data_dir: str, profile: Profile) ->
     if not collections.table.exists():
         return records
     documents = collections.documents(profile.collection).withColumn("header", F.map_keys("document"))
+    # A file that fails validation may lie in a collection, but it never reaches training.
     return with_documents(records, check_headers(documents, [profile]).where("validation_status"), profile)
 
 
@@ -84,9 +85,8 @@ def retrain_all_profiles(
     if refresh:
         files = read_table(spark, data_dir, "stored_files")
         Collections(workspace).append(csv_documents(files, [profile.collection for profile in chosen]))
-    return literal_rows(
-        spark, [outcome.summary for outcome in _train(workspace, data_dir, chosen, options)], SUMMARY_COLUMNS
-    )
+    outcomes = _train(workspace, data_dir, chosen, options)
+    return literal_rows(spark, [outcome.summary for outcome in outcomes], SUMMARY_COLUMNS)
 
 
 def train_vehicle_model(
@@ -102,9 +102,8 @@ def train_cars_model(
 ) -> DataFrame:
     """Publish the better of a tuned forest and a tuned support vector machine for the maintenance type."""
     (outcome,) = _train(Workspace(spark, out_dir), data_dir, [CARS], options)
-    return _named_predictions(outcome.predictions, outcome.model).withColumn(
-        "model_family", F.lit(outcome.model_family)
-    )
+    predictions = _named_predictions(outcome.predictions, outcome.model)
+    return predictions.withColumn("model_family", F.lit(outcome.model_family))
 
 
 def train_engine_model(
@@ -168,9 +167,8 @@ def _fit_weights(
 
 
 def _weight_table(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
-    return literal_rows(
-        spark, [{"term": term, "weight": weights[term]} for term in weights], "term string, weight double"
-    )
+    rows = [{"term": term, "weight": weight} for term, weight in weights.items()]
+    return literal_rows(spark, rows, "term string, weight double")
 
 
 def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -179,17 +177,19 @@ def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _weight_table(spark, weights)
 
 
+def _hinge_objective(examples: Examples, *weights: float) -> float:
+    *slopes, intercept = weights
+    margin = (2 * F.col("label") - 1) * (dot(F.col("features"), slopes) + intercept)
+    loss = examples.rows.agg(F.sum(F.greatest(1 - margin, F.lit(0.0)))).first()[0]
+    return sum(slope**2 for slope in slopes) / 2 + loss
+
+
 def train_svm_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a linear support vector machine on all engine records; return its weights and their objective."""
-    examples, weights = _fit_weights(
-        spark, data_dir, out_dir, SvmSettings(kernel="linear", max_iterations=500, tolerance=1e-6)
-    )
-    *slopes, intercept = weights.values() or [0.0]
-    margin = (2 * F.col("label") - 1) * (dot(F.col("features"), slopes) + intercept)
-    hinge_loss = examples.rows.agg(F.sum(F.greatest(1 - margin, F.lit(0.0)))).first()[0] if weights else 0.0
-    return _weight_table(spark, weights).withColumn(
-        "objective", F.lit(sum(slope**2 for slope in slopes) / 2 + hinge_loss)
-    )
+    settings = SvmSettings(kernel="linear", max_iterations=500, tolerance=1e-6)
+    examples, weights = _fit_weights(spark, data_dir, out_dir, settings)
+    objective = _hinge_objective(examples, *weights.values()) if weights else None
+    return _weight_table(spark, weights).withColumn("objective", F.lit(objective).cast("double"))
 
 
 def baseline_suite(
@@ -203,9 +203,8 @@ def baseline_suite(
     predictions = comparison.baseline_predictions(baselines, prepared.train, data, prepared.encoded, run)
     models = comparison.leaderboard(comparison.held_out_metrics(predictions), baselines)
     release.record_comparison(workspace, run, models, target=ENGINE.target)
-    return comparison.stacked(predictions).select(
-        RECORD_ID, "model_name", "split", "label", "prediction", _chance_of_flag("score")
-    )
+    rows = comparison.stacked(predictions)
+    return rows.select(RECORD_ID, "model_name", "split", "label", "prediction", _chance_of_flag("score"))
 
 
 def score_deployed_on_test(

@@ -8,11 +8,12 @@ import pytest
 
 from axlewatch.learning import proposals
 from axlewatch.learning.classifiers import Forest, classify
+from axlewatch.learning.cross_validation import CrossValidation, Trial
 from axlewatch.learning.families import BoostingSettings, ForestSettings, LogisticSettings, SvmSettings
 from axlewatch.learning.kernels import KernelMap
 from axlewatch.learning.model import Model
 from axlewatch.learning.preparation import encode_all, split_and_encode
-from axlewatch.learning.search import CrossValidation, SearchOptions, Trial, best_of
+from axlewatch.learning.search import SearchOptions, best_of
 from axlewatch.plans import training
 from axlewatch.profiles import CARS, ENGINE, PROFILES, SearchSpace
 from axlewatch.sources.tables import read_records
