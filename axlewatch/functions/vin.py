@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from axlewatch.functions.core import first_match
+from axlewatch.functions.core import first_match, using
 from axlewatch.functions.numbers import finite, parse_double, parse_int
 from axlewatch.functions.text import non_empty, or_empty, trimmed
 
@@ -44,8 +44,10 @@ def make_label(make: Column) -> Column:
 
 
 def _category(text: Column, wording: Mapping[str, str]) -> Column:
-    lowered = F.lower(text)
-    return first_match((lowered.rlike(pattern), category) for category, pattern in wording.items())
+    def first_signalled(lowered: Column) -> Column:
+        return first_match((lowered.rlike(pattern), category) for category, pattern in wording.items())
+
+    return using(F.lower(text), first_signalled)
 
 
 def body_category(body_class: Column, vehicle_type: Column) -> Column:
@@ -61,8 +63,7 @@ def transmission_category(style: Column) -> Column:
 
 
 def model_year(text: Column, earliest: int = 1) -> Column:
-    year = parse_int(trimmed(text))
-    return F.when(year.between(earliest, 9999), year)
+    return using(using(trimmed(text), parse_int), lambda year: F.when(year.between(earliest, 9999), year))
 
 
 def vehicle_age(year: Column, current_year: int) -> Column:
@@ -72,9 +73,13 @@ def vehicle_age(year: Column, current_year: int) -> Column:
 
 def engine_size(cubic_centimetres: Column, litres: Column) -> Column:
     """Whole cubic centimetres from whichever of the two parsed displacements is positive."""
-    size = F.when(cubic_centimetres > 0, cubic_centimetres).when(litres > 0, finite(litres * 1000))
-    return F.round(size)
+    from_litres = using(_if_positive(litres) * 1000, finite)
+    return F.round(F.coalesce(_if_positive(cubic_centimetres), from_litres))
+
+
+def _if_positive(number: Column) -> Column:
+    return using(number, lambda value: F.when(value > 0, value))
 
 
 def decoder_number(text: Column) -> Column:
-    return parse_double(trimmed(text))
+    return using(trimmed(text), parse_double)

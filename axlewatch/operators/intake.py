@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,8 +90,13 @@ def match_vins(forms: DataFrame, decodes: DataFrame, *decoded: Column) -> DataFr
     return matched.withColumn("outcome", outcome).drop("recognized")
 
 
-def _entered(name: str) -> Column:
-    return non_empty(F.col(name))
+def _entered(name: str, read: Callable[[Column], Column] = non_empty) -> Column:
+    """A form field, trimmed once and then read; by default as text that is null if blank."""
+    return using(trimmed(F.col(name)), read)
+
+
+def _count(text: Column) -> Column:
+    return F.when(text == "", 0).otherwise(parse_int(text))
 
 
 def forms_to_requests(forms: DataFrame, decodes: DataFrame, current_year: int) -> DataFrame:
@@ -104,12 +109,11 @@ def forms_to_requests(forms: DataFrame, decodes: DataFrame, current_year: int) -
         *[F.coalesce(attributes[name], F.lit(value)).alias(name) for name, value in DECODER_DEFAULTS.items()]
     )
     condition = {
-        **{name: parse_int(F.coalesce(_entered(name), F.lit("0"))) for name in ("reported_issues", "accident_history")},
-        **{name: parse_double(F.col(name)) for name in ("odometer_reading", "fuel_efficiency")},
+        **{name: _entered(name, _count) for name in ("reported_issues", "accident_history")},
+        **{name: _entered(name, parse_double) for name in ("odometer_reading", "fuel_efficiency")},
         **{name: _entered(name) for name in VEHICLE.ordinal},
     }
-    typed_fields = (*condition, *MANDATORY_BY_MODE["manual"])
-    forms = forms.withColumns({name: trimmed(F.col(name)) for name in typed_fields}).withColumns(condition)
+    forms = forms.withColumns(condition)
 
     by_vin = match_vins(forms, decodes, decoded.alias("decoded")).select(
         "form_id",
@@ -119,14 +123,14 @@ def forms_to_requests(forms: DataFrame, decodes: DataFrame, current_year: int) -
         "decoded.*",
         F.when(F.col("outcome") != "accepted", F.concat(F.lit("vin "), "outcome")).alias("reason"),
     )
-    unnamed = names_where({name: F.col(name) == "" for name in ("make", "model_name")})
+    unnamed = names_where({name: is_blank(F.col(name)) for name in ("make", "model_name")})
     by_hand = forms.where(F.col("entry_mode") != "vin").select(
         "form_id",
         "submitted_at",
         F.lit(None).cast("string").alias("vin"),
         *condition,
         vin.vehicle_age(vin.model_year(F.col("model_year"), earliest=0), current_year).alias("vehicle_age"),
-        parse_double(F.col("engine_size")).alias("engine_size"),
+        _entered("engine_size", parse_double).alias("engine_size"),
         *[_entered(name).alias(name) for name in VEHICLE.nominal],
         F.when(F.col("entry_mode") != "manual", "unknown entry mode").otherwise(_complaint(unnamed)).alias("reason"),
     )
