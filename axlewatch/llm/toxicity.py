@@ -6,7 +6,7 @@ text is judged by the difference of its two log-likelihoods per word.
 
 Counts are shared between words too. Estimating every word twice would bury a few insults under the sampling
 noise of thousands of harmless words. So only *expressions*, the words and word stems that one class uses
-clearly more than the other, have counts of their own. A rare form counts as its longest such stem, and all
+clearly more than the other, have counts of their own. A word counts as its most telling such form, and all
 remaining words count as one symbol, within which both classes spell alike.
 
 All counts cover all labelled texts. The model is bounded by ``max_expressions``, and scoring shuffles nothing.
@@ -30,12 +30,14 @@ from axlewatch.session import materialize, on_all_cores
 
 DISCOUNT = 0.75
 MAX_EXPRESSIONS = 2_000
-# An expression must be this many times as common in the texts of one class, with this much evidence by the
+# An expression must be this many times as common in one class as in the other, with this much evidence by the
 # G statistic. Chance alone reaches 15 once in ten thousand tries.
 MIN_LIFT = 4.0
 MIN_EVIDENCE = 15.0
 
 _STEM_LENGTHS = range(4, 9)
+_WORD_END = " "
+_MAX_USES_PER_TEXT = 3
 _RATIO_DECIMALS = 3
 
 
@@ -98,16 +100,20 @@ class ToxicityModel:
 
 
 def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
-    """Log-probabilities from ``counts[class, previous, next]``, with the lowest order shared by the classes."""
+    """Log-probabilities from ``counts[class, previous, next]``, with the lowest order shared by the classes.
+
+    Symbol 0 stands for a different word nearly every time. So whatever follows it continues a new context, and is
+    predicted by the continuation counts alone.
+    """
 
     def interpolate(seen: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
         total = seen.sum(axis=-1, keepdims=True).clip(1)
         kept = (seen - discount).clip(0) / total
         return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
 
-    shared = interpolate(counts.any(axis=0).sum(axis=0), 1 / counts.shape[-1])
-    continuations = interpolate((counts > 0).sum(axis=1, keepdims=True), shared)
-    return np.log(interpolate(counts, continuations)).astype(np.float32)
+    continuations = counts[:, :1] + (counts[:, 1:] > 0).sum(axis=1, keepdims=True)
+    own = interpolate(continuations, interpolate(continuations.sum(axis=0), 1 / counts.shape[-1]))
+    return np.log(np.concatenate([own, interpolate(counts[:, 1:], own)], axis=1)).astype(np.float32)
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,45 +124,45 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _forms(spellings: pa.Array) -> Iterator[pa.Array]:
-    """What a word may count as, shortest first: its stems, and then itself with a space that marks its end.
+    """What a word may count as: its stems, and then itself with a space that marks its end.
     A stem that is longer than its word is null."""
     spellings, lengths = spellings.cast(pa.string()), pc.utf8_length(spellings)
     for length in _STEM_LENGTHS:
         yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(spellings, 0, length), None)
-    yield pc.binary_join_element_wise(spellings, "", " ")
+    yield pc.binary_join_element_wise(spellings, "", _WORD_END)
 
 
 def _telling_expressions(examples: DataFrame, limit: int, min_evidence: float) -> list[str]:
-    """The words and stems that occur in a clearly larger share of one class's texts, best evidence first."""
+    """The words and stems that one class uses clearly more than the other, best evidence first.
+
+    A text uses a word once, however often it repeats it. It uses a stem once for each word that begins with it,
+    up to a few, so that no single text can make an expression.
+    """
 
-    def texts_per_form(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches):
             words, labels = Words.normalised(rows["text"]), rows["toxic"].to_numpy()
             uses, _ = tally(owners(words.bounds) << 32 | words.codes)
             text, spelling = uses >> 32, uses & 0xFFFFFFFF
             for forms in _forms(words.spellings):
                 encoded = pc.dictionary_encode(forms, "encode")
-                pairs, _ = tally(text << 32 | encoded.indices.to_numpy()[spelling])
+                pairs, variants = tally(text << 32 | encoded.indices.to_numpy()[spelling])
                 cells = 2 * (pairs & 0xFFFFFFFF) + labels[pairs >> 32]
-                counts = np.bincount(cells, minlength=2 * len(encoded.dictionary))
+                counts = np.bincount(cells, variants.clip(max=_MAX_USES_PER_TEXT), 2 * len(encoded.dictionary))
                 yield {"form": encoded.dictionary, "ordinary": counts[::2], "toxic": counts[1::2]}
 
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return []
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    shares = ordinary / sizes[0], toxic / sizes[1]
-    apart = _log_likelihood(ordinary, sizes[0]) + _log_likelihood(toxic, sizes[1])
-    evidence = 2 * (apart - _log_likelihood(ordinary + toxic, sizes[0] + sizes[1]))
-    telling = (
-        map_batches(examples, texts_per_form, "form string, ordinary bigint, toxic bigint")
-        .where(F.col("form").isNotNull())
-        .groupBy("form")
-        .agg(F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic"))
-        .where((F.greatest(*shares) >= MIN_LIFT * F.least(*shares)) & (evidence >= min_evidence))
-        .orderBy(evidence.desc(), "form")
-        .limit(limit)
-    )
+    sums = F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic")
+    uses = map_batches(examples, count_uses, "form string, ordinary bigint, toxic bigint")
+    uses = materialize(uses.where(F.col("form").isNotNull()).groupBy("form").agg(*sums))
+    sizes = uses.where(F.col("form").endswith(_WORD_END)).agg(*sums).first()
+    if not all(sizes):
+        return []
+    shares = ordinary / sizes.ordinary, toxic / sizes.toxic
+    apart = _log_likelihood(ordinary, sizes.ordinary) + _log_likelihood(toxic, sizes.toxic)
+    evidence = 2 * (apart - _log_likelihood(ordinary + toxic, sum(sizes)))
+    lopsided = (F.greatest(*shares) >= MIN_LIFT * F.least(*shares)) & (ordinary + toxic > _MAX_USES_PER_TEXT)
+    telling = uses.where(lopsided & (evidence >= min_evidence)).orderBy(evidence.desc(), "form").limit(limit)
     return [row.form for row in telling.collect()]
 
 
@@ -169,7 +175,7 @@ def _bigrams(texts: pa.Array, expressions: list[str]) -> tuple[np.ndarray, np.nd
     """For each word its cell ``previous * symbols + own``, and their bounds. A text begins after symbol 0."""
     words, known = Words.normalised(texts), pa.array(expressions, pa.string())
     places = [pc.index_in(forms, known) for forms in _forms(words.spellings)]
-    symbols = (pc.coalesce(*reversed(places)).fill_null(-1).to_numpy().astype(np.int64) + 1).take(words.codes)
+    symbols = (pc.min_element_wise(*places).fill_null(-1).to_numpy().astype(np.int64) + 1).take(words.codes)
     previous = np.roll(symbols, 1)
     previous[words.bounds[words.bounds < len(symbols)]] = 0
     return previous * (len(expressions) + 1) + symbols, words.bounds
