@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import bounds_of, find_sorted, owners, row_sums, spans, starts_a_run, tally
-from axlewatch.llm.frames import Columns, broadcast_if_few, map_batches, once_per_worker, text_slices, texts_of
+from axlewatch.llm.frames import Columns, broadcast_if_small, map_batches, once_per_worker, text_slices, texts_of
 from axlewatch.llm.hamming_index import HammingIndex
 from axlewatch.llm.words import Words
 from axlewatch.session import materialize, on_all_cores
@@ -83,7 +83,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     items, similarity = F.sort_array(F.collect_set("item_id")).alias("items"), F.max("similarity").alias("best")
     found = materialize(leaks.groupBy(F.col("doc_id").alias("found_in")).agg(items, similarity))
     ids = texts_of(docs).select("doc_id")
-    return ids.join(broadcast_if_few(found), F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
+    return ids.join(broadcast_if_small(found), F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         F.coalesce("items", F.array()).alias("item_ids"),

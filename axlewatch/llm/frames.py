@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from axlewatch.llm.arrays import bounds_of
+from axlewatch.operators.lookup import BROADCAST_BYTES
 from axlewatch.operators.ordering import first_per_group
 from axlewatch.session import on_all_cores
 
@@ -21,8 +22,7 @@ Columns = Mapping[str, Any]
 
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 8_192
-# Tables of a few numbers per row are broadcast up to this many rows.
-BROADCAST_ROWS = 500_000
+_ROW_OVERHEAD_BYTES = 24
 
 
 def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
@@ -44,10 +44,15 @@ def one_per_id(rows: DataFrame, key: str, prefer: Sequence[str]) -> DataFrame:
     return first_per_group(packed, [key], order).select("row.*")
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows and mark it for broadcast if it is small. Beyond that, a join with it
-    is shuffled, and adaptive execution splits its hot keys."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it is small. Beyond that, a join with it is shuffled, and
+    adaptive execution splits its hot keys."""
+    sizes = [
+        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(F.col(field.name).cast("string")) + 8
+        for field in stored.schema
+    ]
+    (size,) = stored.agg(F.zeroifnull(F.sum(sum(map(F.zeroifnull, sizes), _ROW_OVERHEAD_BYTES)))).first()
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *parts: Any) -> Callable[[], Built]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import starts_a_run
 from axlewatch.llm.components import least_reachable
-from axlewatch.llm.frames import Columns, broadcast_if_few, map_batches
+from axlewatch.llm.frames import Columns, broadcast_if_small, map_batches
 from axlewatch.session import materialize
 
 # Given some members and two slices of them, whether each of the first is similar to each of the second.
@@ -43,7 +43,7 @@ def spanning_links(members: DataFrame, similar: Similar, size: Column, block_row
     if crowded.isEmpty():
         return _compare(members.selectExpr("*", "`group` AS tile", "false AS leading"), similar).drop("group")
 
-    members = members.join(broadcast_if_few(crowded), "group", "left").fillna({"blocks": 1})
+    members = members.join(broadcast_if_small(crowded), "group", "left").fillna({"blocks": 1})
     anchor = _share(F.col("blocks") * min(_BLOCK_ROWS_PER_ANCHOR, block_rows)) == 0
     visits = F.when(anchor, _each("blocks")).otherwise(F.array(_share(F.col("blocks"))))
     dealt = members.select("*", anchor.alias("leading"), F.explode(visits).alias("block"))
@@ -54,12 +54,12 @@ def spanning_links(members: DataFrame, similar: Similar, size: Column, block_row
 
 def _stray_tiles(members: DataFrame, labels: DataFrame, crowded: DataFrame) -> DataFrame:
     """Tiles that pair each block of a group's strays, which are ``leading``, with each block of all its members."""
-    labels = labels.join(broadcast_if_few(crowded), "group", "semi")
+    labels = labels.join(broadcast_if_small(crowded), "group", "semi")
     commonest = F.max(F.struct("count", "root"))["root"].alias("root")
     cores = materialize(labels.groupBy("group", "root").count().groupBy("group").agg(commonest))
-    settled = labels.join(broadcast_if_few(cores), ["group", "root"], "semi").withColumnRenamed("node", "id")
+    settled = labels.join(broadcast_if_small(cores), ["group", "root"], "semi").withColumnRenamed("node", "id")
     strays = materialize(members.join(settled, ["group", "id"], "anti"))
-    stray_blocks = broadcast_if_few(materialize(_blocks_needed(strays, "stray_blocks")))
+    stray_blocks = broadcast_if_small(materialize(_blocks_needed(strays, "stray_blocks")))
 
     def dealt(rows: DataFrame, own: str, other: str, leading: bool) -> DataFrame:
         numbered = rows.join(stray_blocks, "group").withColumn(f"in_{own}", _share(F.col(own)))

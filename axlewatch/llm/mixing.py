@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.frames import broadcast_if_few, one_per_id, texts_of
+from axlewatch.llm.frames import broadcast_if_small, one_per_id, texts_of
 from axlewatch.operators.ordering import with_preceding, with_row_number
 from axlewatch.session import materialize, on_all_cores
 
@@ -64,7 +64,7 @@ def mix(sizes: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES, seed
     histogram = materialize(documents.groupBy("key", "size").agg(F.sum("size").alias("words")))
     sources = _tilts(histogram, _targets(histogram, weights, max_copies), max_copies)
 
-    rated = documents.join(broadcast_if_few(sources), "key").withColumn("rate", _rate(max_copies))
+    rated = documents.join(broadcast_if_small(sources), "key").withColumn("rate", _rate(max_copies))
     # Pareto sampling: whoever has the least odds of its lot over the odds of its fraction is rounded up first.
     lot, fraction = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**52)) + 0.5) / 2**52, F.col("rate") % 1
     turn = F.coalesce(F.log(lot / (1 - lot)) - F.log(fraction / (1 - fraction)), F.lit(0.0))
@@ -126,7 +126,7 @@ def _tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> DataFra
     # Single precision hides the last bits of the sums, which depend on the order of their terms.
     stepped = F.when((newton >= low) & (newton <= high), newton).otherwise((low + high) / 2).cast("float")
     for _ in range(_MAX_NEWTON_STEPS):
-        joined = histogram.join(broadcast_if_few(state), "key")
+        joined = histogram.join(broadcast_if_small(state), "key")
         sums = joined.groupBy(*sources.columns, *bracket).agg(F.sum(rate * words).alias("expected"), curvature)
         moved = {"tilt": F.when(solved, tilt).otherwise(stepped), "solved": solved}
         state = materialize(sums.withColumns(narrowed).withColumns(moved))
@@ -144,7 +144,7 @@ def _close_gaps(rounded: DataFrame) -> DataFrame:
     gaps = materialize(rounded.groupBy("key").agg((F.max("target") - F.sum(copies * size)).alias("gap")))
     step = F.signum(gap).cast("bigint")
     helps = (copies + step).between(F.floor("rate"), F.ceil("rate")) & (size < 2 * F.abs(gap))
-    offers = rounded.join(broadcast_if_few(gaps), "key").withColumn("offer", F.when(helps, size).otherwise(0))
+    offers = rounded.join(broadcast_if_small(gaps), "key").withColumn("offer", F.when(helps, size).otherwise(0))
     queued = with_preceding(offers, ["key"], [step * F.col("turn"), F.col("doc_id")], sums={"ahead": F.col("offer")})
     moves = (F.col("offer") > 0) & (F.col("ahead") + size / 2 < F.abs(gap))
     return materialize(queued.withColumn("copies", copies + F.when(moves, step).otherwise(0)).select(rounded.columns))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import matrix_rows, owners, starts_a_run, string_bytes
 from axlewatch.llm.components import connected_components
-from axlewatch.llm.frames import Columns, broadcast_if_few, map_texts, one_per_id, texts_of
+from axlewatch.llm.frames import Columns, broadcast_if_small, map_texts, one_per_id, texts_of
 from axlewatch.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, least_estimate, registers_per_band, sketch
 from axlewatch.llm.linking import BLOCK_ROWS, spanning_links
 from axlewatch.llm.words import Words
@@ -54,19 +54,19 @@ def near_duplicate_groups(
     schema = "n_shingles bigint, digest binary, registers binary, bands array<bigint>"
     sketches = materialize(map_texts(texts, partial(_sketch, width, registers_per_band(threshold)), schema))
     copies = _copies(sketches)
-    distinct = sketches.where(F.col("n_shingles") > 0).join(broadcast_if_few(copies), "doc_id", "anti")
+    distinct = sketches.where(F.col("n_shingles") > 0).join(broadcast_if_small(copies), "doc_id", "anti")
 
     may_be_similar = partial(_may_be_similar, least_estimate(threshold))
     likely = spanning_links(_bucket_members(distinct), may_be_similar, F.lit(2 * BUCKETS), block_rows)
     clusters = connected_components(likely).select("root", F.explode(F.array("node", "root"))).toDF("group", "id")
-    clustered = texts.toDF("id", "text").join(broadcast_if_few(materialize(clusters.distinct())), "id")
+    clustered = texts.toDF("id", "text").join(broadcast_if_small(materialize(clusters.distinct())), "id")
     are_similar = partial(_are_similar, width, Fraction(threshold).limit_denominator(10**6))
     components = connected_components(spanning_links(clustered, are_similar, F.octet_length("text"), block_rows))
 
-    firsts = sketches.select("doc_id", "n_shingles").join(broadcast_if_few(copies), "doc_id", "left")
+    firsts = sketches.select("doc_id", "n_shingles").join(broadcast_if_small(copies), "doc_id", "left")
     firsts = firsts.withColumn("node", F.coalesce("first_id", "doc_id"))
     component = F.coalesce("root", "node")
-    return firsts.join(broadcast_if_few(components), "node", "left").select(
+    return firsts.join(broadcast_if_small(components), "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
@@ -87,7 +87,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
     sets = sketches.where(F.col("n_shingles") > 0).select("doc_id", "digest")
     holders = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
     shared = materialize(holders.where(F.col("holders") > 1).drop("holders"))
-    later = sets.join(broadcast_if_few(shared), "digest").where(F.col("doc_id") > F.col("first_id"))
+    later = sets.join(broadcast_if_small(shared), "digest").where(F.col("doc_id") > F.col("first_id"))
     return materialize(later.drop("digest"))
 
 
@@ -96,8 +96,8 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     placed = sketches.select(F.col("doc_id").alias("id"), F.explode("bands").alias("group"))
     buckets = placed.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
     shared = buckets.where(F.col("size") > 1).groupBy("size", "members").agg(F.min("group").alias("group"))
-    members = materialize(placed.join(broadcast_if_few(materialize(shared.select("group"))), "group", "semi"))
-    return sketches.select(F.col("doc_id").alias("id"), "n_shingles", "registers").join(broadcast_if_few(members), "id")
+    members = materialize(placed.join(broadcast_if_small(materialize(shared.select("group"))), "group", "semi"))
+    return sketches.select(F.col("doc_id").alias("id"), "n_shingles", "registers").join(broadcast_if_small(members), "id")
 
 
 def _may_be_similar(least: float, rows: pa.RecordBatch, left: slice, right: slice) -> np.ndarray:

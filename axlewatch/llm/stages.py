@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.llm.corpus import read_corpus_table, tokenizer_path
 from axlewatch.llm.decontamination import find_leaks
-from axlewatch.llm.frames import broadcast_if_few, one_per_id
+from axlewatch.llm.frames import broadcast_if_small, one_per_id
 from axlewatch.llm.language_id import UNDETERMINED, LanguageProfiles
 from axlewatch.llm.mixing import cyclic_weights, measure, mix
 from axlewatch.llm.near_duplicates import near_duplicate_groups
@@ -62,7 +62,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     docs = one_per_id(docs, "doc_id", ["text", "source"])
     sizes = measure(docs)
     copies = mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS)).where(F.col("copies") > 0).select("doc_id", "copies")
-    taken = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_few(copies), "doc_id")
+    taken = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(copies), "doc_id")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -78,4 +78,4 @@ def store_token_ids(
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = materialize(rejected.select("doc_id").distinct())
-    return docs.join(broadcast_if_few(ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), "anti")
+    return docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), "anti")

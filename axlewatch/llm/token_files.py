@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import as_lists, bounds_of
-from axlewatch.llm.frames import Columns, broadcast_if_few, map_batches, once_per_worker, text_slices, texts_of
+from axlewatch.llm.frames import Columns, broadcast_if_small, map_batches, once_per_worker, text_slices, texts_of
 from axlewatch.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from axlewatch.llm.text_encoder import TextEncoder
 
@@ -116,7 +116,7 @@ def _decode(
                 places = {"doc_id": doc_ids.values, "start": start.as_py() + bounds[:-1], "n_tokens": lengths.values}
                 yield places | {name: derive(ids, bounds)}
 
-    shards = broadcast_if_few(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
+    shards = broadcast_if_small(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks").join(shards, "shard")
     placed = blocks.select((F.col("shard_start") + F.col("skipped")).alias("start"), "doc_ids", "lengths", "coded")
     return map_batches(placed, decompress, f"doc_id bigint, start bigint, n_tokens bigint, {name} {data_type}")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import owners, row_sums, tally
-from axlewatch.llm.frames import Columns, broadcast_if_few, map_batches, text_slices, texts_of
+from axlewatch.llm.frames import Columns, broadcast_if_small, map_batches, text_slices, texts_of
 from axlewatch.llm.words import Words
 from axlewatch.session import materialize, on_all_cores
 
@@ -119,7 +119,7 @@ def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("bigint"))
     marks = materialize(marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    labelled = texts_of(docs).join(broadcast_if_few(marks), "doc_id")
+    labelled = texts_of(docs).join(broadcast_if_small(marks), "doc_id")
     return materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
