@@ -97,7 +97,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     buckets = placed.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
     shared = buckets.where(F.col("size") > 1).groupBy("size", "members").agg(F.min("group").alias("group"))
     members = materialize(placed.join(broadcast_if_small(materialize(shared.select("group"))), "group", "semi"))
-    return sketches.select(F.col("doc_id").alias("id"), "n_shingles", "registers").join(broadcast_if_small(members), "id")
+    return sketches.selectExpr("doc_id AS id", "n_shingles", "registers").join(broadcast_if_small(members), "id")
 
 
 def _may_be_similar(least: float, rows: pa.RecordBatch, left: slice, right: slice) -> np.ndarray:
