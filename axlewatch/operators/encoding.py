@@ -13,10 +13,7 @@ from axlewatch.functions.numbers import finite, finite_or_zero
 from axlewatch.operators.cleaning import filled_text
 from axlewatch.operators.quantiles import Quartiles, exact_quartiles
 from axlewatch.profiles import Profile
-from axlewatch.session import collect_at_most, concurrently
-
-# Every category takes a slot in each feature list, so a column with more of them is no nominal feature.
-MAX_CATEGORIES = 100_000
+from axlewatch.session import concurrently
 
 
 def position_in(value: Column, choices: Sequence[str]) -> Column:
@@ -33,11 +30,14 @@ def indicators(value: Column, categories: Sequence[str], element_type: str = "do
 
 
 def learn_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct values of each column in code point order, null read as the filler text."""
+    """The distinct values of each column in code point order, null read as the filler text.
+
+    Every category takes a slot in each encoded row, so together they are no longer than one such row.
+    """
     if not columns:
         return {}
     values = rows.select(F.posexplode(F.array(*[filled_text(F.col(name)) for name in columns]))).distinct()
-    found = collect_at_most(values, MAX_CATEGORIES, f"categories in {', '.join(columns)}")
+    found = values.collect()
     return {name: sorted(value for owner, value in found if owner == index) for index, name in enumerate(columns)}
 
 

@@ -4,6 +4,9 @@ Every row draws a lot: a seeded 64-bit hash of its id, which differs for differe
 into parts by the lots at the ranks where one part ends and the next begins. Lots are uniform, so those
 ranks are bracketed by arithmetic alone. A row's part is then a comparison with a few constants, whatever
 the order or layout of the table.
+
+Classes that are too many for constants stay a table instead. Their rows are ranked by the same lots and
+joined with their quotas, which gives every row the same part.
 """
 
 from __future__ import annotations
@@ -17,11 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.core import constant
+from axlewatch.operators.lookup import lookup_join
+from axlewatch.operators.ordering import with_preceding
 from axlewatch.operators.quantiles import Bracket, values_at_ranks
 from axlewatch.profiles import SEED
-from axlewatch.session import collect_at_most
+from axlewatch.session import collect_at_most, materialize
 
+# The classes that a model may have, and those up to which a split or a fold is made from constants.
 MAX_CLASSES = 100_000
+INLINED_CLASSES = 1_000
 TEST_SHARE = Fraction(1, 5)
 _LOWEST_LOT = -(2**63)
 # The rank of a uniform lot strays by more than this many square roots of the class size once in 10**13.
@@ -43,7 +50,7 @@ def deal(rows: DataFrame, row_id: str, stratum: Column, part_sizes: Sequence[Seq
 
     Deals with different ``purpose`` texts are independent of each other.
     """
-    lot = F.xxhash64(F.lit(SEED), F.lit(purpose), F.col(row_id).cast("long"))
+    lot = _lot(row_id, purpose)
     starts = [list(accumulate(sizes))[:-1] for sizes in part_sizes]
     totals = [sum(sizes) for sizes in part_sizes]
     brackets = [
@@ -63,6 +70,10 @@ def deal(rows: DataFrame, row_id: str, stratum: Column, part_sizes: Sequence[Seq
     return sum(passed, F.lit(0))
 
 
+def _lot(row_id: str, purpose: str) -> Column:
+    return F.xxhash64(F.lit(SEED), F.lit(purpose), F.col(row_id).cast("long"))
+
+
 def _bracket(series: int, rank: int, total: int) -> Bracket:
     def lot_at(share: float) -> int | None:
         return _LOWEST_LOT + int(share * 2**64) if 0 < share < 1 else None
@@ -112,3 +123,61 @@ def with_fold(rows: DataFrame, row_id: str, sizes: Mapping[Hashable, int], folds
         part_sizes[label] = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
         dealt += size
     return rows.withColumn("fold", _deal_classes(rows, row_id, part_sizes, "fold"))
+
+
+def stratified_sample(
+    rows: DataFrame, row_id: str, sizes: Mapping[Hashable, int], count: int
+) -> tuple[DataFrame, dict[Hashable, int]]:
+    """``count`` rows, one of each class and the others in class proportion, and their class sizes."""
+    if count < len(sizes):
+        raise ValueError(f"{count} rows cannot stand for {len(sizes)} classes")
+    others = proportional_quotas({label: size - 1 for label, size in sizes.items()}, count - len(sizes))
+    quotas = {label: 1 + quota for label, quota in others.items()}
+    part_sizes = {label: (quota, sizes[label] - quota) for label, quota in quotas.items()}
+    return rows.where(_deal_classes(rows, row_id, part_sizes, "sample") == 0), quotas
+
+
+def split_by_label(rows: DataFrame, row_id: str) -> tuple[DataFrame, bool]:
+    """``with_split`` for any number of classes, and whether the split keeps their proportions."""
+    if (sizes := _few_class_sizes(rows)) is not None:
+        return with_split(rows, row_id, sizes), can_stratify(sizes)
+    classes = _class_table(rows)
+    total, smallest = classes.agg(F.sum("_size"), F.min("_size")).first()
+    if smallest < 2:
+        return with_split(rows, row_id, {"all": total}), False
+
+    seats = math.ceil(total * TEST_SHARE)
+    claim = f"CAST(_size AS decimal(38)) * {seats}"
+    classes = classes.withColumn("_quota", F.expr(f"{claim} div {total}"))
+    spare = seats - classes.agg(F.sum("_quota")).first()[0]
+    queued = with_preceding(classes, [], [-F.expr(f"{claim} % {total}"), F.col("label")], sums={"_place": F.lit(1)})
+    is_test = F.col("_rank") < F.col("_quota") + (F.col("_place") < spare).cast("int")
+    split = F.when(is_test, "test").otherwise("train").alias("split")
+    return _ranked_in_classes(rows, row_id, queued, "split").select(*rows.columns, split), True
+
+
+def fold_by_label(rows: DataFrame, row_id: str, folds: int) -> DataFrame:
+    """``with_fold`` for any number of classes."""
+    if (sizes := _few_class_sizes(rows)) is not None:
+        return with_fold(rows, row_id, sizes, folds)
+    classes = with_preceding(_class_table(rows), [], [F.col("label")], sums={"_dealt": F.col("_size")})
+    fold_sizes = [
+        F.expr(f"_size div {folds} + int(pmod({fold} - _dealt, {folds}) < _size % {folds})") for fold in range(folds)
+    ]
+    fold = sum((F.col("_rank") >= end).cast("int") for end in accumulate(fold_sizes))
+    return _ranked_in_classes(rows, row_id, classes, "fold").select(*rows.columns, fold.alias("fold"))
+
+
+def _few_class_sizes(rows: DataFrame) -> dict[Hashable, int] | None:
+    tallies = rows.groupBy("label").count().limit(INLINED_CLASSES + 1).collect()
+    return dict(sorted(map(tuple, tallies))) if len(tallies) <= INLINED_CLASSES else None
+
+
+def _class_table(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("label").agg(F.count("*").alias("_size")))
+
+
+def _ranked_in_classes(rows: DataFrame, row_id: str, classes: DataFrame, purpose: str) -> DataFrame:
+    """Add the columns of ``classes``, and each row's ``_rank`` from 0 among the lots of its class."""
+    ranked = with_preceding(rows, ["label"], [_lot(row_id, purpose)], sums={"_rank": F.lit(1)})
+    return lookup_join(ranked, classes, "label", spread_by=row_id, key_source=rows)

@@ -53,16 +53,15 @@ def split_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Set a fifth of the raw vehicle records aside for testing, in class proportion, and store both parts."""
     label = F.coalesce(VEHICLE.target, F.lit(0))
     records = read_records(spark, data_dir, VEHICLE).withColumn("label", label)
-    sizes = sampling.class_sizes(records)
-    table = Workspace(spark, out_dir).table("vehicle_split", partition_by=["split"])
-    stored = table.replace(sampling.with_split(records, RECORD_ID, sizes))
-    return stored.select(RECORD_ID, "label", F.lit(sampling.can_stratify(sizes)).alias("stratified"), "split")
+    rows, stratified = sampling.split_by_label(records, RECORD_ID)
+    stored = Workspace(spark, out_dir).table("vehicle_split", partition_by=["split"]).replace(rows)
+    return stored.select(RECORD_ID, "label", F.lit(stratified).alias("stratified"), "split")
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Deal the raw car records into shuffled folds that each mirror the mix of maintenance types."""
     records = read_records(spark, data_dir, CARS).select(RECORD_ID, filled_text(F.col(CARS.target)).alias("label"))
-    return sampling.with_fold(records, RECORD_ID, sampling.class_sizes(records), folds)
+    return sampling.fold_by_label(records, RECORD_ID, folds)
 
 
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:

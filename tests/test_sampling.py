@@ -75,3 +75,26 @@ def test_car_folds_are_shuffled_and_mirror_the_classes(spark, tables):
     sizes = rows.groupby(["label", "fold"]).size().unstack()
     assert list(sizes.columns) == [0, 1, 2] and (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
     assert (rows.record_id <= rows.record_id.median()).groupby(rows.fold).mean().between(0.4, 0.6).all()
+
+
+def test_a_sample_keeps_the_class_mix_and_every_class(spark):
+    sizes = {"a": 600, "b": 300, "rare": 1}
+    sample, quotas = sampling.stratified_sample(labelled(spark, sizes), "id", sizes, 30)
+    assert Counter(row.label for row in sample.collect()) == quotas == {"a": 19, "b": 10, "rare": 1}
+
+
+@pytest.mark.parametrize("sizes", [{"": 2, "a": 203, "b": 2, "c": 7, "é": 31}, {"a": 41, "alone": 1}])
+def test_classes_that_stay_a_table_are_dealt_the_same_way(spark, monkeypatch, sizes):
+    monkeypatch.setattr(sampling, "INLINED_CLASSES", 1)
+    rows = labelled(spark, sizes)
+    split, stratified = sampling.split_by_label(rows, "id")
+    assert set(split.collect()) == set(sampling.with_split(rows, "id", sizes).collect())
+    assert stratified == sampling.can_stratify(sizes)
+    folds = sampling.fold_by_label(rows, "id", 3)
+    assert set(folds.collect()) == set(sampling.with_fold(rows, "id", sizes, 3).collect())
+
+
+def test_any_number_of_labels_can_be_folded(spark):
+    rows = spark.range(150_000).selectExpr("id", "string(least(id, 100000)) AS label")
+    sizes = sampling.fold_by_label(rows, "id", 3).groupBy("fold").count()
+    assert dict(sizes.collect()) == {0: 50_000, 1: 50_000, 2: 50_000}
