@@ -118,3 +118,23 @@ def test_every_class_grows_to_the_largest_if_all_can(spark, monkeypatch, sizes,
     assert Counter(row.label for row in made) == added
     assert all(row.parent_id != row.neighbour_id and labels[row.neighbour_id] == row.label for row in made)
     assert sorted(made) == sorted(oversampling.synthetic_rows(points.repartition(3), sizes).collect())
+
+
+def test_approximate_neighbours_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 50)
+    points = frame(spark, enumerate(clouds()["smooth"].tolist()), "id bigint, features array<double>")
+
+    def found_with(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return sorted(neighbours.nearest_neighbours(points.repartition(cores), 5, neighbours.APPROXIMATE).collect())
+
+    assert found_with(2) == found_with(8)
+
+
+def test_the_visitors_of_a_cell_come_in_blocks(spark):
+    rows = [(0, 0, [0.0], 1.0, []), *[(1, number, [1.0], 1.0, [0]) for number in range(1, 1001)]]
+    at_home = frame(spark, rows, "cell int, id bigint, features array<double>, radius double, visits array<int>")
+    sides = neighbours._meetings(at_home, block_rows=100)
+    residents, visitors = (Counter(row.meeting for row in side.collect()) for side in sides)
+    assert visitors.total() == 1000 and max(visitors.values()) < 140
+    assert residents == dict.fromkeys(visitors, 1)
