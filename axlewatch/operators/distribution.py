@@ -91,7 +91,14 @@ def _unpivot(rows: DataFrame, features: Sequence[Feature], value_of: Callable[[F
 def cell_counts(
     rows: DataFrame, features: Sequence[Feature], value_of: Callable[[Feature], Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``count`` of rows per ``CELL``, for all features in one shuffle.
+    """The ``count`` of rows per ``CELL``, for all features in one shuffle."""
+    return in_cells(rows, features, value_of, by).groupBy(*by, *CELL).count()
+
+
+def in_cells(
+    rows: DataFrame, features: Sequence[Feature], value_of: Callable[[Feature], Column], kept: Sequence[str] = ()
+) -> DataFrame:
+    """The columns ``kept`` and the ``CELL`` of each row, once for every feature of its profile.
 
     ``slot`` numbers the features, among which those of a profile must stand together. Bins include their
     lower edge and the last one its upper edge too. Numbers are compared with the edges themselves, because
@@ -110,8 +117,7 @@ def cell_counts(
     return (
         _unpivot(rows, features, value_of)
         .withColumn("edges", F.get(all_edges, F.col("slot")))
-        .groupBy(*by, "slot", bin_no.alias("bin_no"), or_empty(text).alias("category"))
-        .count()
+        .select(*kept, "slot", bin_no.alias("bin_no"), or_empty(text).alias("category"))
     )
 
 

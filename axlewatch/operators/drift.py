@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.core import first_match
@@ -22,7 +22,9 @@ from axlewatch.operators.distribution import (
     Feature,
     cell_counts,
     feature_at,
+    in_cells,
 )
+from axlewatch.operators.lookup import BROADCAST_BYTES, with_group_totals
 from axlewatch.profiles import INPUT_FIELDS
 from axlewatch.session import literal_rows
 
@@ -31,6 +33,7 @@ STABLE_BELOW = 0.1
 WARNING_BELOW = 0.25
 SMALLEST_SHARE = 1e-4
 PSI_DECIMALS = 4
+_STREAM_SALTS = 32
 
 
 def monitored(distribution: Distribution, kind: str | None = None) -> Distribution:
@@ -51,29 +54,50 @@ def psi_term(live_count: Column, live_total: Column, train_count: Column, train_
     return (live - train) * F.log(live / train)
 
 
+def _live_value(feature: Feature) -> Column:
+    value = F.col("inputs")[feature.feature]
+    return value if feature.edges else non_empty(value)
+
+
 def live_counts(log: DataFrame, distribution: Distribution, by: Sequence[str] = ()) -> DataFrame:
-    """``live_count`` per segment ``by``, feature and bin or category. It works on a stream too."""
+    """``live_count`` per segment ``by``, feature and bin or category."""
+    return cell_counts(log, distribution.features, _live_value, by).withColumnRenamed("count", "live_count")
 
-    def value_of(feature: Feature) -> Column:
-        value = F.col("inputs")[feature.feature]
-        return value if feature.edges else non_empty(value)
 
-    return cell_counts(log, distribution.features, value_of, by).withColumnRenamed("count", "live_count")
+def pooled_live_counts(log: DataFrame, distribution: Distribution, by: Sequence[str]) -> DataFrame:
+    """``live_counts`` for a stream. Categories that training never saw are pooled before they are counted, so the
+    state of a segment is bounded by the training bins whatever free text arrives.
+
+    The known categories are broadcast if they are few. A stream's join gets no help with skew, so else it is salted.
+    """
+    known = distribution.slotted_counts().where(F.col("category") != "").select("slot", "category", "train_count")
+    few = (known.agg(F.sum(F.octet_length("category") + 32)).first()[0] or 0) <= BROADCAST_BYTES
+    salts = 1 if few else _STREAM_SALTS
+    known = known.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    return (
+        in_cells(log, distribution.features, _live_value, [*by, "log_id"])
+        .withColumn("salt", F.pmod(F.hash("log_id"), F.lit(salts)))
+        .join(F.broadcast(known) if few else known, ["slot", "category", "salt"], "left")
+        .groupBy(*by, "slot", *_pooled_cell())
+        .agg(F.count("*").alias("live_count"))
+    )
+
+
+def _pooled_cell() -> list[Column]:
+    """``bin_no`` and ``category``, where a category without a ``train_count`` is just ``OUT_OF_RANGE``."""
+    unseen = (F.col("category") != "") & F.col("train_count").isNull()
+    return [
+        F.when(unseen, OUT_OF_RANGE).otherwise(F.col("bin_no")).alias("bin_no"),
+        F.when(unseen, "").otherwise(F.col("category")).alias("category"),
+    ]
 
 
 def _in_training_bins(counts: DataFrame, distribution: Distribution, by: Sequence[str]) -> DataFrame:
     """Add each bin's ``train_count``. Unseen categories are pooled as ``OUT_OF_RANGE``, so a segment's
     feature keeps no more rows than it has training bins, whatever free text the log holds."""
-    unseen = (F.col("category") != "") & F.col("train_count").isNull()
     return (
         counts.join(distribution.slotted_counts(), CELL, "left")
-        .groupBy(
-            *by,
-            "slot",
-            F.when(unseen, OUT_OF_RANGE).otherwise(F.col("bin_no")).alias("bin_no"),
-            F.when(unseen, "").otherwise(F.col("category")).alias("category"),
-            F.coalesce("train_count", F.lit(0)).alias("train_count"),
-        )
+        .groupBy(*by, "slot", *_pooled_cell(), F.coalesce("train_count", F.lit(0)).alias("train_count"))
         .agg(F.sum("live_count").alias("live_count"))
     )
 
@@ -109,7 +133,7 @@ def stability(counts: DataFrame, distribution: Distribution, by: Sequence[str] =
     psi = F.greatest(F.col("without_traffic") + F.col("correction"), F.lit(0.0))
     return (
         _in_training_bins(counts, distribution, by)
-        .withColumn("binned_total", _live_total(_in_a_bin()).over(Window.partitionBy(*by, "slot")))
+        .transform(with_group_totals, [*by, "slot"], binned_total=_live_total(_in_a_bin()))
         .groupBy(*by, "slot")
         .agg(
             F.sum(correction.otherwise(0.0)).alias("correction"),
@@ -117,8 +141,9 @@ def stability(counts: DataFrame, distribution: Distribution, by: Sequence[str] =
             F.sum("live_count").alias("n_predictions"),
         )
         .where(F.col("n_live") > 0)
-        # One row per monitored feature.
-        .join(F.broadcast(without_traffic), "slot")
+        # One row per monitored feature. An inner join would push a filter into one of the two reads of the
+        # counts, and they would no longer share their scan.
+        .join(F.broadcast(without_traffic), "slot", "left")
         .transform(_named, distribution, "profile_name", "feature", "kind")
         .select(
             "profile_name",
@@ -141,7 +166,6 @@ def bin_breakdown(counts: DataFrame, distribution: Distribution) -> DataFrame:
         for bin_no in range(BINS if feature.edges else 0)
     ]
     every_numeric_bin = literal_rows(counts.sparkSession, numeric_bins, "slot int, bin_no int, category string")
-    per_feature = Window.partitionBy("slot")
     term = psi_term(*map(F.col, ("live_count", "binned_total", "train_count", "train_total")))
     return (
         _in_training_bins(counts, distribution, [])
@@ -150,12 +174,7 @@ def bin_breakdown(counts: DataFrame, distribution: Distribution) -> DataFrame:
         .unionByName(every_numeric_bin, allowMissingColumns=True)
         .groupBy(*CELL)
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("train_count", "live_count")])
-        .withColumns(
-            {
-                "n_live": _live_total(_has_value()).over(per_feature),
-                "binned_total": _live_total(_in_a_bin()).over(per_feature),
-            }
-        )
+        .transform(with_group_totals, ["slot"], n_live=_live_total(_has_value()), binned_total=_live_total(_in_a_bin()))
         .where((F.col("n_live") > 0) & _in_a_bin())
         .transform(_named, distribution, "profile_name", "feature", "train_total", "edges")
         .withColumns(

@@ -1,8 +1,10 @@
-"""A left join that withstands hot keys without broadcasting a table that grows with the data."""
+"""Joins that withstand hot keys without broadcasting a table that grows with the data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.profiles import SEED
@@ -46,3 +48,11 @@ def lookup_join(
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, _SALT], "left").drop(_SALT)
+
+
+def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's ``group``. A window would take a whole group through one task; here the
+    totals are combined before their shuffle and joined back. ``rows`` is read twice, so it should follow a shuffle."""
+    key = F.struct(*group)
+    totals = rows.groupBy(key.alias("_group")).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return rows.join(totals, key == F.col("_group")).drop("_group")

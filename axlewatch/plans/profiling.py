@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.core import strings
@@ -12,6 +12,7 @@ from axlewatch.functions.numbers import finite
 from axlewatch.learning.preparation import flagged_records
 from axlewatch.operators import association
 from axlewatch.operators.cleaning import clean_records
+from axlewatch.operators.lookup import with_group_totals
 from axlewatch.operators.quantiles import QUARTILES, exact_quartiles
 from axlewatch.profiles import INPUT_FIELDS, PROFILE_NAMES, PROFILES, RECORD_ID, VEHICLE, is_number
 from axlewatch.session import concurrently, in_long_tasks, literal_rows, materialize
@@ -91,17 +92,18 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"profile_name": F.lit(profile.name), "wanted": F.lit(profile.oversample)})
         for profile in PROFILES
     ]
-    classes, size = Window.partitionBy("profile_name"), F.col("row_count")
-    can_stratify = (F.count("*").over(classes) >= 2) & (F.min(size).over(classes) >= 2)
+    size = F.col("row_count")
+    totals = {"classes": F.count("*"), "smallest": F.min(size), "largest": F.max(size), "total": F.sum(size)}
+    can_stratify = (F.col("classes") >= 2) & (F.col("smallest") >= 2)
     oversample = can_stratify & F.col("wanted")
-    return reduce(DataFrame.unionByName, sizes).select(
+    return with_group_totals(reduce(DataFrame.unionByName, sizes), ["profile_name"], **totals).select(
         "profile_name",
         "class_name",
         size,
-        (size / F.sum(size).over(classes)).alias("share"),
+        (size / F.col("total")).alias("share"),
         can_stratify.alias("can_stratify"),
         oversample.alias("oversample"),
-        F.when(oversample, F.max(size).over(classes) - size).otherwise(0).alias("rows_to_add"),
+        F.when(oversample, F.col("largest") - size).otherwise(0).alias("rows_to_add"),
     )
 
 

@@ -16,7 +16,14 @@ def planned_as_if_large(monkeypatch):
 def plan_of(spark, awkward_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-    return lambda job: job(session, awkward_tables)._jdf.queryExecution().executedPlan().toString()
+
+    def plan(job, as_run=False):
+        result = job(session, awkward_tables)
+        if as_run:
+            result.collect()
+        return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+    return plan
 
 
 SHUFFLES = {
@@ -53,9 +60,8 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, job):
 
 
 def test_look_backs_reach_the_scan_and_read_only_their_inputs(plan_of):
-    (scan,) = [
-        line for line in plan_of(monitoring.psi_categorical_shares).splitlines() if "prediction_log.parquet" in line
-    ]
+    plan = plan_of(monitoring.psi_categorical_shares, as_run=True)
+    (scan,) = [line for line in plan.splitlines() if "prediction_log.parquet" in line]
     pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
     assert "GreaterThanOrEqual(ts," in pushed and "In(profile_name," in pushed
     assert "tire_condition" in columns and "engine_rpm" not in columns and "vin" not in columns
@@ -66,3 +72,16 @@ def test_look_backs_reach_the_scan_and_read_only_their_inputs(plan_of):
 )
 def test_nested_inputs_are_pruned(plan_of, job, unused):
     assert unused not in plan_of(job).partition("ReadSchema")[2]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (monitoring.psi_categorical_shares, "prediction_log"),
+        (monitoring.drift_by_make, "prediction_log"),
+        (profiling.class_balance, "car_records"),
+    ],
+)
+def test_totals_over_free_text_need_no_window_and_no_second_scan(plan_of, job, table):
+    plan = plan_of(job, as_run=True)
+    assert not re.search(r"windowspecdefinition\((?!vin#)", plan) and plan.count(f"{table}.parquet") == 1
