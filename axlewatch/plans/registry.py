@@ -92,7 +92,7 @@ def archive_and_prune_runs(spark: SparkSession, data_dir: str, out_dir: str | No
     inventory = materialize(runs.run_inventory(files))
     run = F.struct(*runs.RUN).alias("run")
     judged = lookup_join(files.select("*", run), inventory.select(run, "action"), "run", spread_by="file_path")
-    kept = judged.where(F.col("action") != "prune").select(files.columns).orderBy(*runs.RUN, "artifact")
+    kept = judged.where(F.col("action") != "prune").select(files.columns).sortWithinPartitions(*runs.RUN, "artifact")
     # A folder per run would mean millions of tiny files; sorted row groups let readers skip just as well.
     Workspace(spark, out_dir).table("run_archive").replace(kept)
     return inventory

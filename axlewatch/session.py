@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,12 +54,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/axlewatch/{purpose}/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Where intermediate tables go, in a folder per day so that they can expire."""
+    return f"{shared_folder(spark)}/axlewatch/scratch"
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet folder, by default in the shared folder, and read them back.
 
     Later passes read only the columns they need, and a lost executor costs no recomputation.
     """
-    path = path or fresh_folder(rows.sparkSession, "scratch")
+    path = path or f"{scratch_folder(rows.sparkSession)}/day={datetime.now(UTC).date()}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from axlewatch.session import literal_rows
 from axlewatch.sources import storage
 
-# After this many upserts the table is written out whole, so that reads merge few folders.
+# After this many upserts they are folded together, so that reads merge few folders.
 MAX_LAYERS = 16
 
 
@@ -62,8 +63,13 @@ class CommitTable:
         """Let ``rows`` take the place of all stored rows that share a key with them."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        if len(self._live_commits()) >= MAX_LAYERS:
-            self.compact()
+        if len(live := self._live_commits()) >= MAX_LAYERS:
+            base, *layers = (storage.folder_size(self.spark, self._folder(commit)) for commit in live)
+            # The base is only rewritten once as many bytes have been laid over it.
+            if sum(layers) < base:
+                self._commit(self._merged(live[1:]), "fold")
+            else:
+                self.compact()
         return self._written(self._commit(rows, "upsert"))
 
     def compact(self) -> None:
@@ -83,18 +89,31 @@ class CommitTable:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self._scan(commits)
-        if key_filter is not None:
-            rows = rows.where(key_filter)
-        if any(commit.mode == "upsert" for commit in commits[1:]):
-            newest_first = Window.partitionBy(*self._layout(commits[-1])["key"]).orderBy(F.desc("commit"))
-            rows = rows.withColumn("commit", F.rank().over(newest_first)).where(F.col("commit") == 1)
-        return rows.drop("commit")
+        return self._merged(commits, key_filter)
+
+    def read_as(self, schema: str) -> DataFrame:
+        """The present rows with the columns of ``schema`` at least; none if nothing has been written yet."""
+        nothing = literal_rows(self.spark, [], schema).limit(0)
+        return self.read().unionByName(nothing, allowMissingColumns=True) if self.exists() else nothing
 
     def superseded(self) -> list[str]:
         """Folders of finished commits that no read needs any more."""
-        live = self._live_commits()
-        return [self._folder(commit) for commit in self._commits() if commit < live[0]]
+        finished, live = self._commits(), set(self._live_commits())
+        return [self._folder(commit) for commit in finished if commit not in live]
+
+    def _merged(self, commits: Sequence[_Commit], key_filter: Column | None = None) -> DataFrame:
+        """The rows of ``commits`` that no later upsert replaces. Each key's last upsert is found from the keys
+        alone, so while those are few enough to broadcast, no row is shuffled."""
+
+        def scan(some: Sequence[_Commit]) -> DataFrame:
+            return self._scan(some) if key_filter is None else self._scan(some).where(key_filter)
+
+        rows = scan(commits)
+        if upserts := [commit for commit in commits[1:] if commit.mode != "append"]:
+            key = F.struct(*self._layout(commits[-1])["key"])
+            latest = scan(upserts).groupBy(key.alias("_key")).agg(F.max("commit").alias("_latest"))
+            rows = rows.join(latest, (key == F.col("_key")) & (F.col("commit") < F.col("_latest")), "anti")
+        return rows.drop("commit")
 
     def _commit(self, rows: DataFrame, mode: str, token: str = "") -> _Commit:
         earlier = self._commits()
@@ -126,7 +145,9 @@ class CommitTable:
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
         start = max((index for index, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return commits[start:]
+        # A fold stands for all commits between the base and itself.
+        folds = [index for index, commit in enumerate(commits) if commit.mode == "fold" and index > start]
+        return commits[start : start + 1] + commits[max(folds, default=start + 1) :]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit}"

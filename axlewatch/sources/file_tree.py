@@ -6,14 +6,19 @@ The tree holds deliveries (``data/BATCH/COLLECTION.csv`` or ``.jsonl``), earlier
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.times import run_time
+from axlewatch.session import fresh_folder
 from axlewatch.sources import storage
 
+# Paths with a name that Spark's file listing skips.
+_HIDDEN = re.compile(r"(\A|/)(?!_metadata|_common_metadata)(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)(/|\Z)")
+
 
 def read_binary_files(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
     """``file_path`` (relative to ``root``), ``modified_at`` and ``content`` of the files under ``folders``,
@@ -27,9 +32,27 @@ def read_binary_files(spark: SparkSession, root: str, folders: Sequence[str] = (
 
 
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:
-    """A tree of UTF-8 files on any file system, in the shape of the ``stored_files`` table."""
+    """Every file of a tree of UTF-8 files on any file system, in the shape of the ``stored_files`` table."""
+    files = read_binary_files(spark, root).unionByName(_overlooked_files(spark, root))
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_binary_files(spark, root).select("file_path", "modified_at", text.alias("file_text"))
+    return files.select("file_path", "modified_at", text.alias("file_text"))
+
+
+def _overlooked_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that ``read_binary_files`` leaves out. No reader of Spark's opens a hidden file, so those with any
+    content are copied to the shared folder under plain names."""
+    listing, copies = [], fresh_folder(spark, "hidden")
+    for path, size, millis in storage.walk(spark, root):
+        if not size or _HIDDEN.search(path):
+            if size:
+                storage.copy(spark, f"{root}/{path}", f"{copies}/{len(listing)}")
+            listing.append((str(len(listing)), path, millis))
+    files = spark.createDataFrame(listing, "copy string, file_path string, millis bigint")
+    content = F.lit(b"")
+    if storage.exists(spark, copies):
+        files = files.join(read_binary_files(spark, copies).selectExpr("file_path AS copy", "content"), "copy", "left")
+        content = F.coalesce("content", content)
+    return files.select("file_path", F.timestamp_millis("millis").alias("modified_at"), content.alias("content"))
 
 
 def delivered_files(files: DataFrame, formats: Sequence[str], collections: Sequence[str] = ()) -> DataFrame:

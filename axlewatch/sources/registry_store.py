@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from axlewatch.operators.registry import HISTORY, newest_documents
+from axlewatch.sources.tables import SCHEMAS
 from axlewatch.sources.workspace import Workspace
 
 
@@ -25,4 +26,4 @@ class Registry:
 
     def read(self) -> DataFrame:
         """The documents held, each with its ``recency``."""
-        return self.table.read()
+        return self.table.read_as(f"{SCHEMAS['registry_docs']}, recency int")

@@ -21,7 +21,10 @@ _COUNTS_SCHEMA = "profile_name string, feature string, bin_no int, category stri
 
 
 def write_snapshot(records: DataFrame, profile: Profile, run: Run) -> None:
+    """Store the distribution of ``records`` in a run. An empty table has none, so nothing is stored for it."""
     features = describe(records, profile)
+    if not features:
+        return
     training_counts(records, profile, features).write.parquet(run.artifact(COUNTS))
     description = {"generated_at": run.started_at.isoformat(), "features": [feature._asdict() for feature in features]}
     storage.write_json(records.sparkSession, run.artifact(DESCRIPTION), description)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,25 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Every file below a folder, hidden ones too: its relative path, its bytes, and its time in epoch milliseconds."""
+    file_system, location = _locate(spark, folder)
+    pending = [("", location)]
+    while pending:
+        prefix, location = pending.pop()
+        for entry in file_system.listStatus(location):
+            path = entry.getPath()
+            if entry.isDirectory():
+                pending.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName(), entry.getLen(), entry.getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -80,8 +100,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def copy_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a saved model byte for byte to a new folder. Tables are copied with Spark instead."""
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a saved model byte for byte to a new path. Tables are copied with Spark instead."""
     if exists(spark, target):
         raise FileExistsError(target)
     copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
