@@ -13,7 +13,7 @@ from axlewatch.learning.families import LogisticSettings
 from axlewatch.learning.model import MODEL_FILE, Model
 from axlewatch.learning.preparation import encode_all
 from axlewatch.profiles import Profile
-from axlewatch.sources.prediction_log import inputs_struct
+from axlewatch.sources.prediction_log import FORM, REQUEST, inputs_struct
 from axlewatch.sources.tables import read_records
 from axlewatch.sources.workspace import Workspace
 
@@ -21,15 +21,18 @@ logger = logging.getLogger(__name__)
 
 # The model that answers until a profile has been trained properly. It takes few passes over the records.
 STARTER = LogisticSettings(tolerance=1e-3, standardize=True)
+_IDENTITIES = {REQUEST: ("request_id", "received_at"), FORM: ("form_id", "submitted_at")}
 
 
-def serving_model(workspace: Workspace, data_dir: str, profile: Profile) -> Model:
-    """Load a profile's newest accepted model or, before any is published, its newest saved one.
+def serving_model(workspace: Workspace, data_dir: str, profile: Profile, prefer_published: bool = False) -> Model:
+    """Load a profile's newest saved model. With ``prefer_published``, the release in service goes before any
+    newer model that was rejected or never judged.
 
     If there is none at all, a starter model is trained and saved first.
     """
     spark = workspace.spark
-    run = workspace.published(profile.name) or workspace.newest_with(profile.name, MODEL_FILE)
+    release = workspace.published(profile.name) if prefer_published else None
+    run = release or workspace.newest_with(profile.name, MODEL_FILE)
     if run is None:
         logger.info("%s: no saved model yet, so a starter model is trained", profile.name)
         run = workspace.start_run(profile.name)
@@ -51,8 +54,9 @@ def answer(requests: DataFrame, model: Model, profile: Profile) -> DataFrame:
     return model.predict(requests).withColumns(answers).drop(SCORES, "prediction")
 
 
-def log_entries(answers: DataFrame, request_id: str = "request_id", time: str = "received_at") -> DataFrame:
-    """Answers as rows of the prediction log, under the id and the time of their request."""
+def log_entries(answers: DataFrame, origin: str = REQUEST) -> DataFrame:
+    """Answers as rows of the prediction log, under the id and the time of their request or form."""
+    request_id, time = _IDENTITIES[origin]
     return answers.select(
         F.col(request_id).alias("log_id"),
         F.col(time).alias("ts"),

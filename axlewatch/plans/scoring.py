@@ -17,7 +17,7 @@ from axlewatch.operators.requests import ENVELOPE, check_requests, distinct_requ
 from axlewatch.plans.intake import stored_intake_requests
 from axlewatch.profiles import CARS, ENGINE, INPUT_FIELDS, PROFILE_NAMES, VEHICLE, Profile
 from axlewatch.session import concurrently, on_all_cores
-from axlewatch.sources.prediction_log import PredictionLog
+from axlewatch.sources.prediction_log import FORM, REQUEST, PredictionLog
 from axlewatch.sources.price_list import load_prices
 from axlewatch.sources.quarantine import AREA, accepted, with_area
 from axlewatch.sources.request_store import request_table, with_folders
@@ -62,23 +62,31 @@ def unknown_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answer_and_log(
-    workspace: Workspace, data_dir: str, profile: Profile, requests: Callable[[], DataFrame], *identity: str
+    workspace: Workspace,
+    data_dir: str,
+    profile: Profile,
+    requests: Callable[[], DataFrame],
+    origin: str,
+    prefer_published: bool,
 ) -> DataFrame:
-    """Screen the requests while the model is fetched, answer them, and log the answers if that is possible."""
-    valid, model = concurrently(workspace.spark, [requests, lambda: serving_model(workspace, data_dir, profile)])
-    answers = answer(valid, model, profile)
-    PredictionLog(workspace).try_append(log_entries(answers, *identity))
+    """Screen the requests while the model is fetched, store their answers, and log the new ones if possible."""
+    fetch_model = partial(serving_model, workspace, data_dir, profile, prefer_published)
+    valid, model = concurrently(workspace.spark, [requests, fetch_model])
+    answers = workspace.table(f"{profile.name}_{origin}_answers").replace(answer(valid, model, profile))
+    PredictionLog(workspace).try_append_new(log_entries(answers, origin), origin)
     return answers
 
 
-def _score(spark: SparkSession, data_dir: str, out_dir: str | None, profile: Profile) -> DataFrame:
+def _score(
+    spark: SparkSession, data_dir: str, out_dir: str | None, profile: Profile, prefer_published: bool
+) -> DataFrame:
     workspace = Workspace(spark, out_dir)
 
     def valid_requests() -> DataFrame:
         checked = check_requests(_requests(spark, data_dir).where(F.col("profile_name") == profile.name), [profile])
         return accepted(workspace.table(f"{profile.name}_requests", partition_by=[AREA]).replace(with_area(checked)))
 
-    return _answer_and_log(workspace, data_dir, profile, valid_requests)
+    return _answer_and_log(workspace, data_dir, profile, valid_requests, REQUEST, prefer_published)
 
 
 def _with_service_and_reasons(answers: DataFrame, prices: Mapping[str, services.Price]) -> DataFrame:
@@ -91,9 +99,12 @@ def _with_service_and_reasons(answers: DataFrame, prices: Mapping[str, services.
     )
 
 
-def score_vehicle_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_vehicle_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefer_published: bool = False
+) -> DataFrame:
     """Answer vehicle requests with a verdict, a priced service and the five strongest reasons, and log them."""
-    advised = _with_service_and_reasons(_score(spark, data_dir, out_dir, VEHICLE), load_prices(spark, data_dir))
+    answers = _score(spark, data_dir, out_dir, VEHICLE, prefer_published)
+    advised = _with_service_and_reasons(answers, load_prices(spark, data_dir))
     strongest = F.slice("impacts", 1, impacts.TOP_REASONS)
     return advised.select(
         "request_id",
@@ -106,30 +117,40 @@ def score_vehicle_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
-def score_car_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_car_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefer_published: bool = False
+) -> DataFrame:
     """Answer car sensor requests with the predicted maintenance type and an anomaly status, and log them."""
-    return _score(spark, data_dir, out_dir, CARS).select("request_id", "predicted_type", *_VERDICT)
+    return _score(spark, data_dir, out_dir, CARS, prefer_published).select("request_id", "predicted_type", *_VERDICT)
 
 
-def score_engine_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_engine_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefer_published: bool = False
+) -> DataFrame:
     """Answer engine requests with a fault verdict and the number of sensors out of band, and log them."""
     bands = Bands(read_table(spark, data_dir, "sensor_ranges").where(F.col("sensor_key").isin(*ENGINE.request_fields)))
-    answers = bands.with_counts(_score(spark, data_dir, out_dir, ENGINE))
+    answers = bands.with_counts(_score(spark, data_dir, out_dir, ENGINE, prefer_published))
     return answers.select("request_id", "probability", *_VERDICT, "alert_count", "watch_count")
 
 
-def advise_sensor_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def advise_sensor_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefer_published: bool = False
+) -> DataFrame:
     """Answer car and engine requests, and word each answer as a headline and a recommendation that weigh the
     model's status against the healthy bands."""
     root = Workspace(spark, out_dir).root
-    answers = concurrently(spark, [partial(_score, spark, data_dir, root, profile) for profile in (CARS, ENGINE)])
-    entries = reduce(DataFrame.unionByName, map(log_entries, answers))
+    steps = [partial(_score, spark, data_dir, root, profile, prefer_published) for profile in (CARS, ENGINE)]
+    entries = reduce(DataFrame.unionByName, map(log_entries, concurrently(spark, steps)))
     advice = with_advice(entries, Bands(read_table(spark, data_dir, "sensor_ranges")))
     return advice.select(F.col("log_id").alias("request_id"), "profile_name", "label", "status", "headline", "summary")
 
 
 def intake_service_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, current_year: int = AS_OF.year
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    current_year: int = AS_OF.year,
+    prefer_published: bool = False,
 ) -> DataFrame:
     """Carry each usable service-desk form to a verdict, a confidence in percent and a priced service."""
     workspace = Workspace(spark, out_dir)
@@ -137,7 +158,7 @@ def intake_service_forecast(
     def requests() -> DataFrame:
         return stored_intake_requests(workspace, data_dir, current_year).withColumn("profile_name", F.lit(VEHICLE.name))
 
-    answers = _answer_and_log(workspace, data_dir, VEHICLE, requests, "form_id", "submitted_at")
+    answers = _answer_and_log(workspace, data_dir, VEHICLE, requests, FORM, prefer_published)
     chance = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
     return _with_service_and_reasons(answers, load_prices(spark, data_dir)).select(
         "form_id",

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from axlewatch.functions.times import utc_date
 from axlewatch.profiles import INPUT_FIELDS, PROFILE_NAMES
 from axlewatch.session import by_folder
+from axlewatch.sources.tables import SCHEMAS
 from axlewatch.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 LOG_COLUMNS = ("log_id", "ts", "profile_name", "vin", "inputs", "score", "label", "status")
+# Where an entry came from. Each origin has ids of its own.
+REQUEST, FORM, IMPORT = "request", "form", "import"
 
 
 def profile_folder(profile_name: Column) -> Column:
@@ -41,23 +44,38 @@ class PredictionLog:
     def __init__(self, workspace: Workspace):
         self.table = workspace.table("prediction_log", partition_by=["profile_folder", "log_date"])
 
-    def append(self, entries: DataFrame, token: str = "") -> None:
+    def append(self, entries: DataFrame, token: str = "", origin: str = IMPORT) -> None:
         folders = {"profile_folder": profile_folder(F.col("profile_name")), "log_date": utc_date(F.col("ts"))}
-        self.table.add(by_folder(entries.select(*LOG_COLUMNS).withColumns(folders), *folders), token)
-
-    def try_append(self, entries: DataFrame) -> None:
-        """Append, but only warn on failure: callers get their answers even while the log is down."""
+        placed = entries.select(*LOG_COLUMNS, F.lit(origin).alias("origin")).withColumns(folders)
+        self.table.add(by_folder(placed, *folders), token)
+
+    def append_new(self, entries: DataFrame, origin: str, token: str = "") -> None:
+        """Append the entries whose ids their ``origin`` has not logged yet. The first answer stays on record.
+        Only the ids in the folders of the entries' own profiles and days are read."""
+        if self.table.exists():
+            folders = F.collect_set(profile_folder(F.col("profile_name"))), F.collect_set(utc_date(F.col("ts")))
+            profiles, days = entries.agg(*folders).first()
+            nearby = F.col("profile_folder").isin(profiles) & F.col("log_date").isin(days)
+            logged = self._stored().where(nearby & (F.col("origin") == origin))
+            entries = entries.join(logged.select("log_id"), "log_id", "anti")
+        self.append(entries, token, origin)
+
+    def try_append_new(self, entries: DataFrame, origin: str) -> None:
+        """``append_new``, but only warn on failure: callers get their answers even while the log is down."""
         try:
-            self.append(entries)
+            self.append_new(entries, origin)
         except Exception:
             logger.warning("answers were not logged to %s", self.table.path, exc_info=True)
 
     def read(self) -> DataFrame:
-        """All entries, with their ``log_date``."""
-        return self.table.read().drop("profile_folder")
+        """All entries, with their ``origin`` and ``log_date``."""
+        return self._stored().drop("profile_folder")
+
+    def _stored(self) -> DataFrame:
+        return self.table.read_as(f"{SCHEMAS['prediction_log']}, origin string, profile_folder string, log_date date")
 
     def look_back(self, profile_names: Sequence[str], since: datetime) -> DataFrame:
         """Recent entries, read from the folders of those profiles and days only."""
         folders = [profile_folder(F.lit(name)) for name in profile_names]
         in_reach = F.col("profile_folder").isin(folders) & (F.col("log_date") >= F.lit(since.astimezone(UTC).date()))
-        return look_back(self.table.read().where(in_reach), profile_names, since).drop("profile_folder")
+        return look_back(self._stored().where(in_reach), profile_names, since).drop("profile_folder")

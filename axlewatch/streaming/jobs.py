@@ -7,6 +7,7 @@ and upserts write absolute values, so a batch that is replayed after a stop chan
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from axlewatch.session import concurrently
 from axlewatch.sources.collections import Collections, load_report
 from axlewatch.sources.commits import CommitTable
 from axlewatch.sources.deliveries import csv_documents
-from axlewatch.sources.prediction_log import PredictionLog
+from axlewatch.sources.prediction_log import REQUEST, PredictionLog
 from axlewatch.sources.price_list import load_prices
 from axlewatch.sources.quarantine import accepted
 from axlewatch.sources.registry_store import Registry
@@ -36,6 +37,8 @@ from axlewatch.streaming.runner import STATE_ON_DISK, Pace, run_stream
 
 WINDOW_DAYS = 7
 _SALTS = 256
+_WINDOWS = "profile_name string, window_start timestamp, feature string, n_live bigint, psi double, verdict string"
+_LOADED_FILES = "collection string, modified_at timestamp, inserted_count bigint, rejected_count bigint, pushed boolean"
 
 
 def _log(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -53,13 +56,17 @@ def _first_deliveries(requests: DataFrame) -> DataFrame:
     return requests.select("*", salt).dropDuplicates(["request_id", "salt"]).dropDuplicates(["request_id"]).drop("salt")
 
 
-def stream_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_score_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), prefer_published: bool = False
+) -> DataFrame:
     """Answer requests of all profiles as they arrive, and log each answer once however often it is delivered.
 
-    The models are loaded at the start and stay fixed. Invalid requests are quarantined with a reason.
+    The models are loaded at the start and stay fixed. Invalid requests are quarantined with a reason, and
+    one that a batch job has answered already keeps that answer.
     """
     workspace = Workspace(spark, out_dir)
-    models = concurrently(spark, [partial(serving_model, workspace, data_dir, profile) for profile in PROFILES])
+    fetches = [partial(serving_model, workspace, data_dir, profile, prefer_published) for profile in PROFILES]
+    models = concurrently(spark, fetches)
     screened, log = request_table(workspace, "streamed_requests"), PredictionLog(workspace)
 
     def answer_batch(requests: DataFrame, batch_id: int) -> None:
@@ -72,11 +79,11 @@ def stream_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
             log_entries(answer(valid.where(F.col("profile_folder") == profile.name), model, profile))
             for profile, model in zip(PROFILES, models)
         ]
-        log.append(reduce(DataFrame.unionByName, answers), token)
+        log.append_new(reduce(DataFrame.unionByName, answers), REQUEST, token)
 
     fresh = _first_deliveries(stream_table(spark, data_dir, "score_requests", pace.files_per_batch))
     run_stream(workspace, "score_log", fresh.writeStream.foreachBatch(answer_batch), pace, STATE_ON_DISK)
-    return log.read().select(
+    return log.read().where(F.col("origin") == REQUEST).select(
         F.col("log_id").alias("request_id"), "ts", "profile_name", "vin", "score", "label", "status"
     )
 
@@ -102,27 +109,30 @@ def stream_drift_windows(
 ) -> DataFrame:
     """Keep the drift of seven-day windows, one starting each midnight, up to date.
 
-    The state counts each row once, by day. Windows are summed from those daily counts, and only the ones
-    that hold a changed day are written again. The stream keeps its own training distribution, because the
-    counts would not fit the bins of a later one.
+    The state counts each row once, by day and training bin. Only the windows that hold a changed day are summed
+    again, from the folders of their own days. The stream keeps its own training distribution, because the counts
+    would not fit the bins of a later one.
     """
     workspace = Workspace(spark, out_dir)
     distribution = drift.monitored(ensure_snapshots(Workspace(spark, workspace.path("drift_window_basis")), data_dir))
-    daily = workspace.table("daily_bin_counts", key=["log_date", *drift.CELL])
+    daily = workspace.table("daily_bin_counts", key=["log_date", *drift.CELL], partition_by=["log_date"])
     windows = workspace.table("drift_windows", key=["profile_name", "window_start", "feature"])
     covering = F.explode(F.sequence(F.date_sub("log_date", WINDOW_DAYS - 1), "log_date")).alias("first_day")
 
     def refresh_windows(changed: DataFrame, _: int) -> None:
-        touched = daily.upsert(changed).select("log_date").distinct().select(covering)
-        counts = daily.read().select("*", covering).join(touched, "first_day", "semi")
+        (days,) = daily.upsert(changed.repartition("log_date")).agg(F.collect_set("log_date")).first()
+        first_days = {day - timedelta(back) for day in days for back in range(WINDOW_DAYS)}
+        needed = {first_day + timedelta(ahead) for first_day in first_days for ahead in range(WINDOW_DAYS)}
+        nearby = daily.read(F.col("log_date").isin(needed)).select("*", covering)
+        counts = nearby.where(F.col("first_day").isin(first_days))
         judged = drift.stability(counts, distribution, ["first_day"])
         start = utc_midnight(F.col("first_day")).alias("window_start")
         windows.upsert(judged.select("profile_name", start, "feature", "n_live", "psi", "verdict"))
 
     log = _log(spark, data_dir, pace).withColumn("log_date", utc_date(F.col("ts")))
-    writer = drift.live_counts(log, distribution, ["log_date"]).writeStream.outputMode("update")
+    writer = drift.pooled_live_counts(log, distribution, ["log_date"]).writeStream.outputMode("update")
     run_stream(workspace, "drift_windows", writer.foreachBatch(refresh_windows), pace, STATE_ON_DISK)
-    return windows.read()
+    return windows.read_as(_WINDOWS)
 
 
 def stream_service_costs(
@@ -148,7 +158,7 @@ def stream_service_costs(
     )
     table = workspace.table("service_costs", key=["log_date", "trigger_code"])
     run_stream(workspace, "service_costs", _upserting(totals, table), pace)
-    return table.read()
+    return table.read_as(totals.schema.toNullable().toDDL())
 
 
 def stream_vehicle_status(
@@ -169,7 +179,7 @@ def stream_vehicle_status(
     )
     table = workspace.table("vehicle_status", key=["vin", "profile_name"])
     run_stream(workspace, "vehicle_status", _upserting(statuses, table), pace, STATE_ON_DISK)
-    return table.read()
+    return table.read_as(statuses.schema.toNullable().toDDL())
 
 
 def stream_csv_sync(
@@ -190,7 +200,7 @@ def stream_csv_sync(
 
     arriving = stream_table(spark, data_dir, "stored_files", pace.files_per_batch)
     run_stream(workspace, "csv_sync", arriving.writeStream.foreachBatch(load_batch), pace)
-    return ledger.read().groupBy("collection").agg(
+    return ledger.read_as(_LOADED_FILES).groupBy("collection").agg(
         F.count("*").alias("file_count"),
         F.count_if("pushed").alias("pushed_files"),
         F.sum("inserted_count").alias("inserted_count"),

@@ -4,10 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from axlewatch.learning.classifiers import Linear
+from axlewatch.learning.model import Model
+from axlewatch.learning.serving import serving_model
+from axlewatch.operators.encoding import Encoding
 from axlewatch.plans import insights, insights_sql, intake_sql, scoring, scoring_sql
 from axlewatch.profiles import CARS, ENGINE, VEHICLE
+from axlewatch.sources import storage
 from axlewatch.sources.prediction_log import LOG_COLUMNS, PredictionLog
-from axlewatch.sources.workspace import Workspace
+from axlewatch.sources.workspace import MANIFEST, Workspace
 from tests.support import cleaned_records, logistic_weights, read_arrow, robustly_scaled, run_sql, write_tables
 
 
@@ -105,3 +110,39 @@ def test_top_impacts_are_the_first_five_to_four_decimals(spark, awkward_tables):
     assert list(shown.feature) == list(expected.feature)
     assert shown.strength.values == pytest.approx(expected.contribution.values, abs=5.1e-5)
     assert list(shown.direction == "+") == list(expected.contribution >= 0)
+
+
+def logistic_margins(records, requests, profile, is_member):
+    """The margins of a logistic fit on the records' scaled numbers and on indicators of their common texts."""
+
+    def encoded(rows):
+        numbers = robustly_scaled(*(table[list(profile.numeric)].values.astype(float) for table in (rows, records)))
+        flags = [rows[name] == text for name in profile.categorical for text in records[name].value_counts().index[:6]]
+        return np.column_stack([numbers, *flags, np.ones(len(rows))])
+
+    return encoded(requests) @ logistic_weights(encoded(records)[:, :-1], is_member.values)
+
+
+def test_vehicle_and_car_answers_agree_with_logistic_fits(spark, tables, out_dir):
+    records = cleaned_records(tables, VEHICLE)
+    forms = pd.DataFrame(run_sql(intake_sql.INTAKE_REQUESTS, tables)).set_index("form_id").sort_index()
+    requests = valid_requests(tables, VEHICLE)
+    for job, asked in ((scoring.score_vehicle_requests, requests), (scoring.intake_service_forecast, forms)):
+        margins = pd.Series(logistic_margins(records, asked, VEHICLE, records.need_maintenance == 1), asked.index)
+        assert answers_of(job(spark, tables, out_dir)).probability.rank().corr(margins.rank()) > 0.7
+
+    records, asked = cleaned_records(tables, CARS), valid_requests(tables, CARS)
+    types = records.maintenance_type
+    likeliest = pd.DataFrame({name: logistic_margins(records, asked, CARS, types == name) for name in set(types)})
+    answers = answers_of(scoring.score_car_requests(spark, tables, out_dir))
+    assert (answers.predicted_type.values == likeliest.idxmax(axis=1)).mean() > 0.7
+
+
+def test_the_newest_saved_model_answers_unless_the_published_one_is_preferred(spark, small_tables, out_dir):
+    workspace = Workspace(spark, out_dir)
+    release = workspace.release_for(workspace.start_run("cars"))
+    for name, run in (("published", release), ("newest", workspace.start_run("cars"))):
+        Model(Encoding(), [name], Linear([[]], [0.0])).save(spark, run)
+    storage.write_json(spark, release.artifact(MANIFEST), {})
+    served = [serving_model(workspace, small_tables, CARS, prefer).classes for prefer in (False, True)]
+    assert served == [["newest"], ["published"]]

@@ -7,15 +7,17 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from axlewatch.cli import available_jobs
 from axlewatch.plans import scoring, scoring_sql
 from axlewatch.profiles import COLLECTIONS
 from axlewatch.sources.collections import Collections
 from axlewatch.sources.commits import CommitTable
+from axlewatch.sources.prediction_log import PredictionLog
 from axlewatch.sources.quarantine import accepted, quarantined
 from axlewatch.sources.workspace import Workspace
 from axlewatch.streaming import jobs, jobs_sql
 from axlewatch.streaming.runner import Pace
-from tests.support import assert_same_rows, read_arrow, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, read_arrow, rows_of, run_sql, utc, write_tables
 
 
 def run_in_pieces(spark, job, source_dir, streamed, tmp_path, monkeypatch, stop_after=None):
@@ -98,3 +100,43 @@ def test_each_request_is_answered_once_and_as_in_batch(spark, small_tables, tmp_
         sorted(row.request_id for row in quarantined(workspace.table("streamed_requests").read()).collect())
         == sorted(invalid)
     )
+
+
+def test_batch_scoring_forms_and_the_stream_share_one_log(spark, small_tables, out_dir):
+    vehicles = [scoring.score_vehicle_requests(spark, small_tables, out_dir).count() for _ in range(2)]
+    forms, log = scoring.intake_service_forecast(spark, small_tables, out_dir), PredictionLog(Workspace(spark, out_dir))
+    assert dict(log.read().groupBy("origin").count().collect()) == {"request": vehicles[1], "form": forms.count()}
+    streamed = [row.request_id for row in jobs.stream_score_log(spark, small_tables, out_dir).collect()]
+    assert sorted(streamed) == sorted(row["request_id"] for row in run_sql(scoring_sql.TYPED_REQUESTS, small_tables))
+
+
+def test_unseen_categories_share_a_count_and_a_batch_reads_only_nearby_days(
+    spark, small_tables, tmp_path, out_dir, monkeypatch
+):
+    def entries(days):
+        return [
+            {"log_id": row, "ts": utc(2026, 1, day), "profile_name": "cars", "inputs": {"maintenance_type": f"?{row}"}}
+            for row, day in enumerate(days)
+        ]
+
+    records = {name: read_arrow(small_tables, name) for name in COLLECTIONS}
+    data_dir = write_tables(tmp_path / "data", prediction_log=entries(range(1, 31)), **records)
+    jobs.stream_drift_windows(spark, data_dir, out_dir)
+    write_tables(data_dir, prediction_log=entries([15] * 5_000))
+
+    reads, read = [], CommitTable.read
+    monkeypatch.setattr(CommitTable, "read", lambda *given: reads.append(read(*given)) or reads[-1])
+    monkeypatch.setattr("axlewatch.operators.drift.BROADCAST_BYTES", 0)
+    windows = jobs.stream_drift_windows(spark, data_dir, out_dir)
+    assert reads[0].select("log_date").distinct().count() == 13
+    assert Workspace(spark, out_dir).table("daily_bin_counts").read().count() == 30 * 4
+    assert windows.where("n_live = 5007").count() == 7
+
+
+def test_streams_give_empty_results_before_any_file_arrives(spark, small_tables, tmp_path, out_dir):
+    fixed = {name: read_arrow(small_tables, name) for name in (*COLLECTIONS, "repair_costs", "sensor_ranges")}
+    data_dir = write_tables(tmp_path / "data", **fixed)
+    for name in ("prediction_log", "score_requests", "stored_files", "registry_docs"):
+        Path(data_dir, f"{name}.parquet").mkdir()
+    streams = [job for name, job in available_jobs().items() if name.startswith("stream_")]
+    assert [job(spark, data_dir, out_dir).count() for job in streams] == [0] * 7
