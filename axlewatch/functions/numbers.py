@@ -49,7 +49,13 @@ def parse_int(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), whole(text.try_cast("double")))
 
 
-PARSERS: dict[str, Callable[[Column], Column]] = {"int": parse_int, "double": parse_double}
+def parse_bigint(text: Column) -> Column:
+    """A decimal of whole value that fits 64 bits. It is read exactly, which a double could not do."""
+    number = text.try_cast("decimal(38,18)")
+    return F.when(text.rlike(_DECIMAL) & (number % 1 == 0), number.try_cast("bigint"))
+
+
+PARSERS: dict[str, Callable[[Column], Column]] = {"int": parse_int, "bigint": parse_bigint, "double": parse_double}
 
 
 def with_thousands(number: Column) -> Column:

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions import json_text
+from axlewatch.functions.numbers import PARSERS
 from axlewatch.operators import validation
 from axlewatch.profiles import COLLECTIONS, PROFILES, VEHICLE, Profile
 from axlewatch.session import concurrently, on_all_cores
 from axlewatch.sources import deliveries
 from axlewatch.sources.collections import Collections, load_report
+from axlewatch.sources.feature_store import (
+    CSV,
+    describe_deliveries,
+    feature_store,
+    rows_of_deliveries,
+    rows_of_file,
+    stored_records,
+)
 from axlewatch.sources.quarantine import AREA, accepted, with_area
 from axlewatch.sources.tables import read_table
 from axlewatch.sources.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
-MAX_EXPORT_COLUMNS = 5_000
+_TABLES_AT_ONCE = 32
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +67,32 @@ def ingest_feature_store(
     The store has a folder per collection, in which a batch's rows lie together. A delivery that comes
     again replaces its earlier copy.
     """
-    store = Workspace(spark, out_dir).table("feature_store", key=["collection", "batch"], partition_by=["collection"])
-    stored = store.upsert(deliveries.delivery_rows(read_table(spark, data_dir, "stored_files"), collections))
-    names = F.when(F.col("source") == "csv", F.col("header")).otherwise(F.map_keys("document"))
-    return (
-        stored.groupBy("batch", "collection", "source", names.alias("names"))
-        .agg(F.count("document").alias("row_count"))
-        .groupBy("batch", "collection", "source")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("column_names"),
-        )
-    )
+    rows = rows_of_deliveries(read_table(spark, data_dir, "stored_files"), collections)
+    described = describe_deliveries(feature_store(Workspace(spark, out_dir)).upsert(rows))
+    names = F.sort_array(F.array_distinct("header")).alias("column_names")
+    return described.select("batch", "collection", "source", "row_count", names)
+
+
+def ingest_file(
+    workspace: Workspace,
+    collection: str,
+    batch: str,
+    columns: Mapping[str, str],
+    csv_path: str | None = None,
+    export_path: str | None = None,
+) -> DataFrame:
+    """Put one delivery of any size into the feature store, from its CSV file or, if that is missing or empty, from
+    its document export. Return its ``source`` and its records as read back, in the declared ``columns``.
+
+    A CSV file can only spell a missing value, so there the usual spellings become null. An export's text stays.
+    """
+    stored = feature_store(workspace).upsert(rows_of_file(workspace.spark, collection, batch, csv_path, export_path))
+    cells = F.col("cells")
+    typed = [
+        column if kind in PARSERS else F.when(F.col("source") == CSV, column).otherwise(cells[name]).alias(name)
+        for (name, kind), column in zip(columns.items(), deliveries.declared_columns(cells, columns))
+    ]
+    return stored_records(stored).select("source", *typed)
 
 
 def validate_source_files(
@@ -93,7 +113,8 @@ def resolve_target_and_features(
     spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
     """Name the target and the model inputs of each delivered file, also where its header is restyled."""
-    return validation.resolve_columns(_csv_files(spark, data_dir, profiles), profiles)
+    resolved = validation.resolve_columns(_csv_files(spark, data_dir, profiles).where(F.size("header") > 0), profiles)
+    return resolved.select("file_path", "target_column", "matched_by", "features")
 
 
 def read_csv_typed(
@@ -123,7 +144,7 @@ def read_document_exports(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Turn the document exports into a table per collection, and describe the fields that they have.
 
     The documents are stored as maps first, with malformed lines in quarantine. Each collection then gets a
-    table with one column per field, unless there are more fields than tables can sensibly have.
+    table with one column per field, however many there are.
     """
     workspace = Workspace(spark, out_dir)
     described = F.transform_values(
@@ -136,19 +157,14 @@ def read_document_exports(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     report = workspace.table("export_fields").replace(_describe_fields(documents))
 
-    fields = report.limit(MAX_EXPORT_COLUMNS + 1).collect()
-    if len(fields) > MAX_EXPORT_COLUMNS:
-        logger.warning("the exports have over %d fields, so their documents stay maps", MAX_EXPORT_COLUMNS)
-        return report
-    kinds: dict[str, dict[str, str]] = defaultdict(dict)
-    for row in sorted(fields):
-        kinds[row.collection][row.field] = row.value_kind
-
-    def write_columns(collection: str) -> None:
-        rows = documents.where(F.col("collection") == collection).select(_field_columns(kinds[collection]))
+    def write_columns(collection: str, kinds: Sequence[tuple[str, str]]) -> None:
+        rows = _with_field_columns(documents.where(F.col("collection") == collection), dict(kinds))
         workspace.table(f"exports/of_{quote(collection, safe='')}").replace(rows)
 
-    concurrently(spark, [partial(write_columns, collection) for collection in kinds])
+    # Each of these rows is the schema of one table, and only a few are held at a time.
+    schemas = report.groupBy("collection").agg(F.sort_array(F.collect_list(F.struct("field", "value_kind"))))
+    for some in batched(schemas.toLocalIterator(), _TABLES_AT_ONCE):
+        concurrently(spark, [partial(write_columns, *schema) for schema in some])
     return report
 
 
@@ -177,14 +193,17 @@ def _describe_fields(documents: DataFrame) -> DataFrame:
     )
 
 
-def _field_columns(kinds: Mapping[str, str]) -> list[Column]:
-    """A column per field. Spark does not tell names apart by case, so such twins get a suffix."""
-    columns, taken = [], {"", "commit"}
+def _with_field_columns(documents: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """A column per field. Spark does not tell names apart by case, so such twins get a suffix.
+
+    The columns are stated as SQL, which reaches the JVM in one call each, with the field's name in hexadecimal.
+    """
+    names, values, taken = [], [], {"", "commit"}
     for field, kind in kinds.items():
-        name = field
+        name, text = field, f"fields[string(X'{field.encode().hex()}')].text"
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        text = F.col("fields")[field]["text"]
-        columns.append((text.try_cast("double") if kind == "number" else text).alias(name))
-    return columns
+        names.append(name)
+        values.append(f"try_cast({text} AS double)" if kind == "number" else text)
+    return documents.selectExpr(*values).toDF(*names)

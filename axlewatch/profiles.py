@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
@@ -34,7 +35,9 @@ class Profile:
     """A record collection, the model learned from it and the requests that the model answers.
 
     ``columns`` and ``request_fields`` map names to ``int``, ``double``, ``string`` or ``date``.
-    ``target_headers`` are the spellings under which delivered files may name the target, best first.
+    ``target`` names one of the ``columns``, in any case and with any punctuation.
+    ``target_headers`` are the spellings under which delivered files may name the target, best first. With
+    ``renames_target`` a delivery's column that is found by them gets the declared name before it is validated.
     ``other_labels`` are optional outcome columns that must never become features.
     ``statuses`` word the answers for label 0 and label 1.
     ``screen_features_on`` names the rows by which features that tell nothing about the target are dropped.
@@ -55,6 +58,14 @@ class Profile:
     screen_features_on: Literal["all", "train"] | None = None
     cap_outliers: bool = False
     oversample: bool = False
+    renames_target: bool = False
+
+    def __post_init__(self) -> None:
+        if self.target not in self.columns:
+            declared = {_plain(name): name for name in self.columns}
+            if _plain(self.target) not in declared:
+                raise ValueError(f"the target {self.target!r} of profile {self.name} is none of its columns")
+            object.__setattr__(self, "target", declared[_plain(self.target)])
 
     @property
     def categorical(self) -> list[str]:
@@ -85,6 +96,10 @@ class Profile:
         return [name for name, kind in self.columns.items() if not is_number(kind)]
 
 
+def _plain(name: str) -> str:
+    return re.sub(r"[\W_]", "", name.lower())
+
+
 def is_number(kind: str) -> bool:
     return kind in ("int", "double")
 
@@ -145,6 +160,7 @@ VEHICLE = Profile(
     screen_features_on="all",
     cap_outliers=True,
     oversample=True,
+    renames_target=True,
 )
 
 _CAR_SENSORS = ("engine_temperature", "brake_pad_thickness", "tire_pressure")

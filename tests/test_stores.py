@@ -1,5 +1,6 @@
 """What jobs leave in the workspace, and what happens when they run again or stop halfway."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -233,3 +234,33 @@ def test_built_in_prices_stand_in_for_a_useless_price_list(spark, small_tables,
     # A made-up corrupt file.
     Path(data_dir, "repair_costs.parquet").write_text("not Parquet")
     assert load_prices(spark, data_dir) == BUILT_IN_PRICES
+
+
+def test_small_upserts_are_folded_without_rewriting_or_shuffling_the_base(spark, workspace, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_LAYERS", 3)
+    table = workspace.table("totals", key=["name"])
+    base = table.upsert(spark.range(20_000).selectExpr("string(id) AS name", "0 AS amount"))
+    for amount, name in enumerate("12131", 1):
+        table.upsert(pairs(spark, (name, amount)))
+    rows = table.read()
+    assert contents(rows.where("amount > 0")) == [("1", 5), ("2", 2), ("3", 4)] and len(rows.collect()) == 20_000
+    assert set(base.inputFiles()) < set(rows.inputFiles()) and len(table.superseded()) == 6
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_empty_record_table_has_no_distribution_until_records_arrive(spark, workspace, small_tables, tmp_path):
+    log = read_arrow(small_tables, "prediction_log")
+    data_dir = write_tables(tmp_path / "data", car_records=[], prediction_log=log)
+    assert monitoring.drift_report(spark, data_dir, workspace.root, profile_names=["cars"]).isEmpty()
+    assert workspace.table("drift_reports").read().first().error == monitoring.NO_DISTRIBUTION
+    write_tables(data_dir, car_records=read_arrow(small_tables, "car_records"))
+    assert monitoring.drift_report(spark, data_dir, workspace.root, profile_names=["cars"]).count() == 4
+
+
+def test_a_very_wide_export_gets_its_table_like_any_other(spark, workspace, tmp_path):
+    texts = {"wide": json.dumps({f"f'{number}": number for number in range(5_001)}), "narrow": '{"a": "b"}'}
+    files = [(f"data/1/{name}.jsonl", utc(2026, 1, 1), text) for name, text in texts.items()]
+    ingestion.read_document_exports(spark, write_tables(tmp_path / "data", stored_files=files), workspace.root)
+    wide = workspace.table("exports/of_wide").read()
+    assert len(wide.columns) == 5_001 and contents(wide.select("f'5000")) == [(5_000,)]
+    assert contents(workspace.table("exports/of_narrow").read()) == [("b",)]
