@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlewatch import plans
 from axlewatch.functions.times import parse_window
+from axlewatch.learning.families import MAX_TRAIN_ROWS, bounded_baselines
 from axlewatch.learning.release import expired_folders
 from axlewatch.learning.search import SearchOptions
 from axlewatch.learning.training import TrainingOptions
 from axlewatch.operators.registry import model_info
-from axlewatch.plans.ingestion import sync_csv_collections
+from axlewatch.plans.ingestion import ingest_file, sync_csv_collections
 from axlewatch.plans.monitoring import report_drift
-from axlewatch.plans.training import retrain_all_profiles
-from axlewatch.profiles import COLLECTIONS, PROFILE_NAMES, PROFILES, profiles_from_json
+from axlewatch.plans.training import retrain_all_profiles, train_from_deliveries
+from axlewatch.profiles import COLLECTIONS, PROFILE_NAMES, PROFILES, profiles_from_json, select_profiles
 from axlewatch.session import build_session
 from axlewatch.sources import storage
 from axlewatch.sources.file_tree import read_text_files
@@ -55,7 +56,13 @@ def _instant(text: str) -> datetime:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = available_jobs()[args.job]
-    offered = {"out_dir": args.out, "pace": Pace(interval=args.every), "now": args.now, "current_year": args.now.year}
+    offered = {
+        "out_dir": args.out,
+        "pace": Pace(interval=args.every),
+        "now": args.now,
+        "current_year": args.now.year,
+        "prefer_published": args.published,
+    }
     taken = inspect.signature(job).parameters
     return job(spark, args.data, **{name: value for name, value in offered.items() if name in taken})
 
@@ -64,13 +71,22 @@ def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
     read_text_files(spark, args.folder).write.parquet(table_path(args.data, "stored_files"))
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    (profile,) = select_profiles([args.profile])
+    workspace = Workspace(spark, args.out)
+    return ingest_file(workspace, profile.collection, args.batch, profile.columns, args.csv, args.export)
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return sync_csv_collections(spark, args.data, args.out, args.allow, args.preview)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     profiles = profiles_from_json(storage.read_text(spark, args.config)) if args.config else PROFILES
-    options = TrainingOptions(SearchOptions(args.trials, args.folds, adaptive=args.adaptive))
+    search = SearchOptions(args.trials, args.folds, adaptive=args.adaptive, max_train_rows=args.max_train_rows)
+    options = TrainingOptions(search, bounded_baselines(args.max_train_rows))
+    if args.deliveries:
+        return train_from_deliveries(spark, args.data, args.out, options, select_profiles(args.profiles, profiles))
     return retrain_all_profiles(spark, args.data, args.out, options, args.profiles, args.refresh, profiles)
 
 
@@ -120,18 +136,28 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run any job by name", data=True, out=False)
     run.add_argument("job", choices=sorted(available_jobs()), metavar="JOB")
     run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, such as '1 minute'")
+    run.add_argument("--published", action="store_true", help="score with the published model, not the newest")
     present(run)
 
     importer = command("import-files", _import_files, "make the stored_files table from a folder tree", data=True)
     importer.add_argument("folder")
 
+    ingest = command("ingest", _ingest, "put a CSV file or an export of any size into the feature store", out=True)
+    ingest.add_argument("profile", choices=PROFILE_NAMES)
+    ingest.add_argument("batch", help="the name of this delivery; an earlier one of that name is replaced")
+    ingest.add_argument("--csv", metavar="FILE")
+    ingest.add_argument("--export", metavar="FILE", help="JSON lines, read if the CSV file is missing or empty")
+
     sync = command("sync", _sync, "load delivered CSV files into their collections", data=True, out=True)
     sync.add_argument("--allow", nargs="*", default=COLLECTIONS, help="file stems to load; none means all")
     sync.add_argument("--preview", action="store_true", help="report without writing")
 
     train = command("train", _train, "train, compare and publish models", data=True, out=True)
     train.add_argument("profiles", nargs="*", help="all by default")
-    train.add_argument("--refresh", action="store_true", help="load the delivered CSV files first")
+    records = train.add_mutually_exclusive_group()
+    records.add_argument("--refresh", action="store_true", help="load the delivered CSV files first")
+    records.add_argument("--deliveries", action="store_true", help="learn from the feature store, not the tables")
+    train.add_argument("--max-train-rows", type=int, default=MAX_TRAIN_ROWS, help="the rows that trees are fitted on")
     train.add_argument("--trials", type=int, default=SearchOptions.trials)
     train.add_argument("--folds", type=int, default=SearchOptions.folds)
     train.add_argument("--adaptive", action="store_true", help="propose trials from the scores of earlier ones")

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.core import constant
+from axlewatch.functions.numbers import clamp
 from axlewatch.learning.kernels import KernelMap
 from axlewatch.session import concurrently
 
 SCORES = "class_scores"
+# Beyond this a chance would underflow to zero.
+_MAX_LOG_ODDS = 700.0
 
 
 class Classifier(Protocol):
@@ -34,9 +37,13 @@ def best_class(scores: Column) -> Column:
 
 def classify(rows: DataFrame, classifier: Classifier) -> DataFrame:
     """Add ``class_scores``, which sum to 1, and the number of the best class as ``prediction``."""
+    return weigh_evidence(classifier.with_evidence(rows))
+
+
+def weigh_evidence(rows: DataFrame) -> DataFrame:
+    """Replace ``evidence`` by ``class_scores`` and ``prediction``."""
     return (
-        classifier.with_evidence(rows)
-        .withColumn("total_evidence", F.aggregate("evidence", F.lit(0.0), lambda total, part: total + part))
+        rows.withColumn("total_evidence", F.aggregate("evidence", F.lit(0.0), lambda total, part: total + part))
         .withColumn(SCORES, F.transform("evidence", lambda part: part / F.col("total_evidence")))
         .withColumn("prediction", best_class(F.col(SCORES)))
         .drop("evidence", "total_evidence")
@@ -113,37 +120,46 @@ def dot(features: Column, weights: Sequence[float]) -> Column:
 class Linear:
     """One margin per class, linear in the features or in their kernel map.
 
-    The softmax of the margins is a probability for a logistic fit; for a support vector machine it only
-    keeps their order.
+    The softmax of the margins is a probability for a logistic fit. A support vector machine needs ``curves``
+    for that: the ``A`` and ``B`` of 1 / (1 + exp(A * margin + B)) for each class, or ``None`` if it never saw it.
     """
 
     weights: Sequence[Sequence[float]]
     intercepts: Sequence[float]
     kernel: KernelMap | None = None
+    curves: Sequence[Sequence[float] | None] | None = None
 
     @classmethod
-    def two_class(cls, weights: Sequence[float], intercept: float, kernel: KernelMap | None = None) -> Linear:
-        return cls([[0.0] * len(weights), list(weights)], [0.0, intercept], kernel)
+    def two_class(cls, weights: Sequence[float], intercept: float) -> Linear:
+        return cls([[0.0] * len(weights), list(weights)], [0.0, intercept])
 
-    def with_evidence(self, rows: DataFrame) -> DataFrame:
+    def with_margins(self, rows: DataFrame) -> DataFrame:
         features = F.col("features")
         if self.kernel:
             products = self.kernel.followed_by(self.weights).apply(features)
         else:
             products = F.array(*[dot(features, row) if any(row) else F.lit(0.0) for row in self.weights])
         intercepts = constant(list(self.intercepts), "array<double>")
-        return (
-            rows.withColumn("margins", F.zip_with(products, intercepts, lambda product, intercept: product + intercept))
-            .withColumn("evidence", F.transform("margins", lambda margin: F.exp(margin - F.array_max("margins"))))
-            .drop("margins")
-        )
+        return rows.withColumn("margins", F.zip_with(products, intercepts, lambda product, shift: product + shift))
+
+    def evidence_from(self, margins: Column) -> Column:
+        if not self.curves:
+            return F.transform(margins, lambda margin: F.exp(margin - F.array_max(margins)))
+
+        def on_curve(margin: Column, curve: Column) -> Column:
+            return F.zeroifnull(1 / (1 + F.exp(clamp(curve[0] * margin + curve[1], -_MAX_LOG_ODDS, _MAX_LOG_ODDS))))
+
+        return F.zip_with(margins, constant(self.curves, "array<array<double>>"), on_curve)
+
+    def with_evidence(self, rows: DataFrame) -> DataFrame:
+        return self.with_margins(rows).withColumn("evidence", self.evidence_from(F.col("margins"))).drop("margins")
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         return asdict(self)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: Mapping[str, Any]) -> Linear:
-        return cls(state["weights"], state["intercepts"], state["kernel"] and KernelMap(**state["kernel"]))
+        return cls(**{**state, "kernel": state["kernel"] and KernelMap(**state["kernel"])})
 
 
 KINDS = {kind.__name__: kind for kind in (Forest, Boosted, Linear)}

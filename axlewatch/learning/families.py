@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import threading
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.ml.classification import (
@@ -23,15 +25,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.learning.classifiers import Boosted, Classifier, Forest, Linear, asking_for
-from axlewatch.learning.kernels import KernelMap
+from axlewatch.learning.kernels import LANDMARKS, KernelMap
 from axlewatch.learning.preparation import Examples
+from axlewatch.operators.sampling import class_sizes, stratified_sample, with_fold
 from axlewatch.profiles import SEED
 from axlewatch.session import concurrently, pin
 
-MAX_CONCURRENT_GROVES = 6
+logger = logging.getLogger(__name__)
+
+# Trees grow with the rows that they learn from, and Spark ML holds and broadcasts them whole. So forests and
+# boosted trees are fitted on a stratified sample of at most this many rows. All rows are still predicted.
+MAX_TRAIN_ROWS = 100_000
+# Trees per fit. A search has many forests to grow at once; a lone forest is cut finer to occupy the cores.
+GROVE_TREES, _LONE_GROVE_TREES = 200, 50
+MAX_CONCURRENT_GROVES = 8
 _MIN_PARTITION_ROWS = 20_000
+_MAX_SMALL_PARTITIONS = 16
 _MAX_PARTITION_VALUES = 8 * 2**20
-_MIN_GROVE_TREES = 25
 
 # Each fit caches its own binned copy of the rows, so only so many may run at a time.
 _grove_slots = threading.BoundedSemaphore(MAX_CONCURRENT_GROVES)
@@ -41,8 +51,8 @@ _grove_slots = threading.BoundedSemaphore(MAX_CONCURRENT_GROVES)
 class TrainingSet:
     """Examples laid out for iterative fits.
 
-    Every pass of a fit pays a price per partition, so their number follows the size of the data. Rows are
-    placed and ordered by id, which makes seeded fits repeatable, and are checkpointed.
+    Every pass of a fit pays a price per partition, so their number follows the size of the data alone. Rows
+    are placed and ordered by id, so a seeded fit is the same on any cluster, and are checkpointed.
     """
 
     rows: DataFrame
@@ -50,14 +60,41 @@ class TrainingSet:
     class_count: int
     width: int
     partitions: int
+    _samples: dict[int, TrainingSet] = field(default_factory=dict, repr=False)
+    _sampling: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
     def of(cls, examples: Examples) -> TrainingSet:
-        size, width = sum(examples.sizes.values()), len(examples.encoding.feature_names)
-        cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(cores, math.ceil(size / _MIN_PARTITION_ROWS)), size * width // _MAX_PARTITION_VALUES)
-        rows = examples.rows.select("id", "label", "features").repartition(partitions, "id").sortWithinPartitions("id")
-        return cls(pin(rows), examples.sizes, max(len(examples.classes), 2), width, partitions)
+        class_count, width = max(len(examples.classes), 2), len(examples.encoding.feature_names)
+        return cls._laid_out(examples.rows, examples.sizes, class_count, width)
+
+    @classmethod
+    def _laid_out(cls, rows: DataFrame, sizes: Mapping[int, int], class_count: int, width: int) -> TrainingSet:
+        size = sum(sizes.values())
+        small = min(math.ceil(size / _MIN_PARTITION_ROWS), _MAX_SMALL_PARTITIONS)
+        partitions = max(1, small, size * width // _MAX_PARTITION_VALUES)
+        rows = rows.select("id", "label", "features").repartition(partitions, "id").sortWithinPartitions("id")
+        return cls(pin(rows), sizes, class_count, width, partitions)
+
+    def at_most(self, count: int) -> TrainingSet:
+        """These rows or, if they are more than ``count``, a sample in class proportion. It is drawn once."""
+        if self.size <= count:
+            return self
+        with self._sampling:
+            if count not in self._samples:
+                sample, sizes = stratified_sample(self.rows, "id", self.sizes, count)
+                self._samples[count] = self._laid_out(sample, sizes, self.class_count, self.width)
+            return self._samples[count]
+
+    def folds(self, count: int) -> list[tuple[TrainingSet, DataFrame]]:
+        """For each of ``count`` stratified folds, the other folds to learn from and its own rows."""
+        dealt = with_fold(self.rows, "id", self.sizes, count)
+
+        def sides(fold: int) -> tuple[TrainingSet, DataFrame]:
+            others, own = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+            return self._laid_out(others, class_sizes(others), self.class_count, self.width), pin(own.drop("fold"))
+
+        return concurrently(self.rows.sparkSession, [partial(sides, fold) for fold in range(count)])
 
     @property
     def size(self) -> int:
@@ -144,13 +181,13 @@ class ForestSettings:
     max_depth: int = 14
     min_leaf: int = 3
     feature_rule: str = "sqrt"
+    max_train_rows: int = MAX_TRAIN_ROWS
 
     def learn(self, data: TrainingSet) -> Forest:
         """Trees are independent, so data too small to occupy the cluster grows several groves at once."""
-        groves = max(1, min(data.concurrency, self.trees // _MIN_GROVE_TREES))
-        cuts = [self.trees * index // groves for index in range(groves + 1)]
-        steps = [partial(self.grow, data, first, end) for first, end in zip(cuts, cuts[1:])]
-        return Forest(concurrently(data.rows.sparkSession, steps))
+        cuts = [*range(0, self.trees, _LONE_GROVE_TREES), self.trees]
+        steps = [partial(self.grow, data, first, end) for first, end in pairwise(cuts)]
+        return Forest(concurrently(data.rows.sparkSession, steps, data.concurrency))
 
     def grow(self, data: TrainingSet, first_tree: int, end_tree: int) -> RandomForestClassificationModel:
         """The trees from number ``first_tree`` up to ``end_tree`` of a forest of this shape."""
@@ -165,12 +202,15 @@ class ForestSettings:
             seed=SEED + (first_tree << 32),
         )
         with _grove_slots:
-            return estimator.fit(_as_given(data))
+            return estimator.fit(_as_given(data.at_most(self.max_train_rows)))
 
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """Minimises half the squared weights plus ``c`` times the summed hinge loss, each class against the rest."""
+    """Minimises half the squared weights plus ``c`` times the summed hinge loss, each class against the rest.
+
+    A kernel is approximated from so many ``landmarks``. A fit that runs out of iterations logs a warning.
+    """
 
     name: ClassVar[str] = "svm"
     family: ClassVar[str] = "kernel-svm"
@@ -181,16 +221,18 @@ class SvmSettings:
     degree: int | None = None
     max_iterations: int = 100
     tolerance: float = 1e-3
+    landmarks: int = LANDMARKS
 
     def learn(self, data: TrainingSet) -> Linear:
         kernel, mapped, width = None, F.col("features"), data.width
         if self.kernel != "linear":
-            kernel = KernelMap.fit(data.rows, self.kernel, self.gamma_rule, self.degree)
+            kernel = KernelMap.fit(data.rows, self.kernel, self.gamma_rule, self.degree, self.landmarks)
             mapped, width = kernel.apply(mapped), kernel.width
         if data.class_count == 2:
             rows = data.rows.select(_nominal(F.col("label"), 2), _vector(mapped, width))
             model = self._solve(rows, data.size, intercept=True)
-            return Linear.two_class(model.coefficients.toArray().tolist(), model.intercept, kernel)
+            slopes = model.coefficients.toArray()
+            return Linear([(-slopes).tolist(), slopes.tolist()], [-model.intercept, model.intercept], kernel)
 
         block = width + 1
         rows = _one_block_per_class(data, F.array_append(mapped, 1.0), block)
@@ -199,7 +241,7 @@ class SvmSettings:
         return Linear(blocks[:, :-1].tolist(), blocks[:, -1].tolist(), kernel)
 
     def _solve(self, rows: DataFrame, size: int, intercept: bool) -> LinearSVCModel:
-        return LinearSVC(
+        model = LinearSVC(
             featuresCol="vector",
             regParam=1 / (self.c * size),
             maxIter=self.max_iterations,
@@ -207,6 +249,9 @@ class SvmSettings:
             fitIntercept=intercept,
             standardization=False,
         ).fit(rows)
+        if model.summary().totalIterations >= self.max_iterations:
+            logger.warning("%s has not converged; raise max_iterations", self)
+        return model
 
 
 @dataclass(frozen=True)
@@ -220,8 +265,10 @@ class BoostingSettings:
     max_depth: int = 6
     learning_rate: float = 0.08
     subsample: float = 0.9
+    max_train_rows: int = MAX_TRAIN_ROWS
 
     def learn(self, data: TrainingSet) -> Boosted:
+        data = data.at_most(self.max_train_rows)
         rows = _as_given(data)
         if data.class_count > 2:
             questions = asking_for(F.col("features"), F.col("class_no"), data.class_count)
@@ -240,7 +287,14 @@ class BoostingSettings:
 
 Settings = LogisticSettings | ForestSettings | SvmSettings | BoostingSettings
 
-BASELINES = (LogisticSettings(), ForestSettings(), SvmSettings(), BoostingSettings())
+
+def bounded_baselines(max_train_rows: int) -> tuple[Settings, ...]:
+    """One model of each family at its default settings."""
+    forest, boosting = (family(max_train_rows=max_train_rows) for family in (ForestSettings, BoostingSettings))
+    return LogisticSettings(), forest, SvmSettings(), boosting
+
+
+BASELINES = bounded_baselines(MAX_TRAIN_ROWS)
 
 
 def fit(settings: Settings, data: TrainingSet) -> Classifier:

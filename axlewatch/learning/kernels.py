@@ -32,10 +32,12 @@ class KernelMap:
     projection: Sequence[Sequence[float]] = ()
 
     @classmethod
-    def fit(cls, points: DataFrame, kernel: str, gamma_rule: str, degree: int | None) -> KernelMap:
-        """Draw the landmarks from ``id`` and ``features``. Under the rule ``auto`` gamma is one over the number
-        of features; ``scale`` also divides by the variance of all their values."""
-        drawn = points.orderBy(F.xxhash64(F.lit(SEED), "id")).limit(LANDMARKS).collect()
+    def fit(
+        cls, points: DataFrame, kernel: str, gamma_rule: str, degree: int | None, count: int = LANDMARKS
+    ) -> KernelMap:
+        """Draw ``count`` landmarks from ``id`` and ``features``. Under the rule ``auto`` gamma is one over the
+        number of features; ``scale`` also divides by the variance of all their values."""
+        drawn = points.orderBy(F.xxhash64(F.lit(SEED), "id")).limit(count).collect()
         landmarks = [row.features for row in drawn]
         gamma = 1 / len(landmarks[0])
         if gamma_rule == "scale":

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.core import strings
+from axlewatch.learning.calibration import fit_calibrated
 from axlewatch.learning.classifiers import KINDS, Classifier, classify
-from axlewatch.learning.families import Settings, TrainingSet, fit
+from axlewatch.learning.families import Settings, SvmSettings, TrainingSet, fit
 from axlewatch.learning.preparation import Examples
 from axlewatch.operators.encoding import Encoding
 from axlewatch.sources import storage
@@ -29,8 +30,12 @@ class Model:
 
     @classmethod
     def train(cls, settings: Settings, examples: Examples, data: TrainingSet | None = None) -> Model:
-        """Fit on ``examples``. Models that learn from the same examples can share their ``data``."""
-        return cls(examples.encoding, examples.classes, fit(settings, data or TrainingSet.of(examples)))
+        """Fit on ``examples``, such that the scores are probabilities. Models that learn from the same examples
+        can share their ``data``."""
+        data = data or TrainingSet.of(examples)
+        gives_margins = isinstance(settings, SvmSettings) and data.is_learnable
+        classifier = fit_calibrated(settings, data)[0] if gives_margins else fit(settings, data)
+        return cls(examples.encoding, examples.classes, classifier)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``class_scores`` and ``prediction`` to rows that hold the model's input columns."""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlewatch.functions.csv_text import typed_cell
 from axlewatch.learning import comparison, release
-from axlewatch.learning.classifiers import SCORES, dot
+from axlewatch.learning.calibration import fit_calibrated
+from axlewatch.learning.classifiers import SCORES, dot, weigh_evidence
 from axlewatch.learning.families import (
     BASELINES,
     BoostingSettings,
@@ -24,16 +26,31 @@ from axlewatch.learning.model import Model
 from axlewatch.learning.preparation import Examples, encode_all, prepare, split_and_encode
 from axlewatch.learning.search import SearchOptions, best_of, search, trial_table
 from axlewatch.learning.training import SUMMARY_COLUMNS, Outcome, TrainingOptions, challenge_deployed, train_profile
-from axlewatch.operators.validation import check_headers
+from axlewatch.operators.lookup import lookup_join
+from axlewatch.operators.validation import SchemaReport, check_deliveries, check_headers
 from axlewatch.profiles import CARS, ENGINE, PROFILES, RECORD_ID, VEHICLE, Profile, select_profiles
 from axlewatch.session import concurrently, literal_rows, materialize
 from axlewatch.sources.collections import Collections, with_documents
-from axlewatch.sources.deliveries import csv_documents
+from axlewatch.sources.deliveries import csv_documents, declared_columns, with_record_id
+from axlewatch.sources.feature_store import (
+    DELIVERY,
+    describe_deliveries,
+    feature_store,
+    rows_of_deliveries,
+    stored_records,
+)
 from axlewatch.sources.tables import read_records, read_records_as_stored, read_table
 from axlewatch.sources.workspace import Workspace
 
 _FOREST_COLUMNS = ("trees", "max_depth", "min_leaf", "feature_rule")
 _SCORE_COLUMNS = ("fold_f1", "cv_f1", "is_best")
+_DELIVERED_PREDICTIONS = (
+    "file_path string, row_no bigint, profile_name string, split string, label string, prediction string"
+)
+_CLASS_PROBABILITIES = (
+    "profile_name string, record_id bigint, class_name string, split string, label string, margin double, "
+    "probability double"
+)
 
 
 def _chance_of_flag(name: str = "probability") -> Column:
@@ -89,6 +106,57 @@ def retrain_all_profiles(
     return literal_rows(spark, [outcome.summary for outcome in outcomes], SUMMARY_COLUMNS)
 
 
+def _delivered_records(stored: DataFrame, report: DataFrame, profile: Profile) -> DataFrame:
+    """``file_path``, ``row_no``, the declared columns and an id for the records of a profile's valid deliveries.
+    Those with more cells than their header are left out."""
+    own = F.col("collection") == profile.collection
+    valid = report.where(own & F.col("validation_status")).select("batch", "target_column")
+    size = valid.agg(F.sum(F.octet_length(F.concat("batch", "target_column")) + 32)).first()[0] or 0
+    records = stored_records(stored.where(own & F.col("surplus").isNull()))
+    records = lookup_join(records, valid, "batch", spread_by="row_no", lookup_bytes=size)
+    cells, target_column = F.col("cells"), F.col("target_column")
+    columns = dict(zip(profile.columns, declared_columns(cells, profile.columns)))
+    columns[profile.target] = typed_cell(cells[target_column], profile.columns[profile.target]).alias(profile.target)
+    return with_record_id(records.where(target_column.isNotNull()).select("file_path", "row_no", *columns.values()))
+
+
+def train_from_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: TrainingOptions = TrainingOptions(),
+    profiles: Sequence[Profile] = PROFILES,
+) -> DataFrame:
+    """Carry the delivered files through the feature store to a published model per profile; return its predictions.
+
+    Each profile learns from all deliveries in the store that pass validation, those of earlier ingestions too.
+    Equal records are returned once, under their first file and row. A profile without records is skipped.
+    """
+    workspace, collections = Workspace(spark, out_dir), [profile.collection for profile in profiles]
+    store = feature_store(workspace)
+    store.upsert(rows_of_deliveries(read_table(spark, data_dir, "stored_files"), collections))
+    stored = store.read(F.col("collection").isin(collections))
+    checked = check_deliveries(describe_deliveries(stored), profiles)
+    report = checked.select(*DELIVERY, "file_path", "row_count", "target_column", *SchemaReport._fields)
+    report = workspace.table("delivery_validation").replace(report)
+    nothing = literal_rows(spark, [], _DELIVERED_PREDICTIONS)
+
+    def train(profile: Profile) -> DataFrame:
+        records = materialize(_delivered_records(stored, report, profile))
+        if records.isEmpty():
+            return nothing
+        outcome = train_profile(workspace, records.select(RECORD_ID, *profile.columns), profile, options)
+        # Cleaning names a set of equal records by its least id.
+        first = F.min(F.struct("file_path", "row_no")).alias("first")
+        firsts = records.groupBy(*profile.columns).agg(F.min(RECORD_ID).alias(RECORD_ID), first)
+        predictions = _named_predictions(outcome.predictions, outcome.model)
+        placed = predictions.join(firsts.select(RECORD_ID, "first.*"), RECORD_ID)
+        return placed.withColumn("profile_name", F.lit(profile.name)).select(nothing.columns)
+
+    with release.run_log(workspace):
+        return reduce(DataFrame.union, concurrently(spark, [partial(train, profile) for profile in profiles]))
+
+
 def train_vehicle_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = TrainingOptions()
 ) -> DataFrame:
@@ -153,6 +221,45 @@ def train_svm_kernel(
     return _named_predictions(predictions, model)
 
 
+def calibrate_svm_probabilities(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: SvmSettings = SvmSettings(),
+    profiles: Sequence[Profile] = (CARS, ENGINE),
+) -> DataFrame:
+    """Fit and save calibrated kernel machines, and give each record's margin and probability for every class.
+
+    A train row's margins come from the machine of the folds that did not hold it. Classes that training never saw
+    have no rows, and neither has a profile with fewer than two classes.
+    """
+    workspace, nothing = Workspace(spark, out_dir), literal_rows(spark, [], _CLASS_PROBABILITIES)
+
+    def calibrate(profile: Profile) -> DataFrame:
+        prepared = split_and_encode(read_records(spark, data_dir, profile), profile)
+        examples = prepared.train
+        if len(examples.sizes) < 2:
+            return nothing
+        machine, train = fit_calibrated(settings, TrainingSet.of(examples))
+        model = Model(examples.encoding, examples.classes, machine)
+        model.save(spark, workspace.start_run(profile.name))
+
+        test = machine.with_margins(comparison.held_out(prepared.encoded)).drop("features")
+        margins = test.unionByName(train.withColumnRenamed("id", RECORD_ID).withColumn("split", F.lit("train")))
+        scored = weigh_evidence(margins.withColumn("evidence", machine.evidence_from(F.col("margins"))))
+        class_no = F.col("class_no")
+        described = {
+            "profile_name": F.lit(profile.name),
+            "class_name": model.class_name(class_no),
+            "label": model.class_name(F.col("label")),
+            "probability": F.col(SCORES)[class_no],
+        }
+        per_class = scored.select("*", F.posexplode("margins").alias("class_no", "margin"))
+        return per_class.where(class_no.isin(*examples.sizes)).withColumns(described).select(nothing.columns)
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(calibrate, profile) for profile in profiles]))
+
+
 def _fit_weights(
     spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings
 ) -> tuple[Examples, dict[str, float]]:
@@ -247,7 +354,7 @@ def tune_forest_or_svm(
 
 
 def tune_adaptive_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: SearchOptions = SearchOptions(trials=10)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: SearchOptions = SearchOptions()
 ) -> DataFrame:
     """Tune the engine forest in waves, each proposed from the scores of the trials before it."""
     trials = _tune(spark, data_dir, out_dir, ENGINE, replace(options, adaptive=True))

@@ -61,3 +61,19 @@ def test_compacting_lets_the_earlier_commits_expire(spark, out_dir, capsys):
     main(["compact", "numbers", "--out", out_dir])
     main(["expired", "--out", out_dir])
     assert len(capsys.readouterr().out.splitlines()) == 2 and table.read().count() == 6
+
+
+def test_empty_and_hidden_files_are_imported_too(spark, tmp_path):
+    texts = {"a.csv": "x", "logs/empty.log": "", "data/_b/c.csv": "y", "data/d/.e": "z", "_f": "", "_g=1/h": "w"}
+    for path, text in texts.items():
+        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / path).write_text(text)
+    main(["import-files", str(tmp_path / "tree"), "--data", str(tmp_path)])
+    imported = spark.read.parquet(str(tmp_path / "stored_files.parquet")).where("modified_at > '2020-01-01'")
+    assert sorted(imported.select("file_path", "file_text").collect()) == sorted(texts.items())
+
+
+def test_a_configured_target_may_be_restyled():
+    assert profiles_from_json('[{"name": "cars", "target": "Maintenance Type"}]') == [CARS]
+    with pytest.raises(ValueError, match="none of its columns"):
+        profiles_from_json('[{"name": "cars", "target": "colour"}]')

@@ -9,13 +9,13 @@ import pytest
 from axlewatch.learning import proposals
 from axlewatch.learning.classifiers import Forest, classify
 from axlewatch.learning.cross_validation import CrossValidation, Trial
-from axlewatch.learning.families import BoostingSettings, ForestSettings, LogisticSettings, SvmSettings
+from axlewatch.learning.families import BoostingSettings, ForestSettings, LogisticSettings, SvmSettings, TrainingSet
 from axlewatch.learning.kernels import KernelMap
 from axlewatch.learning.model import Model
 from axlewatch.learning.preparation import encode_all, split_and_encode
-from axlewatch.learning.search import SearchOptions, best_of
+from axlewatch.learning.search import SearchOptions, best_of, search
 from axlewatch.plans import training
-from axlewatch.profiles import CARS, ENGINE, PROFILES, SearchSpace
+from axlewatch.profiles import CARS, ENGINE, PROFILES, VEHICLE, SearchSpace
 from axlewatch.sources.tables import read_records
 from axlewatch.sources.workspace import Workspace
 from tests.support import (
@@ -137,12 +137,9 @@ def test_the_kernel_machine_names_maintenance_types(spark, tables):
 @pytest.mark.parametrize("profile", PROFILES, ids=lambda profile: profile.name)
 def test_proposals_differ_and_stay_in_their_ranges(profile):
     space = profile.search_space
-    opening = proposals.small_forests(space, 6)
+    spread, opening = proposals.spread_forests(space, 20), proposals.spread_forests(space, 8)
     scores = {forest: -abs(forest.max_depth - 20) for forest in opening}
-    for forests in (
-        opening + proposals.larger_forests(space, opening[:2], 14),
-        opening + proposals.promising_forests(space, scores, 14),
-    ):
+    for forests in (spread, opening + proposals.promising_forests(space, scores, 12)):
         assert len(set(forests)) == 20
         for name in ("trees", "max_depth", "min_leaf"):
             low, high = getattr(space, name)
@@ -150,6 +147,84 @@ def test_proposals_differ_and_stay_in_their_ranges(profile):
     assert np.median([forest.max_depth for forest in proposals.promising_forests(space, scores, 9)]) > 12
 
 
+class MoreTreesScoreHigher:
+    """Stands in for cross-validation, so that a search of the default size takes no time."""
+
+    def __init__(self, *_):
+        self.trials = []
+
+    def evaluate(self, candidates):
+        wave = [Trial(no, 0, one, [getattr(one, "trees", 0)]) for no, one in enumerate(candidates, len(self.trials))]
+        self.trials += wave
+        return wave
+
+
+@pytest.mark.parametrize("adaptive", [False, True])
+@pytest.mark.parametrize("profile", PROFILES, ids=lambda profile: profile.name)
+def test_a_default_search_reaches_every_quarter_of_every_range(monkeypatch, profile, adaptive):
+    monkeypatch.setattr("axlewatch.learning.search.CrossValidation", MoreTreesScoreHigher)
+    trials = search(None, profile, None, SearchOptions(adaptive=adaptive))
+    forests = [trial.settings for trial in trials if isinstance(trial.settings, ForestSettings)]
+    assert len({trial.settings for trial in trials}) == 20
+    assert {forest.feature_rule for forest in forests} == {"sqrt", "log2"}
+    for name in ("trees", "max_depth", "min_leaf"):
+        low, high = getattr(profile.search_space, name)
+        assert {4 * (getattr(forest, name) - low) // (high - low + 1) for forest in forests} == {0, 1, 2, 3}
+    if adaptive:
+        assert np.median([forest.trees for forest in forests[-6:]]) > 0.75 * profile.search_space.trees[1]
+
+
+def test_a_forest_fitted_on_a_bounded_sample_predicts_every_row(spark, tables, out_dir):
+    rows = training.train_random_forest(spark, tables, out_dir, ForestSettings(trees=20, max_train_rows=600)).toPandas()
+    assert sorted(rows.record_id) == list(cleaned_records(tables, VEHICLE).index)
+    assert pairwise_auc(*rows[rows.split == "test"][["label", "probability"]].values.T) > 0.8
+    (grove,) = Model.load(spark, Workspace(spark, out_dir).runs("vehicle")[0]).classifier.groves
+    assert grove.totalNumNodes < 20 * 2 * 600 / 3
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, cars, monkeypatch):
+    monkeypatch.setattr("axlewatch.learning.families._MIN_PARTITION_ROWS", 400)
+
+    def scores_with(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = Model.train(ForestSettings(trees=60, max_depth=3), cars.train)
+        return sorted(model.predict(cars.records).select("record_id", "class_scores").collect())
+
+    assert scores_with(1) == scores_with(16)
+
+
+def test_a_machine_takes_its_landmarks_as_a_setting_and_warns_when_it_stops_early(cars, caplog):
+    machine = SvmSettings(landmarks=9, max_iterations=2).learn(TrainingSet.of(cars.train))
+    assert len(machine.kernel.landmarks) == 9 and "has not converged" in caplog.text
+
+
+def platt_curve(margins, is_member):
+    members, others = is_member.sum(), (~is_member).sum()
+    targets = np.where(is_member, (members + 1) / (members + 2), 1 / (others + 2))
+    design, weights = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        weights -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design, design.T @ (chance - targets))
+    return lambda margin: 1 / (1 + np.exp(-weights[0] * margin - weights[1]))
+
+
+def test_calibrated_probabilities_are_platts_and_survive_saving(spark, tables, out_dir):
+    found = training.calibrate_svm_probabilities(spark, tables, out_dir).toPandas()
+    for profile in (CARS, ENGINE):
+        own = found[found.profile_name == profile.name]
+        wide = own.pivot(index=["record_id", "split", "label"], columns="class_name")
+        label, train = wide.index.get_level_values("label"), wide.index.get_level_values("split") == "train"
+        curves = wide.margin.apply(lambda margins: platt_curve(margins[train], label[train] == margins.name)(margins))
+        assert len(wide) == len(cleaned_records(tables, profile))
+        np.testing.assert_allclose(wide.probability, curves.div(curves.sum(axis=1), axis=0), atol=1e-5)
+        assert min(pairwise_auc(label[~train] == name, wide.probability[name][~train]) for name in curves) > 0.75
+
+        model = Model.load(spark, Workspace(spark, out_dir).runs(profile.name)[0])
+        reloaded = model.predict(read_records(spark, tables, profile)).toPandas().set_index("record_id").class_scores
+        test_ids = wide.index.get_level_values("record_id")[~train]
+        np.testing.assert_allclose(np.stack(reloaded[test_ids]), wide.probability[~train], atol=1e-9)
+
+
 def test_ties_go_to_the_forest_and_then_to_the_earlier_trial():
     trials = [
         Trial(0, 0, SvmSettings(), [0.5]),

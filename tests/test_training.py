@@ -151,3 +151,11 @@ def test_the_published_model_changes_only_for_a_better_and_complete_one(spark, t
     rows = challenge()
     assert set(rows.deployed_f1) == {0} and rows.accepted.all()
     assert workspace.published("engine").name == workspace.runs("engine")[0].name
+
+
+def test_the_baseline_machine_gives_honest_chances(spark, tables):
+    test = training.baseline_suite(spark, tables, baselines=[SvmSettings()]).where("split = 'test'").toPandas()
+    assert pairwise_auc(test.label, test.score) > 0.75
+    assert test.sort_values("score").prediction.is_monotonic_increasing
+    # It learned from two classes of equal size.
+    assert test.groupby("label").score.mean().mean() == pytest.approx(0.5, abs=0.05)
