@@ -37,8 +37,8 @@ logger = logging.getLogger(__name__)
 # boosted trees are fitted on a stratified sample of at most this many rows. All rows are still predicted.
 MAX_TRAIN_ROWS = 100_000
 # Trees per fit. A search has many forests to grow at once; a lone forest is cut finer to occupy the cores.
-GROVE_TREES, _LONE_GROVE_TREES = 200, 50
-MAX_CONCURRENT_GROVES = 8
+GROVE_TREES, _LONE_GROVE_TREES = 150, 50
+MAX_CONCURRENT_GROVES = 6
 _MIN_PARTITION_ROWS = 20_000
 _MAX_SMALL_PARTITIONS = 16
 _MAX_PARTITION_VALUES = 8 * 2**20
