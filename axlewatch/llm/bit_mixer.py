@@ -7,6 +7,7 @@ of each of its four bits. All log-odds here are those of the bit that really cam
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ import pyarrow.compute as pc
 
 from axlewatch.llm.arrays import GOLDEN, bounds_of, scramble, spans, string_bytes
 
+# The numbers of some slots, and their ``slot_odds``.
+Slab = tuple[np.ndarray, np.ndarray]
+
 # The predictors: how many bytes each looks back, and the bits of its slot numbers. The last sees the word so far.
 _ORDERS, _SLOT_BITS = (1, 3, 5), (12, 17, 18, 19)
 _FIRST_CELLS = bounds_of(16 << np.array(_SLOT_BITS)).tolist()
@@ -90,10 +94,11 @@ def slot_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
     return odds.view(np.uint32)[:, :, 0]
 
 
-def odds_table(slots: np.ndarray, odds: np.ndarray) -> np.ndarray:
+def odds_table(slabs: Iterable[Slab]) -> np.ndarray:
     """The odds of all cells, from those of the slots in use. An unused slot has even odds."""
     table = np.zeros((CELLS // 16, 16), np.uint32)
-    table[slots] = odds
+    for slots, odds in slabs:
+        table[slots] = odds
     return table.ravel()
 
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.bit_mixer import CELLS, EQUAL_WEIGHTS, Mixers, Stream, code_lengths, odds_table, slot_odds
+from axlewatch.llm.bit_mixer import CELLS, EQUAL_WEIGHTS, Mixers, Slab, Stream, code_lengths, odds_table, slot_odds
 from axlewatch.llm.frames import Columns, map_batches, map_texts, once_per_worker, text_slices, texts_of
-from axlewatch.session import in_long_tasks, on_all_cores
+from axlewatch.session import in_long_tasks, materialize, on_all_cores
 
 WARM_UP_TEXTS = 200
 WARM_UP_TEXT_BYTES = 8_192
@@ -29,15 +29,14 @@ _BYTES_AT_ONCE = 2**14
 _SLAB_CELLS = 2**16
 # A byte adds at most 2 to a cell, so 32-bit counts are sent on before they have seen 2 ** 31 bytes.
 _BYTES_PER_TABLE = 2**30
-_COUNTS = "slab int, cells array<int>, counts array<bigint>"
+_COUNTS = "slab int, cells binary, counts binary"
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The bit odds of the ``slots`` that training met, and the mixer ``weights`` that each text starts with."""
+    """The bit odds of the slots that training met, 62 MB at most, and the ``weights`` that each text starts with."""
 
-    slots: np.ndarray
-    odds: np.ndarray
+    slabs: list[Slab]
     weights: np.ndarray
 
     @classmethod
@@ -52,27 +51,28 @@ class ContextMixingModel:
         """
         texts = texts_of(docs).select("text")
         counts = map_batches(in_long_tasks(on_all_cores(texts)), _count, _COUNTS).repartition("slab")
-        slabs = map_batches(counts, _sum_to_odds, "slots binary, odds binary, unseen_odds binary").collect()
-        slots, odds, unseen_odds = (
-            np.frombuffer(b"".join(slab[name] for slab in slabs), np.uint32)
-            for name in ("slots", "odds", "unseen_odds")
-        )
+        slabs = materialize(map_batches(counts, _sum_to_odds, "slots binary, odds binary, unseen_odds binary"))
+
+        def fetch(odds: str) -> Iterator[Slab]:
+            for row in slabs.select("slots", odds).toLocalIterator():
+                yield np.frombuffer(row.slots, np.uint32), np.frombuffer(row[odds], np.uint32).reshape(-1, 16)
 
         short = texts.where(F.octet_length("text") <= warm_up_text_bytes)
         sample = [row.text for row in short.orderBy(F.xxhash64("text")).limit(warm_up_texts).collect()]
         mixer = Mixers(EQUAL_WEIGHTS, 1)
         if sample:
-            stream = Stream.of(pa.array(dict.fromkeys(sample)))
-            mixer.read(stream, odds_table(slots, unseen_odds.reshape(-1, 16)), stream.bounds[:1], stream.bounds[-1:])
-        return cls(slots, odds.reshape(-1, 16), mixer.weights[:, 0])
+            stream = Stream.of(pa.array(list(dict.fromkeys(sample))))
+            mixer.read(stream, odds_table(fetch("unseen_odds")), stream.bounds[:1], stream.bounds[-1:])
+        return cls(list(fetch("odds")), mixer.weights[:, 0])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``log10_probability`` and ``bits_per_byte``.
 
         They are those of the text's words, with A to Z in lower case and one space after each, and of one
         byte for its end; a null or empty text is just that end. Texts are read whole, and no other column is.
+        Equal texts get equal scores, and an empty table gives an empty one.
         """
-        table, weights = once_per_worker(docs.sparkSession, odds_table, self.slots, self.odds), self.weights
+        table, weights = once_per_worker(docs.sparkSession, odds_table, self.slabs), self.weights
 
         def measure(texts: pa.Array) -> Columns:
             stream = Stream.of(texts)
@@ -101,7 +101,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _slabs(counts: np.ndarray) -> Iterator[Columns]:
     for number, slab in enumerate(counts.reshape(-1, _SLAB_CELLS)):
         if len(cells := np.flatnonzero(slab > 0)):
-            yield {"slab": [number], "cells": [cells.astype(np.int32)], "counts": [slab[cells].astype(np.int64)]}
+            yield {"slab": [number], "cells": [cells.astype(np.uint16).tobytes()], "counts": [slab[cells].tobytes()]}
 
 
 def _sum_to_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -110,7 +110,7 @@ def _sum_to_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for slab, cells, counts in zip(batch["slab"].to_pylist(), batch["cells"], batch["counts"]):
             if slab not in sums:
                 sums[slab] = np.zeros(_SLAB_CELLS, np.int64)
-            sums[slab][cells.values.to_numpy()] += counts.values.to_numpy()
+            sums[slab][np.frombuffer(cells.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.uint32)
     for slab, cells in sums.items():
         used = np.flatnonzero(cells.reshape(-1, 16).any(axis=1))
         counts = cells.reshape(-1, 16)[used].astype(np.float32)

@@ -34,13 +34,14 @@ def test_the_stream_is_the_lower_case_words_and_an_end():
 def test_tasks_together_count_every_training_text(model):
     counts = np.bincount(np.concatenate([stream_of(text).cells(slice(None)).ravel() for text in TRAINING]))
     counts = np.pad(counts, (0, -len(counts) % 16)).reshape(-1, 16)
-    assert sorted(model.slots) == np.flatnonzero(counts.any(axis=1)).tolist()
-    assert (model.odds == slot_odds(counts[model.slots].astype(np.float32))).all()
+    slots, odds = map(np.concatenate, zip(*model.slabs))
+    assert sorted(slots) == np.flatnonzero(counts.any(axis=1)).tolist()
+    assert (odds == slot_odds(counts[slots].astype(np.float32))).all()
 
 
 @pytest.mark.parametrize("before", [1, 5, 3 * STEP_BYTES + 17])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, before):
-    stream, odds = stream_of(prose(99, 200)), odds_table(model.slots, model.odds)
+    stream, odds = stream_of(prose(99, 200)), odds_table(model.slabs)
 
     def cost(length):
         return Mixers(model.weights, 1).read(stream, odds, np.array([0]), np.array([length]))[0]
@@ -52,13 +53,13 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, before):
 
 
 def test_a_score_does_not_depend_on_the_texts_beside_it(model):
-    texts, odds = [prose(seed, 7 * seed) for seed in range(30)], odds_table(model.slots, model.odds)
+    texts, odds = [prose(seed, 7 * seed) for seed in range(30)], odds_table(model.slabs)
     alone = [code_lengths(stream_of(text), odds, model.weights)[0] for text in texts]
     assert code_lengths(stream_of(*texts), odds, model.weights) == pytest.approx(alone, rel=1e-6)
 
 
 def test_the_mixer_learns_within_a_text(model):
-    misled, odds = -model.weights, odds_table(model.slots, model.odds)
+    misled, odds = -model.weights, odds_table(model.slabs)
     once, fifty_times = code_lengths(stream_of(prose(70, 40), f"{prose(70, 40)} " * 50), odds, misled)
     assert fifty_times / 50 < once / 3
 
