@@ -68,7 +68,8 @@ class LanguageProfiles:
         return cls([row.lang for row in learned], np.array([row.vector for row in learned]).reshape(-1, dimensions))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """One row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 at least), ``n_chars``.
+        """One row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 at least), ``n_chars``
+        and ``has_letters``. An empty table gives an empty one.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was
         learned. Equal cosines go to the first language. Texts are read whole, and no other column is read.
@@ -82,9 +83,11 @@ class LanguageProfiles:
             cosines = np.full((len(texts), len(names)), -np.inf)
             np.divide(vectors @ prototypes.value.T, lengths, out=cosines[:, 1:], where=lengths > 0)
             best, score = names[cosines.argmax(axis=1)], cosines.max(axis=1).clip(0, 1)
-            return {"lang_pred": best, "score": score, "n_chars": pc.utf8_length(texts)}
+            described = {"n_chars": pc.utf8_length(texts), "has_letters": vectors.any(axis=1)}
+            return {"lang_pred": best, "score": score, **described}
 
-        return map_texts(docs, nearest_prototype, "lang_pred string, score double, n_chars bigint", **_SLICING)
+        schema = "lang_pred string, score double, n_chars bigint, has_letters boolean"
+        return map_texts(docs, nearest_prototype, schema, **_SLICING)
 
 
 def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from axlewatch.llm.corpus import read_corpus_table, tokenizer_path
 from axlewatch.llm.decontamination import find_leaks
 from axlewatch.llm.frames import broadcast_if_small, one_per_id
-from axlewatch.llm.language_id import UNDETERMINED, LanguageProfiles
+from axlewatch.llm.language_id import LanguageProfiles
 from axlewatch.llm.mixing import cyclic_weights, measure, mix
 from axlewatch.llm.near_duplicates import near_duplicate_groups
 from axlewatch.llm.token_files import read_token_checksums, write_token_files
@@ -40,10 +40,10 @@ def keep_known_languages(
     spark: SparkSession, docs: DataFrame, data_dir: str, min_score: float = MIN_LANGUAGE_SCORE
 ) -> DataFrame:
     """Drop the documents that have no letter, or are long enough to tell that they resemble none of the languages
-    that ``lang`` names in ``docs``. Rows that share an id, or have none, stay or go together."""
-    predictions = LanguageProfiles.fit(docs).predict(docs)
-    foreign = (F.col("score") < min_score) & (F.col("n_chars") >= MIN_CHARS_TO_JUDGE)
-    return _without(docs, predictions.where((F.col("lang_pred") == UNDETERMINED) | foreign))
+    that ``lang`` names in ``docs``, if it names any. Rows that share an id, or have none, stay or go together."""
+    profiles = LanguageProfiles.fit(docs)
+    foreign = (F.col("score") < min_score) & (F.col("n_chars") >= MIN_CHARS_TO_JUDGE) & bool(profiles.languages)
+    return _without(docs, profiles.predict(docs).where(~F.col("has_letters") | foreign))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

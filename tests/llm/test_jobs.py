@@ -102,3 +102,8 @@ def test_tables_too_large_to_broadcast_give_the_same_result(spark, small_tables,
     monkeypatch.setattr("axlewatch.llm.frames.BROADCAST_BYTES", 0)
     monkeypatch.setattr("axlewatch.session.SMALL_BYTES", 0)
     assert_same_rows(rows_of(job(session, small_tables)), expected)
+
+
+def test_without_any_known_language_only_texts_without_letters_go(spark):
+    kept = stages.keep_known_languages(spark, table(spark, "documents", [(0, prose(0, 50)), (1, "1 2 3")]), "")
+    assert [row.doc_id for row in kept.collect()] == [0]
