@@ -55,7 +55,8 @@ def find_leaks(
 
     Case, white space and the punctuation around words do not matter. A text that is shorter than an item is one
     window. A text or an item that is null or has fewer than ``width`` words matches nothing, and an item without
-    an id is left out. Repeated rows give repeated results. Only ids and ``text`` are read.
+    an id is left out. A repeated document gives repeated results, a repeated item does not, and an empty table
+    gives none. Only ids and ``text`` are read.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

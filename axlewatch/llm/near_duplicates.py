@@ -26,7 +26,6 @@ from axlewatch.llm.frames import Columns, broadcast_if_small, map_texts, one_per
 from axlewatch.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, least_estimate, registers_per_band, sketch
 from axlewatch.llm.linking import BLOCK_ROWS, spanning_links
 from axlewatch.llm.words import Words
-from axlewatch.operators.lookup import lookup_join
 from axlewatch.session import materialize
 
 SHINGLE_WORDS = 5
@@ -46,7 +45,8 @@ def near_duplicate_groups(
     one right at the threshold is missed about once in a million.
 
     A text that is null or has no words has an empty set and no links. Rows without an id are left out, and rows
-    that share one are one document, with the greatest of their texts. No other column is read.
+    that share one are one document, with the greatest of their texts. No other column is read, and an empty table
+    gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

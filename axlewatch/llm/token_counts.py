@@ -55,7 +55,8 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
     likeliest way to cut its whole ``text`` into the pieces of ``vocabulary``.
 
     The pre-tokens are the words, each after a ``▁``. Of equally likely cuts the one with the fewest tokens
-    counts. A text that is null or has no words has zeros. No other column is read.
+    counts. A text that is null or has no words has zeros. No other column is read, and an empty table gives an
+    empty one.
     """
     if len(vocabulary) > MAX_PIECES:
         raise ValueError(f"more than {MAX_PIECES:,} pieces")

@@ -39,7 +39,8 @@ def write_token_files(
 
     A null text is empty and leaves just the end id. A row without a ``doc_id`` has no place and is left out.
     Rows that share one are all written, in an order that their texts decide. A block ends with the document
-    that fills its ``block_ids``. No other column is read, and the texts are shuffled once.
+    that fills its ``block_ids``. An empty table leaves files without a block. No other column is read, and the
+    texts are shuffled once.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))

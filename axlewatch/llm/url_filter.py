@@ -62,7 +62,7 @@ def judge_urls(pages: DataFrame, allow: Collection[str], block: Collection[str],
     A rule is a host and the start of a path, such as ``example.org/en/``. It fits that host and all its
     subdomains. The longest rule that fits decides, a tie is blocked, and without one ``rule`` is null and the
     verdict is ``default``. A URL that is null or has no ``://`` has an empty host and path. No other column
-    is read, and nothing is shuffled.
+    is read, nothing is shuffled, and an empty table gives an empty one.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW!r} or {BLOCK!r}")

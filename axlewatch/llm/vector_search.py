@@ -41,7 +41,8 @@ def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     """``vec_id``, and as ``vector`` the integers ``floor(scale * x)`` of each ``embedding``.
 
     Rows take no part if their id or embedding is null, if a component is null or not finite, or if the vector is
-    so long that its square overflows 64 bits. Of rows that share an id, the greatest vector counts.
+    so long that its square overflows 64 bits. Of rows that share an id, the greatest vector counts. No other column
+    is read.
     """
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), settled(scaled).alias("scaled"))
@@ -102,7 +103,8 @@ class MTreeIndex:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` greatest inner products, or of all
         if there are fewer, for each row of ``queries``, which ``quantize`` gives too.
 
-        Ties go to the smaller ``vec_id``, and the row with the query's own id is no candidate.
+        Ties go to the smaller ``vec_id``, and the row with the query's own id is no candidate. An empty index or
+        no queries give no rows.
         """
         queries = queries.select(F.col("vec_id").alias("query_id"), "vector", F.lit(NO_SCORE).alias("floor"))
         count, longest = queries.agg(F.count("*"), F.max(_squared_length("vector"))).first()
