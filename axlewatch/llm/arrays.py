@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = np.array(
@@ -74,6 +75,11 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, encoded.tolist())), ">u8").astype(np.uint64)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

@@ -56,7 +56,7 @@ def encode_block(ids: np.ndarray) -> bytes:
 
     alphabet = zlib.compress(np.packbits(occurs).tobytes())
     header = struct.pack(_HEADER, _MAGIC, len(ids), lanes, len(alphabet), zlib.crc32(ids.astype("<u4")))
-    packed = words.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].copy()
+    packed = np.column_stack([(words >> 8 * place).astype(np.uint8) for place in range(3)])
     body = b"".join([header, alphabet, lengths.astype("<u4").tobytes(), packed.tobytes()])
     return body + struct.pack("<I", zlib.crc32(body))
 
@@ -178,7 +178,8 @@ class _Model:
 
         trust = self._trust + 2 * hits.view(np.int8) - 1
         guesses = self._guesses + (symbols - self._guesses) * (trust < 0)
-        self._entries.put(self._contexts, guesses << 2 | np.minimum(np.maximum(trust, 0), 3))
+        # Of lanes that share a context, the last one decides.
+        self._entries[self._contexts.ravel()] = (guesses << 2 | trust.clip(np.int32(0), np.int32(3))).ravel()
         self._contexts[1] = (self._contexts[0] * _PAIR_MULTIPLIER + index) & (_PAIR_SLOTS - 1)
         self._contexts[0] = _PAIR_SLOTS + index
         self._predict()

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import string
+from itertools import chain, count
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
-from axlewatch.llm.arrays import as_lists, string_bytes
+from axlewatch.llm.arrays import as_lists, bounds_of, find_sorted, hash_strings, string_bytes
 
-_MAX_REMEMBERED_BYTES = 8 * 2**20
-_PIECES_AT_ONCE = 2_048
-_SPACES, _STOPS = b" \t\n\r", b".,"
+_MAX_REMEMBERED_BYTES = 24 * 2**20
+_PIECES_AT_ONCE = 1_024
+_SPACES, _STOPS = b" \t\n\r", b".,;:!?"
+# Pieces that are one pre-token by themselves: Latin letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -21,53 +25,98 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _IS_SPACE, _IS_BREAK, _IS_LETTER = map(_byte_set, (_SPACES, _SPACES + _STOPS, string.ascii_letters.encode()))
+# A byte-level vocabulary spells the bytes that do not print as the characters from U+0100 on.
+_STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
+_BYTE_SPELLINGS = np.array([_STAND_INS.get(byte, byte) for byte in range(256)], "<u2")
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    The byte-level pre-tokenizer always ends a token where white space follows anything else, and where a full
-    stop or a comma follows a letter. Texts are cut there, and the ids of the pieces are remembered. Any other
-    kind of tokenizer is given whole texts.
+    The byte-level pre-tokenizer always ends a token where white space follows anything else, and where punctuation
+    follows a letter. Texts are cut there, and the ids of the pieces are remembered. Any other kind of tokenizer is
+    given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _never_joins_words(self._tokenizer)
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._can_cut, self._memory = _never_joins_words(self._tokenizer), _Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
+        if not self._can_cut:
+            ids = self._encode_any(texts)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, bounds = string_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._can_cut:
-            is_cut[_token_ends(data)] = True
+        is_cut[bounds] = is_cut[_token_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         encoded = pc.dictionary_encode(pieces)
-        ids = self._look_up(encoded.dictionary).take(encoded.indices)
+        ids = self._recall(encoded.dictionary).take(encoded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
 
-    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._pieces) + np.arange(len(unknown))
-        new = pieces.take(unknown)
-        asked = [self._ask(new[first : first + _PIECES_AT_ONCE]) for first in range(0, len(new), _PIECES_AT_ONCE)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *asked])
-        found = self._ids.take(places)
-        # The pieces that came first are the common ones.
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        self._memory.trim()
+        hashes = hash_strings(pieces)
+        rows = self._memory.find(pieces, hashes)
+        unknown = np.flatnonzero(rows < 0)
+        plain = pc.match_substring_regex(pieces.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        kinds = {self._encode_words: unknown[plain], self._encode_any: unknown[~plain]}
+        ids = [
+            encode(pieces.take(places[first : first + _PIECES_AT_ONCE]))
+            for encode, places in kinds.items()
+            for first in range(0, len(places), _PIECES_AT_ONCE)
+        ]
+        unknown = np.concatenate(list(kinds.values()))
+        rows[unknown] = self._memory.add(pieces.take(unknown), hashes[unknown], ids)
+        return self._memory.ids.take(rows)
+
+    def _encode_any(self, pieces: pa.Array) -> pa.ListArray:
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return as_lists(np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the library's model, since finding pre-tokens takes most of its time."""
+        data, bounds = string_bytes(words)
+        spelled = np.insert(_BYTE_SPELLINGS[data], bounds[1:-1], ord(" ")).tobytes().decode("utf-16-le")
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.split(" ")))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+        return as_lists(ids, bounds_of(list(map(len, tokens))))
+
+
+class _Memory:
+    """Pieces with their ``ids``, found by sorted hashes. A dict would take several times the room."""
+
+    def __init__(self) -> None:
+        self._pieces, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def find(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The row of each piece, or -1."""
+        order, rows = np.argsort(hashes), np.full(len(pieces), -1)
+        found, places = find_sorted(self._hashes, hashes[order])
+        rows[order[found]] = self._rows[places]
+        same = pc.equal(pieces, self._pieces.take(pa.array(rows, mask=rows < 0))).fill_null(False)
+        return np.where(same.to_numpy(zero_copy_only=False), rows, -1)
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: list[pa.ListArray]) -> np.ndarray:
+        rows, order = len(self._pieces) + np.arange(len(pieces)), np.argsort(hashes)
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, rows[order])
+        self._pieces, self.ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self.ids, *ids])
+        return rows
+
+    def trim(self) -> None:
+        """Forget the later half when full. The pieces that came first are the common ones."""
         while self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
-            self._pieces, self._ids = self._pieces[: len(self._pieces) // 2], self._ids[: len(self._ids) // 2]
-        return found
-
-    def _ask(self, pieces: pa.Array) -> pa.ListArray:
-        words = pieces.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return as_lists(np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+            half = len(self._pieces) // 2
+            self._pieces, self.ids, kept = self._pieces[:half], self.ids[:half], self._rows < half
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
 
 
 def _never_joins_words(tokenizer: Tokenizer) -> bool:
@@ -77,17 +126,21 @@ def _never_joins_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(
-            added.lstrip or added.rstrip or added.single_word or _IS_BREAK[list(added.content.encode())].any()
-            for added in tokenizer.get_added_tokens_decoder().values()
-        )
+        and all(map(_survives_cutting, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
+def _survives_cutting(added: AddedToken) -> bool:
+    """Whether an added token is found without regard to what is around it, in one piece that is no plain word."""
+    looks_around = added.lstrip or added.rstrip or added.single_word
+    return not (looks_around or added.content.isalpha() or _IS_BREAK[list(added.content.encode())].any())
+
+
 def _token_ends(data: np.ndarray) -> np.ndarray:
     """Places at which a token surely ends. Leaving one out costs only time."""
-    places = np.flatnonzero(_IS_BREAK[data[2:]]) + 2
-    last, last_but_one = data[places - 1], data[places - 2]
-    # No two-byte character from U+00C0 on is white space.
+    before = np.flatnonzero(data[2:] <= max(_STOPS))
+    last_but_one, last, following = (data[shift:].take(before) for shift in range(3))
+    # No two-byte character from U+00C0 on is white space, and up to U+00FF all but two are letters.
     after_visible = (last > 0x20) & (last < 0x7F) | (last_but_one >= 0xC3)
-    return places[_IS_LETTER[last] | _IS_SPACE[data[places]] & after_visible]
+    after_letter = _IS_LETTER.take(last) | (last_but_one == 0xC3) & (last != 0x97) & (last != 0xB7)
+    return 2 + before[after_letter & _IS_BREAK.take(following) | after_visible & _IS_SPACE.take(following)]

@@ -9,9 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from axlewatch.llm.arrays import GOLDEN, bounds_of, scramble, spans, starts_a_run
+from axlewatch.llm.arrays import GOLDEN, bounds_of, hash_strings, scramble, spans, starts_a_run
 
 _PUNCTUATION = string.punctuation + "¡¿«»‹›“”„‘’‚…–—"
 
@@ -54,8 +53,7 @@ class Words(NamedTuple):
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """64-bit hashes of all runs of ``width`` words, and their bounds. A shorter text is one run."""
-        spellings = self.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        folded, bounds = self.fold_runs(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), width, GOLDEN)
+        folded, bounds = self.fold_runs(hash_strings(self.spellings), width, GOLDEN)
         return scramble(folded), bounds
 
     def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from axlewatch.llm.text_encoder import TextEncoder
 from axlewatch.llm.token_files import read_token_checksums, read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, prose, table
 
-PARTS = [*" \n\t\r.,'sé1ß…你\x1c\x85\xa0  ", "'ll", "  ", "word", "<|endoftext|>"]
+PARTS = [*" \n\t\r.,!?'séà×í1ß…你\x1c\x85\xa0  ", "'ll", "  ", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "word_bpe_49k.json"])
