@@ -45,14 +45,19 @@ def one_per_id(rows: DataFrame, key: str, prefer: Sequence[str]) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a stored table and mark it for broadcast if it is small. Beyond that, a join with it is shuffled, and
-    adaptive execution splits its hot keys."""
+    """Mark a stored table for broadcast if it is small. Beyond that, a join with it is shuffled, and adaptive
+    execution splits its hot keys."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the measured bytes of a stored table are few enough to broadcast."""
     sizes = [
         F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(F.col(field.name).cast("string")) + 8
         for field in stored.schema
     ]
     (size,) = stored.agg(F.zeroifnull(F.sum(sum(map(F.zeroifnull, sizes), _ROW_OVERHEAD_BYTES)))).first()
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return size <= BROADCAST_BYTES
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *parts: Any) -> Callable[[], Built]:

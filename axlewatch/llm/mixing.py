@@ -13,10 +13,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlewatch.llm.frames import broadcast_if_small, one_per_id, texts_of
+from axlewatch.llm.frames import broadcast_if_small, is_small, one_per_id, texts_of
 from axlewatch.operators.ordering import with_preceding, with_row_number
 from axlewatch.session import materialize, on_all_cores
 
@@ -27,13 +27,14 @@ TOLERANCE = 1e-4
 
 _MAX_NEWTON_STEPS = 60
 _ROUNDING_PASSES = 2
+_STRETCHES = 1_024
 _WORD = r"[^\x20\x09-\x0D]+"
 
 log = logging.getLogger(__name__)
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """The stored ``doc_id``, ``source`` and ``size``, the number of words, of each document.
+    """The stored ``doc_id``, ``source`` and ``size``, the words of the whole text, of each document.
 
     A null text has none. Rows without an id are left out, and of rows that share one, that with the greatest
     text and then source counts. No other column is read.
@@ -58,7 +59,7 @@ def mix(sizes: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES, seed
     The sources share as many words as there are by their ``weights``. None gives over ``max_copies`` times its
     size; what it falls short by is shared again. Null is a source like any other, and a source without a positive
     weight gives no words. A document gets its rate rounded down or up, and one without words is kept once. Lots are
-    drawn from ``seed`` and the id, so reruns agree.
+    drawn from ``seed`` and the id, with ties to the smaller id, so reruns agree. An empty table gives an empty one.
     """
     documents = sizes.select("doc_id", "size", _key())
     histogram = materialize(documents.groupBy("key", "size").agg(F.sum("size").alias("words")))
@@ -113,7 +114,8 @@ def _tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> DataFra
     furthest = F.coalesce(extreme, F.log(F.try_divide(target, "source_size")))
     start = F.coalesce(extreme, F.lit(0.0))
     bracket = {"tilt": start, "low": F.least(start, furthest), "high": F.greatest(start, furthest)}
-    state = materialize(sources.withColumns(bracket))
+    state = sources.withColumns(bracket)
+    few_sources = is_small(state)
 
     words, rate = F.col("words"), _rate(max_copies)
     curvature = F.sum(F.when(rate < max_copies, rate * words * F.col("size"))).alias("curvature")
@@ -126,7 +128,7 @@ def _tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> DataFra
     # Single precision hides the last bits of the sums, which depend on the order of their terms.
     stepped = F.when((newton >= low) & (newton <= high), newton).otherwise((low + high) / 2).cast("float")
     for _ in range(_MAX_NEWTON_STEPS):
-        joined = histogram.join(broadcast_if_small(state), "key")
+        joined = histogram.join(F.broadcast(state) if few_sources else state, "key")
         sums = joined.groupBy(*sources.columns, *bracket).agg(F.sum(rate * words).alias("expected"), curvature)
         moved = {"tilt": F.when(solved, tilt).otherwise(stepped), "solved": solved}
         state = materialize(sums.withColumns(narrowed).withColumns(moved))
@@ -139,12 +141,32 @@ def _tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> DataFra
 
 def _close_gaps(rounded: DataFrame) -> DataFrame:
     """Round documents the other way, each in its turn, for as long as that brings their source nearer its target.
-    Documents that are too long to help sit out, so another pass makes finer corrections."""
-    size, copies, gap = F.col("size"), F.col("copies"), F.col("gap")
+    Documents that are too long to help sit out, so another pass makes finer corrections.
+
+    The queue is cut into a bounded number of stretches. Their sums tell in which one a source's gap closes, and
+    only the documents of that stretch are put in order.
+    """
+    size, copies, gap, stretch = map(F.col, ("size", "copies", "gap", "stretch"))
     gaps = materialize(rounded.groupBy("key").agg((F.max("target") - F.sum(copies * size)).alias("gap")))
     step = F.signum(gap).cast("bigint")
     helps = (copies + step).between(F.floor("rate"), F.ceil("rate")) & (size < 2 * F.abs(gap))
-    offers = rounded.join(broadcast_if_small(gaps), "key").withColumn("offer", F.when(helps, size).otherwise(0))
-    queued = with_preceding(offers, ["key"], [step * F.col("turn"), F.col("doc_id")], sums={"ahead": F.col("offer")})
-    moves = (F.col("offer") > 0) & (F.col("ahead") + size / 2 < F.abs(gap))
-    return materialize(queued.withColumn("copies", copies + F.when(moves, step).otherwise(0)).select(rounded.columns))
+    place = step * F.col("turn")
+    queued = rounded.join(broadcast_if_small(gaps), "key")
+    queued = queued.withColumn("stretch", F.when(helps, F.floor(_STRETCHES / (1 + F.exp(-place / 2)))))
+
+    earlier = Window.partitionBy("key").orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
+    lasts = (
+        queued.where(stretch.isNotNull())
+        .groupBy("key", gap, stretch)
+        .agg(F.sum(size).alias("words"))
+        .withColumn("left", F.abs(gap) - F.zeroifnull(F.sum("words").over(earlier)))
+        .where(F.col("left") > 0)
+        .groupBy("key")
+        .agg(F.max(stretch).alias("last"), F.min("left").alias("left"))
+    )
+    queued = queued.join(broadcast_if_small(materialize(lasts)), "key", "left")
+    in_last = F.coalesce(stretch == F.col("last"), F.lit(False))
+    ordered = with_preceding(queued.where(in_last), ["key"], [place, F.col("doc_id")], sums={"ahead": size})
+    moves = (stretch < F.col("last")) | (F.col("ahead") + size / 2 < F.col("left"))
+    decided = queued.where(~in_last).unionByName(ordered, allowMissingColumns=True)
+    return materialize(decided.withColumn("copies", copies + F.when(moves, step).otherwise(0)).select(rounded.columns))
