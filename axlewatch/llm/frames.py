@@ -87,6 +87,13 @@ def text_slices(
             start += rows
 
 
+def release_freed_memory() -> None:
+    """Give back what Arrow and numpy have freed. Their allocators cannot use each other's spare pages, and a worker
+    process outlives its tasks, so it would otherwise hold the sum of their greatest needs for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -95,8 +102,10 @@ def map_batches(
     arrow_schema = to_arrow_schema(fields)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         for columns in work(batches):
             yield pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema)
+        release_freed_memory()
 
     return rows.mapInArrow(typed, fields)
 

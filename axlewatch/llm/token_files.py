@@ -20,12 +20,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import as_lists, bounds_of
-from axlewatch.llm.frames import Columns, broadcast_if_small, map_batches, once_per_worker, text_slices, texts_of
+from axlewatch.llm.frames import (
+    Columns,
+    broadcast_if_small,
+    map_batches,
+    once_per_worker,
+    release_freed_memory,
+    text_slices,
+    texts_of,
+)
 from axlewatch.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from axlewatch.llm.text_encoder import TextEncoder
 
 BLOCK_IDS = 2**22
 
+_SLICE_BYTES = 2 * 2**20
 _BLOCKS = "shard int, skipped bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, coded binary"
 _SHARDS = "shard int, shard_start bigint"
 # Rows are megabytes each, so the writer has to look at its buffers after every one.
@@ -51,10 +60,12 @@ def write_token_files(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         shard, skipped = TaskContext.get().partitionId(), 0
-        for doc_ids, lengths, ids in _in_blocks(map(tokenize, text_slices(batches)), block_ids):
+        for doc_ids, lengths, ids in _in_blocks(map(tokenize, text_slices(batches, _SLICE_BYTES)), block_ids):
+            release_freed_memory()
             row = {"shard": shard, "skipped": skipped, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": lengths}
             yield {name: [value] for name, value in row.items()} | {"coded": [encode_block(ids)]}
             skipped += len(ids)
+            release_freed_memory()
 
     # Equal rows may come in any order. Their input partition lets a great many of them span several shards.
     order = ["doc_id", "text_hash", "origin"]
