@@ -21,9 +21,10 @@ from axlewatch.llm.words import Words
 from axlewatch.session import materialize, on_all_cores
 
 PSEUDO_COUNT = 0.5
-# So many words of up to so many bytes are broadcast.
+# At most so many words of up to so many bytes are broadcast.
 FREQUENT_WORDS = 200_000
 _FREQUENT_WORD_BYTES = 64
+_BANDS_PER_OCTAVE = 8
 _SLICE_BYTES = 8 * 2**20
 
 
@@ -47,12 +48,15 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = F
     probability of the tokens if half a count is added to each known token and to one that stands for all others.
     """
     counts, ends = materialize(count_words(training)), training.count()
-    distinct, words = counts.agg(F.count("*"), F.zeroifnull(F.sum("seen"))).first()
+    # A few hundred bands of frequency tell where the most frequent words end, without sorting the vocabulary.
+    band = F.floor(_BANDS_PER_OCTAVE * F.log2("seen"))
+    bands = sorted(counts.groupBy(band).agg(F.count("*"), F.sum("seen")).collect(), reverse=True)
+    numbers, sizes, uses = np.array(bands, np.int64).reshape(-1, 3).T
+    distinct, words = int(sizes.sum()), int(uses.sum())
     total = words + ends + PSEUDO_COUNT * (distinct + (ends > 0) + 1)
-    short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        short.orderBy(F.desc("seen")).limit(frequent_words).toArrow().combine_chunks()
-    )
+    is_frequent = band > int(numbers[sizes.cumsum() > frequent_words].max(initial=-1))
+    commonest = counts.where(is_frequent & (F.octet_length("word") <= _FREQUENT_WORD_BYTES))
+    frequent = docs.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
 
     def score_frequent(texts: pa.Array) -> Columns:
         words, table = Words.lower_case(texts), frequent.value
