@@ -23,6 +23,7 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 8_192
 _ROW_OVERHEAD_BYTES = 24
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
@@ -94,10 +95,20 @@ def release_freed_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let Spark send tasks about a slice at a time, unless the session has chosen a size. The executor and its
+    worker each hold copies of a batch outside the heap, and by default it may have 64 MB. Frames are lazy, so
+    the setting has to stay."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the row that fills it, which should still fit the slice.
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields arrays by column name; they are cast to the types of ``schema``."""
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
