@@ -33,13 +33,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of each model with up to two classes; ties count half."""
-    areas = roc.exact_areas(_held_out(spark, data_dir), MODEL, positive_only=True)
-    return areas.where(F.col("label_count") <= 2).select(*MODEL, "row_count", "roc_auc")
+    predictions = roc.of_models(_held_out(spark, data_dir), MODEL, multi_class=False)
+    return roc.exact_areas(predictions, MODEL, positive_only=True).select(*MODEL, "row_count", "roc_auc")
 
 
 def roc_auc_ovr_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's area against the rest, and their mean by class size, for models with three classes or more."""
-    areas = roc.exact_areas(_held_out(spark, data_dir), MODEL).where(F.col("label_count") > 2)
+    areas = roc.exact_areas(roc.of_models(_held_out(spark, data_dir), MODEL, multi_class=True), MODEL)
     return areas.select(*MODEL, F.inline("classes"), F.col("roc_auc").alias("weighted_auc"))
 
 
