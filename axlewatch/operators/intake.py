@@ -67,8 +67,10 @@ def makes_by_vin(decodes: DataFrame) -> DataFrame:
 
 
 def with_make(log: DataFrame, decodes: DataFrame) -> DataFrame:
-    """Add each log row's ``make``. Test benches and rows without a VIN make some keys very hot."""
-    return lookup_join(log, makes_by_vin(decodes), "vin", spread_by="log_id").fillna({"make": vin.UNKNOWN_MAKE})
+    """Add each log row's ``make``. Test benches make some VINs very hot, and rows without one skip the join."""
+    has_vin = F.col("vin").isNotNull()
+    matched = lookup_join(log.where(has_vin), makes_by_vin(decodes), "vin", spread_by="log_id")
+    return matched.unionByName(log.where(~has_vin), allowMissingColumns=True).fillna({"make": vin.UNKNOWN_MAKE})
 
 
 def match_vins(forms: DataFrame, decodes: DataFrame, *decoded: Column) -> DataFrame:
