@@ -78,14 +78,19 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Built], *parts: An
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that working memory follows ``max_bytes`` of text. A longer text comes whole and alone."""
+    """Cut and join batches so that working memory follows ``max_bytes`` of text, whatever their own size.
+    A longer text comes whole and alone."""
+    last: list[pa.RecordBatch] = []
     for batch in batches:
-        bounds, start = bounds_of(pc.binary_length(batch["text"]).to_numpy()), 0
+        batch = pa.concat_batches([*last, batch]) if last else batch
+        bounds, start, slices = bounds_of(pc.binary_length(batch["text"]).to_numpy()), 0, []
         while start < len(batch):
             fitting = int(bounds.searchsorted(bounds[start] + max_bytes, "right")) - 1 - start
-            rows = min(max(fitting, 1), max_rows)
-            yield batch.slice(start, rows)
-            start += rows
+            slices.append(batch.slice(start, min(max(fitting, 1), max_rows)))
+            start += len(slices[-1])
+        last = slices[-1:]
+        yield from slices[:-1]
+    yield from last
 
 
 def release_freed_memory() -> None:

@@ -1,6 +1,12 @@
 """How texts get to tasks."""
 
-from axlewatch.llm.frames import SLICE_BYTES, map_batches
+from itertools import pairwise
+
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from axlewatch.llm.frames import SLICE_BYTES, map_batches, text_slices
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -25,3 +31,15 @@ def test_a_batch_size_that_the_session_chose_stays(spark):
     session.conf.set(SETTING, "32m")
     assert len(batch_sizes(session)) == 1
     assert session.conf.get(SETTING) == "32m"
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aé", max_size=15), max_size=20), st.lists(st.integers(0, 20)))
+def test_slices_hold_every_text_whole_wherever_the_batches_end(texts, cuts):
+    def sliced(ends):
+        batches = [pa.record_batch({"text": pa.array(texts[start:end], pa.string())}) for start, end in pairwise(ends)]
+        return [rows["text"].to_pylist() for rows in text_slices(batches, max_bytes=12, max_rows=4)]
+
+    slices = sliced([0, *sorted(cuts), 20])
+    assert slices == sliced([0, 20]) and sum(slices, []) == texts
+    assert all(len(own) == 1 or 1 < len(own) <= 4 and len("".join(own).encode()) <= 12 for own in slices)
