@@ -134,3 +134,36 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], Columns], schema: str,
             yield {"doc_id": rows["doc_id"], **work(rows["text"])}
 
     return map_batches(on_all_cores(texts_of(docs)), each_slice, f"doc_id bigint, {schema}")
+
+
+def dealt_to_slices(texts: DataFrame, slice_bytes: int = SLICE_BYTES) -> tuple[DataFrame, int]:
+    """``texts`` with the number of a ``slice`` of about ``slice_bytes``, and how many slices there are. The number
+    follows from the row alone, so what one pass looks up for a slice fits that slice in the next."""
+    (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES))).first()
+    slices = size // slice_bytes + 1
+    return texts.withColumn("slice", F.pmod(F.xxhash64(*texts.columns), F.lit(slices)).cast("int")), slices
+
+
+def _as_table(parts: Iterable[Columns], schema: pa.Schema) -> pa.Table:
+    """What ``applyInArrow`` returns, from arrays by column name."""
+    batches = [pa.record_batch([columns[name] for name in schema.names], schema=schema) for columns in parts]
+    return pa.Table.from_batches(batches, schema)
+
+
+def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+    """Like ``map_batches``, for ``work`` on all rows that share a ``key``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return rows.groupBy(key).applyInArrow(lambda group: _as_table(work(group), arrow_schema), schema)
+
+
+def map_group_pairs(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_groups``, but ``work`` also gets those ``others`` that have the same ``keys``, which may be none."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    pairs = rows.groupBy(*keys).cogroup(others.groupBy(*keys))
+    return pairs.applyInArrow(lambda own, other: _as_table(work(own, other) if len(own) else [], arrow_schema), schema)

@@ -9,7 +9,8 @@ noise of thousands of harmless words. So only *expressions*, the words and word
 clearly more than the other, have counts of their own. A word counts as its most telling such form, and all
 remaining words count as one symbol, within which both classes spell alike.
 
-All counts cover all labelled texts. The model is bounded by ``max_expressions``, and scoring shuffles nothing.
+Expressions and counts grow with the labelled texts, so they stay tables: broadcast while they are small, and
+joined beyond that. A group of near copies counts once, or its harmless words would pass for expressions.
 """
 
 from __future__ import annotations
@@ -23,13 +24,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.arrays import owners, row_sums, tally
-from axlewatch.llm.frames import Columns, broadcast_if_small, map_batches, text_slices, texts_of
+from axlewatch.llm.arrays import as_lists, owners, tally
+from axlewatch.llm.frames import (
+    Columns,
+    broadcast_if_small,
+    dealt_to_slices,
+    is_small,
+    map_batches,
+    map_group_pairs,
+    map_groups,
+    text_slices,
+    texts_of,
+)
+from axlewatch.llm.near_duplicates import near_duplicate_groups
 from axlewatch.llm.words import Words
 from axlewatch.session import materialize, on_all_cores
 
 DISCOUNT = 0.75
-MAX_EXPRESSIONS = 2_000
 # An expression must be this many times as common in one class as in the other, with this much evidence by the
 # G statistic. Chance alone reaches 15 once in ten thousand tries.
 MIN_LIFT = 4.0
@@ -39,15 +50,18 @@ _STEM_LENGTHS = range(4, 9)
 _WORD_END = " "
 _MAX_USES_PER_TEXT = 3
 _RATIO_DECIMALS = 3
+_COPY_SHINGLE_WORDS = 3
+_CLASSES = ("ordinary", "toxic")
+_MOST_TELLING_FIRST = [("evidence", "descending"), ("form", "ascending")]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``log_probabilities[class, previous, next]`` over symbol 0, any other word, and the ``expressions``.
+    """A table of ``expressions``, and the ``bigrams`` of their symbols and of symbol 0, any other word.
     The chance that a text is toxic is the logistic function of ``slope * log_ratio + intercept``."""
 
-    expressions: list[str]
-    log_probabilities: np.ndarray
+    expressions: DataFrame
+    bigrams: KneserNey
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -57,19 +71,23 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         discount: float = DISCOUNT,
-        max_expressions: int = MAX_EXPRESSIONS,
         min_evidence: float = MIN_EVIDENCE,
     ) -> ToxicityModel:
         """Learn from the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-        Copies of a text count once, and as toxic if any of their labels says so. Unless both classes are
-        there, no expression stands out, and all texts with words get the same score.
+        Copies of a text count once, and as toxic if any of their labels says so. Of a group of near copies, the
+        longest of each class counts. Unless both classes are there, no expression stands out, and all texts with
+        words get the same score.
         """
         examples = _examples(docs, labels)
-        expressions = _telling_expressions(examples, max_expressions, min_evidence)
-        model = cls(expressions, kneser_ney(_count_bigrams(examples, expressions), discount))
+        expressions = materialize(_telling_expressions(examples, min_evidence))
+        texts = _as_bigrams(examples, expressions, "toxic")
+        seen = [F.sum(F.when(F.col("toxic") == label, F.col("seen")).otherwise(0)) for label in (0, 1)]
+        counts = texts.select("toxic", F.inline("bigrams")).groupBy("previous", "next").agg(*seen)
+        counts = counts.toDF("previous", "next", *_CLASSES)
+        model = cls(expressions, KneserNey.fit(counts, expressions.count() + 1, discount))
         # Rounding bounds the rows that are collected, since a ratio is bounded by the least probability.
-        ratios = model._compare(examples, "toxic").where(F.col("n_words") > 0)
+        ratios = model._compare(texts, "toxic").where(F.col("n_words") > 0)
         tallies = ratios.groupBy(F.round("log_ratio", _RATIO_DECIMALS), "toxic").count().collect()
         slope, intercept = _fit_logistic(*np.array(sorted(tallies), float).reshape(-1, 3).T)
         return replace(model, slope=slope, intercept=intercept)
@@ -82,46 +100,84 @@ class ToxicityModel:
         Equal texts get equal scores, and an empty table gives an empty one.
         """
         chance = (1 + F.tanh((self.slope * F.col("log_ratio") + self.intercept) / 2)) / 2
-        compared = self._compare(on_all_cores(texts_of(docs)), "doc_id")
+        compared = self._compare(_as_bigrams(texts_of(docs), self.expressions, "doc_id"), "doc_id")
         return compared.withColumn("score", F.when(F.col("n_words") > 0, chance).otherwise(0.0))
 
     def _compare(self, texts: DataFrame, carried: str) -> DataFrame:
-        expressions, tables = self.expressions, texts.sparkSession.sparkContext.broadcast(self.log_probabilities)
-
-        def log_likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for rows in text_slices(batches):
-                bigrams, bounds = _bigrams(rows["text"], expressions)
-                words = np.diff(bounds)
-                ordinary, toxic = (row_sums(table.take(bigrams), bounds) / words.clip(1) for table in tables.value)
-                yield {carried: rows[carried], "n_words": words, "ordinary_fit": ordinary, "toxic_fit": toxic}
-
-        schema = f"{carried} bigint, n_words bigint, ordinary_fit double, toxic_fit double"
-        fits = map_batches(texts, log_likelihoods, schema)
+        bigrams = texts.select("row", carried, "n_words", F.inline_outer("bigrams"))
+        # Decimals add up alike in any order.
+        sums = [F.sum((F.col("seen") * F.col(f"{name}_log")).cast("decimal(28,12)")) for name in _CLASSES]
+        means = [F.zeroifnull(F.try_divide(total.cast("double"), "n_words")) for total in sums]
+        fits = self.bigrams.with_logs(bigrams).groupBy("row", carried, "n_words").agg(*means)
+        fits = fits.drop("row").toDF(carried, "n_words", "ordinary_fit", "toxic_fit")
         return fits.withColumn("log_ratio", F.col("toxic_fit") - F.col("ordinary_fit"))
 
 
-def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
-    """Log-probabilities from ``counts[class, previous, next]``, with the lowest order shared by the classes.
+@dataclass(frozen=True)
+class KneserNey:
+    """The counts of both classes by bigram (``pairs``), by ``previous`` symbol (``contexts``) and by ``next`` symbol
+    (``continuations``). The lowest order is shared by the classes.
 
     Symbol 0 stands for a different word nearly every time. So whatever follows it continues a new context, and is
     predicted by the continuation counts alone.
     """
 
-    def interpolate(seen: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
-        total = seen.sum(axis=-1, keepdims=True).clip(1)
-        kept = (seen - discount).clip(0) / total
-        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
+    pairs: DataFrame
+    contexts: DataFrame
+    continuations: DataFrame
+    sums: dict[str, float]
+    symbols: int
+    discount: float
 
-    continuations = counts[:, :1] + (counts[:, 1:] > 0).sum(axis=1, keepdims=True)
-    own = interpolate(continuations, interpolate(continuations.sum(axis=0), 1 / counts.shape[-1]))
-    return np.log(np.concatenate([own, interpolate(counts[:, 1:], own)], axis=1)).astype(np.float32)
+    @classmethod
+    def fit(cls, counts: DataFrame, symbols: int, discount: float) -> KneserNey:
+        """From how often ``ordinary`` and ``toxic`` texts have each bigram of ``previous`` and ``next``."""
+
+        def sums(*names: str) -> Iterator[Column]:
+            for name in names:
+                seen, above = F.col(name), F.col(name) > discount
+                kept = F.zeroifnull(F.sum(F.when(above, seen))) - discount * F.count_if(above)
+                yield from (F.zeroifnull(F.sum(seen)).alias(f"{name}_total"), kept.alias(f"{name}_kept"))
+
+        counts, after_other = materialize(counts), F.col("previous") == 0
+        pairs = counts.where(~after_other).withColumnsRenamed({name: f"{name}_pair" for name in _CLASSES})
+        contexts = materialize(pairs.groupBy("previous").agg(*sums("ordinary_pair", "toxic_pair")))
+        new = [F.sum(F.when(after_other, F.col(name)).otherwise(F.least(name, F.lit(1)))) for name in _CLASSES]
+        names = "ordinary_next", "toxic_next", "shared_next"
+        continuations = materialize(counts.groupBy("next").agg(*new, sum(new)).toDF("next", *names))
+        tables = map(broadcast_if_small, (pairs, contexts, continuations))
+        return cls(*tables, continuations.agg(*sums(*names)).first().asDict(), symbols, discount)
+
+    def with_logs(self, bigrams: DataFrame) -> DataFrame:
+        """``bigrams`` with ``ordinary_log`` and ``toxic_log``, the log-probabilities of ``next`` after ``previous``."""
+
+        def interpolate(name: str, lower_order: Column | float) -> Column:
+            total = F.greatest(f"{name}_total", F.lit(1))
+            kept = F.greatest(F.col(name) - self.discount, F.lit(0)) / total
+            return kept + (1 - F.zeroifnull(f"{name}_kept") / total) * lower_order
+
+        counted = (
+            bigrams.join(self.pairs, ["previous", "next"], "left")
+            .join(self.contexts, "previous", "left")
+            .join(self.continuations, "next", "left")
+            .withColumns({name: F.lit(value) for name, value in self.sums.items()})
+        )
+        shared = interpolate("shared_next", 1 / self.symbols)
+        chances = {name: interpolate(f"{name}_pair", interpolate(f"{name}_next", shared)) for name in _CLASSES}
+        return counted.select(*bigrams.columns, *[F.log(own).alias(f"{name}_log") for name, own in chances.items()])
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("bigint"))
     marks = materialize(marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     labelled = texts_of(docs).join(broadcast_if_small(marks), "doc_id")
-    return materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = materialize(distinct.withColumn("doc_id", F.xxhash64("text")))
+    groups = near_duplicate_groups(distinct, _COPY_SHINGLE_WORDS).join(distinct.drop("text"), "doc_id")
+    # A toxic text may be an ordinary one with an insult put in, so neither class stands for the other.
+    longest = F.max_by("doc_id", F.struct("n_shingles", "doc_id")).alias("doc_id")
+    chosen = materialize(groups.groupBy("component_id", "toxic").agg(longest).select("doc_id"))
+    return distinct.join(broadcast_if_small(chosen), "doc_id", "semi").drop("doc_id")
 
 
 def _forms(spellings: pa.Array) -> Iterator[pa.Array]:
@@ -133,8 +189,8 @@ def _forms(spellings: pa.Array) -> Iterator[pa.Array]:
     yield pc.binary_join_element_wise(spellings, "", _WORD_END)
 
 
-def _telling_expressions(examples: DataFrame, limit: int, min_evidence: float) -> list[str]:
-    """The words and stems that one class uses clearly more than the other, best evidence first.
+def _telling_expressions(examples: DataFrame, min_evidence: float) -> DataFrame:
+    """All words and stems that one class uses clearly more than the other: ``form``, ``evidence`` and ``symbol``.
 
     A text uses a word once, however often it repeats it. It uses a stem once for each word that begins with it,
     up to a few, so that no single text can make an expression.
@@ -158,13 +214,13 @@ def _telling_expressions(examples: DataFrame, limit: int, min_evidence: float) -
     uses = materialize(uses.where(F.col("form").isNotNull()).groupBy("form").agg(*sums))
     sizes = uses.where(F.col("form").endswith(_WORD_END)).agg(*sums).first()
     if not all(sizes):
-        return []
+        return uses.where(F.lit(False)).selectExpr("form", "0D AS evidence", "0L AS symbol")
     shares = ordinary / sizes.ordinary, toxic / sizes.toxic
     apart = _log_likelihood(ordinary, sizes.ordinary) + _log_likelihood(toxic, sizes.toxic)
     evidence = 2 * (apart - _log_likelihood(ordinary + toxic, sum(sizes)))
     lopsided = (F.greatest(*shares) >= MIN_LIFT * F.least(*shares)) & (ordinary + toxic > _MAX_USES_PER_TEXT)
-    telling = uses.where(lopsided & (evidence >= min_evidence)).orderBy(evidence.desc(), "form").limit(limit)
-    return [row.form for row in telling.collect()]
+    telling = uses.where(lopsided & (evidence >= min_evidence))
+    return telling.select("form", evidence.alias("evidence"), (F.monotonically_increasing_id() + 1).alias("symbol"))
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -172,29 +228,46 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
     return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
 
 
-def _bigrams(texts: pa.Array, expressions: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its cell ``previous * symbols + own``, and their bounds. A text begins after symbol 0."""
-    words, known = Words.normalised(texts), pa.array(expressions, pa.string())
-    places = [pc.index_in(forms, known) for forms in _forms(words.spellings)]
-    symbols = (pc.min_element_wise(*places).fill_null(-1).to_numpy().astype(np.int64) + 1).take(words.codes)
-    previous = np.roll(symbols, 1)
-    previous[words.bounds[words.bounds < len(symbols)]] = 0
-    return previous * (len(expressions) + 1) + symbols, words.bounds
-
+def _as_bigrams(texts: DataFrame, expressions: DataFrame, carried: str) -> DataFrame:
+    """Each text as a numbered ``row`` with its ``carried`` column, ``n_words`` and its distinct ``bigrams``.
 
-def _count_bigrams(examples: DataFrame, expressions: list[str]) -> np.ndarray:
-    symbols = len(expressions) + 1
+    If the expressions are too many to broadcast, each slice of texts gets those that it uses by a join.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def translate(batches: Iterator[pa.RecordBatch], known: pa.Table) -> Iterator[Columns]:
+        known = known.sort_by(_MOST_TELLING_FIRST)
         for rows in text_slices(batches):
-            bigrams, bounds = _bigrams(rows["text"], expressions)
-            cells, seen = tally(np.repeat(rows["toxic"].to_numpy(), np.diff(bounds)) * symbols**2 + bigrams)
-            yield {"cell": cells, "seen": seen}
-
-    sums = map_batches(examples, count, "cell bigint, seen bigint").groupBy("cell").sum("seen").toArrow()
-    counts = np.zeros((2, symbols, symbols), np.int64)
-    counts.put(sums[0].to_numpy(), sums[1].to_numpy())
-    return counts
+            yield {carried: rows[carried], **_bigrams(rows["text"], known)}
+
+    def used_forms(rows: pa.Table) -> Iterator[Columns]:
+        spellings = Words.normalised(rows["text"].combine_chunks()).spellings
+        for forms in map(pc.unique, _forms(spellings)):
+            yield {"slice": pa.repeat(rows["slice"][0], len(forms)), "form": forms}
+
+    schema = f"{carried} bigint, n_words bigint, bigrams array<struct<previous bigint, next bigint, seen bigint>>"
+    if is_small(expressions):
+        shared = texts.sparkSession.sparkContext.broadcast(expressions.toArrow())
+        found = map_batches(on_all_cores(texts), lambda batches: translate(batches, shared.value), schema)
+    else:
+        sliced, _ = dealt_to_slices(texts)
+        used = map_groups(sliced, "slice", used_forms, "slice int, form string").join(expressions, "form")
+        found = map_group_pairs(sliced, used, ["slice"], lambda rows, own: translate(rows.to_batches(), own), schema)
+    # Once they are stored, the row numbers stay the same whichever task is run again.
+    return materialize(found.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _bigrams(texts: pa.Array, known: pa.Table) -> Columns:
+    """How often each text has each pair of symbols, given expressions best first. A text begins after symbol 0."""
+    words, known_forms = Words.normalised(texts), known["form"].combine_chunks().cast(pa.string())
+    places = pc.min_element_wise(*[pc.index_in(forms, known_forms) for forms in _forms(words.spellings)])
+    symbols, codes = np.unique(np.append(known["symbol"].take(places).fill_null(0).to_numpy(), 0), return_inverse=True)
+    own = codes.take(words.codes)
+    previous = np.roll(own, 1)
+    previous[words.bounds[words.bounds < len(own)]] = 0
+    cells, seen = tally((owners(words.bounds) * len(symbols) + previous) * len(symbols) + own)
+    text, previous, own = np.unravel_index(cells, (len(texts), len(symbols), len(symbols)))
+    bigrams = pa.StructArray.from_arrays([symbols[previous], symbols[own], seen], ["previous", "next", "seen"])
+    return {"n_words": np.diff(words.bounds), "bigrams": as_lists(bigrams, text.searchsorted(range(len(texts) + 1)))}
 
 
 def _fit_logistic(ratio: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:

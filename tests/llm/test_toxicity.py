@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from axlewatch.llm.toxicity import ToxicityModel, kneser_ney
+from axlewatch.llm.toxicity import KneserNey, ToxicityModel
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
+from tests.support import frame
 
 
 def rude(seed, count, endings=("a", "ish", "oid", "let", "ful")):
@@ -16,6 +17,14 @@ def rude(seed, count, endings=("a", "ish", "oid", "let", "ful")):
     return " ".join(words)
 
 
+def log_probabilities(spark, bigrams, symbols):
+    """``[class, previous, next]`` for all pairs of ``symbols``."""
+    pairs = [(previous, following) for previous in symbols for following in symbols]
+    found = bigrams.with_logs(frame(spark, pairs, "previous bigint, next bigint"))
+    logs = {row[:2]: row[2:] for row in found.collect()}
+    return np.array([logs[pair] for pair in pairs]).T.reshape(2, len(symbols), len(symbols))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(rude if seed % 5 == 0 else prose)(seed, 40 + seed) for seed in range(200)]
@@ -27,9 +36,11 @@ def model(spark):
     )
 
 
-def test_probabilities_follow_the_formula_and_add_up_to_one():
+def test_probabilities_follow_the_formula_and_add_up_to_one(spark):
     counts = np.array([[[8, 0, 0], [0, 0, 0], [0, 0, 0]], [[5, 2, 0], [2, 4, 0], [0, 0, 0]]])
-    chances = np.exp(kneser_ney(counts, 0.5).astype(float))
+    rows = [(*pair, *counts[:, *pair].tolist()) for pair in np.argwhere(counts.any(axis=0)).tolist()]
+    bigrams = KneserNey.fit(frame(spark, rows, "previous bigint, next bigint, ordinary bigint, toxic bigint"), 3, 0.5)
+    chances = np.exp(log_probabilities(spark, bigrams, range(3)))
     shared = (3 - 0.5) / 17 + 2 * 0.5 / 17 / 3
     continued = (3 - 0.5) / 9 + 2 * 0.5 / 9 * shared
     assert chances[0, :, 1] == pytest.approx(0.5 / 8 * shared)
@@ -46,8 +57,9 @@ def test_unseen_texts_and_unseen_forms_are_told_apart(spark, model):
 
 def test_likelihoods_are_per_word(spark, model):
     (row,) = model.score(documents(spark, ["ka gruxling to"])).collect()
-    stem = 1 + model.expressions.index("grux")
-    expected = [(table[0, 0] + table[0, stem] + table[stem, 0]) / 3 for table in model.log_probabilities]
+    stem = model.expressions.where("form = 'grux'").first().symbol
+    tables = log_probabilities(spark, model.bigrams, [0, stem])
+    expected = [(table[0, 0] + table[0, 1] + table[1, 0]) / 3 for table in tables]
     assert [row.ordinary_fit, row.toxic_fit] == pytest.approx(expected) and row.n_words == 3
 
 
@@ -62,3 +74,32 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [rude(1, 30), prose(2, 30)])
     scores = {row.score for row in ToxicityModel.fit(docs, table(spark, "labels", labels)).score(docs).collect()}
     assert len(scores) == 1 and scores.pop() < 0.5
+
+
+def fitted(spark, ordinary, toxic):
+    labels = [(number, int(number >= len(ordinary))) for number in range(len(ordinary) + len(toxic))]
+    return ToxicityModel.fit(documents(spark, ordinary + toxic), table(spark, "labels", labels))
+
+
+def nonsense_words(count):
+    draw = random.Random(0)
+    return ["".join(draw.choices("cfhjqwy", k=9)) for _ in range(count)]
+
+
+def test_a_crowd_of_near_copies_counts_once(spark):
+    harmless = nonsense_words(600)
+    crowd = [" ".join(["gruxa", *harmless[:gap], *harmless[gap + 1 :]]) for gap in range(200)]
+    model = fitted(spark, [prose(seed, 100) for seed in range(160)], [rude(seed, 100) for seed in range(40)] + crowd)
+    insulting, innocent = by_id(model.score(documents(spark, [rude(900, 80), " ".join(harmless[:80])])))
+    assert insulting.score > 0.5 > innocent.score
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_thousands_of_expressions_all_count(spark, monkeypatch, joined):
+    if joined:
+        monkeypatch.setattr("axlewatch.llm.frames.BROADCAST_BYTES", 0)
+    insults = nonsense_words(2_500)
+    toxic = [" ".join(random.Random(seed).sample(insults, len(insults))) for seed in range(20)]
+    model = fitted(spark, [prose(seed, 1_000) for seed in range(150)], toxic)
+    found = model.score(documents(spark, insults)).collect()
+    assert len(found) == len(insults) and min(row.score for row in found) > 0.5
