@@ -3,11 +3,13 @@
 A text is a stream of bytes, and a byte is two nibbles of four binary decisions each. For each context, a nibble
 hashes to a *slot* of 16 *cells*, which count the values that the nibble took there. Sums of cells give the odds
 of each of its four bits. All log-odds here are those of the bit that really came against the other.
+
+A cell is named by the 60 bits of its slot's hash and the 4 of its nibble, so every context has counts of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,27 +18,28 @@ import pyarrow.compute as pc
 
 from axlewatch.llm.arrays import GOLDEN, bounds_of, scramble, spans, string_bytes
 
-# The numbers of some slots, and their ``slot_odds``.
-Slab = tuple[np.ndarray, np.ndarray]
+# Gives ``odds[predictor, byte]`` for the bytes at some places of a stream: a signed byte for each of the eight bits.
+Odds = Callable[[np.ndarray], np.ndarray]
 
-# The predictors: how many bytes each looks back, and the bits of its slot numbers. The last sees the word so far.
-_ORDERS, _SLOT_BITS = (1, 3, 5), (12, 17, 18, 19)
-_FIRST_CELLS = bounds_of(16 << np.array(_SLOT_BITS)).tolist()
-CELLS = _FIRST_CELLS[-1]
+# How many bytes each predictor looks back. One more predictor sees the word so far.
+_ORDERS = (1, 3, 5)
+_PREDICTORS = len(_ORDERS) + 1
 # A set of weights is chosen by the byte's place in its word, and by the bit's place in its byte.
 _GATES = 8
-EQUAL_WEIGHTS = np.full((len(_SLOT_BITS), _GATES, 8), 1 / len(_SLOT_BITS), np.float32)
+EQUAL_WEIGHTS = np.full((_PREDICTORS, _GATES, 8), 1 / _PREDICTORS, np.float32)
 # The mixer and the refinement learn after this many bytes of a text.
 STEP_BYTES = 256
 
 _SPACE, _END = ord(" "), ord("\n")
 _TEXTS_IN_STEP = 24
+_BYTES_AT_ONCE = 2**14
 _PSEUDO_COUNT = 0.1
 _ODDS_UNIT = 1 / 8
 _MAX_LOG_ODDS = 20
 _LEARNING_RATE, _INERTIA = 0.15, 2_000.0
 _MAP_LIMIT, _MAP_PRIOR = 8, 100.0
-_SECOND_NIBBLE_SALTS = scramble(np.arange(16))
+# For each predictor, one salt for the second nibble after each first one, and one for the first.
+_SALTS = scramble(np.arange(_PREDICTORS * 17)).reshape(_PREDICTORS, 17)
 
 
 class Stream(NamedTuple):
@@ -65,50 +68,91 @@ class Stream(NamedTuple):
         token_lengths = np.diff(np.flatnonzero(blank[kept]), prepend=-1)
         return cls(data, history, np.minimum(spans(0, token_lengths), 31).astype(np.uint8), bounds)
 
-    def cells(self, places: np.ndarray | slice) -> np.ndarray:
-        """``cells[predictor, byte, nibble]`` for the bytes at ``places``."""
-        data, history, depth = self.data[places], self.history[places], self.depth[places]
-        nibbles = (data >> 4).astype(np.int64), (data & 15).astype(np.int64)
-        word = (history >> (64 - 8 * np.minimum(depth, 8))) * np.uint64(33) + depth
-        salt = _SECOND_NIBBLE_SALTS.take(nibbles[0])
-        cells = np.empty((len(_SLOT_BITS), len(data), 2), np.int64)
-        for predictor, context in enumerate([*(history >> (64 - 8 * order) for order in _ORDERS), word]):
-            hashed = context * GOLDEN
-            for half, key in enumerate((hashed, hashed + salt)):
-                slot = (key >> (64 - _SLOT_BITS[predictor])).view(np.int64)
-                np.add(slot << 4 | nibbles[half], _FIRST_CELLS[predictor], out=cells[predictor, :, half])
-        return cells
+    def cells(self, predictor: int, places: np.ndarray | slice) -> np.ndarray:
+        """A predictor's ``cells[byte, nibble]`` for the bytes at ``places``."""
+        data, context, salts = self.data[places], self.context(predictor, places), _SALTS[predictor]
+        first, second = scramble(context + salts[16]), scramble(context + salts.take(data >> 4))
+        return np.stack([first << 4 | data >> 4, second << 4 | data & 15], axis=1)
+
+    def context(self, predictor: int, places: np.ndarray | slice) -> np.ndarray:
+        if predictor < len(_ORDERS):
+            return self.history[places] >> (64 - 8 * _ORDERS[predictor])
+        depth = self.depth[places]
+        word = self.history[places] >> (64 - 8 * np.minimum(depth, 8))
+        word *= GOLDEN
+        word += depth
+        return word
 
 
-def slot_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-    """For each cell of ``counts[slot, 16]``, the log-odds of its four bits as four signed bytes in one word.
+class Contexts(NamedTuple):
+    """The distinct ``cells`` of a stream in ascending order, so that work on a cell is done once.
+
+    Equal bytes in equal contexts are one *case*. The orders share their cases, and the word has its own. For each
+    of the two, ``cases`` has the case of every byte, and ``places[predictor, case, nibble]`` points into ``cells``.
+    """
+
+    cells: np.ndarray
+    cases: list[np.ndarray]
+    places: list[np.ndarray]
+
+    @classmethod
+    def of(cls, stream: Stream) -> Contexts:
+        cases, cells = [], []
+        for predictors in (range(len(_ORDERS)), [len(_ORDERS)]):
+            keys = np.empty(len(stream.data), np.uint64)
+            for first in range(0, len(keys), _BYTES_AT_ONCE):
+                part = slice(first, first + _BYTES_AT_ONCE)
+                np.add(scramble(stream.context(predictors[-1], part)), stream.data[part], out=keys[part])
+            encoded = pc.dictionary_encode(keys)
+            cases.append(encoded.indices.to_numpy())
+            examples = np.empty(len(encoded.dictionary), np.uint32)
+            examples[cases[-1]] = np.arange(len(keys), dtype=np.uint32)
+            cells.append(np.stack([stream.cells(predictor, examples) for predictor in predictors]))
+        encoded = pc.dictionary_encode(np.concatenate(cells, axis=None))
+        distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        places = np.split(ranks.take(encoded.indices.to_numpy()), [cells[0].size])
+        return cls(distinct, cases, [own.reshape(like.shape) for own, like in zip(places, cells)])
+
+    def counts(self) -> np.ndarray:
+        """How often the stream has each of the cells."""
+        counts = np.zeros(len(self.cells), np.int64)
+        for cases, places in zip(self.cases, self.places):
+            np.add.at(counts, places.ravel(), np.broadcast_to(np.bincount(cases)[:, None], places.shape).ravel())
+        return counts
+
+    def with_odds(self, odds: np.ndarray) -> Odds:
+        """The odds of the stream's bytes, from the ``cell_odds`` of its cells."""
+        tables = [(cases, odds.take(places).view(np.uint64)[:, :, 0]) for cases, places in zip(self.cases, self.places)]
+        return lambda places: np.concatenate([table.take(cases.take(places), axis=1) for cases, table in tables])
+
+
+def cell_odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """For each ``asked`` cell, the log-odds of its four bits as four signed bytes in one word, by the ``counts`` of
+    the ascending ``cells``. An unused slot has even odds.
 
     With ``left_out=1`` they are what they would be had the nibble in question not been counted.
     """
-    odds = np.empty((len(counts), 16, 4), np.int8)
-    for bit in reversed(range(4)):
-        other = counts.reshape(len(counts), 1 << bit, 2)[:, :, ::-1].reshape(counts.shape)
-        log_odds = np.log((counts - left_out).clip(0) + _PSEUDO_COUNT) - np.log(other + _PSEUDO_COUNT)
-        odds[:, :, bit] = np.rint(log_odds / _ODDS_UNIT).clip(-127, 127).astype(np.int8).repeat(8 >> bit, axis=1)
-        counts = counts[:, ::2] + counts[:, 1::2]
-    return odds.view(np.uint32)[:, :, 0]
+    running, odds = bounds_of(counts), np.empty((len(asked), 4), np.int8)
 
+    def sharing(bits: int) -> np.ndarray:
+        free = np.uint64(15 >> bits)
+        return running[cells.searchsorted(asked | free, "right")] - running[cells.searchsorted(asked & ~free)]
 
-def odds_table(slabs: Iterable[Slab]) -> np.ndarray:
-    """The odds of all cells, from those of the slots in use. An unused slot has even odds."""
-    table = np.zeros((CELLS // 16, 16), np.uint32)
-    for slots, odds in slabs:
-        table[slots] = odds
-    return table.ravel()
+    either = sharing(0)
+    for bit in range(4):
+        own = sharing(bit + 1)
+        log_odds = np.log(((own - left_out).clip(0) + _PSEUDO_COUNT) / (either - own + _PSEUDO_COUNT))
+        odds[:, bit], either = np.rint(log_odds / _ODDS_UNIT).clip(-127, 127), own
+    return odds.view(np.uint32)[:, 0]
 
 
-def code_lengths(stream: Stream, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def code_lengths(stream: Stream, odds_at: Odds, weights: np.ndarray) -> np.ndarray:
     """Minus the natural logarithm of each text's probability. Every text starts from ``weights``."""
     starts, lengths = stream.bounds[:-1], np.diff(stream.bounds)
     longest_first, nats = np.argsort(-lengths), np.empty(len(lengths))
     for first in range(0, len(lengths), _TEXTS_IN_STEP):
         texts = longest_first[first : first + _TEXTS_IN_STEP]
-        nats[texts] = Mixers(weights, len(texts)).read(stream, table, starts[texts], lengths[texts])
+        nats[texts] = Mixers(weights, len(texts)).read(stream, odds_at, starts[texts], lengths[texts])
     return nats
 
 
@@ -126,7 +170,7 @@ class Mixers:
         self._levels = np.arange(-_MAP_LIMIT, _MAP_LIMIT + 1, dtype=np.float32)
         self._came_true = np.tile(_MAP_PRIOR * np.exp(self._levels / 2), (texts, 1))
 
-    def read(self, stream: Stream, table: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def read(self, stream: Stream, odds_at: Odds, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Predict and learn from stretches of ``stream``, given longest first, and return their code lengths."""
         nats = np.zeros(len(starts))
         for done in range(0, lengths[0], STEP_BYTES):
@@ -134,7 +178,7 @@ class Mixers:
             offsets = np.arange(done, min(done + STEP_BYTES, lengths[0]))
             # A text's last step is filled up with its end, which is not charged for again.
             places = starts[:texts, None] + np.minimum(offsets, lengths[:texts, None] - 1)
-            odds = table.take(stream.cells(places.ravel())).view(np.int8).reshape(-1, *places.shape, 8)
+            odds = odds_at(places.ravel()).view(np.int8).reshape(-1, *places.shape, 8)
             costs = self._step(odds.astype(np.float32), np.minimum(stream.depth[places], _GATES - 1))
             costs[offsets >= lengths[:texts, None]] = 0
             nats[:texts] += costs.reshape(texts, -1).sum(axis=1, dtype=np.float64)

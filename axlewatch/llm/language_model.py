@@ -1,15 +1,13 @@
 """Scores texts by online logistic context mixing; ``bit_mixer`` has the arithmetic.
 
-Fitting counts the bits of all training texts under several hashed contexts. Each task counts into its own
-table, and the tables are summed slab by slab. Their size is fixed, so the sum can be broadcast and scoring
-shuffles nothing. While a text is scored, the weights of the contexts and the final probability map keep learning
-from it. They start afresh with the next text, so no score depends on the partitioning.
+Fitting counts the bits of all training texts under several hashed contexts. The counts grow with the corpus,
+so they stay a table (``context_counts``). While a text is scored, the weights of the contexts and the final
+probability map keep learning from it. They start afresh with the next text, so no score depends on the partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,31 +15,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.bit_mixer import CELLS, EQUAL_WEIGHTS, Mixers, Slab, Stream, code_lengths, odds_table, slot_odds
-from axlewatch.llm.frames import Columns, map_batches, map_texts, once_per_worker, text_slices, texts_of
-from axlewatch.session import in_long_tasks, materialize, on_all_cores
+from axlewatch.llm.bit_mixer import EQUAL_WEIGHTS, Mixers, Odds, Stream, code_lengths
+from axlewatch.llm.context_counts import FREQUENT_CELLS, ContextCounts
+from axlewatch.llm.frames import SLICE_BYTES, Columns, texts_of
 
 WARM_UP_TEXTS = 200
 WARM_UP_TEXT_BYTES = 8_192
 
-_SLICE_BYTES = 2**20
-_BYTES_AT_ONCE = 2**14
-_SLAB_CELLS = 2**16
-# A byte adds at most 2 to a cell, so 32-bit counts are sent on before they have seen 2 ** 31 bytes.
-_BYTES_PER_TABLE = 2**30
-_COUNTS = "slab int, cells binary, counts binary"
-
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The bit odds of the slots that training met, 62 MB at most, and the ``weights`` that each text starts with."""
+    """The ``counts`` of all contexts that training met, and the ``weights`` that each text starts with."""
 
-    slabs: list[Slab]
+    counts: ContextCounts
     weights: np.ndarray
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, warm_up_texts: int = WARM_UP_TEXTS, warm_up_text_bytes: int = WARM_UP_TEXT_BYTES
+        cls,
+        docs: DataFrame,
+        warm_up_texts: int = WARM_UP_TEXTS,
+        warm_up_text_bytes: int = WARM_UP_TEXT_BYTES,
+        frequent_cells: int = FREQUENT_CELLS,
+        slice_bytes: int = SLICE_BYTES,
     ) -> ContextMixingModel:
         """Count every whole ``text``, a null one as empty and a repeated one each time.
 
@@ -49,21 +45,19 @@ class ContextMixingModel:
         texts of up to ``warm_up_text_bytes``. It sees each nibble as if that had not been counted, or it
         would trust the longest context blindly. Without any text, all bits have even odds.
         """
-        texts = texts_of(docs).select("text")
-        counts = map_batches(in_long_tasks(on_all_cores(texts)), _count, _COUNTS).repartition("slab")
-        slabs = materialize(map_batches(counts, _sum_to_odds, "slots binary, odds binary, unseen_odds binary"))
-
-        def fetch(odds: str) -> Iterator[Slab]:
-            for row in slabs.select("slots", odds).toLocalIterator():
-                yield np.frombuffer(row.slots, np.uint32), np.frombuffer(row[odds], np.uint32).reshape(-1, 16)
-
-        short = texts.where(F.octet_length("text") <= warm_up_text_bytes)
-        sample = [row.text for row in short.orderBy(F.xxhash64("text")).limit(warm_up_texts).collect()]
-        mixer = Mixers(EQUAL_WEIGHTS, 1)
-        if sample:
-            stream = Stream.of(pa.array(list(dict.fromkeys(sample))))
-            mixer.read(stream, odds_table(fetch("unseen_odds")), stream.bounds[:1], stream.bounds[-1:])
-        return cls(list(fetch("odds")), mixer.weights[:, 0])
+        texts = texts_of(docs)
+        counts = ContextCounts.of(texts, frequent_cells, slice_bytes)
+
+        def warm_up(rows: pa.Table, stream: Stream, odds_at: Odds) -> Columns:
+            mixer = Mixers(EQUAL_WEIGHTS, 1)
+            mixer.read(stream, odds_at, stream.bounds[:1], stream.bounds[-1:])
+            return {"weights": [mixer.weights.ravel()]}
+
+        short = texts.select("text").where(F.octet_length("text") <= warm_up_text_bytes)
+        sample = short.orderBy(F.xxhash64("text")).limit(warm_up_texts).distinct()
+        learned = counts.map_with_odds(sample, warm_up, "weights array<float>", unseen=True).collect()
+        weights = np.mean([row.weights for row in learned] or [EQUAL_WEIGHTS.ravel()], axis=0)
+        return cls(counts, weights.astype(np.float32).reshape(EQUAL_WEIGHTS.shape))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``log10_probability`` and ``bits_per_byte``.
@@ -72,50 +66,16 @@ class ContextMixingModel:
         byte for its end; a null or empty text is just that end. Texts are read whole, and no other column is.
         Equal texts get equal scores, and an empty table gives an empty one.
         """
-        table, weights = once_per_worker(docs.sparkSession, odds_table, self.slabs), self.weights
-
-        def measure(texts: pa.Array) -> Columns:
-            stream = Stream.of(texts)
-            nats, sizes = code_lengths(stream, table(), weights), np.diff(stream.bounds)
-            bits = nats / math.log(2)
-            return {"n_bytes": sizes, "log10_probability": -nats / math.log(10), "bits_per_byte": bits / sizes}
-
-        schema = "n_bytes bigint, log10_probability double, bits_per_byte double"
-        return map_texts(docs, measure, schema, max_bytes=_SLICE_BYTES)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts, counted = np.zeros(CELLS, np.uint32), 0
-    for rows in text_slices(batches, _SLICE_BYTES):
-        stream = Stream.of(rows["text"])
-        if counted + len(stream.data) > _BYTES_PER_TABLE:
-            yield from _slabs(counts)
-            counts, counted = np.zeros(CELLS, np.uint32), 0
-        for first in range(0, len(stream.data), _BYTES_AT_ONCE):
-            np.add.at(counts, stream.cells(slice(first, first + _BYTES_AT_ONCE)).ravel(), np.uint32(1))
-        counted += len(stream.data)
-    if counted:
-        yield from _slabs(counts)
-
-
-def _slabs(counts: np.ndarray) -> Iterator[Columns]:
-    for number, slab in enumerate(counts.reshape(-1, _SLAB_CELLS)):
-        if len(cells := np.flatnonzero(slab > 0)):
-            yield {"slab": [number], "cells": [cells.astype(np.uint16).tobytes()], "counts": [slab[cells].tobytes()]}
-
-
-def _sum_to_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for slab, cells, counts in zip(batch["slab"].to_pylist(), batch["cells"], batch["counts"]):
-            if slab not in sums:
-                sums[slab] = np.zeros(_SLAB_CELLS, np.int64)
-            sums[slab][np.frombuffer(cells.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.uint32)
-    for slab, cells in sums.items():
-        used = np.flatnonzero(cells.reshape(-1, 16).any(axis=1))
-        counts = cells.reshape(-1, 16)[used].astype(np.float32)
-        yield {
-            "slots": [(slab * _SLAB_CELLS // 16 + used).astype(np.uint32).tobytes()],
-            "odds": [slot_odds(counts).tobytes()],
-            "unseen_odds": [slot_odds(counts, left_out=1).tobytes()],
-        }
+        weights = self.weights
+
+        def measure(rows: pa.Table, stream: Stream, odds_at: Odds) -> Columns:
+            nats, sizes = code_lengths(stream, odds_at, weights), np.diff(stream.bounds)
+            return {
+                "doc_id": rows["doc_id"].combine_chunks(),
+                "n_bytes": sizes,
+                "log10_probability": -nats / math.log(10),
+                "bits_per_byte": nats / math.log(2) / sizes,
+            }
+
+        schema = "doc_id bigint, n_bytes bigint, log10_probability double, bits_per_byte double"
+        return self.counts.map_with_odds(texts_of(docs), measure, schema)

@@ -3,12 +3,13 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from axlewatch.llm.bit_mixer import STEP_BYTES, Mixers, Stream, code_lengths, odds_table, slot_odds
+from axlewatch.llm.bit_mixer import EQUAL_WEIGHTS, STEP_BYTES, Contexts, Mixers, Stream, cell_odds, code_lengths
 from axlewatch.llm.language_model import ContextMixingModel
 from axlewatch.llm.unigram_baseline import unigram_scores
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, words_of
@@ -25,26 +26,71 @@ def stream_of(*texts):
     return Stream.of(pa.array([text or "" for text in texts]))
 
 
+def stored_counts(model):
+    slabs = sorted(model.counts.table.collect())
+    cells, counts = (b"".join(slab[name] for slab in slabs) for name in ("cells", "counts"))
+    return np.frombuffer(cells, np.uint64), np.frombuffer(counts, np.int64)
+
+
+@pytest.fixture(scope="module")
+def counted(model):
+    return stored_counts(model)
+
+
+def odds_of(stream, counted):
+    contexts = Contexts.of(stream)
+    return contexts.with_odds(cell_odds(*counted, contexts.cells))
+
+
+def nats_of(texts, counted, weights):
+    stream = stream_of(*texts)
+    return code_lengths(stream, odds_of(stream, counted), weights)
+
+
 def test_the_stream_is_the_lower_case_words_and_an_end():
     texts = [" Two\t\nWORDS ", *ODD_TEXTS]
     expected = "".join("".join(f"{word} " for word in words_of(text)) + "\n" for text in texts)
     assert stream_of(*texts).data.tobytes() == expected.encode()
 
 
-def test_tasks_together_count_every_training_text(model):
-    counts = np.bincount(np.concatenate([stream_of(text).cells(slice(None)).ravel() for text in TRAINING]))
-    counts = np.pad(counts, (0, -len(counts) % 16)).reshape(-1, 16)
-    slots, odds = map(np.concatenate, zip(*model.slabs))
-    assert sorted(slots) == np.flatnonzero(counts.any(axis=1)).tolist()
-    assert (odds == slot_odds(counts[slots].astype(np.float32))).all()
+def test_tasks_together_count_every_training_text(counted):
+    met = [stream_of(text).cells(predictor, slice(None)) for text in TRAINING for predictor in range(4)]
+    cells, counts = np.unique(np.concatenate(met), return_counts=True)
+    assert np.array_equal(counted[0], cells) and np.array_equal(counted[1], counts)
+
+
+@pytest.mark.parametrize("left_out", [0, 1])
+def test_odds_follow_the_counts_of_a_slot(left_out):
+    cells, counts = np.array([15, 16, 17, 20, 31, 32], np.uint64), np.array([99, 5, 2, 3, 7, 99])
+    odds = cell_odds(cells, counts, np.array([16, 48], np.uint64), left_out).view(np.int8)
+    splits = [(10, 7), (7, 3), (7, 0), (5, 2)]
+    expected = [round(8 * math.log((own - left_out + 0.1) / (other + 0.1))) for own, other in splits]
+    assert odds.tolist() == expected + [0] * 4
+
+
+def test_unseen_contexts_borrow_no_counts(spark):
+    # Both texts are random characters, made up for the test. No order of 1 or more has a context in both.
+    draw = random.Random(0)
+    letters, digits = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=200_000)), str(draw.getrandbits(9_000))
+    model = replace(ContextMixingModel.fit(documents(spark, [letters])), weights=EQUAL_WEIGHTS)
+    (row,) = model.score(documents(spark, [digits])).collect()
+    assert row.bits_per_byte == pytest.approx(8, abs=0.005)
+
+
+@pytest.mark.parametrize("frequent_cells", [0, 500])
+def test_scores_are_exact_for_broadcast_and_joined_cells_alike(spark, counted, frequent_cells):
+    model = ContextMixingModel.fit(documents(spark, TRAINING), frequent_cells=frequent_cells, slice_bytes=20_000)
+    texts = [prose(seed, 400) for seed in range(30, 130)] + ODD_TEXTS
+    found = [-row.log10_probability * math.log(10) for row in by_id(model.score(documents(spark, texts)))]
+    assert model.counts.slabs > 1 and found == pytest.approx(nats_of(texts, counted, model.weights), rel=1e-6)
 
 
 @pytest.mark.parametrize("before", [1, 5, 3 * STEP_BYTES + 17])
-def test_the_chances_of_all_next_bytes_add_up_to_one(model, before):
-    stream, odds = stream_of(prose(99, 200)), odds_table(model.slabs)
+def test_the_chances_of_all_next_bytes_add_up_to_one(model, counted, before):
+    stream = stream_of(prose(99, 200))
 
     def cost(length):
-        return Mixers(model.weights, 1).read(stream, odds, np.array([0]), np.array([length]))[0]
+        return Mixers(model.weights, 1).read(stream, odds_of(stream, counted), np.array([0]), np.array([length]))[0]
 
     total, so_far = 0.0, cost(before)
     for stream.data[before] in range(256):
@@ -52,15 +98,14 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, before):
     assert total == pytest.approx(1, abs=1e-4)
 
 
-def test_a_score_does_not_depend_on_the_texts_beside_it(model):
-    texts, odds = [prose(seed, 7 * seed) for seed in range(30)], odds_table(model.slabs)
-    alone = [code_lengths(stream_of(text), odds, model.weights)[0] for text in texts]
-    assert code_lengths(stream_of(*texts), odds, model.weights) == pytest.approx(alone, rel=1e-6)
+def test_a_score_does_not_depend_on_the_texts_beside_it(model, counted):
+    texts = [prose(seed, 7 * seed) for seed in range(30)]
+    alone = [nats_of([text], counted, model.weights)[0] for text in texts]
+    assert nats_of(texts, counted, model.weights) == pytest.approx(alone, rel=1e-6)
 
 
-def test_the_mixer_learns_within_a_text(model):
-    misled, odds = -model.weights, odds_table(model.slabs)
-    once, fifty_times = code_lengths(stream_of(prose(70, 40), f"{prose(70, 40)} " * 50), odds, misled)
+def test_the_mixer_learns_within_a_text(model, counted):
+    once, fifty_times = nats_of([prose(70, 40), f"{prose(70, 40)} " * 50], counted, -model.weights)
     assert fifty_times / 50 < once / 3
 
 
