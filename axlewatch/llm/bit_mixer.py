@@ -33,6 +33,8 @@ STEP_BYTES = 256
 _SPACE, _END = ord(" "), ord("\n")
 _TEXTS_IN_STEP = 24
 _BYTES_AT_ONCE = 2**14
+# A stream is not cut into shorter stretches than this to learn from, so that each mixer has time to settle.
+_SETTLING_BYTES = 2**17
 _PSEUDO_COUNT = 0.1
 _ODDS_UNIT = 1 / 8
 _MAX_LOG_ODDS = 20
@@ -156,6 +158,16 @@ def code_lengths(stream: Stream, odds_at: Odds, weights: np.ndarray) -> np.ndarr
     return nats
 
 
+def learned_weights(stream: Stream, odds_at: Odds) -> np.ndarray:
+    """The mean weights of mixers that have read the whole stream between them, a stretch each."""
+    size = len(stream.data)
+    stretches = min(max(size // _SETTLING_BYTES, 1), _TEXTS_IN_STEP)
+    starts = np.arange(0, size, (size // (stretches * STEP_BYTES) + 1) * STEP_BYTES)
+    mixers, lengths = Mixers(EQUAL_WEIGHTS, len(starts)), np.diff(starts, append=size)
+    mixers.read(stream, odds_at, starts, lengths)
+    return np.average(mixers.weights, axis=1, weights=lengths)
+
+
 class Mixers:
     """A gated logistic mixer and an adaptive probability map for each of several texts that are read in step.
 

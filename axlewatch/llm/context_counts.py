@@ -13,13 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import find_sorted, row_sums, starts_a_run, string_bytes
 from axlewatch.llm.bit_mixer import Contexts, Odds, Stream, cell_odds
 from axlewatch.llm.frames import (
-    SLICE_BYTES,
     Columns,
     dealt_to_slices,
     map_batches,
@@ -30,18 +30,22 @@ from axlewatch.llm.frames import (
 )
 from axlewatch.session import in_long_tasks, materialize, on_all_cores
 
-# At most so many cells are broadcast, at 12 bytes each. No result depends on it.
+# At most so many cells are broadcast, at 16 bytes each. No result depends on it.
 FREQUENT_CELLS = 3_000_000
+# The contexts of a slice take many times its size in working memory.
+SLICE_BYTES = 2 * 2**20
 
-_CELLS_BEFORE_SENDING = 2**22
+_CELLS_BEFORE_SENDING = 2**21
 _SLICES_PER_SLAB = 2
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """One row per slab in use, with the ascending ``cells`` that training met and their ``counts``."""
+    """One row per slab in use, with the ascending ``cells`` that training met and their ``counts``.
+    The ``frequent`` cells come with their odds, and with those that leave one nibble out."""
 
     table: DataFrame
+    frequent: Broadcast
     slabs: int
     slice_bytes: int
 
@@ -54,21 +58,19 @@ class ContextCounts:
         schema = "slab int, cells binary, counts binary"
         parts = map_batches(in_long_tasks(on_all_cores(texts.select("text"))), partial(_count, slabs), schema)
         schema += ", frequent binary, odds binary, unseen_odds binary"
-        table = map_groups(parts, "slab", partial(_sum_slab, frequent_cells // slabs), schema)
-        return cls(materialize(table), slabs, slice_bytes)
+        table = materialize(map_groups(parts, "slab", partial(_sum_slab, frequent_cells // slabs), schema))
+        held = table.drop("cells", "counts").toArrow().sort_by("slab")
+        frequent = _values(held["frequent"], np.uint64), *[_values(odds, np.uint32) for odds in held.columns[-2:]]
+        return cls(table, texts.sparkSession.sparkContext.broadcast(frequent), slabs, slice_bytes)
 
     def map_with_odds(
         self, texts: DataFrame, work: Callable[[pa.Table, Stream, Odds], Columns], schema: str, unseen: bool = False
     ) -> DataFrame:
         """What ``work`` makes of each slice of ``texts``, given its rows, their stream and the odds of all its bits.
         With ``unseen``, these are what they would be had the nibble in question not been counted."""
-        slabs, odds_column = self.slabs, "unseen_odds" if unseen else "odds"
-        held = self.table.select("slab", "frequent", odds_column).toArrow().sort_by("slab")
-        frequent = _values(held["frequent"], np.uint64), _values(held[odds_column], np.uint32)
-        frequent = texts.sparkSession.sparkContext.broadcast(frequent)
+        slabs, frequent, left_out = self.slabs, self.frequent, int(unseen)
 
         def ask(rows: pa.Table) -> Iterator[Columns]:
-            release_freed_memory()
             cells = Contexts.of(Stream.of(rows["text"].combine_chunks())).cells
             rare = np.delete(cells, find_sorted(frequent.value[0], cells)[0])
             questions = _by_slab(slabs, cells=rare)
@@ -78,17 +80,17 @@ class ContextCounts:
             asked, bounds = string_bytes(questions["cells"].combine_chunks())
             cells, counts = _values(slab["cells"], np.uint64), _values(slab["counts"], np.int64)
             distinct, places = np.unique(asked.view(np.uint64), return_inverse=True)
-            odds = _packed(cell_odds(cells, counts, distinct, int(unseen))[places], bounds // 8)
+            odds = _packed(cell_odds(cells, counts, distinct, left_out)[places], bounds // 8)
             yield {name: questions[name].combine_chunks() for name in ("slice", "slab")} | {"odds": odds}
 
         def apply(rows: pa.Table, answers: pa.Table) -> Iterator[Columns]:
-            release_freed_memory()
             rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
             stream = Stream.of(rows["text"].combine_chunks())
             contexts = Contexts.of(stream)
+            release_freed_memory()
             found, places = find_sorted(frequent.value[0], contexts.cells)
             odds, rare = np.empty(len(contexts.cells), np.uint32), np.ones(len(contexts.cells), bool)
-            odds[found], rare[found] = frequent.value[1][places], False
+            odds[found], rare[found] = frequent.value[1 + left_out][places], False
             odds[rare] = _values(answers.sort_by("slab")["odds"], np.uint32)
             yield work(rows, stream, contexts.with_odds(odds))
 
@@ -133,8 +135,9 @@ def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _count(slabs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     cells, counts = nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for rows in text_slices(batches):
+    for rows in text_slices(batches, SLICE_BYTES):
         contexts = Contexts.of(Stream.of(rows["text"]))
+        release_freed_memory()
         cells, counts = _summed(np.append(cells, contexts.cells), np.append(counts, contexts.counts()))
         if len(cells) >= _CELLS_BEFORE_SENDING:
             yield _by_slab(slabs, cells=cells, counts=counts)

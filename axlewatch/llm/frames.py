@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 8_192
 _ROW_OVERHEAD_BYTES = 24
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
@@ -109,6 +111,17 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffles of each pass as it ends. They would otherwise pile up until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -147,6 +160,7 @@ def dealt_to_slices(texts: DataFrame, slice_bytes: int = SLICE_BYTES) -> tuple[D
 def _as_table(parts: Iterable[Columns], schema: pa.Schema) -> pa.Table:
     """What ``applyInArrow`` returns, from arrays by column name."""
     batches = [pa.record_batch([columns[name] for name in schema.names], schema=schema) for columns in parts]
+    release_freed_memory()
     return pa.Table.from_batches(batches, schema)
 
 

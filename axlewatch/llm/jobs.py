@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.llm.corpus import read_corpus_table, tokenizer_path
 from axlewatch.llm.decontamination import contamination_report, find_leaks
-from axlewatch.llm.frames import one_per_id, texts_of
+from axlewatch.llm.frames import one_per_id, short_lived_shuffles, texts_of
 from axlewatch.llm.language_id import LanguageProfiles
 from axlewatch.llm.language_model import ContextMixingModel
 from axlewatch.llm.mixing import cyclic_weights, measure, mix
@@ -21,6 +21,7 @@ from axlewatch.llm.toxicity import ToxicityModel
 from axlewatch.llm.unigram_baseline import unigram_scores
 from axlewatch.llm.url_filter import judge_urls
 from axlewatch.llm.vector_search import MTreeIndex, quantize
+from axlewatch.session import materialize
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
@@ -31,8 +32,9 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's log10 probability under the context-mixing model, beside that under word unigrams."""
     docs = one_per_id(texts_of(read_corpus_table(spark, data_dir, "documents")), "doc_id", ["text"])
     training = docs.where(~_held_out(1))
-    baseline = unigram_scores(docs, training)
-    scores = ContextMixingModel.fit(training).score(docs).withColumnRenamed("log10_probability", "score")
+    with short_lived_shuffles(spark):
+        scores = materialize(ContextMixingModel.fit(training).score(docs))
+    baseline, scores = unigram_scores(docs, training), scores.withColumnRenamed("log10_probability", "score")
     return baseline.join(scores, "doc_id").select(
         "doc_id", _held_out(1), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"
     )

@@ -15,12 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.bit_mixer import EQUAL_WEIGHTS, Mixers, Odds, Stream, code_lengths
-from axlewatch.llm.context_counts import FREQUENT_CELLS, ContextCounts
-from axlewatch.llm.frames import SLICE_BYTES, Columns, texts_of
-
-WARM_UP_TEXTS = 200
-WARM_UP_TEXT_BYTES = 8_192
+from axlewatch.llm.bit_mixer import EQUAL_WEIGHTS, Odds, Stream, code_lengths, learned_weights
+from axlewatch.llm.context_counts import FREQUENT_CELLS, SLICE_BYTES, ContextCounts
+from axlewatch.llm.frames import Columns, short_lived_shuffles, texts_of
 
 
 @dataclass(frozen=True)
@@ -32,32 +29,27 @@ class ContextMixingModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        warm_up_texts: int = WARM_UP_TEXTS,
-        warm_up_text_bytes: int = WARM_UP_TEXT_BYTES,
-        frequent_cells: int = FREQUENT_CELLS,
-        slice_bytes: int = SLICE_BYTES,
+        cls, docs: DataFrame, frequent_cells: int = FREQUENT_CELLS, slice_bytes: int = SLICE_BYTES
     ) -> ContextMixingModel:
         """Count every whole ``text``, a null one as empty and a repeated one each time.
 
-        The starting weights are those of a mixer that has read a sample of at most ``warm_up_texts`` whole
-        texts of up to ``warm_up_text_bytes``. It sees each nibble as if that had not been counted, or it
-        would trust the longest context blindly. Without any text, all bits have even odds.
+        The starting weights are the mean, by bytes read, of mixers that have read all texts between them. They
+        see each nibble as if that had not been counted, or they would trust the longest context blindly. Without
+        any text, all bits have even odds.
         """
-        texts = texts_of(docs)
-        counts = ContextCounts.of(texts, frequent_cells, slice_bytes)
 
         def warm_up(rows: pa.Table, stream: Stream, odds_at: Odds) -> Columns:
-            mixer = Mixers(EQUAL_WEIGHTS, 1)
-            mixer.read(stream, odds_at, stream.bounds[:1], stream.bounds[-1:])
-            return {"weights": [mixer.weights.ravel()]}
-
-        short = texts.select("text").where(F.octet_length("text") <= warm_up_text_bytes)
-        sample = short.orderBy(F.xxhash64("text")).limit(warm_up_texts).distinct()
-        learned = counts.map_with_odds(sample, warm_up, "weights array<float>", unseen=True).collect()
-        weights = np.mean([row.weights for row in learned] or [EQUAL_WEIGHTS.ravel()], axis=0)
-        return cls(counts, weights.astype(np.float32).reshape(EQUAL_WEIGHTS.shape))
+            return {"n_bytes": [len(stream.data)], "weights": [learned_weights(stream, odds_at).ravel()]}
+
+        with short_lived_shuffles(docs.sparkSession):
+            texts = texts_of(docs)
+            counts = ContextCounts.of(texts, frequent_cells, slice_bytes)
+            learned = counts.map_with_odds(texts, warm_up, "n_bytes bigint, weights array<double>", unseen=True)
+            # Decimals add up alike in any order.
+            total = F.sum((F.col("col") * F.col("n_bytes")).cast("decimal(28,8)")).cast("double")
+            means = learned.select("n_bytes", F.posexplode("weights")).groupBy("pos").agg(total / F.sum("n_bytes"))
+            weights = [mean for _, mean in sorted(means.collect())] or EQUAL_WEIGHTS
+        return cls(counts, np.array(weights, np.float32).reshape(EQUAL_WEIGHTS.shape))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``log10_probability`` and ``bits_per_byte``.

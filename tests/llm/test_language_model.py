@@ -109,6 +109,12 @@ def test_the_mixer_learns_within_a_text(model, counted):
     assert fifty_times / 50 < once / 3
 
 
+def test_long_texts_teach_the_starting_weights_too(spark):
+    model = ContextMixingModel.fit(documents(spark, [prose(seed, 3_000) for seed in range(6)]), slice_bytes=40_000)
+    short, counted = [prose(50, 30)], stored_counts(model)
+    assert nats_of(short, counted, model.weights) < nats_of(short, counted, EQUAL_WEIGHTS)
+
+
 def test_familiar_text_is_cheaper_than_its_letters_in_another_order(spark, model):
     text = prose(80, 400)
     jumbled = "".join(random.Random(0).sample(text, len(text)))
