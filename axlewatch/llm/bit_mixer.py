@@ -9,21 +9,21 @@ A cell is named by the 60 bits of its slot's hash and the 4 of its nibble, so ev
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from axlewatch.llm.arrays import GOLDEN, bounds_of, scramble, spans, string_bytes
+from axlewatch.llm.arrays import GOLDEN, bounds_of, scramble, starts_a_run, string_bytes
 
 # Gives ``odds[predictor, byte]`` for the bytes at some places of a stream: a signed byte for each of the eight bits.
 Odds = Callable[[np.ndarray], np.ndarray]
 
 # How many bytes each predictor looks back. One more predictor sees the word so far.
 _ORDERS = (1, 3, 5)
-_PREDICTORS = len(_ORDERS) + 1
+_LONGEST, _PREDICTORS = len(_ORDERS) - 1, len(_ORDERS) + 1
 # A set of weights is chosen by the byte's place in its word, and by the bit's place in its byte.
 _GATES = 8
 EQUAL_WEIGHTS = np.full((_PREDICTORS, _GATES, 8), 1 / _PREDICTORS, np.float32)
@@ -33,6 +33,7 @@ STEP_BYTES = 256
 _SPACE, _END = ord(" "), ord("\n")
 _TEXTS_IN_STEP = 24
 _BYTES_AT_ONCE = 2**14
+_BUCKET_BITS = 21
 # A stream is not cut into shorter stretches than this to learn from, so that each mixer has time to settle.
 _SETTLING_BYTES = 2**17
 _PSEUDO_COUNT = 0.1
@@ -42,6 +43,7 @@ _LEARNING_RATE, _INERTIA = 0.15, 2_000.0
 _MAP_LIMIT, _MAP_PRIOR = 8, 100.0
 # For each predictor, one salt for the second nibble after each first one, and one for the first.
 _SALTS = scramble(np.arange(_PREDICTORS * 17)).reshape(_PREDICTORS, 17)
+_BYTE_SALTS = scramble(scramble(np.arange(256)))
 
 
 class Stream(NamedTuple):
@@ -67,8 +69,10 @@ class Stream(NamedTuple):
         history = np.ndarray(len(data), "<u8", np.pad(data, (8, 0)), strides=(1,)).copy()
         for seen in range(8):
             history[(bounds[:-1] + seen)[np.diff(bounds) > seen]] &= np.uint64(2**64 - 2 ** (64 - 8 * seen))
-        token_lengths = np.diff(np.flatnonzero(blank[kept]), prepend=-1)
-        return cls(data, history, np.minimum(spans(0, token_lengths), 31).astype(np.uint8), bounds)
+        places, word_starts = np.arange(len(data), dtype=np.uint32), np.zeros(len(data), np.uint32)
+        np.multiply(places[1:], blank[kept][:-1], out=word_starts[1:])
+        places -= np.maximum.accumulate(word_starts, out=word_starts)
+        return cls(data, history, np.minimum(places, 31, out=places).astype(np.uint8), bounds)
 
     def cells(self, predictor: int, places: np.ndarray | slice) -> np.ndarray:
         """A predictor's ``cells[byte, nibble]`` for the bytes at ``places``."""
@@ -89,8 +93,9 @@ class Stream(NamedTuple):
 class Contexts(NamedTuple):
     """The distinct ``cells`` of a stream in ascending order, so that work on a cell is done once.
 
-    Equal bytes in equal contexts are one *case*. The orders share their cases, and the word has its own. For each
-    of the two, ``cases`` has the case of every byte, and ``places[predictor, case, nibble]`` points into ``cells``.
+    Equal bytes in equal contexts are one *case*. For each predictor, ``places[case, nibble]`` points into ``cells``.
+    ``cases`` has the case of every byte for the word and the longest order, and for a shorter order that of every
+    case of the next longer one.
     """
 
     cells: np.ndarray
@@ -99,33 +104,102 @@ class Contexts(NamedTuple):
 
     @classmethod
     def of(cls, stream: Stream) -> Contexts:
-        cases, cells = [], []
-        for predictors in (range(len(_ORDERS)), [len(_ORDERS)]):
-            keys = np.empty(len(stream.data), np.uint64)
-            for first in range(0, len(keys), _BYTES_AT_ONCE):
-                part = slice(first, first + _BYTES_AT_ONCE)
-                np.add(scramble(stream.context(predictors[-1], part)), stream.data[part], out=keys[part])
-            encoded = pc.dictionary_encode(keys)
-            cases.append(encoded.indices.to_numpy())
-            examples = np.empty(len(encoded.dictionary), np.uint32)
-            examples[cases[-1]] = np.arange(len(keys), dtype=np.uint32)
-            cells.append(np.stack([stream.cells(predictor, examples) for predictor in predictors]))
-        encoded = pc.dictionary_encode(np.concatenate(cells, axis=None))
-        distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        places = np.split(ranks.take(encoded.indices.to_numpy()), [cells[0].size])
-        return cls(distinct, cases, [own.reshape(like.shape) for own, like in zip(places, cells)])
+        cases, cells = _cases_and_cells(stream)
+        ends = np.cumsum([len(own) for own in cells])
+        cells = np.concatenate(cells, axis=None)
+        distinct, ranks = _ranked(cells)
+        return cls(distinct, cases, np.split(ranks.reshape(-1, 2), ends[:-1]))
 
     def counts(self) -> np.ndarray:
         """How often the stream has each of the cells."""
-        counts = np.zeros(len(self.cells), np.int64)
-        for cases, places in zip(self.cases, self.places):
-            np.add.at(counts, places.ravel(), np.broadcast_to(np.bincount(cases)[:, None], places.shape).ravel())
+        counts, uses = np.zeros(len(self.cells), np.int64), None
+        for predictor in reversed(range(_PREDICTORS)):
+            uses = np.bincount(self.cases[predictor], uses if predictor < _LONGEST else None)
+            np.add.at(counts, self.places[predictor].ravel(), uses.astype(np.int64).repeat(2))
         return counts
 
     def with_odds(self, odds: np.ndarray) -> Odds:
         """The odds of the stream's bytes, from the ``cell_odds`` of its cells."""
-        tables = [(cases, odds.take(places).view(np.uint64)[:, :, 0]) for cases, places in zip(self.cases, self.places)]
-        return lambda places: np.concatenate([table.take(cases.take(places), axis=1) for cases, table in tables])
+        *by_order, words = [odds.take(places).view(np.uint64) for places in self.places]
+        orders = by_order[0]
+        for cases, longer in zip(self.cases, by_order[1:]):
+            orders = np.hstack([orders.take(cases, axis=0), longer])
+        tables = list(zip(self.cases[_LONGEST:], (orders, words)))
+
+        def odds_at(places: np.ndarray) -> np.ndarray:
+            found = [table.take(cases.take(places), axis=0).T for cases, table in tables]
+            return np.concatenate(found, out=np.empty((_PREDICTORS, len(places)), np.uint64))
+
+        return odds_at
+
+
+def distinct_cells(stream: Stream) -> np.ndarray:
+    """The ``cells`` of the stream's ``Contexts`` alone."""
+    cells = np.concatenate(_cases_and_cells(stream)[1], axis=None)
+    cells.sort()
+    return cells[starts_a_run(cells)]
+
+
+def _cases_and_cells(stream: Stream) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each predictor, its ``Contexts.cases`` and ``cells[case, nibble]``."""
+    cases, cells, examples = [], [], None
+    for predictor in reversed(range(_PREDICTORS)):
+        among = examples if predictor < _LONGEST else None
+        keys = np.empty(len(stream.data if among is None else among), np.uint64)
+        for part in _parts(len(keys)):
+            places = part if among is None else among[part]
+            np.add(scramble(stream.context(predictor, places)), _BYTE_SALTS.take(stream.data[places]), out=keys[part])
+        own, examples = _grouped(keys)
+        examples = examples if among is None else among[examples]
+        cases.insert(0, own)
+        cells.insert(0, np.concatenate([stream.cells(predictor, examples[part]) for part in _parts(len(examples))]))
+    return cases, cells
+
+
+def _parts(size: int) -> list[slice]:
+    """Stretches whose intermediate arrays stay in the processor's cache."""
+    return [slice(first, first + _BYTES_AT_ONCE) for first in range(0, max(size, 1), _BYTES_AT_ONCE)]
+
+
+def _grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A group for each hash, and the place of one member of each group. Only equal hashes share a group. The few
+    that lose both of their buckets to other hashes stay alone, which repeats some work and changes no result."""
+    bits = min(len(hashes).bit_length(), _BUCKET_BITS)
+    own, holders = np.arange(len(hashes), dtype=np.uint32), np.empty(2**bits, np.uint32)
+    leaders, lost = np.empty_like(own), []
+    for part in _parts(len(own)):
+        holders[(hashes[part] >> (64 - bits)).view(np.int64)] = own[part]
+    for part in _parts(len(own)):
+        leaders[part] = holders.take((hashes[part] >> (64 - bits)).view(np.int64))
+        lost.append(own[part][hashes.take(leaders[part]) != hashes[part]])
+    lost = np.concatenate(lost)
+    buckets = (hashes[lost] & (2**bits - 1)).view(np.int64)
+    holders[buckets] = lost
+    leaders[lost] = np.where(hashes[holders[buckets]] == hashes[lost], holders[buckets], lost)
+    examples = np.flatnonzero(leaders == own)
+    own[examples] = np.arange(len(examples), dtype=np.uint32)
+    for part in _parts(len(own)):
+        leaders[part] = own.take(leaders[part])
+    return leaders, examples
+
+
+def _ranked(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse. Sorting values is far quicker than sorting places, so each cell carries its
+    place instead of the last bits of its slot; a stable sort then moves the few that those bits tell apart."""
+    bits = len(cells).bit_length()
+    order = np.arange(len(cells), dtype=np.uint64)
+    for part in _parts(len(cells)):
+        order[part] |= (cells[part] >> (bits + 4) << 4 | cells[part] & 15) << bits
+    order.sort()
+    order &= 2**bits - 1
+    order = order.view(np.int64)
+    cells = cells.take(order)
+    if (cells[1:] < cells[:-1]).any():
+        moves = cells.argsort(kind="stable")
+        order, cells = order.take(moves), cells.take(moves)
+    firsts, ranks = starts_a_run(cells), np.empty(len(cells), np.uint32)
+    ranks[order] = firsts.cumsum(dtype=np.uint32) - 1
+    return cells[firsts], ranks
 
 
 def cell_odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -134,17 +208,25 @@ def cell_odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out
 
     With ``left_out=1`` they are what they would be had the nibble in question not been counted.
     """
-    running, odds = bounds_of(counts), np.empty((len(asked), 4), np.int8)
-
-    def sharing(bits: int) -> np.ndarray:
-        free = np.uint64(15 >> bits)
-        return running[cells.searchsorted(asked | free, "right")] - running[cells.searchsorted(asked & ~free)]
-
-    either = sharing(0)
-    for bit in range(4):
-        own = sharing(bit + 1)
-        log_odds = np.log(((own - left_out).clip(0) + _PSEUDO_COUNT) / (either - own + _PSEUDO_COUNT))
-        odds[:, bit], either = np.rint(log_odds / _ODDS_UNIT).clip(-127, 127), own
+    odds = np.zeros((len(asked), 4), np.int8)
+    if not len(cells):
+        return odds.view(np.uint32)[:, 0]
+    running, firsts = bounds_of(counts), np.flatnonzero(starts_a_run(cells >> 4))
+    # One bit for each cell of a slot that is in use; counting those bits finds a cell without another search.
+    slots, in_use = cells[firsts] >> 4, np.add.reduceat(np.uint32(1) << (cells & 15).astype(np.uint32), firsts)
+    for part in _parts(len(asked)):
+        nibbles, wanted = asked[part] & 15, asked[part] >> 4
+        slot = np.minimum(slots.searchsorted(wanted), len(slots) - 1)
+        first, used = firsts.take(slot), in_use.take(slot) * (slots.take(slot) == wanted)
+        low, high = running.take(first), running.take(first + np.bitwise_count(used))
+        for bit, half in enumerate((8, 4, 2, 1)):
+            before_middle = (np.uint64(1) << (nibbles & (16 - half) | half)) - 1
+            middle, either = running.take(first + np.bitwise_count(used & before_middle)), high - low
+            is_set = (nibbles & half) > 0
+            low, high = np.where(is_set, middle, low), np.where(is_set, high, middle)
+            own = high - low
+            log_odds = np.log((np.maximum(own - left_out, 0) + _PSEUDO_COUNT) / (either - own + _PSEUDO_COUNT))
+            odds[part, bit] = np.rint(log_odds / _ODDS_UNIT).clip(-127, 127)
     return odds.view(np.uint32)[:, 0]
 
 
@@ -164,7 +246,7 @@ def learned_weights(stream: Stream, odds_at: Odds) -> np.ndarray:
     stretches = min(max(size // _SETTLING_BYTES, 1), _TEXTS_IN_STEP)
     starts = np.arange(0, size, (size // (stretches * STEP_BYTES) + 1) * STEP_BYTES)
     mixers, lengths = Mixers(EQUAL_WEIGHTS, len(starts)), np.diff(starts, append=size)
-    mixers.read(stream, odds_at, starts, lengths)
+    mixers.learn(stream, odds_at, starts, lengths)
     return np.average(mixers.weights, axis=1, weights=lengths)
 
 
@@ -185,19 +267,32 @@ class Mixers:
     def read(self, stream: Stream, odds_at: Odds, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Predict and learn from stretches of ``stream``, given longest first, and return their code lengths."""
         nats = np.zeros(len(starts))
+        for surprise, filling in self._steps(stream, odds_at, starts, lengths):
+            costs = np.log(surprise, out=surprise)
+            costs[filling] = 0
+            nats[: len(costs)] += costs.reshape(len(costs), -1).sum(axis=1, dtype=np.float64)
+        return nats
+
+    def learn(self, stream: Stream, odds_at: Odds, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Like ``read``, but without working out the code lengths."""
+        for _ in self._steps(stream, odds_at, starts, lengths):
+            pass
+
+    def _steps(
+        self, stream: Stream, odds_at: Odds, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The result of each ``_step``, and which of its bytes are mere filling."""
         for done in range(0, lengths[0], STEP_BYTES):
             texts = np.count_nonzero(lengths > done)
             offsets = np.arange(done, min(done + STEP_BYTES, lengths[0]))
             # A text's last step is filled up with its end, which is not charged for again.
             places = starts[:texts, None] + np.minimum(offsets, lengths[:texts, None] - 1)
             odds = odds_at(places.ravel()).view(np.int8).reshape(-1, *places.shape, 8)
-            costs = self._step(odds.astype(np.float32), np.minimum(stream.depth[places], _GATES - 1))
-            costs[offsets >= lengths[:texts, None]] = 0
-            nats[:texts] += costs.reshape(texts, -1).sum(axis=1, dtype=np.float64)
-        return nats
+            gates = np.minimum(stream.depth.take(places), _GATES - 1)
+            yield self._step(odds.astype(np.float32), gates), offsets >= lengths[:texts, None]
 
     def _step(self, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """The cost of each bit, from ``odds[predictor, text, byte, bit]`` and ``gates[text, byte]``."""
+        """One over the chance of each bit, from ``odds[predictor, text, byte, bit]`` and ``gates[text, byte]``."""
         texts = len(gates)
         weights, came_true = self.weights[:, :texts], self._came_true[:texts]
         chosen = gates + np.arange(texts)[:, None] * _GATES
@@ -218,4 +313,4 @@ class Mixers:
         gradient = by_gate @ odds * np.float32(_ODDS_UNIT)
         self._squared_gradients[:, :texts] += gradient**2
         weights += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients[:, :texts])
-        return np.log(surprise)
+        return surprise

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.llm.arrays import find_sorted, row_sums, starts_a_run, string_bytes
-from axlewatch.llm.bit_mixer import Contexts, Odds, Stream, cell_odds
+from axlewatch.llm.bit_mixer import Contexts, Odds, Stream, cell_odds, distinct_cells
 from axlewatch.llm.frames import (
     Columns,
     dealt_to_slices,
@@ -35,7 +35,8 @@ FREQUENT_CELLS = 3_000_000
 # The contexts of a slice take many times its size in working memory.
 SLICE_BYTES = 2 * 2**20
 
-_CELLS_BEFORE_SENDING = 2**21
+# A counting task sums up so many cells itself, and sends so many in one batch.
+_HELD_CELLS, _SENT_CELLS = 2**20, 2**18
 _SLICES_PER_SLAB = 2
 
 
@@ -71,7 +72,7 @@ class ContextCounts:
         slabs, frequent, left_out = self.slabs, self.frequent, int(unseen)
 
         def ask(rows: pa.Table) -> Iterator[Columns]:
-            cells = Contexts.of(Stream.of(rows["text"].combine_chunks())).cells
+            cells = distinct_cells(Stream.of(rows["text"].combine_chunks()))
             rare = np.delete(cells, find_sorted(frequent.value[0], cells)[0])
             questions = _by_slab(slabs, cells=rare)
             yield {"slice": pa.repeat(rows["slice"][0], len(questions["slab"])), **questions}
@@ -133,17 +134,33 @@ def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return cells[bounds[:-1]], row_sums(counts[order], bounds)
 
 
+def _in_batches(slabs: int, cells: np.ndarray, counts: np.ndarray) -> Iterator[Columns]:
+    for first in range(0, len(cells), _SENT_CELLS):
+        yield _by_slab(slabs, cells=cells[first : first + _SENT_CELLS], counts=counts[first : first + _SENT_CELLS])
+
+
+def _counts_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    contexts = Contexts.of(Stream.of(texts))
+    return contexts.cells, contexts.counts()
+
+
 def _count(slabs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    cells, counts = nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
+    """A cell that one slice repeats is likely to come again, so the task holds it while it has room.
+    All others are sent on at once, and the slabs sum them."""
+    held, sums = np.empty(0, np.uint64), np.empty(0, np.int64)
     for rows in text_slices(batches, SLICE_BYTES):
-        contexts = Contexts.of(Stream.of(rows["text"]))
+        cells, counts = _counts_in(rows["text"])
         release_freed_memory()
-        cells, counts = _summed(np.append(cells, contexts.cells), np.append(counts, contexts.counts()))
-        if len(cells) >= _CELLS_BEFORE_SENDING:
-            yield _by_slab(slabs, cells=cells, counts=counts)
-            cells, counts = nothing
-    if len(cells):
-        yield _by_slab(slabs, cells=cells, counts=counts)
+        found, places = find_sorted(held, cells)
+        sums[places] += counts[found]
+        counts[found] = 0
+        taken = np.flatnonzero(counts > 1)[: _HELD_CELLS - len(held)]
+        places = held.searchsorted(cells[taken])
+        held, sums = np.insert(held, places, cells[taken]), np.insert(sums, places, counts[taken])
+        counts[taken] = 0
+        cells, counts = cells[counts > 0], counts[counts > 0]
+        yield from _in_batches(slabs, cells, counts)
+    yield from _in_batches(slabs, held, sums)
 
 
 def _sum_slab(frequent_cells: int, parts: pa.Table) -> Iterator[Columns]:

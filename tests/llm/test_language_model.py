@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from axlewatch.llm import bit_mixer, context_counts
 from axlewatch.llm.bit_mixer import EQUAL_WEIGHTS, STEP_BYTES, Contexts, Mixers, Stream, cell_odds, code_lengths
 from axlewatch.llm.language_model import ContextMixingModel
 from axlewatch.llm.unigram_baseline import unigram_scores
@@ -59,6 +60,31 @@ def test_tasks_together_count_every_training_text(counted):
     assert np.array_equal(counted[0], cells) and np.array_equal(counted[1], counts)
 
 
+def test_a_counting_task_sends_small_batches_and_loses_no_count():
+    # The texts are random letters, made up for the test, so that nearly every long context is new.
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)) for _ in range(25)]
+    sent = list(context_counts._count(3, [pa.record_batch({"text": texts})]))
+    assert max(part["cells"].nbytes + part["counts"].nbytes for part in sent) < 5 * 2**20
+    counts = b"".join(packed for part in sent for packed in part["counts"].to_pylist())
+    assert np.frombuffer(counts, np.int64).sum() == 8 * len(stream_of(*texts).data)
+
+
+def test_contexts_are_exact_when_cases_compete_for_buckets(monkeypatch):
+    monkeypatch.setattr(bit_mixer, "_BUCKET_BITS", 3)
+    stream = stream_of(*TRAINING)
+    met = np.stack([stream.cells(predictor, slice(None)) for predictor in range(4)])
+    contexts, (cells, counts) = Contexts.of(stream), np.unique(met, return_counts=True)
+    assert np.array_equal(contexts.cells, cells) and np.array_equal(contexts.counts(), counts)
+    found = odds_of(stream, (cells, counts))(np.arange(len(stream.data)))
+    assert found.tobytes() == cell_odds(cells, counts, met.ravel()).tobytes()
+
+
+def test_cells_that_differ_only_in_their_last_bits_are_told_apart():
+    cells = np.random.default_rng(0).integers(0, 200, 1_000).astype(np.uint64)
+    assert all(map(np.array_equal, bit_mixer._ranked(cells), np.unique(cells, return_inverse=True)))
+
+
 @pytest.mark.parametrize("left_out", [0, 1])
 def test_odds_follow_the_counts_of_a_slot(left_out):
     cells, counts = np.array([15, 16, 17, 20, 31, 32], np.uint64), np.array([99, 5, 2, 3, 7, 99])
