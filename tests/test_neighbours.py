@@ -1,5 +1,6 @@
 """The neighbour search and oversampling against all-pairs distances."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,25 @@ def test_the_search_across_cells_is_exact(spark, monkeypatch, shape):
         assert [match.distance for match in row.near] == pytest.approx(expected[row.id][1])
 
 
+def test_a_cell_needs_little_memory_beyond_the_answers_to_its_visitors():
+    draw = np.random.default_rng(3)
+    residents = kdtree.Points(np.arange(4_000), draw.normal(size=(4_000, 12)))
+
+    def peak_bytes(count):
+        visitors = kdtree.Points(-1 - np.arange(count), draw.normal(size=(count, 12)))
+        tracemalloc.start()
+        try:
+            matches = kdtree.nearest(residents, visitors, np.full(count, np.inf), 5, neighbours.EXACT)
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        distances = np.linalg.norm(visitors.positions[::500, None] - residents.positions, axis=2)
+        assert np.array_equal(matches.neighbour_id.reshape(count, 5)[::500], distances.argsort(axis=1)[:, :5])
+        return peak
+
+    assert peak_bytes(24_000) < 2 * peak_bytes(4_000)
+
+
 def test_approximate_vehicle_neighbours_are_nearly_all_true_ones(spark, tables, monkeypatch):
     monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 50)
     records = cleaned_records(tables, VEHICLE)
