@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+import uuid
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -134,3 +135,13 @@ def logistic_weights(features, labels):
         gradient = design.T @ (chance - labels) + penalty @ weights
         weights -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design + penalty, gradient)
     return weights
+
+
+def counting_jobs(spark, work):
+    """The result of ``work``, and how many Spark jobs it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return work(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
