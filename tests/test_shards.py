@@ -73,3 +73,23 @@ def test_deep_trees_take_no_job_per_level(spark, points):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("growing")) == 1
+
+
+def test_trees_that_grow_together_are_the_same_but_share_their_upper_levels(monkeypatch):
+    draw = np.random.default_rng(11)
+    bins = draw.integers(8, size=(4, 3_000), dtype=np.uint8)
+    shard = Shard(bins, (bins.sum(axis=0) > draw.normal(14, 4, size=3_000)).astype(int), 2, np.arange(0, 29, 7))
+    limits, searches, purest = {(depth, leaf) for depth in (0, 3, 6, 30) for leaf in (1, 2, 9, 40)}, [], trees._purest
+    monkeypatch.setattr(trees, "_purest", lambda *arguments: searches.append(1) or purest(*arguments))
+    together = Tree.grow_together(shard, limits, 2, np.random.default_rng(12))
+    shared_searches = len(searches)
+    for own in limits:
+        assert together[own].to_bytes() == Tree.grow(shard, *own, 2, np.random.default_rng(12)).to_bytes()
+    assert 2 * shared_searches < len(searches) - shared_searches
+
+
+def test_stored_groves_are_those_that_grow_alone(points):
+    shards = Shards.of(points, 2_500, 2, 1_500)
+    orders = [(range(90), 3, 1, 2), (range(4, 9), 12, 5, 2), (range(6), 12, 5, 1)]
+    for order, fetch in zip(orders, shards.grow_together(orders), strict=True):
+        assert [tree.to_bytes() for tree in fetch().trees] == [tree.to_bytes() for tree in shards.grow(*order).trees]
