@@ -93,3 +93,23 @@ def test_stored_groves_are_those_that_grow_alone(points):
     orders = [(range(90), 3, 1, 2), (range(4, 9), 12, 5, 2), (range(6), 12, 5, 1)]
     for order, fetch in zip(orders, shards.grow_together(orders), strict=True):
         assert [tree.to_bytes() for tree in fetch().trees] == [tree.to_bytes() for tree in shards.grow(*order).trees]
+
+
+@pytest.mark.parametrize("class_count", [2, 5])
+def test_many_indicators_give_the_same_tree_from_far_fewer_counted_values(monkeypatch, class_count):
+    draw = np.random.default_rng(13)
+    readings, category = draw.integers(8, size=(2, 4_000)), draw.integers(40, size=4_000)
+    bins = np.vstack([np.zeros((3, 4_000)), readings, category == np.arange(40)[:, None]]).astype(np.uint8)
+    labels = (readings.sum(axis=0) // 4 + category + (draw.random(4_000) < 0.2)) % class_count
+    shard = Shard(bins, labels, class_count, np.cumsum([0, *bins.max(axis=1).tolist()]))
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda values, *rest: counted.append(len(values)) or bincount(values, *rest))
+
+    def grow():
+        counted.clear()
+        return Tree.grow(shard, 12, 2, 7, np.random.default_rng(14)).to_bytes(), sum(counted)
+
+    tree, values = grow()
+    monkeypatch.setattr(trees, "_ROWS_PER_START", -4_000)
+    tree_by_rows, values_by_rows = grow()
+    assert tree == tree_by_rows and 4 * values < values_by_rows
