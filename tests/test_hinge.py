@@ -54,3 +54,16 @@ def test_a_class_without_rows_gets_negative_margins(spark):
     data = training_set(spark, LABELS, 4)
     margins = SvmSettings(kernel="linear").learn(data).with_margins(data.rows)
     assert margins.where("margins[3] > -0.5").isEmpty()
+
+
+@pytest.mark.parametrize("kernel", ["linear", "rbf", "poly"])
+def test_rows_of_a_single_task_take_no_job_per_pass_and_give_the_same_machine(spark, monkeypatch, kernel):
+    data, settings = training_set(spark, LABELS, 3), SvmSettings(20.0, kernel, "auto", degree=4, landmarks=30)
+    machine, jobs = counting_jobs(spark, lambda: settings.learn(data))
+    assert jobs <= 4
+
+    monkeypatch.setattr(hinge, "_MIN_TASK_ROWS", 300)
+    monkeypatch.setattr(hinge, "_NARROW_WIDTH", 0)
+    spread = settings.learn(data)
+    np.testing.assert_allclose(machine.weights, spread.weights, atol=1e-6)
+    np.testing.assert_allclose(machine.intercepts, spread.intercepts, atol=1e-6)
