@@ -1,12 +1,16 @@
 """Boosting on shards, against Spark ML and against the rows themselves."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
+from axlewatch.learning import boosting
 from axlewatch.learning.classifiers import KINDS, Boosted, classify
 from axlewatch.learning.families import BoostingSettings, TrainingSet
+from axlewatch.learning.trees import Shard
 from tests.support import counting_jobs, frame
 
 
@@ -45,3 +49,25 @@ def test_leaves_are_fitted_on_the_rows_of_all_shards(spark):
     data = training_set(spark, np.ones((1_000, 2)), np.arange(1_000) < 123)
     boosted = BoostingSettings(trees=1, subsample=1.0, max_train_rows=250).learn(data)
     assert boosted.grove.trees[0].counts == pytest.approx([2 * 0.123 - 1], abs=1e-9)
+
+
+def test_indicators_of_many_classes_are_summed_alike_without_a_pass_each(monkeypatch):
+    draw = np.random.default_rng(16)
+    bins = np.vstack([draw.integers(6, size=900), draw.integers(30, size=900) == np.arange(30)[:, None]])
+    shard = Shard(bins.astype(np.uint8), draw.integers(2, size=900), 2, np.array([0, *range(5, 36)]))
+    residuals, rows, node = draw.normal(size=900), np.arange(0, 900, 2), draw.integers(3, size=450)
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda values, *rest: counted.append(len(values)) or bincount(values, *rest))
+    sums = boosting._up_to_each_bin(shard, boosting._Sparse.of(shard), residuals, rows, node, 3)
+
+    factors = node == np.arange(3)[:, None], [residuals[rows], np.ones(450)], bins[:, rows, None] <= np.arange(6)
+    np.testing.assert_allclose(sums, np.einsum("nr,kr,frb->nkfb", *factors), atol=1e-9)
+    assert sum(counted) <= 6 * len(rows)
+
+
+def test_the_trees_are_sent_to_tasks_once_for_all_classes(spark, monkeypatch):
+    labels = np.arange(600) % 5
+    data = replace(training_set(spark, labels[:, None].astype(float), labels), class_count=5)
+    boosted, sent, broadcast = BoostingSettings(trees=40).learn(data), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(1) or broadcast(value))
+    assert classify(data.rows, boosted).where("label != prediction").isEmpty() and len(sent) == 1

@@ -67,3 +67,12 @@ def test_rows_of_a_single_task_take_no_job_per_pass_and_give_the_same_machine(sp
     spread = settings.learn(data)
     np.testing.assert_allclose(machine.weights, spread.weights, atol=1e-6)
     np.testing.assert_allclose(machine.intercepts, spread.intercepts, atol=1e-6)
+
+
+def test_rows_in_the_bands_of_many_rare_classes_are_multiplied_once(monkeypatch):
+    in_band = np.random.default_rng(17).random((12, len(VALUES))) < np.array([0, 0.1, *[0.99] * 10])[:, None]
+    grams, multiplied, gram = np.zeros((12, 3, 3)), [], hinge._gram
+    monkeypatch.setattr(hinge, "_gram", lambda rows: multiplied.append(len(rows)) or gram(rows))
+    hinge._add_grams(grams, VALUES, in_band)
+    np.testing.assert_allclose(grams, [VALUES[own].T @ VALUES[own] for own in in_band])
+    assert 4 * sum(multiplied) < in_band.sum()
