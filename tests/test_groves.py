@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from axlewatch.learning.classifiers import Forest
-from axlewatch.learning.groves import Grove
+from axlewatch.learning.groves import Grove, summed_votes
+from axlewatch.learning.trees import Shard, Tree
 from tests.support import frame
 
 
@@ -25,3 +27,27 @@ def test_a_grove_votes_exactly_like_its_spark_model_however_it_was_saved(spark,
     for each in (forest, reloaded, Forest.load(spark, f"{tmp_path}/model", {"groves": 1})):
         assert {row.id: row.evidence for row in each.with_evidence(rows).collect()} == expected
         assert each.groves[0].totalNumNodes == model.totalNumNodes
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 9, 30])
+def test_packed_rows_reach_the_leaves_that_their_rules_lead_to(depth):
+    draw = np.random.default_rng(18)
+    bins = draw.integers(9, size=(4, 1_003), dtype=np.uint8)
+    tree = Tree.grow(Shard(bins, draw.integers(2, size=1_003), 2, np.arange(0, 33, 8)), depth, 1, 2, draw)
+    beyond = np.stack([bins[rule // 8] > rule % 8 for rule in range(32)])
+    expected = np.zeros(1_003, int)
+    for _ in range(depth):
+        expected = tree.children.reshape(-1, 2)[expected, beyond[tree.rules[expected], np.arange(1_003)].astype(int)]
+    assert np.array_equal(tree.leaves(beyond, np.packbits(beyond, axis=1)), expected)
+
+
+def test_batches_pass_a_tree_together_and_every_row_keeps_its_own_votes(spark):
+    stump = Tree.of(np.zeros(3), np.array([1, 2, 1, 1, 2, 2]), np.array([0, 0, 1, 0, 0, 1]))
+
+    def ask(tree, beyond, *others):
+        return np.column_stack([tree.votes(beyond, *others), np.full(beyond.shape[1], beyond.shape[1])])
+
+    votes = summed_votes(spark, [Grove([0], [2.5], [stump])], F.array(F.col("id") % 7.0), ask)
+    rows = spark.range(45_001, numPartitions=1).select("id", votes).collect()
+    assert [(no, own[1]) for no, own in rows] == [(no, no % 7 > 2) for no in range(45_001)]
+    assert max(own[2] for _, own in rows) > int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
