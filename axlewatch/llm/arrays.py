@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -59,6 +61,15 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[firsts], np.diff(firsts, append=len(keys))
 
 
+def sums_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sums of their counts. Quickest if keys come in ascending runs."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys.take(order)
+    firsts = np.flatnonzero(starts_a_run(keys))
+    running = bounds_of(counts.take(order))
+    return keys.take(firsts), np.diff(running.take(firsts), append=running[-1])
+
+
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which ``keys`` are in the ascending ``table``, and at which places."""
     places = np.searchsorted(table, keys)
@@ -67,6 +78,66 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, places[found]
 
 
+class KeyIndex:
+    """Finds the places of distinct 64-bit ``keys`` without sorting those that are asked for.
+
+    Of the keys that hash to one bucket, the earliest holds it. The others try a second table, and those that lose
+    there too are searched for, so every answer is exact.
+    """
+
+    def __init__(self, keys: np.ndarray, max_bits: int):
+        self.keys, self._max_bits, self._tables = keys, max_bits, []
+        lost = np.arange(len(keys), dtype=np.int32)
+        for multiplier in (_FIRST_MULTIPLIER, _SECOND_MULTIPLIER):
+            bits = min(len(lost).bit_length() + 2, max_bits)
+            buckets = (keys.take(lost) * multiplier >> (64 - bits)).view(np.int64)
+            holders = np.full(2**bits, -1, np.int32)
+            holders[buckets[::-1]] = lost[::-1]
+            lost = lost.compress(holders.take(buckets) != lost)
+            self._tables.append((multiplier, bits, holders))
+        self._lost = lost.take(keys.take(lost).argsort())
+        self._lost_keys = keys.take(self._lost)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def __reduce__(self) -> tuple:
+        """Only the keys travel. The tables are larger, and quick to build again."""
+        return KeyIndex, (self.keys, self._max_bits)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        return self.find_in_parts([keys], len(keys))[0]
+
+    def find_in_parts(self, parts: Iterable[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``find``, for ``size`` keys in one or more parts. Also tells where keys are missing, and which."""
+        if not len(self):
+            return np.full(size, -1, np.int32), np.arange(size), np.concatenate(list(parts))
+        places, where, left, done = np.empty(size, np.int32), [], [], 0
+        for keys in parts:
+            places[done : done + len(keys)], missed = self._probe(0, keys)
+            where.append(missed + done)
+            left.append(keys.take(missed))
+            done += len(keys)
+        where, left = np.concatenate(where), np.concatenate(left)
+        holders, missed = self._probe(1, left)
+        contested = missed.compress(holders.take(missed) >= 0)
+        found, among_lost = find_sorted(self._lost_keys, left.take(contested))
+        holders[missed] = -1
+        holders[contested[found]] = self._lost[among_lost]
+        places[where] = holders
+        missed = np.flatnonzero(holders < 0)
+        return places, where.take(missed), left.take(missed)
+
+    def _probe(self, table: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The holder of each key's bucket, and the keys that are not it."""
+        multiplier, bits, holders = self._tables[table]
+        buckets = keys * multiplier
+        buckets >>= 64 - bits
+        holders = holders.take(buckets.view(np.int64), mode="clip")
+        return holders, np.flatnonzero(self.keys.take(holders, mode="clip") != keys)
+
+
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of strings without nulls. The bytes are not copied."""
     strings = strings.cast(pa.large_binary())

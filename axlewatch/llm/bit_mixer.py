@@ -4,26 +4,29 @@ A text is a stream of bytes, and a byte is two nibbles of four binary decisions
 hashes to a *slot* of 16 *cells*, which count the values that the nibble took there. Sums of cells give the odds
 of each of its four bits. All log-odds here are those of the bit that really came against the other.
 
-A cell is named by the 60 bits of its slot's hash and the 4 of its nibble, so every context has counts of its own.
+A cell is named by the 55 bits of its context's hash, 5 for its slot there and the 4 of its nibble, so every context
+has counts of its own. A byte in a context is a *case*. It goes by the name of its second cell, which tells the first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from axlewatch.llm.arrays import GOLDEN, bounds_of, scramble, starts_a_run, string_bytes
+from axlewatch.llm.arrays import GOLDEN, KeyIndex, bounds_of, starts_a_run, string_bytes, sums_by_key
 
 # Gives ``odds[predictor, byte]`` for the bytes at some places of a stream: a signed byte for each of the eight bits.
 Odds = Callable[[np.ndarray], np.ndarray]
 
 # How many bytes each predictor looks back. One more predictor sees the word so far.
 _ORDERS = (1, 3, 5)
-_LONGEST, _PREDICTORS = len(_ORDERS) - 1, len(_ORDERS) + 1
+_LONGEST, _WORD, _PREDICTORS = len(_ORDERS) - 1, len(_ORDERS), len(_ORDERS) + 1
+# Only these predictors are looked up byte by byte. A case of the longest order implies those of the shorter ones.
+LEADING = (_LONGEST, _WORD)
 # A set of weights is chosen by the byte's place in its word, and by the bit's place in its byte.
 _GATES = 8
 EQUAL_WEIGHTS = np.full((_PREDICTORS, _GATES, 8), 1 / _PREDICTORS, np.float32)
@@ -41,9 +44,9 @@ _ODDS_UNIT = 1 / 8
 _MAX_LOG_ODDS = 20
 _LEARNING_RATE, _INERTIA = 0.15, 2_000.0
 _MAP_LIMIT, _MAP_PRIOR = 8, 100.0
-# For each predictor, one salt for the second nibble after each first one, and one for the first.
-_SALTS = scramble(np.arange(_PREDICTORS * 17)).reshape(_PREDICTORS, 17)
-_BYTE_SALTS = scramble(scramble(np.arange(256)))
+# Below its context's hash, a case has a set bit and its byte. The hash of an order's context can be undone.
+_TAIL_BITS, _TAIL = 9, np.uint64(2**9 - 1)
+_HASH, _UNHASH = GOLDEN << np.uint64(_TAIL_BITS), np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 class Stream(NamedTuple):
@@ -58,102 +61,170 @@ class Stream(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> Stream:
         data, bounds = string_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), " ", " "))
-        data = data.copy()
-        data[(data >= 0x09) & (data <= 0x0D)] = _SPACE
-        blank = data == _SPACE
+        blank = (data == _SPACE) | (data - 0x09 <= 0x0D - 0x09)
+        data = np.maximum(data, blank * np.uint8(_SPACE))
         kept = ~(blank & np.roll(blank, 1))
         data[bounds[1:] - 1], kept[bounds[1:] - 1] = _END, True
         data = data[kept]
-        bounds = np.flatnonzero(np.insert(data == _END, 0, True))
+        bounds = np.insert(np.flatnonzero(data == _END) + 1, 0, 0)
 
         history = np.ndarray(len(data), "<u8", np.pad(data, (8, 0)), strides=(1,)).copy()
         for seen in range(8):
             history[(bounds[:-1] + seen)[np.diff(bounds) > seen]] &= np.uint64(2**64 - 2 ** (64 - 8 * seen))
-        places, word_starts = np.arange(len(data), dtype=np.uint32), np.zeros(len(data), np.uint32)
-        np.multiply(places[1:], blank[kept][:-1], out=word_starts[1:])
-        places -= np.maximum.accumulate(word_starts, out=word_starts)
-        return cls(data, history, np.minimum(places, 31, out=places).astype(np.uint8), bounds)
+        depth = np.roll((data != _SPACE) & (data != _END), 1).view(np.uint8)
+        for reach in (1, 2, 4, 8, 16):
+            depth[reach:] += (depth[reach:] == reach) * depth[:-reach]
+        depth -= depth > 31
+        return cls(data, history, depth, bounds)
 
     def cells(self, predictor: int, places: np.ndarray | slice) -> np.ndarray:
         """A predictor's ``cells[byte, nibble]`` for the bytes at ``places``."""
-        data, context, salts = self.data[places], self.context(predictor, places), _SALTS[predictor]
-        first, second = scramble(context + salts[16]), scramble(context + salts.take(data >> 4))
-        return np.stack([first << 4 | data >> 4, second << 4 | data & 15], axis=1)
+        return cells_of(self.cases(predictor, places))
 
-    def context(self, predictor: int, places: np.ndarray | slice) -> np.ndarray:
-        if predictor < len(_ORDERS):
-            return self.history[places] >> (64 - 8 * _ORDERS[predictor])
-        depth = self.depth[places]
-        word = self.history[places] >> (64 - 8 * np.minimum(depth, 8))
-        word *= GOLDEN
-        word += depth
-        return word
+    def cases(self, predictor: int, places: np.ndarray | slice) -> np.ndarray:
+        if predictor == _WORD:
+            depth = self.depth[places]
+            cases = self.history[places] >> ((64 - 8 * depth) * (depth < 8))
+            cases *= GOLDEN
+            cases += depth
+            cases *= GOLDEN
+            cases &= ~_TAIL
+        else:
+            cases = _hashed(self.history[places], _ORDERS[predictor])
+        cases |= self.data[places] | np.uint16(256)
+        return cases
+
+    def cases_in_parts(self, predictor: int) -> Iterator[np.ndarray]:
+        return (self.cases(predictor, part) for part in _parts(len(self.data)))
+
+
+def _hashed(history: np.ndarray, order: int) -> np.ndarray:
+    """The hash of the last ``order`` bytes. A set bit above them tells the orders apart."""
+    context = history >> (64 - 8 * order)
+    context |= 1 << 8 * order
+    context *= _HASH
+    return context
+
+
+def _unhashed(cases: np.ndarray) -> np.ndarray:
+    return (cases & ~_TAIL) * _UNHASH >> _TAIL_BITS
+
+
+def _implied(leading: int, cases: np.ndarray) -> list[np.ndarray]:
+    """For each predictor that follows a leading one, and then for that itself, its cases at the same bytes."""
+    if leading == _WORD:
+        return [cases]
+    history = _unhashed(cases) << (64 - 8 * _ORDERS[_LONGEST])
+    return [*(_hashed(history, order) | cases & _TAIL for order in _ORDERS[:_LONGEST]), cases]
+
+
+def _first_cells(cases: np.ndarray) -> np.ndarray:
+    return cases & ~_TAIL | cases >> 4 & 15
+
+
+def cells_of(cases: np.ndarray) -> np.ndarray:
+    """``cells[case, nibble]``."""
+    return np.stack([_first_cells(cases), cases], axis=1)
+
+
+def names_a_case(cells: np.ndarray) -> np.ndarray:
+    return cells & 256 > 0
+
+
+def case_index(cases: np.ndarray | tuple = ()) -> KeyIndex:
+    """An index of distinct ``cases``, which are best given most used first."""
+    return KeyIndex(np.asarray(cases, np.uint64), _BUCKET_BITS)
+
+
+def cell_counts(leading: int, cases: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending cells and their counts that the ``uses`` of a leading predictor's ``cases`` amount to."""
+    cells, counts = [], []
+    for own in _implied(leading, cases):
+        distinct, ranks = _ranked(own)
+        sums = np.zeros(len(distinct), np.int64)
+        np.add.at(sums, ranks, uses)
+        cells += [_first_cells(distinct), distinct]
+        counts += [sums, sums]
+    return sums_by_key(np.concatenate(cells), np.concatenate(counts))
+
+
+def known_cases(cases: np.ndarray) -> tuple[list[KeyIndex], list[np.ndarray]]:
+    """For each leading predictor, an index of its ``cases`` that are there with all that they imply,
+    and the ``places[case, predictor]`` of those in ``cases``."""
+    contexts = _unhashed(cases)
+    of_order = [contexts >> 8 * order == 1 for order in _ORDERS]
+    words, longest = np.flatnonzero(~np.any(of_order, axis=0)), np.flatnonzero(of_order[_LONGEST])
+    shorter = np.flatnonzero(np.any(of_order[:_LONGEST], axis=0))
+    index = case_index(cases[shorter])
+    found = np.stack([index.find(own) for own in _implied(_LONGEST, cases[longest])[:-1]], axis=1)
+    whole = (found >= 0).all(axis=1)
+    places = [np.column_stack([shorter[found[whole]], longest[whole]]), words[:, None]]
+    return [case_index(cases[own[:, -1]]) for own in places], places
 
 
 class Contexts(NamedTuple):
-    """The distinct ``cells`` of a stream in ascending order, so that work on a cell is done once.
+    """A stream's cases, and the distinct ``cells`` of those that are not known already, in ascending order.
 
-    Equal bytes in equal contexts are one *case*. For each predictor, ``places[case, nibble]`` points into ``cells``.
-    ``cases`` has the case of every byte for the word and the longest order, and for a shorter order that of every
-    case of the next longer one.
+    For each leading predictor, ``cases`` has the number of every byte's case: its place among the known ones, or
+    after them among the ``new`` ones.
     """
 
     cells: np.ndarray
     cases: list[np.ndarray]
-    places: list[np.ndarray]
+    new: list[np.ndarray]
 
     @classmethod
-    def of(cls, stream: Stream) -> Contexts:
-        cases, cells = _cases_and_cells(stream)
-        ends = np.cumsum([len(own) for own in cells])
-        cells = np.concatenate(cells, axis=None)
-        distinct, ranks = _ranked(cells)
-        return cls(distinct, cases, np.split(ranks.reshape(-1, 2), ends[:-1]))
+    def of(cls, stream: Stream, known: Sequence[KeyIndex] = ()) -> Contexts:
+        cases, new = [], []
+        for leading, index in zip(LEADING, known or [case_index()] * len(LEADING)):
+            numbers, places, missing = index.find_in_parts(stream.cases_in_parts(leading), len(stream.data))
+            distinct, ranks = _ranked(missing)
+            numbers[places] = ranks + len(index)
+            cases.append(numbers)
+            new.append(distinct)
+        return cls(_distinct_cells(new), cases, new)
 
     def counts(self) -> np.ndarray:
-        """How often the stream has each of the cells."""
-        counts, uses = np.zeros(len(self.cells), np.int64), None
-        for predictor in reversed(range(_PREDICTORS)):
-            uses = np.bincount(self.cases[predictor], uses if predictor < _LONGEST else None)
-            np.add.at(counts, self.places[predictor].ravel(), uses.astype(np.int64).repeat(2))
+        """How often the new cases have each of the cells."""
+        counts = np.zeros(len(self.cells), np.int64)
+        for leading, numbers, new in zip(LEADING, self.cases, self.new):
+            uses = np.bincount(numbers)
+            cells, own = cell_counts(leading, new, uses[len(uses) - len(new) :])
+            counts[self.cells.searchsorted(cells)] += own
         return counts
 
-    def with_odds(self, odds: np.ndarray) -> Odds:
-        """The odds of the stream's bytes, from the ``cell_odds`` of its cells."""
-        *by_order, words = [odds.take(places).view(np.uint64) for places in self.places]
-        orders = by_order[0]
-        for cases, longer in zip(self.cases, by_order[1:]):
-            orders = np.hstack([orders.take(cases, axis=0), longer])
-        tables = list(zip(self.cases[_LONGEST:], (orders, words)))
+    def with_odds(self, odds: np.ndarray, known_odds: Sequence[np.ndarray] = ()) -> Odds:
+        """The odds of the stream's bytes, from the ``cell_odds`` of its cells and, for each leading predictor, the
+        ``known_odds[case, predictor]``."""
+        tables = []
+        for leading, new in zip(LEADING, self.new):
+            columns = []
+            for distinct, ranks in map(_ranked, _implied(leading, new)):
+                nibbles = [odds.take(self.cells.searchsorted(cells)) for cells in cells_of(distinct).T]
+                columns.append(np.stack(nibbles, axis=1).view(np.uint64).take(ranks))
+            tables.append(np.stack(columns, axis=1))
+        tables = [np.concatenate(both) for both in zip(known_odds, tables)] or tables
 
         def odds_at(places: np.ndarray) -> np.ndarray:
-            found = [table.take(cases.take(places), axis=0).T for cases, table in tables]
+            found = [table.take(cases.take(places), axis=0).T for cases, table in zip(self.cases, tables)]
             return np.concatenate(found, out=np.empty((_PREDICTORS, len(places)), np.uint64))
 
         return odds_at
 
 
-def distinct_cells(stream: Stream) -> np.ndarray:
+def distinct_cells(stream: Stream, known: Sequence[KeyIndex]) -> np.ndarray:
     """The ``cells`` of the stream's ``Contexts`` alone."""
-    cells = np.concatenate(_cases_and_cells(stream)[1], axis=None)
-    cells.sort()
-    return cells[starts_a_run(cells)]
-
-
-def _cases_and_cells(stream: Stream) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each predictor, its ``Contexts.cases`` and ``cells[case, nibble]``."""
-    cases, cells, examples = [], [], None
-    for predictor in reversed(range(_PREDICTORS)):
-        among = examples if predictor < _LONGEST else None
-        keys = np.empty(len(stream.data if among is None else among), np.uint64)
-        for part in _parts(len(keys)):
-            places = part if among is None else among[part]
-            np.add(scramble(stream.context(predictor, places)), _BYTE_SALTS.take(stream.data[places]), out=keys[part])
-        own, examples = _grouped(keys)
-        examples = examples if among is None else among[examples]
-        cases.insert(0, own)
-        cells.insert(0, np.concatenate([stream.cells(predictor, examples[part]) for part in _parts(len(examples))]))
-    return cases, cells
+    parts = map(stream.cases_in_parts, LEADING)
+    return _distinct_cells([index.find_in_parts(own, len(stream.data))[2] for index, own in zip(known, parts)])
+
+
+def _distinct_cells(leading_cases: list[np.ndarray]) -> np.ndarray:
+    cases = np.concatenate([own for leading, led in zip(LEADING, leading_cases) for own in _implied(leading, led)])
+    cases.sort()
+    cases = cases.compress(starts_a_run(cases))
+    cells = np.concatenate([_first_cells(cases), cases])
+    cells.sort(kind="stable")
+    return cells.compress(starts_a_run(cells))
 
 
 def _parts(size: int) -> list[slice]:
@@ -161,35 +232,15 @@ def _parts(size: int) -> list[slice]:
     return [slice(first, first + _BYTES_AT_ONCE) for first in range(0, max(size, 1), _BYTES_AT_ONCE)]
 
 
-def _grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A group for each hash, and the place of one member of each group. Only equal hashes share a group. The few
-    that lose both of their buckets to other hashes stay alone, which repeats some work and changes no result."""
-    bits = min(len(hashes).bit_length(), _BUCKET_BITS)
-    own, holders = np.arange(len(hashes), dtype=np.uint32), np.empty(2**bits, np.uint32)
-    leaders, lost = np.empty_like(own), []
-    for part in _parts(len(own)):
-        holders[(hashes[part] >> (64 - bits)).view(np.int64)] = own[part]
-    for part in _parts(len(own)):
-        leaders[part] = holders.take((hashes[part] >> (64 - bits)).view(np.int64))
-        lost.append(own[part][hashes.take(leaders[part]) != hashes[part]])
-    lost = np.concatenate(lost)
-    buckets = (hashes[lost] & (2**bits - 1)).view(np.int64)
-    holders[buckets] = lost
-    leaders[lost] = np.where(hashes[holders[buckets]] == hashes[lost], holders[buckets], lost)
-    examples = np.flatnonzero(leaders == own)
-    own[examples] = np.arange(len(examples), dtype=np.uint32)
-    for part in _parts(len(own)):
-        leaders[part] = own.take(leaders[part])
-    return leaders, examples
-
-
 def _ranked(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``np.unique`` with its inverse. Sorting values is far quicker than sorting places, so each cell carries its
-    place instead of the last bits of its slot; a stable sort then moves the few that those bits tell apart."""
+    place instead of the last bits of its hash; a stable sort then moves the few that those bits tell apart."""
+    if (cells[1:] > cells[:-1]).all():
+        return cells, np.arange(len(cells), dtype=np.uint32)
     bits = len(cells).bit_length()
     order = np.arange(len(cells), dtype=np.uint64)
     for part in _parts(len(cells)):
-        order[part] |= (cells[part] >> (bits + 4) << 4 | cells[part] & 15) << bits
+        order[part] |= (cells[part] >> (bits + _TAIL_BITS) << _TAIL_BITS | cells[part] & _TAIL) << bits
     order.sort()
     order &= 2**bits - 1
     order = order.view(np.int64)
@@ -199,7 +250,7 @@ def _ranked(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order, cells = order.take(moves), cells.take(moves)
     firsts, ranks = starts_a_run(cells), np.empty(len(cells), np.uint32)
     ranks[order] = firsts.cumsum(dtype=np.uint32) - 1
-    return cells[firsts], ranks
+    return cells.compress(firsts), ranks
 
 
 def cell_odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -230,6 +281,12 @@ def cell_odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out
     return odds.view(np.uint32)[:, 0]
 
 
+def repeated_cell_odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """Like ``cell_odds``, but a cell that is ``asked`` for many times is worked out once."""
+    distinct, ranks = _ranked(asked)
+    return cell_odds(cells, counts, distinct, left_out).take(ranks)
+
+
 def code_lengths(stream: Stream, odds_at: Odds, weights: np.ndarray) -> np.ndarray:
     """Minus the natural logarithm of each text's probability. Every text starts from ``weights``."""
     starts, lengths = stream.bounds[:-1], np.diff(stream.bounds)

@@ -1,7 +1,7 @@
 """The nibble counts of every context in a corpus, as a table of *slabs* whose number grows with the corpus.
 
-A slab holds one range of the hashed cells of ``bit_mixer``. Only the most used cells are broadcast. Each slice of
-texts asks the slabs once for each of its other cells, so no context is a hot key.
+A slab holds one range of the hashed cells of ``bit_mixer``. Only the most used cases are broadcast. Each slice of
+texts asks the slabs once for each cell of its other cases, so no context is a hot key.
 """
 
 from __future__ import annotations
@@ -17,8 +17,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.arrays import find_sorted, row_sums, starts_a_run, string_bytes
-from axlewatch.llm.bit_mixer import Contexts, Odds, Stream, cell_odds, distinct_cells
+from axlewatch.llm.arrays import starts_a_run, string_bytes, sums_by_key, tally
+from axlewatch.llm.bit_mixer import (
+    LEADING,
+    Contexts,
+    Odds,
+    Stream,
+    case_index,
+    cell_counts,
+    cell_odds,
+    cells_of,
+    distinct_cells,
+    known_cases,
+    names_a_case,
+    repeated_cell_odds,
+)
 from axlewatch.llm.frames import (
     Columns,
     dealt_to_slices,
@@ -30,23 +43,26 @@ from axlewatch.llm.frames import (
 )
 from axlewatch.session import in_long_tasks, materialize, on_all_cores
 
-# At most so many cells are broadcast, at 16 bytes each. No result depends on it.
+# The cases among so many of the most used cells are broadcast. No result depends on it.
 FREQUENT_CELLS = 3_000_000
 # The contexts of a slice take many times its size in working memory.
 SLICE_BYTES = 2 * 2**20
 
-# A counting task sums up so many cells itself, and sends so many in one batch.
-_HELD_CELLS, _SENT_CELLS = 2**20, 2**18
+# For each leading predictor, a counting task sums up so many cases itself, and lets so many others wait to be sent.
+_HELD_CASES, _WAITING_CASES = 2**20, 2**20
+_SENT_CELLS = 2**18
+_COUNTED_BYTES = 2**19
 _SLICES_PER_SLAB = 2
 
 
 @dataclass(frozen=True)
 class ContextCounts:
     """One row per slab in use, with the ascending ``cells`` that training met and their ``counts``.
-    The ``frequent`` cells come with their odds, and with those that leave one nibble out."""
+    The ``frequent`` cases have two sets of ``frequent_odds``, of which the second leaves one nibble out."""
 
     table: DataFrame
     frequent: Broadcast
+    frequent_odds: list[Broadcast]
     slabs: int
     slice_bytes: int
 
@@ -58,11 +74,11 @@ class ContextCounts:
         _, slabs = dealt_to_slices(texts, slice_bytes)
         schema = "slab int, cells binary, counts binary"
         parts = map_batches(in_long_tasks(on_all_cores(texts.select("text"))), partial(_count, slabs), schema)
-        schema += ", frequent binary, odds binary, unseen_odds binary"
+        schema += ", frequent binary, rarity binary, odds binary, unseen_odds binary"
         table = materialize(map_groups(parts, "slab", partial(_sum_slab, frequent_cells // slabs), schema))
-        held = table.drop("cells", "counts").toArrow().sort_by("slab")
-        frequent = _values(held["frequent"], np.uint64), *[_values(odds, np.uint32) for odds in held.columns[-2:]]
-        return cls(table, texts.sparkSession.sparkContext.broadcast(frequent), slabs, slice_bytes)
+        frequent, frequent_odds = _broadcast_frequent(table)
+        release_freed_memory()
+        return cls(table, frequent, frequent_odds, slabs, slice_bytes)
 
     def map_with_odds(
         self, texts: DataFrame, work: Callable[[pa.Table, Stream, Odds], Columns], schema: str, unseen: bool = False
@@ -70,30 +86,24 @@ class ContextCounts:
         """What ``work`` makes of each slice of ``texts``, given its rows, their stream and the odds of all its bits.
         With ``unseen``, these are what they would be had the nibble in question not been counted."""
         slabs, frequent, left_out = self.slabs, self.frequent, int(unseen)
+        frequent_odds = self.frequent_odds[left_out]
 
         def ask(rows: pa.Table) -> Iterator[Columns]:
-            cells = distinct_cells(Stream.of(rows["text"].combine_chunks()))
-            rare = np.delete(cells, find_sorted(frequent.value[0], cells)[0])
+            rare = distinct_cells(Stream.of(rows["text"].combine_chunks()), frequent.value)
             questions = _by_slab(slabs, cells=rare)
             yield {"slice": pa.repeat(rows["slice"][0], len(questions["slab"])), **questions}
 
         def answer(questions: pa.Table, slab: pa.Table) -> Iterator[Columns]:
             asked, bounds = string_bytes(questions["cells"].combine_chunks())
             cells, counts = _values(slab["cells"], np.uint64), _values(slab["counts"], np.int64)
-            distinct, places = np.unique(asked.view(np.uint64), return_inverse=True)
-            odds = _packed(cell_odds(cells, counts, distinct, left_out)[places], bounds // 8)
+            odds = _packed(repeated_cell_odds(cells, counts, asked.view(np.uint64), left_out), bounds // 8)
             yield {name: questions[name].combine_chunks() for name in ("slice", "slab")} | {"odds": odds}
 
         def apply(rows: pa.Table, answers: pa.Table) -> Iterator[Columns]:
             rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
             stream = Stream.of(rows["text"].combine_chunks())
-            contexts = Contexts.of(stream)
-            release_freed_memory()
-            found, places = find_sorted(frequent.value[0], contexts.cells)
-            odds, rare = np.empty(len(contexts.cells), np.uint32), np.ones(len(contexts.cells), bool)
-            odds[found], rare[found] = frequent.value[1 + left_out][places], False
-            odds[rare] = _values(answers.sort_by("slab")["odds"], np.uint32)
-            yield work(rows, stream, contexts.with_odds(odds))
+            contexts, odds = Contexts.of(stream, frequent.value), _values(answers.sort_by("slab")["odds"], np.uint32)
+            yield work(rows, stream, contexts.with_odds(odds, frequent_odds.value))
 
         sliced, slices = dealt_to_slices(texts, self.slice_bytes)
         # With far more texts than were counted, copies of a slab share its questions.
@@ -126,46 +136,81 @@ def _by_slab(slabs: int, **columns: np.ndarray) -> Columns:
     return {"slab": slab[bounds[:-1]], **{name: _packed(values, bounds) for name, values in columns.items()}}
 
 
-def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    # The stable sort merges runs that are in order already.
-    order = np.argsort(cells, kind="stable")
-    cells = cells[order]
-    bounds = _runs(cells)
-    return cells[bounds[:-1]], row_sums(counts[order], bounds)
-
-
 def _in_batches(slabs: int, cells: np.ndarray, counts: np.ndarray) -> Iterator[Columns]:
     for first in range(0, len(cells), _SENT_CELLS):
         yield _by_slab(slabs, cells=cells[first : first + _SENT_CELLS], counts=counts[first : first + _SENT_CELLS])
 
 
-def _counts_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    contexts = Contexts.of(Stream.of(texts))
-    return contexts.cells, contexts.counts()
+class _Counter:
+    """Counts the cases of a leading predictor. A case that is repeated is likely to come again, so it is held while
+    there is room. All others are sent on soon, and the slabs sum them."""
+
+    def __init__(self, leading: int, slabs: int):
+        self._leading, self._slabs = leading, slabs
+        self._held, self._sums = case_index(), np.empty(0, np.int64)
+        self._waiting = [np.empty(0, np.uint64)]
+
+    def add(self, stream: Stream) -> Iterator[Columns]:
+        places, _, missing = self._held.find_in_parts(stream.cases_in_parts(self._leading), len(stream.data))
+        if len(self._held):
+            # The place of a missing case is -1, which adds it to the last sum.
+            np.add.at(self._sums, places, 1)
+            self._sums[-1] -= len(missing)
+        self._waiting.append(missing)
+        if sum(map(len, self._waiting)) > min(4 * len(self._held), _WAITING_CASES):
+            cases, uses = self._take_waiting()
+            taken = np.flatnonzero(uses > 1)
+            taken = taken.take(_rarity(uses.take(taken)).argsort(kind="stable"))[: _HELD_CASES - len(self._held)]
+            if len(taken):
+                self._held = case_index(np.append(self._held.keys, cases.take(taken)))
+                self._sums = np.append(self._sums, uses.take(taken))
+            yield from self._send(np.delete(cases, taken), np.delete(uses, taken))
+
+    def finish(self) -> Iterator[Columns]:
+        yield from self._send(*self._take_waiting())
+        yield from self._send(self._held.keys, self._sums)
+
+    def _take_waiting(self) -> tuple[np.ndarray, np.ndarray]:
+        waiting = np.concatenate(self._waiting)
+        del self._waiting[1:]
+        return tally(waiting)
+
+    def _send(self, cases: np.ndarray, uses: np.ndarray) -> Iterator[Columns]:
+        cells, counts = cell_counts(self._leading, cases, uses)
+        release_freed_memory()
+        return _in_batches(self._slabs, cells, counts)
 
 
 def _count(slabs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A cell that one slice repeats is likely to come again, so the task holds it while it has room.
-    All others are sent on at once, and the slabs sum them."""
-    held, sums = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for rows in text_slices(batches, SLICE_BYTES):
-        cells, counts = _counts_in(rows["text"])
-        release_freed_memory()
-        found, places = find_sorted(held, cells)
-        sums[places] += counts[found]
-        counts[found] = 0
-        taken = np.flatnonzero(counts > 1)[: _HELD_CELLS - len(held)]
-        places = held.searchsorted(cells[taken])
-        held, sums = np.insert(held, places, cells[taken]), np.insert(sums, places, counts[taken])
-        counts[taken] = 0
-        cells, counts = cells[counts > 0], counts[counts > 0]
-        yield from _in_batches(slabs, cells, counts)
-    yield from _in_batches(slabs, held, sums)
+    counters = [_Counter(leading, slabs) for leading in LEADING]
+    for rows in text_slices(batches, _COUNTED_BYTES):
+        stream = Stream.of(rows["text"])
+        for counter in counters:
+            yield from counter.add(stream)
+    while counters:
+        yield from counters.pop().finish()
+
+
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """A byte that falls as the count grows. Bytes are quick to sort."""
+    return (255 - 4 * np.log2(counts.astype(np.float32))).astype(np.uint8)
 
 
 def _sum_slab(frequent_cells: int, parts: pa.Table) -> Iterator[Columns]:
-    cells, counts = _summed(_values(parts["cells"], np.uint64), _values(parts["counts"], np.int64))
-    frequent = np.sort(cells[np.argsort(-counts)[:frequent_cells]])
-    odds, unseen_odds = (cell_odds(cells, counts, frequent, left_out) for left_out in (0, 1))
-    columns = {"cells": cells, "counts": counts, "frequent": frequent, "odds": odds, "unseen_odds": unseen_odds}
+    cells, counts = sums_by_key(_values(parts["cells"], np.uint64), _values(parts["counts"], np.int64))
+    rarity = _rarity(counts)
+    frequent = np.sort(rarity.argsort(kind="stable")[:frequent_cells])
+    frequent = frequent[names_a_case(cells[frequent])]
+    odds, unseen_odds = (cell_odds(cells, counts, cells_of(cells[frequent]).ravel(), left_out) for left_out in (0, 1))
+    columns = {"cells": cells, "counts": counts, "frequent": cells[frequent], "rarity": rarity[frequent]}
+    columns |= {"odds": odds, "unseen_odds": unseen_odds}
     yield {"slab": [parts["slab"][0].as_py()], **{name: [values.tobytes()] for name, values in columns.items()}}
+
+
+def _broadcast_frequent(table: DataFrame) -> tuple[Broadcast, list[Broadcast]]:
+    """The indexes of the frequent cases and their two sets of odds, apart, so that a task loads only what it needs."""
+    held, broadcast = table.drop("cells", "counts").toArrow(), table.sparkSession.sparkContext.broadcast
+    order = _values(held["rarity"], np.uint8).argsort(kind="stable")
+    indexes, places = known_cases(_values(held["frequent"], np.uint64).take(order))
+    both = (_values(held[name], np.uint64).take(order) for name in ("odds", "unseen_odds"))
+    return broadcast(indexes), [broadcast([odds.take(own) for own in places]) for odds in both]

@@ -1,6 +1,7 @@
 """The context-mixing model and its unigram yardstick."""
 
 import math
+import pickle
 import random
 from collections import Counter
 from dataclasses import replace
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from axlewatch.llm import bit_mixer, context_counts
+from axlewatch.llm.arrays import KeyIndex
 from axlewatch.llm.bit_mixer import EQUAL_WEIGHTS, STEP_BYTES, Contexts, Mixers, Stream, cell_odds, code_lengths
 from axlewatch.llm.language_model import ContextMixingModel
 from axlewatch.llm.unigram_baseline import unigram_scores
@@ -80,6 +82,57 @@ def test_contexts_are_exact_when_cases_compete_for_buckets(monkeypatch):
     assert found.tobytes() == cell_odds(cells, counts, met.ravel()).tobytes()
 
 
+def test_only_cases_that_were_not_broadcast_are_sorted_and_asked_for(model, counted):
+    known, known_odds = model.counts.frequent.value, model.counts.frequent_odds[0].value
+    assert not len(Contexts.of(stream_of(*TRAINING), known).cells)
+
+    stream = stream_of(*TRAINING, "Quite another text, with 2 extraordinarily unfamiliar words")
+    contexts, everywhere = Contexts.of(stream, known), np.arange(len(stream.data))
+    assert 0 < len(contexts.cells) <= 8 * np.diff(stream.bounds)[-1]
+    assert np.array_equal(bit_mixer.distinct_cells(stream, known), contexts.cells)
+    met = np.stack([stream.cells(predictor, everywhere) for predictor in range(4)])
+    found = contexts.with_odds(cell_odds(*counted, contexts.cells), known_odds)(everywhere)
+    assert found.tobytes() == cell_odds(*counted, met.ravel()).tobytes()
+
+
+def test_bytes_share_a_case_just_if_they_and_their_contexts_are_equal():
+    # The zero bytes and the overlong word are made up for the test.
+    stream = stream_of(*TRAINING[-14:], "\0\0a \0a a " + "ab" * 40)
+    named = set()
+    for predictor, order in enumerate((1, 3, 5, None)):
+        plain = []
+        for text in np.split(stream.data, stream.bounds[1:-1]):
+            for place, byte in enumerate(text):
+                before = text[max(place - 31, 0) : place].tobytes()
+                word = before.rpartition(b" ")[2]
+                plain.append((before.rjust(order, b"\0")[-order:] if order else (len(word), word[-8:]), byte))
+        named |= set(zip(plain, stream.cases(predictor, slice(None)).tolist(), strict=True))
+    assert len(named) == len({plain for plain, _ in named}) == len({case for _, case in named})
+
+
+def test_a_counting_task_stays_exact_when_it_has_no_more_room(monkeypatch, counted):
+    for name, limit in {"_HELD_CASES": 300, "_WAITING_CASES": 1_000, "_COUNTED_BYTES": 2_000}.items():
+        monkeypatch.setattr(context_counts, name, limit)
+    sums = Counter()
+    for part in context_counts._count(3, [pa.record_batch({"text": [text or "" for text in TRAINING]})]):
+        cells, counts = (np.frombuffer(b"".join(part[name].to_pylist()), np.uint64) for name in ("cells", "counts"))
+        sums.update(dict(zip(cells.tolist(), counts.tolist())))
+    assert sums == dict(zip(counted[0].tolist(), counted[1].tolist()))
+
+
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+@pytest.mark.parametrize("max_bits", [3, 21])
+def test_an_index_finds_all_its_keys_and_no_others(size, max_bits):
+    keys = np.random.default_rng(0).permutation(10_000).astype(np.uint64)
+    assert KeyIndex(keys[:size], max_bits).find(keys).tolist() == [*range(size)] + [-1] * (len(keys) - size)
+
+
+def test_an_index_travels_as_its_keys_alone():
+    keys = np.arange(10_000, dtype=np.uint64)
+    sent = pickle.dumps(KeyIndex(keys, 21))
+    assert len(sent) < keys.nbytes + 1_000 and np.array_equal(pickle.loads(sent).find(keys), keys)
+
+
 def test_cells_that_differ_only_in_their_last_bits_are_told_apart():
     cells = np.random.default_rng(0).integers(0, 200, 1_000).astype(np.uint64)
     assert all(map(np.array_equal, bit_mixer._ranked(cells), np.unique(cells, return_inverse=True)))
